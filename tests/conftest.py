@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from shiftcost.session import build_session
+from shiftcost.sources.tables import Inputs
 from tests.awkward_tables import write_awkward_tables
+from tests.worked_example import write_example
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +28,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def large_scale(spark):
+    """A session that plans as it would for large tables: nothing is small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
@@ -39,6 +49,11 @@ def awkward_data(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def example(spark, tmp_path_factory) -> Inputs:
+    return Inputs(spark, write_example(tmp_path_factory.mktemp("example") / "tables"))
+
+
 @pytest.fixture
 def root(tmp_path) -> str:
     """A place for a store that does not exist yet."""

@@ -1,13 +1,17 @@
 """Builders for small tables, and comparisons of results."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +25,13 @@ class Stop(Exception):
     """Raised by a test to end a job half-way."""
 
 
+@contextmanager
+def stopping_at(owner, name: str) -> Iterator[None]:
+    """Run a block that is expected to be cut off when it reaches ``owner.name``."""
+    with mock.patch.object(owner, name, side_effect=Stop), pytest.raises(Stop):
+        yield
+
+
 def arrow_table(schema: StructType, rows) -> pa.Table:
     """A table from tuples. Dates may be given as text, and trailing nulls may be left out."""
 
@@ -77,4 +88,16 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
 
 def files_under(folder) -> set[str]:
     """The data files below a folder. Their names are unique, so a rewrite shows."""
-    return {str(path.relative_to(folder)) for path in Path(folder).rglob("[!._]*") if path.is_file()}
+    paths = Path(folder).rglob("[!._]*")
+    return {str(path.relative_to(folder)) for path in paths if path.is_file()}
+
+
+def rewritten_folders(folder, files_before: set[str]) -> set[str]:
+    """The subfolders whose data files are no longer the same."""
+    return {str(Path(file).parent) for file in files_under(folder) ^ files_before}
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query, and return the physical plan that it ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
