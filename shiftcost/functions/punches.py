@@ -20,10 +20,9 @@ def is_punch(text: Column) -> Column:
 
 def second_of_day(text: Column) -> Column:
     """Seconds since midnight; null unless the text is a valid punch."""
-    hour = F.substring_index(text, ":", 1).try_cast("int")
-    minute = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("int")
-    second = F.substring_index(text, ":", -1).try_cast("int")
-    return F.when(is_punch(text), hour * HOUR + minute * MINUTE + second)
+    any_day = F.lit("1970-01-01 ")
+    elapsed = F.concat(any_day, text).try_cast("timestamp_ntz") - any_day.cast("timestamp_ntz")
+    return F.when(is_punch(text), elapsed.cast("int"))
 
 
 def seconds_between(start_secs: Column, end_secs: Column) -> Column:

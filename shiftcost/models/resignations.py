@@ -22,7 +22,8 @@ from shiftcost.sources.scratch import materialize
 
 TRAINING_DATES = 6
 WEEKS_BETWEEN_TRAINING_DATES = 2
-RECENT_WEEKS = 3
+# Attendance may drop at once or fade over months, so it is looked at over both spans.
+RECENT_WEEKS = (3, 8)
 
 # Shorter or longer shifts are double taps or forgotten checkouts, and say nothing about habit.
 _PLAUSIBLE_SECS = (2 * HOUR, 14 * HOUR)
@@ -75,7 +76,7 @@ def _employed(
 
 
 def _attendance(timesheets: DataFrame, as_of: date, weeks_back: Sequence[int]) -> DataFrame:
-    """Each employee's tallies over the recent weeks before each cut-off, and over all earlier."""
+    """Each employee's tallies over each recent span before each cut-off, and over all weeks."""
 
     def weeks_ago(day: Column) -> Column:
         return F.floor((F.datediff(F.lit(as_of), day) - 1) / 7)
@@ -98,7 +99,7 @@ def _attendance(timesheets: DataFrame, as_of: date, weeks_back: Sequence[int]) -
         )
     )
     age = F.col("week") - F.col("weeks_back")
-    periods = {"recent": age < RECENT_WEEKS, "earlier": age >= RECENT_WEEKS}
+    periods = {"all": F.lit(True)} | {f"last_{span}": age < span for span in RECENT_WEEKS}
     tallies = (
         F.zeroifnull(F.sum(F.when(within, F.col(tally)))).alias(f"{period}_{tally}")
         for period, within in periods.items()
@@ -114,22 +115,26 @@ def _attendance(timesheets: DataFrame, as_of: date, weeks_back: Sequence[int]) -
 
 def _features() -> dict[str, Column]:
     """The model's inputs. Each is null where it is unknown, and then takes the training mean."""
+    features = {"pay": F.log("salary"), "tenure": F.log(F.datediff("cutoff", "hired_on") + 30)}
+    for span in RECENT_WEEKS:
+        features |= {f"{name}_{span}": value for name, value in _recent_attendance(span).items()}
+    return features
 
-    def mean(period: str, total: str, count: str) -> Column:
-        return F.try_divide(f"{period}_{total}", f"{period}_{count}")
 
+def _recent_attendance(span: int) -> dict[str, Column]:
+    """Attendance in the last ``span`` weeks, and how it compares with all the weeks before."""
+    recent = {tally: F.col(f"last_{span}_{tally}") for tally in _TALLIES}
+    earlier = {tally: F.col(f"all_{tally}") - recent[tally] for tally in _TALLIES}
     weeks = F.col("weeks_seen")
-    recent_pace = F.col("recent_rows") / F.least(weeks, F.lit(RECENT_WEEKS))
-    earlier_pace = F.when(weeks > RECENT_WEEKS, F.col("earlier_rows") / (weeks - RECENT_WEEKS))
+    recent_pace = recent["rows"] / F.least(weeks, F.lit(span))
+    earlier_pace = F.when(weeks > span, earlier["rows"] / (weeks - span))
     recent_length, earlier_length = (
-        mean(period, "plausible_secs", "plausible") for period in ("recent", "earlier")
+        F.try_divide(period["plausible_secs"], period["plausible"]) for period in (recent, earlier)
     )
     return {
-        "pay": F.log("salary"),
-        "tenure": F.log(F.datediff("cutoff", "hired_on") + 30),
         "shifts_per_week": clamp(recent_pace, 0, 7),
         "change_in_shifts": clamp(F.try_divide(recent_pace, earlier_pace), 0.3, 1.3),
         "change_in_length": clamp(recent_length / earlier_length, 0.85, 1.1),
-        "missed_punches": mean("recent", "unmeasured", "rows"),
-        "missed_punches_before": mean("earlier", "unmeasured", "rows"),
+        "missed_punches": F.try_divide(recent["unmeasured"], recent["rows"]),
+        "missed_punches_before": F.try_divide(earlier["unmeasured"], earlier["rows"]),
     }

@@ -81,9 +81,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Tag the rows of a text source, batch or streaming, with the file and block they came from."""
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return text.select(
         "_metadata.file_path",
-        "_metadata.file_name",
+        file_name.alias("file_name"),
         "_metadata.file_block_start",
         F.col("value").alias("line_text"),
     )

@@ -21,6 +21,15 @@ from shiftcost.sources.files import Folder
 
 ROWS_PER_FILE = 2_000_000
 
+# Doubling a quote is the only escape. Left open, the second escape character would be NUL.
+_DIALECT = {
+    "header": True,
+    "multiLine": True,
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+}
+
 
 class CsvExport:
     """The dated outputs of one table. A large run date is divided among several files."""
@@ -85,9 +94,7 @@ class CsvExport:
     def read(self) -> DataFrame:
         """All outputs, each row with its ``run_key``. Only empty text changes: it becomes null."""
         schema = schemas.columns(self.schema, run_key=schemas.STRING)
-        rows = self.spark.read.csv(
-            self._folder.path, schema, header=True, multiLine=True, escape='"', lineSep="\n"
-        )
+        rows = self.spark.read.options(**_DIALECT).csv(self._folder.path, schema)
         return rows.select("run_key", *self.schema.names)
 
     def _name_files(self, run_dates: DateRange) -> None:

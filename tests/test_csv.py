@@ -41,7 +41,8 @@ def export_notes(spark, root, rows, run_dates=NEW_YEAR, **options) -> CsvExport:
 
 def test_lines_keep_their_numbers_when_files_are_split_among_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "300")
-    files = {name: [f"{name} {n}" * (n % 3) for n in range(200)] for name in ("a.csv", "b c.csv")}
+    names = "a.csv", "b c.csv", "d+e%41.csv"
+    files = {name: [f"{name} {n}" * (n % 3) for n in range(200)] for name in names}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
     numbered = read_lines(spark, str(tmp_path))
