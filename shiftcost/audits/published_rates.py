@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import month_of
 from shiftcost.operators import ranking
-from shiftcost.operators.facts import daily_fact
+from shiftcost.operators.facts import condensed_daily_fact
 from shiftcost.operators.rates import branch_months, label_months, with_rate
 from shiftcost.operators.shifts import first_work_date, is_late, last_work_date
 from shiftcost.operators.snapshots import LAST_30_DAYS, MONTH_TO_DATE, snapshot_history
@@ -49,7 +49,7 @@ def late_drift(timesheets: DataFrame, export: DataFrame, run_dates: DateRange) -
     keys = ["last_update", "branch_id"]
 
     def history(rows: DataFrame, side: str) -> DataFrame:
-        snapshots = snapshot_history(daily_fact(rows, export), [LAST_30_DAYS])
+        snapshots = snapshot_history(condensed_daily_fact(rows, export), [LAST_30_DAYS])
         wanted = snapshots.where(on_dates("last_update", run_dates))
         return _as_side(wanted, side, keys, "monthly_salary")
 
@@ -63,7 +63,7 @@ def accuracy_by_day(timesheets: DataFrame, export: DataFrame) -> DataFrame:
     is_final = (F.col("kind") == MONTH_TO_DATE.kind) & (day == F.last_day(day))
     branch_month = Window.partitionBy("branch_id", month_of(day))
     errors = materialize(
-        snapshot_history(daily_fact(timesheets, export))
+        snapshot_history(condensed_daily_fact(timesheets, export))
         .where(month_of(day) >= first_work_date(timesheets))
         .where(F.last_day(day) <= last_work_date(timesheets))
         .withColumn("final", F.max(F.when(is_final, rate)).over(branch_month))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftcost.audits import imputation, published_rates, records
 from shiftcost.audits.buddy_punching import punch_groups
 from shiftcost.audits.shared_badges import heavy_ids
-from shiftcost.operators.facts import daily_fact, full_fact
+from shiftcost.operators.facts import condensed_daily_fact, full_fact
 from shiftcost.periods import DateRange
 from shiftcost.sources.tables import Inputs
 
@@ -63,7 +63,7 @@ def full_vs_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     data = Inputs(spark, data_dir)
     return published_rates.full_against_daily(
         full_fact(data.timesheets, data.employees),
-        daily_fact(data.timesheets, data.employee_export),
+        condensed_daily_fact(data.timesheets, data.employee_export),
     )
 
 

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -236,6 +237,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 2 if the request or the input is at fault."""
     options = vars(build_parser().parse_args(arguments))
     command, save = options.pop("command"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shiftcost").setLevel(logging.INFO)
     try:
         result = command(SparkSession.getActiveSession() or build_session(), **options)
     except InputError as error:

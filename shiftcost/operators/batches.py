@@ -5,10 +5,11 @@ a chain of earlier ones: if A shares an id with B, and B another with C, then B
 
 Most batches are settled by joins alone. For the ids that several batches claim, each task walks
 through one range of batches in order and accepts those that cannot depend on another range. The
-batches that lose to them are then removed by a join, and the rest are tried again. Every pass
-settles at least the whole first range, so a long chain does not cost a pass per link.
+batches that lose to them are then removed by a join, and the rest are tried again. Ranges have a
+fixed size and every pass settles at least the first, so a long chain costs a pass per range.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -22,9 +23,15 @@ from shiftcost.sources.scratch import Scratch
 
 # A batch with more ids than this is settled by an aggregation and never enters a single task.
 WALK_LIMIT = 100_000
+CLAIMS_PER_RANGE = 500_000
 
 
-def judge_batches(batches: DataFrame, stored: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFrame:
+def judge_batches(
+    batches: DataFrame,
+    stored: DataFrame,
+    walk_limit: int = WALK_LIMIT,
+    claims_per_range: int = CLAIMS_PER_RANGE,
+) -> DataFrame:
     """One row per ``batch_id``, with the ``reason`` for rejecting it or null if it is accepted."""
     scratch = Scratch(batches.sparkSession)
     screened = scratch.keep(_screen(batches, stored))
@@ -36,9 +43,9 @@ def judge_batches(batches: DataFrame, stored: DataFrame, walk_limit: int = WALK_
     contested = scratch.keep(_join_ids(claims, scratch.keep(shared_ids), "left_semi"))
 
     losers = contested.select("batch_id").distinct()
-    while not contested.isEmpty():
-        winners = scratch.keep(_certain_winners(contested))
-        losers = losers.join(winners, "batch_id", "left_anti")
+    while ranges := math.ceil(contested.count() / claims_per_range):
+        winners = scratch.keep(_certain_winners(contested, ranges))
+        losers = scratch.keep(losers.join(winners, "batch_id", "left_anti"))
         contested = scratch.keep(_still_open(contested, winners))
 
     lost = losers.withColumn("lost", F.lit("employee_id stored by an earlier batch"))
@@ -76,7 +83,7 @@ def _screen(batches: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _certain_winners(contested: DataFrame) -> DataFrame:
+def _certain_winners(contested: DataFrame, ranges: int) -> DataFrame:
     """The open batches that are sure to be accepted. The earliest always is."""
     batch = F.col("batch_id")
     queues = contested.groupBy("employee_id").agg(
@@ -92,7 +99,7 @@ def _certain_winners(contested: DataFrame) -> DataFrame:
     walked = (
         claims.where(~F.col("wide"))
         .drop("wide")
-        .repartitionByRange("batch_id")
+        .repartitionByRange(ranges, "batch_id")
         .sortWithinPartitions("batch_id")
         .mapInArrow(_walk, "batch_id bigint")
     )

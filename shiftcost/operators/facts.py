@@ -104,6 +104,23 @@ def daily_fact(timesheets: DataFrame, export: DataFrame) -> DataFrame:
     return join_employees(with_calendar_parts(filled), export, "left", sample_from=timesheets)
 
 
+def condensed_daily_fact(timesheets: DataFrame, export: DataFrame) -> DataFrame:
+    """A stand-in for the daily fact that gives every branch the same payroll and hours.
+
+    An id's export rows are merged per branch before the join, and its hours are weighted by their
+    number, so a report that needs only totals does not multiply shifts by a flood of repeats.
+    """
+    merged = export.groupBy("employee_id", "branch_id").agg(
+        F.sum_distinct("salary").alias("monthly_salary"), F.count("*").alias("copies")
+    )
+    filled = fill_durations(measure(dated(timesheets)), DAILY_ROUNDING)
+    paid = join_lookup(
+        filled, merged, ["employee_id"], spread_by=["timesheet_id"], sample_from=timesheets
+    )
+    hours = (F.col("work_hours") * F.col("copies")).alias("work_hours")
+    return paid.select("employee_id", "branch_id", "monthly_salary", "date", hours)
+
+
 def compare_daily_means(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """For each date, the daily job's mean (all shifts) beside the full refresh's (known staff)."""
     known_ids = employees.select("employee_id", F.lit(True).alias("known"))

@@ -45,8 +45,9 @@ def join_lookup(
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        spread_by: Columns of ``rows`` that vary within a hot key. The salt is their hash, so a
-            retried task sends every row where its first attempt did.
+        spread_by: Columns of ``rows`` that vary within a hot key. The salt is their hash with the
+            number of the row's task, which also parts exact copies. Row order plays no role, so
+            a retried task sends every row where its first attempt did.
         sample_from: A table with the same hot keys as ``rows`` that is cheaper to read.
     """
     on = list(on)
@@ -56,7 +57,7 @@ def join_lookup(
     if not hot:
         return rows.join(lookup, on, how)
     slices = _slices_of_key(hot, on)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), slices))
+    salted = rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), slices))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(repeated, [*on, "salt"], how).drop("salt")
 

@@ -28,6 +28,7 @@ SNAPSHOT_COLUMNS = (
     "work_hours",
     "salary_per_hour",
 )
+_AMOUNTS = ("people", "monthly_salary", "hour_hundredths")
 
 
 @dataclass(frozen=True)
@@ -112,14 +113,9 @@ def snapshot_history(
     Args:
         by: Columns that divide the fact into independent histories.
     """
-    fact = in_a_branch(fact)
-    steps = _roster_steps(fact, windows, by).unionByName(
-        _hours_steps(fact, windows, by), allowMissingColumns=True
-    )
-    levels = _levels(steps, by, ["people", "monthly_salary", "hour_hundredths"])
     run_date = F.col("last_update")
     starts = (F.when(F.col("kind") == w.kind, w.first_work_date(run_date)) for w in windows)
-    history = levels.withColumns(
+    history = _window_totals(in_a_branch(fact), windows, by).withColumns(
         {
             "date_start": F.coalesce(*starts),
             "date_end": F.date_sub(run_date, 1),
@@ -134,70 +130,75 @@ def headcount_history(attendance: DataFrame, window: RateWindow) -> DataFrame:
 
     ``attendance`` needs ``branch_id``, ``employee_id`` and ``date``.
     """
-    unpaid = attendance.withColumn("monthly_salary", F.lit(0))
-    levels = _levels(_roster_steps(unpaid, [window], ()), (), ["people"])
-    return levels.select("branch_id", "last_update", "people")
-
-
-def _roster_steps(fact: DataFrame, windows: Sequence[RateWindow], by: Sequence[str]) -> DataFrame:
-    """The run dates on which each person, and their pay, enter and leave each window."""
-    # Within a block no two dates are further apart than the shortest window is long, so a person
-    # stays in view from their first date in it to their last, whatever lies between.
-    block_days = min(window.days for window in windows) + 1
-    block = (month_of("date"), F.floor((F.dayofmonth("date") - 1) / block_days))
-    person = (*by, *PAID_PERSON)
-    spells = fact.groupBy(*person, *block).agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date")
-    )
-    next_date = F.lead("first_date").over(Window.partitionBy(*person).orderBy("first_date"))
-    last_runs = {
-        window.kind: F.least(window.last_run_date(F.col("last_date")), "next_date")
-        for window in windows
-    }
-    amounts = {"people": F.lit(1), "monthly_salary": F.col("monthly_salary")}
-    steps = _enter_and_leave(F.date_add("first_date", 1), last_runs, amounts)
-    return spells.withColumn("next_date", next_date).select(*by, "branch_id", steps)
-
-
-def _hours_steps(fact: DataFrame, windows: Sequence[RateWindow], by: Sequence[str]) -> DataFrame:
-    """The run dates on which each day's hours enter and leave each window."""
-    days = fact.groupBy(*by, "branch_id", "date").agg(
-        F.sum(hundredths(F.col("work_hours"))).alias("amount")
-    )
-    last_runs = {window.kind: window.last_run_date(F.col("date")) for window in windows}
-    steps = _enter_and_leave(F.date_add("date", 1), last_runs, {"hour_hundredths": F.col("amount")})
-    return days.select(*by, "branch_id", steps)
-
-
-def _enter_and_leave(
-    first_run: Column, last_runs: dict[str, Column], amounts: dict[str, Column]
-) -> Column:
-    """A generator of two rows per kind of window: the amounts coming in, and going out again."""
-
-    def step(kind: str, day: Column, sign: int) -> Column:
-        signed = ((amount * sign).alias(name) for name, amount in amounts.items())
-        return F.struct(F.lit(kind).alias("kind"), day.alias("step_date"), *signed)
-
-    entries = [step(kind, first_run, 1) for kind in last_runs]
-    exits = [step(kind, F.date_add(last_run, 1), -1) for kind, last_run in last_runs.items()]
-    return F.inline(F.array(*entries, *exits))
+    unpaid = attendance.withColumns({"monthly_salary": F.lit(0), "work_hours": F.lit(0)})
+    return _window_totals(unpaid, [window], ()).select("branch_id", "last_update", "people")
 
 
-def _levels(steps: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Add the steps up into one row per run date on which a branch's window holds anybody.
+def _window_totals(fact: DataFrame, windows: Sequence[RateWindow], by: Sequence[str]) -> DataFrame:
+    """The :data:`_AMOUNTS` in each branch's window, for every run date on which it holds anybody.
 
-    The steps are netted per date first, so the largest branch has no more rows than the smallest.
+    Steps are netted per date first, so the largest branch has no more rows than the smallest.
     """
     series = (*by, "kind", "branch_id")
-    net = steps.groupBy(*series, "step_date").agg(*(F.sum(name).alias(name) for name in amounts))
+    net = (
+        _spells(fact, min(window.days for window in windows), by)
+        .select(*by, "branch_id", _enter_and_leave(windows))
+        .groupBy(*series, "step_date")
+        .agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+    )
     in_order = Window.partitionBy(*series).orderBy("step_date")
     running = net.select(
         *series,
         "step_date",
         F.lead("step_date").over(in_order).alias("next_step"),
-        *(F.zeroifnull(F.sum(name).over(in_order)).alias(name) for name in amounts),
+        *(F.zeroifnull(F.sum(name).over(in_order)).alias(name) for name in _AMOUNTS),
     )
     run_dates = dates_through(F.col("step_date"), F.date_sub("next_step", 1))
     return running.where(F.col("people") > 0).select(
-        *series, F.explode(run_dates).alias("last_update"), *amounts
+        *series, F.explode(run_dates).alias("last_update"), *_AMOUNTS
+    )
+
+
+def _spells(fact: DataFrame, shortest_window: int, by: Sequence[str]) -> DataFrame:
+    """Reduce the fact, in one pass, to amounts that are in view from a first date to a last.
+
+    A person and their pay make one spell per block of dates, which ends early if their
+    ``next_date`` comes into view. A branch's hours make one spell per date.
+    """
+    # Within a block no two dates are further apart than the shortest window is long, so a person
+    # stays in view from their first date in it to their last, whatever lies between.
+    block = F.date_sub("date", (F.dayofmonth("date") - 1) % (shortest_window + 1))
+    person, is_person = (*by, *PAID_PERSON), F.col("block").isNotNull()
+    in_order = Window.partitionBy(*person, is_person).orderBy("first_date")
+    return (
+        fact.withColumn("block", block)
+        .groupingSets([[*person, "block"], [*by, "branch_id", "date"]], *person, "block", "date")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.sum(hundredths(F.col("work_hours"))).alias("hour_hundredths"),
+        )
+        .withColumns(
+            {
+                "people": is_person.cast("int"),
+                "hour_hundredths": F.when(~is_person, F.col("hour_hundredths")),
+                "next_date": F.when(is_person, F.lead("first_date").over(in_order)),
+            }
+        )
     )
+
+
+def _enter_and_leave(windows: Sequence[RateWindow]) -> Column:
+    """A generator of two rows per spell and window: its amounts coming in, and going out again."""
+
+    def step(window: RateWindow, eve: Column, sign: int) -> Column:
+        signed = ((F.col(name) * sign).alias(name) for name in _AMOUNTS)
+        kind, day = F.lit(window.kind), F.date_add(eve, 1)
+        return F.struct(kind.alias("kind"), day.alias("step_date"), *signed)
+
+    entries = [step(window, F.col("first_date"), 1) for window in windows]
+    exits = [
+        step(window, F.least(window.last_run_date(F.col("last_date")), "next_date"), -1)
+        for window in windows
+    ]
+    return F.inline(F.array(*entries, *exits))

@@ -9,7 +9,6 @@ from shiftcost import schemas
 from shiftcost.errors import MalformedRecordError
 from shiftcost.operators import personnel
 from shiftcost.operators.batches import judge_batches, with_verdicts
-from shiftcost.operators.joins import join_lookup
 from shiftcost.operators.shifts import attributable
 from shiftcost.schemas import BIGINT, DATE, INT, STRING, columns
 from shiftcost.sources.stored import Buckets, MutableTable, StoredTable, partition_values
@@ -18,6 +17,7 @@ DEFAULT_BUCKETS = 16
 
 _LOADED_EMPLOYEES = columns(schemas.EMPLOYEES, batch_id=BIGINT, load_no=INT)
 _REJECTED_BATCHES = columns(schemas.EMPLOYEE_BATCHES, reason=STRING, load_no=INT)
+_SALARY_LOG = columns(schemas.CHANGE_KEYS, branch_id=BIGINT, salary=BIGINT)
 _SALARY_PERIODS = columns(
     employee_id=BIGINT, version=INT, branch_id=BIGINT, salary=BIGINT, valid_from=DATE, valid_to=DATE
 )
@@ -96,13 +96,14 @@ class CurrentEmployees:
 class SalaryHistory:
     """Each employee's branch and salary as dated periods, and the log they are derived from.
 
-    The log is kept because a back-dated change can give meaning to one that changed nothing.
+    The log is kept because a back-dated change can give meaning to one that changed nothing. Each
+    revision adds at most one entry per employee and date, so the calendar bounds every id's rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self._buckets = Buckets("employee_id", buckets)
         by_bucket = (self._buckets.column,)
-        log_schema = self._buckets.extend(schemas.EMPLOYEE_CHANGES)
+        log_schema = self._buckets.extend(_SALARY_LOG)
         period_schema = self._buckets.extend(_SALARY_PERIODS)
         self.log = StoredTable(spark, root, "salary_log", log_schema, by_bucket)
         self.table = MutableTable(spark, root, "salary_history", period_schema, by_bucket)
@@ -119,13 +120,10 @@ class SalaryHistory:
         self._revise(personnel.dated_changes(changes))
 
     def _revise(self, entries: DataFrame) -> None:
-        entries = self._buckets.assign(entries)
-        self.log.append(entries)
-        touched = partition_values(entries, self._buckets.column)
+        self.log.append(self._buckets.assign(personnel.daily_records(entries)))
+        touched = partition_values(self._buckets.assign(entries), self._buckets.column)
         concerned = entries.select("employee_id").distinct()
-        their_log = join_lookup(
-            self.log.read(touched), concerned, ["employee_id"], "left_semi", spread_by=["change_id"]
-        )
+        their_log = self.log.read(touched).join(concerned, "employee_id", "left_semi")
         revised = self._buckets.assign(personnel.salary_periods(their_log))
         others = self.table.read(touched).join(concerned, "employee_id", "left_anti")
         self.table.update(others.unionByName(revised), touched)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftcost.operators.facts import corrected_fact, daily_fact, full_fact
+from shiftcost.operators.facts import condensed_daily_fact, corrected_fact, full_fact
 from shiftcost.operators.personnel import dated_changes, opening_records
 from shiftcost.operators.rates import monthly_report
 from shiftcost.operators.shifts import last_work_date
@@ -50,7 +50,7 @@ def hourly_salary_trailing_windows(
 ) -> DataFrame:
     """The daily history of each branch's rate over trailing windows of several lengths."""
     data = Inputs(spark, data_dir)
-    fact = daily_fact(data.timesheets, data.employee_export)
+    fact = condensed_daily_fact(data.timesheets, data.employee_export)
     return cost.trailing_windows(fact, lengths, last_work_date(data.timesheets))
 
 

@@ -1,10 +1,12 @@
-WITH runs AS (
-    SELECT branch_id, employee_id, date + unnest(generate_series(1, 30))::INTEGER AS last_update
+WITH days AS (
+    SELECT DISTINCT branch_id, employee_id, date
     FROM timesheets
     JOIN employees USING (employee_id)
     WHERE branch_id IS NOT NULL
+), counts AS MATERIALIZED (
+    SELECT branch_id, date + age::INTEGER AS last_update,
+           count(DISTINCT employee_id) AS active_employees
+    FROM (SELECT *, unnest(generate_series(1, 30)) AS age FROM days)
+    GROUP BY ALL
 )
-SELECT branch_id, last_update, count(DISTINCT employee_id) AS active_employees
-FROM runs
-WHERE last_update <= (SELECT max(date) + 1 FROM timesheets)
-GROUP BY ALL
+SELECT * FROM counts WHERE last_update <= (SELECT max(date) + 1 FROM timesheets)

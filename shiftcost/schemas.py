@@ -27,10 +27,8 @@ EMPLOYEES = columns(columns(employee_id=BIGINT), PERSONNEL_VALUES)
 # The personnel system spells its key with a single final "e".
 EMPLOYEE_EXPORT = columns(columns(employe_id=BIGINT), PERSONNEL_VALUES)
 EMPLOYEE_BATCHES = columns(columns(batch_id=BIGINT), EMPLOYEES)
-EMPLOYEE_CHANGES = columns(
-    columns(change_id=BIGINT, employee_id=BIGINT, effective_date=DATE, is_removal=BOOLEAN),
-    PERSONNEL_VALUES,
-)
+CHANGE_KEYS = columns(change_id=BIGINT, employee_id=BIGINT, effective_date=DATE, is_removal=BOOLEAN)
+EMPLOYEE_CHANGES = columns(CHANGE_KEYS, PERSONNEL_VALUES)
 
 FILE_LINES = columns(line_id=BIGINT, file_name=STRING, line_no=BIGINT, line_text=STRING)
 RUN_REQUESTS = columns(request_id=BIGINT, start_date=STRING, end_date=STRING)

@@ -4,13 +4,18 @@ A store is a folder with one subfolder per table, which any Parquet reader can o
 ``_schemas`` records each table's declaration and ``_pending`` holds updates in flight.
 """
 
+import io
 import json
+import logging
+import time
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shiftcost import schemas
@@ -20,6 +25,8 @@ from shiftcost.sources.files import Folder
 from shiftcost.sources.scratch import OwnFolder
 from shiftcost.sources.tables import conform
 
+log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_TYPES = {"date": date.fromisoformat, "int": int, "bigint": int, "string": str}
 
@@ -97,11 +104,13 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(self._arrange(rows), "static")
+        self._write(self._arrange(rows), "overwrite", partitionOverwriteMode="static")
+        if self.partition_by:
+            self._write_summary()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A stop can leave part of them, so a repeat must be harmless to the caller."""
-        self._arrange(rows).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        self._write(self._arrange(rows), "append")
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``.
@@ -111,7 +120,7 @@ class StoredTable:
         """
         existing = [p for p in self.partitions() if p in partitions] if partitions else []
         old_files = {partition: self._files(partition) for partition in existing}
-        self._write(self._arrange(rows, len(partitions)), "dynamic")
+        self._replace(self._arrange(rows, len(partitions)))
         for partition, files in old_files.items():
             if self._files(partition) == files:
                 no_rows = self.read(()).drop(*self.partition_by)
@@ -128,8 +137,15 @@ class StoredTable:
             raise SchemaError(f"{self.path} was created as {recorded}, not as {declared}")
         if self._root.children(self.name):
             raise SchemaError(f"{self.path} already holds files that are not a table of this store")
+        self._write_summary()
         self._root.write_text(marker, declared)
 
+    def _write_summary(self) -> None:
+        """Write Parquet's summary file, from which any reader gets the types of an empty table."""
+        summary = io.BytesIO()
+        pq.write_metadata(to_arrow_schema(self.schema), summary)
+        self._root.write_bytes(f"{self.name}/_common_metadata", summary.getvalue())
+
     def _arrange(self, rows: DataFrame, partition_count: int = 0) -> DataFrame:
         """Spread rows over tasks so that small partitions get one file and large ones many."""
         rows = conform(rows, self.schema, self.name)
@@ -144,9 +160,13 @@ class StoredTable:
             return rows.hint("rebalance", *self.partition_by)
         return rows
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+    def _replace(self, rows: DataFrame) -> None:
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        started = time.monotonic()
+        rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
+        log.info("wrote to %s in %.1f s", self.path, time.monotonic() - started)
 
     def _parse_partition(self, text: str):
         kind = self.schema[self.partition_by[0]].dataType.simpleString()

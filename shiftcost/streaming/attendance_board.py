@@ -3,61 +3,73 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcost.functions.dates import week_of
-from shiftcost.operators.shifts import dated, measure, with_branch
+from shiftcost.functions.dates import month_of
+from shiftcost.operators.shifts import attributable, branch_members, measure
 from shiftcost.schemas import BIGINT, DATE, TIMESTAMP, columns
 from shiftcost.sources.stored import MutableTable
-from shiftcost.streaming.job import StreamJob
+from shiftcost.streaming.dedup import first_sightings
+from shiftcost.streaming.job import LARGE_STATE, StreamJob
 from shiftcost.streaming.journal import Journal, Summary
 
-_SHIFTS = columns(
-    branch_id=BIGINT,
-    date=DATE,
-    employee_id=BIGINT,
-    measured_secs=BIGINT,
-    received_at=TIMESTAMP,
-    week_start=DATE,
-)
+_COUNTS = ("shifts", "incomplete_shifts", "employee_count", "measured_secs")
 _BOARD = columns(
     branch_id=BIGINT,
     date=DATE,
-    shifts=BIGINT,
-    incomplete_shifts=BIGINT,
-    employee_count=BIGINT,
-    measured_secs=BIGINT,
+    **dict.fromkeys(_COUNTS, BIGINT),
     last_received=TIMESTAMP,
-    week_start=DATE,
+    work_month=DATE,
 )
 
 
 class AttendanceBoard(StreamJob):
-    """Counts shifts and distinct employees exactly. Missing durations are not filled in."""
+    """Counts shifts and distinct employees exactly. Missing durations are not filled in.
+
+    Spark's state remembers which employee has been seen on which date. That turns the distinct
+    count into a sum like the others, so a batch never has to look at earlier shifts again.
+    """
 
     name = "attendance_board"
+    output_mode = "update"
+    settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, root: str, employees: DataFrame):
         super().__init__(spark, root)
         self.employees = employees
         self.board = Summary(
-            Journal(spark, root, "board_shifts", _SHIFTS, "week_start"),
-            MutableTable(spark, root, "attendance_board", _BOARD, ("week_start",)),
+            Journal(spark, root, "board_increments", _BOARD, "work_month"),
+            MutableTable(spark, root, "attendance_board", _BOARD, ("work_month",)),
             key=["branch_id", "date"],
             summarise=_branch_days,
         )
 
+    def transform(self, feed: DataFrame) -> DataFrame:
+        rows = attributable(feed)
+        shifts = measure(rows).select(
+            "employee_id",
+            "date",
+            F.lit(1).alias("shifts"),
+            F.isnull("measured_secs").cast("int").alias("incomplete_shifts"),
+            "measured_secs",
+            F.col("received_at").alias("last_received"),
+        )
+        newcomers = first_sightings(rows, ["employee_id", "date"])
+        counted = newcomers.withColumn("employee_count", F.lit(1))
+        return counted.unionByName(shifts, allowMissingColumns=True)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        shifts = with_branch(measure(dated(batch)), self.employees)
-        self.board.add(shifts.withColumn("week_start", week_of("date")), batch_id)
+        days = _add_up(batch, "employee_id").join(branch_members(self.employees), "employee_id")
+        self.board.add(_branch_days(days), batch_id)
 
     def result(self) -> DataFrame:
-        return self.board.table.read().drop("week_start")
+        return self.board.table.read().drop("work_month")
 
 
-def _branch_days(shifts: DataFrame) -> DataFrame:
-    return shifts.groupBy("week_start", "branch_id", "date").agg(
-        F.count("*").alias("shifts"),
-        F.count_if(F.col("measured_secs").isNull()).alias("incomplete_shifts"),
-        F.count_distinct("employee_id").alias("employee_count"),
-        F.zeroifnull(F.sum("measured_secs")).alias("measured_secs"),
-        F.max("received_at").alias("last_received"),
+def _add_up(increments: DataFrame, owner: str) -> DataFrame:
+    return increments.groupBy(owner, "date").agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS),
+        F.max("last_received").alias("last_received"),
     )
+
+
+def _branch_days(increments: DataFrame) -> DataFrame:
+    return _add_up(increments, "branch_id").withColumn("work_month", month_of("date"))

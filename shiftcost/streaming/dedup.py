@@ -1,5 +1,7 @@
 """Passing each shift record on once, however often and however late the clocks send it again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,22 @@ from shiftcost.streaming.job import LARGE_STATE, StreamJob
 from shiftcost.streaming.journal import Journal
 
 
+def first_sightings(feed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each distinct key of a stream, in the batch that first brings it. Needs update mode.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to one task, while an aggregation merges
+    copies first. A batch has one timestamp, also when it is repeated, so a key is new exactly if
+    it has been seen at no other.
+    """
+    return (
+        feed.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*key)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 class TimesheetDedup(StreamJob):
     """Stores the first sighting of each distinct record. A correction differs, and so passes."""
 
@@ -20,15 +38,7 @@ class TimesheetDedup(StreamJob):
         self.records = Journal(spark, root, "distinct_timesheets", schemas.SHIFT_RECORDS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        # On a stream, dropDuplicates shuffles every copy to one task, while an aggregation merges
-        # copies first. A batch has one timestamp, also when it is repeated, so a record is new
-        # exactly if it has been seen at no other.
-        return (
-            feed.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*schemas.SHIFT_RECORDS.names)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
+        return first_sightings(feed, schemas.SHIFT_RECORDS.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.records.record(batch, batch_id)

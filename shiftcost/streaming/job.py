@@ -12,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftcost.sources.scratch import Scratch
 from shiftcost.streaming.feeds import parquet_feed
 
-# For state that grows with the data: keep it on disk, and upload only what a batch changed.
+# For state that grows with the data: keep it on disk, upload only what a batch changed, and spare
+# every write the lookup that counting the rows would take.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _STARTING = threading.Lock()

@@ -1,11 +1,10 @@
-"""State kept in tables, for results that Spark's stateful operators cannot maintain.
+"""Tables that a stream can add to safely, although Spark may deliver a batch more than once.
 
-Exact distinct counts and running totals are not allowed on a stream, and holding a key's rows in
-one state value would put the largest branch or a shared badge into a single task. Instead each
-batch files what it brought, and the results it affects are computed again by batch operators.
+Adding a batch to stored totals would count it twice after a restart. Instead each batch files what
+it brought under its own id, and the results it affects are computed again from what is filed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftcost import schemas
-from shiftcost.operators.joins import join_lookup
+from shiftcost.operators.joins import estimated_bytes, fits_broadcast
 from shiftcost.sources.stored import MutableTable, StoredTable
 from shiftcost.sources.tables import conform
 
+# A batch above this share of the periods it touches holds so many of their keys that picking those
+# out would cost more than it saves.
+_SMALL_BATCH_SHARE = 0.1
+
 
 class Journal(StoredTable):
     """A table that grows by one folder per batch, so that a repeated batch replaces itself.
@@ -35,11 +38,16 @@ class Journal(StoredTable):
     def record(self, rows: DataFrame, batch_id: int) -> None:
         """File one batch. Its rows span few periods, so they are written without a shuffle."""
         entry = rows.withColumn("batch_id", F.lit(batch_id))
-        self._write(conform(entry, self.schema, self.name), "dynamic")
+        self._replace(conform(entry, self.schema, self.name))
 
     def periods_of(self, batch_id: int) -> set:
         return self.partitions(holding=f"batch_id={batch_id}")
 
+    def entry(self, batch_id: int) -> DataFrame:
+        """The rows of one non-empty batch of a journal with periods. Only its files are listed."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(f"{self.path}/{self.partition_by[0]}=*/batch_id={batch_id}")
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -50,15 +58,21 @@ class Summary:
 
     journal: Journal
     table: MutableTable
-    key: Sequence[str]
+    key: list[str]
     summarise: Callable[[DataFrame], DataFrame]
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """File a batch, and upsert the rows of the keys that it holds."""
         self.journal.record(rows, batch_id)
         periods = self.journal.periods_of(batch_id)
-        filed = self.journal.read(periods)
-        changed = filed.where(F.col("batch_id") == batch_id).select(*self.key).distinct()
-        theirs = join_lookup(filed, changed, self.key, "left_semi", spread_by=filed.columns)
-        unchanged = self.table.read(periods).join(changed, list(self.key), "left_anti")
-        self.table.update(unchanged.unionByName(self.summarise(theirs)), periods)
+        if not periods:
+            return
+        filed, entry = self.journal.read(periods), self.journal.entry(batch_id)
+        keys = entry.select(*self.key).distinct()
+        is_small = estimated_bytes(entry) <= estimated_bytes(filed) * _SMALL_BATCH_SHARE
+        if is_small and fits_broadcast(keys):
+            changed = self.summarise(filed.join(F.broadcast(keys), self.key, "left_semi"))
+            unchanged = self.table.read(periods).join(F.broadcast(keys), self.key, "left_anti")
+            self.table.update(unchanged.unionByName(changed), periods)
+        else:
+            self.table.replace_partitions(self.summarise(filed), periods)

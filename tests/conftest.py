@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from shiftcost.session import build_session
+from shiftcost.session import local_session
 from shiftcost.sources.tables import Inputs
 from tests.awkward_tables import write_awkward_tables
 from tests.worked_example import write_example
@@ -11,18 +11,16 @@ from tests.worked_example import write_example
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
+    session = local_session(
+        os.cpu_count(),
+        "6g",
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # A zone with daylight saving, on which no result may depend.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-        }
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

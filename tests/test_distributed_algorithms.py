@@ -43,6 +43,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, configure, h
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 30_000 / 32 * 2.5
 
 
+def test_exact_copies_with_a_third_of_the_rows_are_spread_over_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "32")
+    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
+    rows = spark.range(0, 30_000, numPartitions=64).select(key.alias("key"))
+    joined = join_lookup(rows, spark.range(30_000).toDF("key"), ["key"], spread_by=["key"])
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 30_000 / 32 * 2.5
+
+
 def test_ranks_and_medians_are_exact(spark):
     rng = random.Random(1)
     choices = [-3.5, 0.0, 1e-9, 1e12, *(1000 + n / 100 for n in range(60))]
@@ -82,6 +91,7 @@ def test_batch_verdicts_equal_trying_them_one_by_one(spark, walk_limit):
         frame(spark, schemas.EMPLOYEE_BATCHES, rows),
         frame(spark, schemas.EMPLOYEES, [(0,)]),
         walk_limit,
+        claims_per_range=120,
     )
     outcome = bag(verdicts.select("batch_id", F.isnull("reason")))
     assert outcome == {(batch, batch in accepted): 1 for batch in batches}

@@ -25,10 +25,11 @@ def test_tables_are_read_by_name_and_checked(spark):
         read_table(spark, "sums", columns(note=DATE, absent=STRING))
 
 
-def test_a_new_table_is_empty_and_typed(spark, root):
-    rows = StoredTable(spark, root, "sums", SCHEMA, ("day",)).read()
-    assert rows.schema == SCHEMA
-    assert rows.isEmpty()
+def test_a_new_table_is_empty_and_typed_for_any_reader(spark, root):
+    table = StoredTable(spark, root, "sums", SCHEMA, ("day",))
+    for rows in (table.read(), spark.read.parquet(table.path)):
+        assert rows.schema == SCHEMA
+        assert rows.isEmpty()
 
 
 def test_a_table_cannot_be_reopened_in_another_shape(spark, root):
@@ -52,7 +53,7 @@ def test_replacing_partitions_empties_those_left_without_rows(spark, root):
     table.replace_partitions(frame(spark, SCHEMA, [(FIRST, 10)]), {FIRST, SECOND, None})
     assert bag(table.read()) == {("2020-01-01", 10): 1, ("2020-01-03", 3): 1}
     assert "day=2020-01-03" not in rewritten_folders(table.path, before)
-    assert spark.read.parquet(table.path).count() == 2
+    assert bag(spark.read.parquet(table.path)) == bag(table.read())
 
 
 def test_an_update_that_stops_while_swapping_is_completed_on_the_next_open(spark, root):

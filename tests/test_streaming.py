@@ -1,7 +1,9 @@
 """Streaming jobs under disorder and restarts, and what they publish between batches."""
 
+import random
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -141,6 +143,16 @@ def test_an_overtime_alert_is_stored_by_the_batch_that_passes_the_limit(spark, r
     assert bag(job.result()) == {(7, "2020-02-03", "2020-02-09 09:00:00", 144_001, 144_001): 1}
 
 
+def test_a_small_batch_revises_only_its_own_keys(spark, root, deliver):
+    job = OvertimeAlerts(spark, root, limit_secs=3600)
+    ids = random.Random(7).sample(range(10**15), 5000)
+    deliver(job, [(0, id_, "2020-02-03", "8:0:0", "10:0:0", "2020-02-03 11:00") for id_ in ids])
+    with mock.patch.object(job.alerts.table, "update", wraps=job.alerts.table.update) as upsert:
+        deliver(job, [(0, ids[0], "2020-02-04", "8:0:0", "9:0:0", "2020-02-04 10:00")])
+    assert upsert.called
+    assert bag(job.result(), "total_secs") == {(7200,): 4999, (10_800,): 1}
+
+
 def test_the_arrival_monitor_lists_the_dates_to_reload(spark, root, deliver):
     job = ArrivalLag(spark, root)
     received = "2020-02-03 00:30"
