@@ -1,6 +1,7 @@
 """Filling missing durations with the daily mean: what rests on it, and what might do better."""
 
 from functools import reduce
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import month_of
-from shiftcost.functions.punches import DAY
+from shiftcost.functions.punches import DAY, HOUR
 from shiftcost.functions.rounding import clamp, hourly_rate, sum_hours
 from shiftcost.operators.joins import join_calendar
 from shiftcost.operators.rates import in_a_branch, label_months, monthly_roster, totals, with_rate
@@ -53,6 +54,45 @@ def impact(fact: DataFrame) -> DataFrame:
     )
 
 
+def rate_intervals(fact: DataFrame, confidence: float) -> DataFrame:
+    """Each monthly rate corrected for how the daily mean fits its branch, with a margin of error.
+
+    A branch's measured shifts show by how much, and how steadily, it departs from the daily mean.
+    Its filled shifts are taken to do the same. This needs at least two measured shifts.
+    """
+    departure = (F.col("measured_secs") - F.col("mean_secs")) / HOUR
+    tallies = {
+        "measured": F.count(departure),
+        "imputed_shifts": F.count("work_hours") - F.count(departure),
+        "departures": F.sum(departure),
+        "squares": F.sum(departure * departure),
+    }
+    people = monthly_roster(in_a_branch(fact), **tallies)
+    branches = totals(people, "month_start", "branch_id", **{n: F.sum(n) for n in tallies})
+
+    measured, imputed = F.col("measured"), F.col("imputed_shifts")
+    bias = F.col("departures") / measured
+    variance = F.greatest(F.col("squares") - measured * bias * bias, F.lit(0)) / (measured - 1)
+    deviations = NormalDist().inv_cdf((1 + confidence) / 2)
+    margin = F.round(F.sqrt(variance * imputed * (1 + imputed / measured)) * deviations, 2)
+    hours = F.col("work_hours") + imputed * bias
+
+    def rate_at(hours: Column) -> Column:
+        return F.when(hours >= 0.01, F.col("salary") / hours)
+
+    return label_months(
+        with_rate(branches.where(measured > 1)).select(
+            "month_start",
+            "branch_id",
+            imputed,
+            "salary_per_hour",
+            rate_at(hours).alias("adjusted_rate"),
+            rate_at(hours + margin).alias("lowest_rate"),
+            rate_at(hours - margin).alias("highest_rate"),
+        )
+    )
+
+
 def backtest(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """The monthly error of predicting each known length by the mean of the others in its group."""
     shifts = branch_shifts(timesheets, employees).withColumn("month_start", month_of("date"))

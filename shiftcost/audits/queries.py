@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftcost.audits import imputation, published_rates, records
+from shiftcost.audits import clock_feed, imputation, published_rates, records
 from shiftcost.audits.buddy_punching import punch_groups
 from shiftcost.audits.shared_badges import heavy_ids
 from shiftcost.operators.facts import condensed_daily_fact, full_fact
@@ -58,6 +58,23 @@ def buddy_punch_groups(spark: SparkSession, data_dir: str, min_dates: int = 5) -
     return punch_groups(data.timesheets, data.employees, min_dates)
 
 
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete a work date is after so many days, which tells when a month can be closed."""
+    return clock_feed.completeness_by_lag(Inputs(spark, data_dir).timesheets)
+
+
+def clock_fault_days(spark: SparkSession, data_dir: str, chance: float = 1e-5) -> DataFrame:
+    """The dates on which a branch lost so many punches that its clock must have been at fault."""
+    data = Inputs(spark, data_dir)
+    return clock_feed.fault_days(data.timesheets, data.employees, chance)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and branch, the records corrected afterwards and the time added or taken away."""
+    data = Inputs(spark, data_dir)
+    return clock_feed.corrections(data.timesheets, data.employees)
+
+
 def full_vs_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full refresh's monthly report beside the daily job's month-end snapshots."""
     data = Inputs(spark, data_dir)
@@ -88,6 +105,14 @@ def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.impact(full_fact(data.timesheets, data.employees))
 
 
+def hourly_salary_intervals(
+    spark: SparkSession, data_dir: str, confidence: float = 0.95
+) -> DataFrame:
+    """The range in which each monthly rate would lie if no punch had been missing."""
+    data = Inputs(spark, data_dir)
+    return imputation.rate_intervals(full_fact(data.timesheets, data.employees), confidence)
+
+
 def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mean against branch and employee means, tested on shifts of known length."""
     data = Inputs(spark, data_dir)

@@ -19,7 +19,8 @@ from shiftcost.plans.current_timesheets import CurrentTimesheets
 from shiftcost.plans.daily import DailyStore, run_backfill, run_daily
 from shiftcost.plans.full_refresh import ReportStore, refresh_since, run_full_refresh
 from shiftcost.plans.requested_ranges import run_requests
-from shiftcost.session import build_session
+from shiftcost.plans.restatement import restate_since
+from shiftcost.session import build_session, local_session
 from shiftcost.sources.csv_input import EMPLOYEE_LAYOUT, TIMESHEET_LAYOUT, read_lines
 from shiftcost.sources.tables import read_employee_export, read_table
 from shiftcost.streaming.arrival_lag import ArrivalLag
@@ -32,6 +33,7 @@ from shiftcost.streaming.job import StreamJob
 from shiftcost.streaming.missing_punches import MissingPunchAlerts
 from shiftcost.streaming.monthly_report import MonthlyReport
 from shiftcost.streaming.overtime import OvertimeAlerts
+from shiftcost.streaming.salary_history import LiveSalaryHistory
 
 
 def refresh(spark: SparkSession, timesheets: str, employees: str, output: str, since: str):
@@ -42,6 +44,22 @@ def refresh(spark: SparkSession, timesheets: str, employees: str, output: str, s
     return refresh_since(ReportStore(spark, output, partitioned=True), shifts, staff, first_day)
 
 
+def restate(
+    spark: SparkSession,
+    timesheets: str,
+    employee_export: str,
+    output: str,
+    start: str,
+    end: str,
+    since: str,
+):
+    """Revise a range of daily runs for the rows received from a date on, and list the changes."""
+    run_dates, first_day = DateRange.parse(start, end), parse_run_date(since)
+    shifts = read_table(spark, timesheets, schemas.TIMESHEETS)
+    export = read_employee_export(spark, employee_export)
+    return restate_since(DailyStore(spark, output), shifts, export, run_dates, first_day)
+
+
 def run_queue(
     spark: SparkSession, requests: str, timesheets: str, employee_export: str, output: str
 ):
@@ -170,6 +188,12 @@ def stream_csv(spark: SparkSession, feed: str, output: str, every: str = ""):
     CsvIngest(spark, output).start(text_feed(spark, feed), every).awaitTermination()
 
 
+def stream_salary_history(spark: SparkSession, feed: str, output: str, every: str = ""):
+    """Keep the salary history current from a folder of arriving personnel changes."""
+    changes = parquet_feed(spark, feed, schemas.EMPLOYEE_CHANGES)
+    LiveSalaryHistory(spark, output).start(changes, every).awaitTermination()
+
+
 def _follow(job: StreamJob, feed: str, every: str) -> None:
     job.start(parquet_feed(job.spark, feed), every).awaitTermination()
 
@@ -179,6 +203,7 @@ COMMANDS = {
     "refresh": refresh,
     "daily": run_daily,
     "backfill": run_backfill,
+    "restate": restate,
     "run-requests": run_queue,
     "csv-job": csv_jobs.run_csv_job,
     "import-timesheets": import_timesheets,
@@ -200,11 +225,16 @@ COMMANDS = {
     "stream-overtime": stream_overtime,
     "stream-arrivals": stream_arrivals,
     "stream-csv": stream_csv,
+    "stream-salary-history": stream_salary_history,
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shiftcost", description="Timesheet and payroll analytics.")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         _add_command(commands, name, command)
@@ -233,14 +263,20 @@ def _add_command(commands, name: str, command: Callable) -> None:
     parser.add_argument("--save", help="write listed rows to this new folder, as Parquet")
 
 
+def _session(cores: int | None, pairs: Sequence[str]) -> SparkSession:
+    settings = {key: value for key, _, value in (pair.partition("=") for pair in pairs)}
+    return local_session(cores, settings=settings) if cores else build_session(settings)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 2 if the request or the input is at fault."""
     options = vars(build_parser().parse_args(arguments))
     command, save = options.pop("command"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shiftcost").setLevel(logging.INFO)
+    spark = _session(options.pop("local"), options.pop("conf"))
     try:
-        result = command(SparkSession.getActiveSession() or build_session(), **options)
+        result = command(spark, **options)
     except InputError as error:
         print(f"shiftcost: {error}", file=sys.stderr)
         return 2

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftcost.models import anomalies, durations, forecasts, patterns, resignations
+from shiftcost.models import anomalies, durations, forecasts, late_hours, patterns, resignations
 from shiftcost.operators.facts import condensed_daily_fact, full_fact
 from shiftcost.periods import DateRange, parse_run_date
 from shiftcost.sources.scratch import Scratch
@@ -35,6 +35,14 @@ def month_end_rate_forecast(
     return forecasts.month_end_rates(fact, parse_run_date(run_date))
 
 
+def late_hours_nowcast(
+    spark: SparkSession, data_dir: str, run_date: str = "2020-02-11"
+) -> DataFrame:
+    """The hours of each branch's last 30 days once late rows are in, predicted on the run date."""
+    data = Inputs(spark, data_dir)
+    return late_hours.backtest(data.timesheets, data.employee_export, parse_run_date(run_date))
+
+
 def resignation_risk(
     spark: SparkSession, data_dir: str, as_of: str = "2020-01-01", horizon_days: int = 60
 ) -> DataFrame:

@@ -69,12 +69,11 @@ def join_daily_means(shifts: DataFrame, rounding: Rounding) -> DataFrame:
 
 
 def fill_durations(shifts: DataFrame, rounding: Rounding) -> DataFrame:
-    """Add ``work_duration_secs``, measured or else the date's mean, and ``work_hours``."""
+    """Add ``work_duration_secs``, measured or else the date's ``mean_secs``, and ``work_hours``."""
     return (
         join_daily_means(shifts, rounding)
         .withColumn("work_duration_secs", F.coalesce("measured_secs", "mean_secs"))
         .withColumn("work_hours", rounding.hours(F.col("work_duration_secs")))
-        .drop("mean_secs")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftcost.errors import MalformedRecordError
-from shiftcost.functions.dates import at_second
+from shiftcost.functions.dates import at_second, month_of
 from shiftcost.functions.punches import (
     DAY,
     has_both_punches,
@@ -37,6 +37,12 @@ def attributable(rows: DataFrame) -> DataFrame:
     return dated(rows).where(F.col("employee_id").isNotNull())
 
 
+def active_months(timesheets: DataFrame) -> DataFrame:
+    """One row for each employee and month with any timesheet row."""
+    month = month_of("date").alias("month_start")
+    return attributable(timesheets).select("employee_id", month).distinct()
+
+
 def first_work_date(timesheets: DataFrame) -> Column:
     """The earliest work date, as a scalar subquery."""
     return timesheets.agg(F.min("date")).scalar()
@@ -107,10 +113,14 @@ def branch_members(employees: DataFrame) -> DataFrame:
     return employees.where(F.col("branch_id").isNotNull()).select("employee_id", "branch_id")
 
 
-def with_branch(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
+def with_branch(
+    timesheets: DataFrame, employees: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
     """The timesheet rows of employees who belong to a branch, with their ``branch_id``."""
     members = branch_members(employees)
-    return join_lookup(timesheets, members, ["employee_id"], spread_by=["timesheet_id"])
+    return join_lookup(
+        timesheets, members, ["employee_id"], spread_by=["timesheet_id"], sample_from=sample_from
+    )
 
 
 def branch_shifts(timesheets: DataFrame, employees: DataFrame) -> DataFrame:

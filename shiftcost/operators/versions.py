@@ -1,4 +1,4 @@
-"""Choosing the current version of records that are sent more than once."""
+"""Records that exist in more than one version: choosing the current one, and comparing two."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The latest arrival wins. The values break ties, so that the order of the rows never matters.
-_TIMESHEET_PRECEDENCE = ("received_at", "employee_id", "date", "checkin", "checkout")
+TIMESHEET_PRECEDENCE = ("received_at", "employee_id", "date", "checkin", "checkout")
 
 
 def greatest_per_key(
@@ -25,4 +25,21 @@ def greatest_per_key(
 
 def latest_timesheets(timesheets: DataFrame, **measures: Column) -> DataFrame:
     """One row per ``timesheet_id``: its latest version."""
-    return greatest_per_key(timesheets, ["timesheet_id"], _TIMESHEET_PRECEDENCE, **measures)
+    return greatest_per_key(timesheets, ["timesheet_id"], TIMESHEET_PRECEDENCE, **measures)
+
+
+def changed_rows(
+    old: DataFrame, new: DataFrame, key: Sequence[str], figures: Sequence[str]
+) -> DataFrame:
+    """The new rows that the old table lacks or has with other figures, beside those figures."""
+    before = old.select(*key, F.struct(*figures).alias("old"))
+    return (
+        new.join(before, list(key), "left")
+        .where(~F.col("old").eqNullSafe(F.struct(*figures)))
+        .select(
+            *key,
+            F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change_type"),
+            *(F.col("old")[name].alias(f"old_{name}") for name in figures),
+            *figures,
+        )
+    )

@@ -15,8 +15,8 @@ from shiftcost.plans.daily import (
     FACT_TABLE,
     SNAPSHOT_TABLES,
     DailyStore,
+    combined_form,
     published_form,
-    read_snapshots,
 )
 from shiftcost.session import run_together
 from shiftcost.sources.csv_input import (
@@ -95,7 +95,7 @@ class DailyCsvOutputs:
 
     def snapshots(self) -> DataFrame:
         """Both snapshot histories read back as one table, told apart by ``kind``."""
-        return read_snapshots(self.spark, self.histories)
+        return combined_form({window: output.read() for window, output in self.histories.items()})
 
     def _write_fact(self, fact: DataFrame, run_dates: DateRange) -> None:
         self.fact.write(fact, F.date_add("date", 1), run_dates)

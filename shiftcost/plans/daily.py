@@ -26,7 +26,6 @@ from shiftcost.operators.snapshots import (
 )
 from shiftcost.periods import DateRange, add_days, dates_around, on_dates, parse_run_date
 from shiftcost.session import run_together
-from shiftcost.sources.csv_output import CsvExport
 from shiftcost.sources.scratch import Scratch
 from shiftcost.sources.stored import StoredTable
 from shiftcost.sources.tables import read_employee_export, read_table
@@ -55,9 +54,9 @@ class DailyStore:
         """The stored fact rows that any snapshot of these run dates can see."""
         return self.fact.read(dates_around(run_dates, -LONGEST_PUBLISHED_WINDOW, -1))
 
-    def snapshots(self) -> DataFrame:
-        """Both histories as one table, told apart by ``kind``."""
-        return read_snapshots(self.spark, self.histories)
+    def snapshots(self, run_dates: Collection[date] | None = None) -> DataFrame:
+        """Both histories, or some run dates of them, as one table told apart by ``kind``."""
+        return combined_form({w: table.read(run_dates) for w, table in self.histories.items()})
 
 
 def run_daily(
@@ -142,11 +141,16 @@ def store_snapshots(store: DailyStore, snapshots: DataFrame, run_dates: Collecti
     """Replace the snapshots of these run dates by the given ones, which are computed only once."""
     with Scratch(store.spark) as scratch:
         kept = scratch.keep(snapshots.where(on_dates("last_update", run_dates)))
-        writes = (
-            partial(history.replace_partitions, published_form(kept, window), run_dates)
-            for window, history in store.histories.items()
-        )
-        run_together(store.spark, *writes)
+        write_snapshots(store, kept, run_dates)
+
+
+def write_snapshots(store: DailyStore, snapshots: DataFrame, run_dates: Collection[date]) -> None:
+    """Replace the snapshots of these run dates by ones that are cheap to read for each kind."""
+    writes = (
+        partial(history.replace_partitions, published_form(snapshots, window), run_dates)
+        for window, history in store.histories.items()
+    )
+    run_together(store.spark, *writes)
 
 
 def published_form(snapshots: DataFrame, window: RateWindow) -> DataFrame:
@@ -160,21 +164,18 @@ def published_form(snapshots: DataFrame, window: RateWindow) -> DataFrame:
     return rows.select(*schema.names)
 
 
-def read_snapshots(
-    spark: SparkSession, histories: Mapping[RateWindow, StoredTable | CsvExport]
-) -> DataFrame:
-    """Read published histories into one table: the inverse of :func:`published_form`."""
+def combined_form(histories: Mapping[RateWindow, DataFrame]) -> DataFrame:
+    """Published histories as one table: the inverse of :func:`published_form`."""
     run_date = F.col("last_update")
     plain_names = {published: plain for plain, published in _L30D_NAMES.items()}
 
-    def read(window: RateWindow) -> DataFrame:
+    def plain_form(window: RateWindow) -> DataFrame:
         stamps = {
             "kind": F.lit(window.kind),
             "date_start": window.first_work_date(run_date),
             "date_end": F.date_sub(run_date, 1),
         }
-        history = histories[window].read().withColumnsRenamed(plain_names)
+        history = histories[window].withColumnsRenamed(plain_names)
         return history.withColumns(stamps).select(*SNAPSHOT_COLUMNS)
 
-    tables = run_together(spark, *(partial(read, window) for window in histories))
-    return reduce(lambda one, other: one.unionByName(other), tables)
+    return reduce(lambda one, other: one.unionByName(other), map(plain_form, histories))

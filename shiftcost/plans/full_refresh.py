@@ -3,12 +3,12 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiftcost import schemas
 from shiftcost.operators.facts import full_fact
 from shiftcost.operators.rates import monthly_report
 from shiftcost.operators.shifts import require_valid_punches
+from shiftcost.operators.versions import changed_rows
 from shiftcost.periods import month_label, on_dates, received_before
 from shiftcost.sources.scratch import Scratch
 from shiftcost.sources.stored import StoredTable, partition_values
@@ -96,23 +96,7 @@ def refresh_since(
     month_dates = {day for day in store.fact.partitions() if day and month_label(day) in months}
     scratch = Scratch(store.spark)
     report = scratch.keep(monthly_report(store.fact.read(month_dates)))
-    changes = scratch.keep(report_changes(store.report.read(months), report))
+    published = store.report.read(months)
+    changes = scratch.keep(changed_rows(published, report, _REPORT_KEY, _REPORT_FIGURES))
     store.report.replace_partitions(report, months)
     return changes
-
-
-def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows of the new report that the old one lacks or has with another payroll or hours."""
-    before = old.select(*_REPORT_KEY, F.struct(*_REPORT_FIGURES).alias("old"))
-    inserted = F.col("old").isNull()
-    unchanged = F.struct("salary", "work_hours") == F.struct("old.salary", "old.work_hours")
-    return (
-        new.join(before, list(_REPORT_KEY), "left")
-        .where(inserted | ~unchanged)
-        .select(
-            *_REPORT_KEY,
-            F.when(inserted, "insert").otherwise("update").alias("change_type"),
-            *(F.col("old")[name].alias(f"old_{name}") for name in _REPORT_FIGURES),
-            *_REPORT_FIGURES,
-        )
-    )

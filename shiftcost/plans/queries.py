@@ -14,6 +14,7 @@ from shiftcost.periods import DateRange, add_days, parse_run_date, received_befo
 from shiftcost.plans import csv_jobs, daily, full_refresh, personnel
 from shiftcost.plans.current_timesheets import CurrentTimesheets
 from shiftcost.plans.requested_ranges import run_requests
+from shiftcost.plans.restatement import restate_since
 from shiftcost.sources.csv_input import EMPLOYEE_LAYOUT, TIMESHEET_LAYOUT
 from shiftcost.sources.scratch import Scratch
 from shiftcost.sources.tables import Inputs
@@ -102,6 +103,18 @@ def backfill_snapshots(
     return daily.run_backfill(spark, *inputs, Scratch(spark).path, start, end).snapshots()
 
 
+def snapshot_restatement(
+    spark: SparkSession, data_dir: str, start: str = "2019-07-02", end: str = "2020-03-01"
+) -> DataFrame:
+    """The published snapshots of a range that change once the rows received after it are loaded."""
+    data, run_dates = Inputs(spark, data_dir), DateRange.parse(start, end)
+    store = daily.DailyStore(spark, Scratch(spark).path)
+    known_then = data.timesheets.where(received_before(run_dates.last))
+    daily.load_work_dates(store, known_then, data.employee_export, run_dates.shifted(-1))
+    daily.restate_snapshots(store, run_dates)
+    return restate_since(store, data.timesheets, data.employee_export, run_dates, run_dates.last)
+
+
 def run_requested_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots left after all requested date ranges have run in order against one store."""
     data = Inputs(spark, data_dir)

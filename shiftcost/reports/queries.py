@@ -8,7 +8,7 @@ from shiftcost.operators.rates import monthly_report
 from shiftcost.operators.shifts import last_work_date
 from shiftcost.operators.snapshots import LAST_30_DAYS
 from shiftcost.periods import DateRange
-from shiftcost.reports import cost, workforce, working_time
+from shiftcost.reports import bridges, cost, workforce, working_time
 from shiftcost.sources.tables import Inputs
 
 
@@ -16,6 +16,10 @@ def _full_fact(data: Inputs) -> DataFrame:
     return full_fact(data.timesheets, data.employees)
 
 
+def _personnel_log(data: Inputs) -> DataFrame:
+    return opening_records(data.employees).unionByName(dated_changes(data.employee_changes))
+
+
 def employee_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster behind the monthly rate: each employee's pay, days, hours and pay per hour."""
     return cost.employee_months(_full_fact(Inputs(spark, data_dir)))
@@ -30,8 +34,7 @@ def hourly_salary_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_salary_effective_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report with the branch and salary in force on the day of each shift."""
     data = Inputs(spark, data_dir)
-    log = opening_records(data.employees).unionByName(dated_changes(data.employee_changes))
-    return cost.effective_dated(data.timesheets, log)
+    return cost.effective_dated(data.timesheets, _personnel_log(data))
 
 
 def hourly_salary_prorated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +62,22 @@ def hourly_salary_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.month_on_month(_full_fact(Inputs(spark, data_dir)))
 
 
+def company_rate_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the company's rate moved because branches' rates did, or their shares of the work."""
+    return bridges.company_rate(_full_fact(Inputs(spark, data_dir)))
+
+
+def payroll_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's payroll from month to month, by those hired, returned, resigned and idle."""
+    data = Inputs(spark, data_dir)
+    return bridges.branch_payroll(data.timesheets, data.employees)
+
+
+def transfers_and_raises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's moves between and within branches, and what they add to monthly pay."""
+    return bridges.personnel_moves(_personnel_log(Inputs(spark, data_dir)))
+
+
 def hourly_salary_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company-wide monthly salary per hour by years of service."""
     data = Inputs(spark, data_dir)
@@ -98,6 +117,12 @@ def peak_staff_on_duty(spark: SparkSession, data_dir: str) -> DataFrame:
     return working_time.daily_peaks(data.timesheets, data.employees)
 
 
+def branch_cover_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each branch opened and closed, and how long one person or nobody was there."""
+    data = Inputs(spark, data_dir)
+    return working_time.daily_cover(data.timesheets, data.employees)
+
+
 def weekly_overtime(spark: SparkSession, data_dir: str, limit_hours: float = 40.0) -> DataFrame:
     """Hours beyond the weekly limit per branch, from the latest version of each record."""
     data = Inputs(spark, data_dir)
@@ -105,6 +130,15 @@ def weekly_overtime(spark: SparkSession, data_dir: str, limit_hours: float = 40.
     return working_time.weekly_overtime(fact, limit_hours)
 
 
+def sustained_long_weeks(
+    spark: SparkSession, data_dir: str, weeks: int = 17, limit_hours: float = 48.0
+) -> DataFrame:
+    """Employees whose mean week over several months is too long, from the latest records."""
+    data = Inputs(spark, data_dir)
+    fact = corrected_fact(data.timesheets, data.employees)
+    return working_time.sustained_long_weeks(fact, weeks, limit_hours)
+
+
 def short_rest_periods(spark: SparkSession, data_dir: str, rest_hours: float = 11.0) -> DataFrame:
     """Working days that began after less than the required rest."""
     return working_time.short_rests(Inputs(spark, data_dir).timesheets, rest_hours)
@@ -115,6 +149,11 @@ def work_streaks(spark: SparkSession, data_dir: str, minimum_days: int = 7) -> D
     return working_time.streaks(Inputs(spark, data_dir).timesheets, minimum_days)
 
 
+def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how long each employee missed the weekdays on which they usually work."""
+    return working_time.absences(Inputs(spark, data_dir).timesheets)
+
+
 def approx_duration_quantiles(
     spark: SparkSession, data_dir: str, accuracy: int = 5000
 ) -> DataFrame:
@@ -143,6 +182,11 @@ def payroll_without_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.idle_payroll(data.timesheets, data.employees)
 
 
+def pay_position_in_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each employee's salary stands among those of their branch."""
+    return workforce.pay_positions(Inputs(spark, data_dir).employees)
+
+
 def approx_active_employees_l30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different people worked in each branch in the 30 days before every run date.
 

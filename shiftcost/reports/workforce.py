@@ -6,22 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import month_of, months_from, year_month
+from shiftcost.operators import ranking
+from shiftcost.operators.joins import join_lookup
 from shiftcost.operators.personnel import hired_by, not_left_before, with_employment
 from shiftcost.operators.rates import in_a_branch, label_months
 from shiftcost.operators.shifts import (
-    attributable,
+    active_months,
     dated,
     first_work_date,
     last_work_date,
     with_branch,
 )
 from shiftcost.operators.snapshots import RateWindow, headcount_history
-
-
-def _active_months(timesheets: DataFrame) -> DataFrame:
-    """One row for each employee and month with any timesheet row."""
-    month = month_of("date").alias("month_start")
-    return attributable(timesheets).select("employee_id", month).distinct()
+from shiftcost.sources.scratch import materialize
 
 
 def headcount(employees: DataFrame, first_month: date, last_month: date) -> DataFrame:
@@ -62,7 +59,7 @@ def cohort_retention(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
         .where(F.col("cohort").between(month_of(first_work_date(timesheets)), last_month))
     )
     active = (
-        members.join(_active_months(timesheets), "employee_id")
+        members.join(active_months(timesheets), "employee_id")
         .groupBy("cohort", months_from("cohort", "month_start").alias("months_since"))
         .agg(F.count("*").alias("active"))
     )
@@ -93,7 +90,7 @@ def idle_payroll(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
         .withColumn("month_start", F.explode("months"))
         .where(hired_by(F.last_day(month)) & not_left_before(month))
         .join(
-            _active_months(timesheets).withColumn("worked", F.lit(True)),
+            active_months(timesheets).withColumn("worked", F.lit(True)),
             ["employee_id", "month_start"],
             "left",
         )
@@ -114,3 +111,23 @@ def active_employees(timesheets: DataFrame, employees: DataFrame, window: RateWi
         .where(F.date_sub("last_update", 1) <= last_work_date(timesheets))
         .withColumnRenamed("people", "active_employees")
     )
+
+
+def pay_positions(employees: DataFrame) -> DataFrame:
+    """Each paid employee's salary against their branch's median, and its percentile in the branch.
+
+    The percentile counts the colleagues who earn less, and half of those who earn the same.
+    """
+    branch = ["branch_id"]
+    paid = in_a_branch(employees).where(F.col("salary") > 0)
+    positions = materialize(ranking.value_positions(paid, branch, "salary"))
+    medians = ranking.medians(positions, branch, "salary")
+    placed = join_lookup(paid, positions, [*branch, "salary"], spread_by=["employee_id"])
+    return join_lookup(placed, medians, branch, spread_by=["employee_id"], sample_from=paid).select(
+        "employee_id",
+        "branch_id",
+        "salary",
+        F.col("median").alias("branch_median"),
+        (F.col("salary") / F.col("median")).alias("ratio_to_median"),
+        ((F.col("below") + F.col("ties") / 2) / F.col("total")).alias("percentile"),
+    )

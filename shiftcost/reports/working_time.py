@@ -1,4 +1,4 @@
-"""When work is done: overlaps, nights, peaks, overtime, rest and streaks.
+"""When work is done: overlaps, nights, peaks, cover, overtime, rest, streaks and absences.
 
 A shared badge or the head office can hold a third of all shifts. Every window here therefore runs
 after an aggregation that leaves a key no more rows than there are days or seconds in its period.
@@ -15,7 +15,8 @@ from shiftcost.functions.dates import (
     week_of,
 )
 from shiftcost.functions.punches import DAY, HOUR, MINUTE
-from shiftcost.functions.rounding import sum_hours
+from shiftcost.functions.rounding import hundredths, sum_hours
+from shiftcost.operators.joins import join_calendar
 from shiftcost.operators.rates import in_a_branch, label_months, roster
 from shiftcost.operators.shifts import (
     attributable,
@@ -30,6 +31,8 @@ from shiftcost.operators.shifts import (
 NIGHT_ENDS, NIGHT_BEGINS = 6 * HOUR, 22 * HOUR
 QUANTILES = {"p10_secs": 0.1, "p50_secs": 0.5, "p90_secs": 0.9, "p99_secs": 0.99}
 
+_BRANCH_DAY = ("branch_id", "calendar_date")
+
 
 def _shift_start() -> Column:
     return to_clock_seconds(F.col("date"), F.col("start_secs"))
@@ -112,30 +115,61 @@ def hourly_staffing(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
-def daily_peaks(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
-    """The most shifts running at once in each branch and day, and when that first happened."""
-    day = ["branch_id", "calendar_date"]
+def _staffing_levels(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
+    """The shifts ``running`` in each branch from every ``second`` at which one starts or ends."""
     comings_and_goings = F.array(
         F.struct(F.col("from_secs").alias("second"), F.lit(1).alias("change")),
         F.struct(F.col("to_secs").alias("second"), F.lit(-1).alias("change")),
     )
-    running = F.sum("change").over(Window.partitionBy(*day).orderBy("second"))
+    in_order = Window.partitionBy(*_BRANCH_DAY).orderBy("second")
     return (
         split_at_midnight(branch_shifts(timesheets, employees))
-        .select(*day, F.inline(comings_and_goings))
-        .groupBy(*day, "second")
+        .select(*_BRANCH_DAY, F.inline(comings_and_goings))
+        .groupBy(*_BRANCH_DAY, "second")
         .agg(F.sum("change").alias("change"))
-        .withColumn("running", running)
-        .groupBy(*day)
+        .withColumns(
+            {
+                "running": F.sum("change").over(in_order),
+                "lasts_secs": F.lead("second").over(in_order) - F.col("second"),
+            }
+        )
+    )
+
+
+def daily_peaks(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
+    """The most shifts running at once in each branch and day, and when that first happened."""
+    return (
+        _staffing_levels(timesheets, employees)
+        .groupBy(*_BRANCH_DAY)
         .agg(F.min(F.struct(-F.col("running"), "second", "running")).alias("peak"))
         .select(
-            *day,
+            *_BRANCH_DAY,
             F.col("peak.running").alias("peak_shifts"),
             at_second(F.col("calendar_date"), F.col("peak.second")).alias("peak_at"),
         )
     )
 
 
+def daily_cover(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
+    """How long each branch was staffed each day, by only one shift, or left empty in between."""
+    running = F.col("running")
+    states = {"staffed_secs": running > 0, "lone_secs": running == 1, "gap_secs": running == 0}
+    seconds = (
+        F.zeroifnull(F.sum(F.when(state, F.col("lasts_secs")))).alias(name)
+        for name, state in states.items()
+    )
+    day = F.col("calendar_date")
+    return (
+        _staffing_levels(timesheets, employees)
+        .groupBy(*_BRANCH_DAY)
+        .agg(
+            at_second(day, F.min("second")).alias("opened_at"),
+            at_second(day, F.max("second")).alias("closed_at"),
+            *seconds,
+        )
+    )
+
+
 def weekly_overtime(fact: DataFrame, limit_hours: float) -> DataFrame:
     """Per week and branch, the employees who worked beyond the limit and their hours above it."""
     people = roster(in_a_branch(dated(fact)), week_of("date").alias("week_start"))
@@ -148,6 +182,24 @@ def weekly_overtime(fact: DataFrame, limit_hours: float) -> DataFrame:
     )
 
 
+def sustained_long_weeks(fact: DataFrame, weeks: int, limit_hours: float) -> DataFrame:
+    """The worked weeks that end a stretch of ``weeks`` in which the mean week exceeds the limit."""
+    week = F.unix_date("week_start")
+    stretch = Window.partitionBy("employee_id").orderBy(week).rangeBetween(-7 * (weeks - 1), 0)
+    total = F.sum(hundredths(F.col("work_hours"))).over(stretch)
+    return (
+        roster(dated(fact), week_of("date").alias("week_start"))
+        .select(
+            "employee_id",
+            "week_start",
+            "branch_id",
+            F.count("*").over(stretch).alias("weeks_worked"),
+            (total / (100 * weeks)).alias("mean_weekly_hours"),
+        )
+        .where(F.col("mean_weekly_hours") > limit_hours)
+    )
+
+
 def short_rests(timesheets: DataFrame, minimum_hours: float) -> DataFrame:
     """The working days that began too soon after the employee's previous one ended."""
     in_order = Window.partitionBy("employee_id").orderBy("date")
@@ -191,6 +243,38 @@ def streaks(timesheets: DataFrame, minimum_days: int) -> DataFrame:
     )
 
 
+def absences(timesheets: DataFrame) -> DataFrame:
+    """Each employee's missed days between their first and last shift, and their Bradford factor.
+
+    There is no rota, so someone is expected on the weekdays on which they work more often than
+    not, unless nobody at all works that date. A spell lasts until the next shift. The factor is
+    spells squared times days, which weighs many short absences above one long one.
+    """
+    next_shift = F.lead("last_shift").over(Window.partitionBy("employee_id").orderBy("last_shift"))
+    eve_of_next = F.coalesce(F.date_sub(next_shift, 1), "last_shift")
+    days = (
+        attributable(timesheets)
+        .select("employee_id", F.col("date").alias("last_shift"))
+        .distinct()
+        .withColumn("dates", F.sequence("last_shift", eve_of_next))
+        .select("employee_id", "last_shift", F.explode("dates").alias("date"))
+    )
+    absent = F.col("date") > F.col("last_shift")
+    same_weekday = Window.partitionBy("employee_id", F.weekday("date"))
+    return (
+        join_calendar(days, timesheets.select("date").distinct(), "date", "left_semi")
+        .withColumn("is_expected", F.avg(absent.cast("int")).over(same_weekday) < 0.5)
+        .where("is_expected")
+        .groupBy("employee_id")
+        .agg(
+            F.count("*").alias("expected_days"),
+            F.count_if(absent).alias("absent_days"),
+            F.count_distinct(F.when(absent, F.col("last_shift"))).alias("spells"),
+        )
+        .withColumn("bradford_factor", F.col("spells") * F.col("spells") * F.col("absent_days"))
+    )
+
+
 def length_quantiles(timesheets: DataFrame, employees: DataFrame, accuracy: int) -> DataFrame:
     """Quantiles of measured shift lengths per month and branch, from mergeable summaries.
 

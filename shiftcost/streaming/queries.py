@@ -14,6 +14,7 @@ from shiftcost.streaming.job import StreamJob
 from shiftcost.streaming.missing_punches import MissingPunchAlerts
 from shiftcost.streaming.monthly_report import MonthlyReport
 from shiftcost.streaming.overtime import OvertimeAlerts
+from shiftcost.streaming.salary_history import LiveSalaryHistory
 
 
 def _replay_timesheets(job: StreamJob, data: Inputs) -> DataFrame:
@@ -66,3 +67,11 @@ def stream_overtime_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of arrival, how many rows came and how many were too late for the daily job."""
     return _replay_timesheets(ArrivalLag(spark, Scratch(spark).path), Inputs(spark, data_dir))
+
+
+def stream_salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's periods of branch and salary, revised as personnel changes are entered."""
+    data = Inputs(spark, data_dir)
+    job = LiveSalaryHistory(spark, Scratch(spark).path)
+    job.history.seed(data.employees)
+    return job.replay(data.employee_changes, F.col("change_id"))

@@ -100,4 +100,8 @@ def rewritten_folders(folder, files_before: set[str]) -> set[str]:
 def final_plan(rows: DataFrame) -> str:
     """Run the query, and return the physical plan that it ended up with."""
     rows.collect()
+    return plan_of(rows)
+
+
+def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]

@@ -9,10 +9,13 @@ from shiftcost import schemas
 from shiftcost.errors import MalformedRecordError, RunDateError
 from shiftcost.operators.snapshots import LAST_30_DAYS, MONTH_TO_DATE
 from shiftcost.periods import DateRange
-from shiftcost.plans import daily, requested_ranges
+from shiftcost.plans import daily, requested_ranges, restatement
 from shiftcost.plans.daily import DailyStore, load_work_dates, run_backfill, run_daily, run_day
 from shiftcost.plans.requested_ranges import run_requests
+from shiftcost.plans.restatement import restate_since
+from shiftcost.sources.tables import Inputs
 from tests.support import bag, files_under, frame, rewritten_folders, stopping_at
+from tests.worked_example import TIMESHEETS, write_example
 
 
 def locations(example, root):
@@ -125,3 +128,26 @@ def test_a_restarted_queue_equals_running_its_dates_one_by_one(spark, example, r
 
     assert_same_store(store, one_by_one)
     assert bag(rejected, "request_id", "reason") == {(2, "end_before_start"): 1, (4, "bad_date"): 1}
+
+
+def test_restating_equals_a_new_backfill_and_rewrites_only_what_a_late_row_feeds(
+    spark, example, root, tmp_path
+):
+    span = "2020-01-31", "2020-02-03"
+    store = run_backfill(*locations(example, root), *span)
+    before = files_under(root)
+    late = (13, 5, "2020-02-01", "09:00:00", "11:00:00", "2020-03-05 00:00")
+    now = Inputs(spark, write_example(tmp_path / "now", [*TIMESHEETS, late]))
+    arguments = store, now.timesheets, now.employee_export, DateRange.parse(*span), "2020-03-01"
+    with stopping_at(restatement, "write_snapshots"):
+        restate_since(*arguments)
+
+    assert set(bag(restate_since(*arguments), "last_update", "branch_id", "monthly_salary")) == {
+        ("2020-02-02", 10, 15_000_000),
+        ("2020-02-03", 10, 15_000_000),
+        ("2020-02-02", 10, 21_000_000),
+        ("2020-02-03", 10, 21_000_000),
+    }
+    rewritten = {folder.split("/")[1] for folder in rewritten_folders(root, before)}
+    assert rewritten == {"date=2020-02-01", "last_update=2020-02-02", "last_update=2020-02-03"}
+    assert_same_store(store, run_backfill(*locations(now, str(tmp_path / "fresh")), *span))

@@ -1,12 +1,13 @@
 """Every query that has a plain-SQL definition must return exactly what that definition says."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shiftcost.catalog import all_queries
 from shiftcost.definitions import has_sql_definition, sql_definition
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql_definition(name)}
 
@@ -21,7 +22,8 @@ def runs(request, spark, large_scale, sample_data, awkward_data):
 
     def run(name: str, tables: str):
         session, folder = settings[tables]
-        return QUERIES[name](session, folder).toArrow(), folder
+        rows = QUERIES[name](session, folder)
+        return rows.toArrow(), plan_of(rows), folder
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
@@ -33,6 +35,7 @@ def runs(request, spark, large_scale, sample_data, awkward_data):
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_definition(runs, name, tables):
-    result, folder = runs[name, tables].result()
+    result, plan, folder = runs[name, tables].result()
     assert_same_rows(result, run_sql(folder, sql_definition(name)))
     assert result.num_rows or tables == "sample"
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftcost import schemas
 from shiftcost.definitions import sql_definition
-from shiftcost.models import forecasts, queries
+from shiftcost.models import forecasts, late_hours, queries
 from shiftcost.models.anomalies import anomaly_scores
 from shiftcost.models.durations import DurationModel, hold_out
 from shiftcost.models.patterns import ShiftPatterns
@@ -24,6 +24,7 @@ LEARNED = {
     "learned_duration_imputation": ("predicted_secs", 0, 86_399, "held_out_durations"),
     "branch_hours_forecast": ("forecast_hours", 0, 1e9, "held_out_hours"),
     "month_end_rate_forecast": ("predicted_rate", 0, 1e15, "held_out_rates"),
+    "late_hours_nowcast": ("expected_hours", 0, 1e9, "held_out_late_hours"),
     "resignation_risk": ("risk", 0, 1, "held_out_resignations"),
     "shift_pattern_clusters": ("cluster_id", 0, 5, "employee_profiles"),
 }
@@ -96,6 +97,17 @@ def test_the_month_end_forecast_is_far_closer_than_month_to_date_and_ignores_lat
     assert_same_rows(blind.drop("final_rate"), result.drop("final_rate"))
 
 
+def test_expected_hours_close_most_of_the_gap_and_ignore_rows_yet_to_arrive(data):
+    run_date = date(2020, 2, 11)
+    result = late_hours.backtest(data.timesheets, data.employee_export, run_date).toArrow()
+    rows = result.to_pandas()
+    error = rows[["expected_hours", "received_hours"]].sub(rows.final_hours, axis=0).abs().sum()
+    assert error.expected_hours <= 0.5 * error.received_hours
+    arrived = data.timesheets.where(received_before(run_date))
+    blind = late_hours.expected_hours(arrived, data.employee_export, run_date)
+    assert_same_rows(blind, result.drop("final_hours"))
+
+
 def test_resignation_risk_ranks_leavers_higher_and_ignores_the_future(data):
     as_of = date(2020, 1, 1)
 

@@ -22,10 +22,21 @@ from shiftcost.streaming.feeds import parquet_feed, text_feed
 from shiftcost.streaming.missing_punches import MissingPunchAlerts
 from shiftcost.streaming.monthly_report import MonthlyReport
 from shiftcost.streaming.overtime import OvertimeAlerts
+from shiftcost.streaming.salary_history import LiveSalaryHistory
 from tests.support import Stop, arrow_table, assert_same_rows, bag, run_sql
 from tests.worked_example import TIMESHEETS
 
+
+def seeded_history(data: Inputs, root: str) -> LiveSalaryHistory:
+    job = LiveSalaryHistory(data.spark, root)
+    if job.result().isEmpty():
+        job.history.seed(data.employees)
+    return job
+
+
+SOURCES = {"stream_csv_ingest": "timesheet_lines", "stream_salary_history": "employee_changes"}
 JOBS = {
+    "stream_salary_history": seeded_history,
     "stream_daily_increment": lambda data, root: DailyIncrement(
         data.spark, root, data.employee_export, "2020-03-16"
     ),
@@ -76,7 +87,7 @@ def test_rows_in_any_order_and_a_repeated_batch_change_nothing(
     spark, awkward_data, landing, root, name
 ):
     data = Inputs(spark, awkward_data)
-    source = "timesheet_lines" if name == "stream_csv_ingest" else "timesheets"
+    source = SOURCES.get(name, "timesheets")
     shuffled = pq.read_table(data.path(source))
     feed = parquet_feed(spark, str(landing), getattr(data, source).schema)
     half = shuffled.num_rows // 2
