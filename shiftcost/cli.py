@@ -22,6 +22,7 @@ from shiftcost.plans.requested_ranges import run_requests
 from shiftcost.plans.restatement import restate_since
 from shiftcost.session import build_session, local_session
 from shiftcost.sources.csv_input import EMPLOYEE_LAYOUT, TIMESHEET_LAYOUT, read_lines
+from shiftcost.sources.stored import tables_in
 from shiftcost.sources.tables import read_employee_export, read_table
 from shiftcost.streaming.arrival_lag import ArrivalLag
 from shiftcost.streaming.attendance_board import AttendanceBoard
@@ -88,6 +89,15 @@ def export_csv(spark: SparkSession, store: str, output: str, start: str, end: st
     csv_jobs.DailyCsvOutputs(spark, output).export(DailyStore(spark, store), run_dates)
 
 
+def register(spark: SparkSession, store: str, database: str = "default"):
+    """Name a store's tables in the catalog for SQL users. Repeat it to add new partitions."""
+    tables = tables_in(spark, store)
+    if not tables:
+        raise InputError(f"{store} holds no tables")
+    for table in tables:
+        table.register(database)
+
+
 def merge_timesheets(spark: SparkSession, timesheets: str, output: str):
     """Merge new, re-sent and corrected shift records into the table of current ones."""
     rows = read_table(spark, timesheets, schemas.TIMESHEETS)
@@ -209,6 +219,7 @@ COMMANDS = {
     "import-timesheets": import_timesheets,
     "import-employees": import_employees,
     "export-csv": export_csv,
+    "register": register,
     "merge-timesheets": merge_timesheets,
     "load-employees": load_employees,
     "merge-employees": merge_employees,

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import month_of
-from shiftcost.functions.rounding import clamp, sum_hours
+from shiftcost.functions.rounding import clamp, hourly_rate, sum_hours
 from shiftcost.operators.joins import join_calendar
-from shiftcost.operators.rates import in_a_branch
+from shiftcost.operators.rates import in_a_branch, monthly_roster
 from shiftcost.operators.shifts import dated
-from shiftcost.operators.snapshots import MONTH_TO_DATE, snapshot_history
 from shiftcost.periods import DateRange, add_days, on_dates
 from shiftcost.sources.scratch import materialize
 
@@ -97,18 +96,9 @@ def month_end_rates(fact: DataFrame, run_date: date) -> DataFrame:
     """
     yesterday = add_days(run_date, -1)
     this_month = yesterday.replace(day=1)
-    day, rate = F.col("date_end"), F.col("salary_per_hour")
+    shares = _share_done(fact.where(F.col("date") < run_date), yesterday.day)
     months = materialize(
-        join_calendar(
-            snapshot_history(fact, [MONTH_TO_DATE])
-            .groupBy("branch_id", F.col("date_start").alias("month_start"))
-            .agg(
-                F.max(F.when(F.dayofmonth(day) == yesterday.day, rate)).alias("mtd_rate"),
-                F.max(F.when(day == F.last_day(day), rate)).alias("final_rate"),
-            ),
-            _share_done(fact.where(F.col("date") < run_date), yesterday.day),
-            "month_start",
-        )
+        join_calendar(_early_and_final_rates(fact, yesterday.day), shares, "month_start")
         .dropna(subset="mtd_rate")
         .withColumn("projected", F.col("mtd_rate") * F.col("share_done"))
     )
@@ -130,6 +120,20 @@ def month_end_rates(fact: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def _early_and_final_rates(fact: DataFrame, through_day: int) -> DataFrame:
+    """Each branch's month-to-date rate after the first days of every month, and after the last."""
+    early = F.dayofmonth("date") <= through_day
+    people = monthly_roster(
+        in_a_branch(fact),
+        early_pay=F.max(F.when(early, F.col("monthly_salary"))),
+        early_hours=sum_hours(F.when(early, F.col("work_hours"))),
+    )
+    return people.groupBy("branch_id", "month_start").agg(
+        hourly_rate(F.zeroifnull(F.sum("early_pay")), sum_hours("early_hours")).alias("mtd_rate"),
+        hourly_rate(F.zeroifnull(F.sum("monthly_salary")), sum_hours()).alias("final_rate"),
+    )
+
+
 def _share_done(fact: DataFrame, through_day: int) -> DataFrame:
     """For each month, the share of its shifts that the weekday pattern puts on its first days."""
     counts = dated(fact).groupBy("date").count()

@@ -43,6 +43,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join by broadcast if the lookup is small enough, otherwise by a shuffle with hot keys salted.
 
+    Filter ``rows`` beforehand: Spark does not push a later filter down past the salt.
+
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread_by: Columns of ``rows`` that vary within a hot key. The salt is their hash with the

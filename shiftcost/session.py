@@ -20,7 +20,8 @@ RECOMMENDED_SETTINGS = {
 # writes, and throughput matters more than short pauses.
 LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -Xmn1g"
+        "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:InitialRAMPercentage=10 "
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     ),
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",

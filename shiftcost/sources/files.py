@@ -15,6 +15,10 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def full_path(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._fs.makeQualified(self._locate()).toString()
+
     def children(self, name: str = "") -> list[str]:
         """The names in this folder or in its subfolder ``name``, without hidden ones."""
         folder = self._locate(name)

@@ -126,6 +126,19 @@ class StoredTable:
                 no_rows = self.read(()).drop(*self.partition_by)
                 no_rows.write.mode("overwrite").parquet(self._partition_path(partition))
 
+    def register(self, database: str) -> None:
+        """Give the table a name in the catalog, which then also learns of any new partitions."""
+        name = f"{database}.{self.name}"
+        folders = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
+            f"USING parquet {folders} LOCATION :location",
+            args={"name": name, "location": f"{self._root.full_path()}/{self.name}"},
+        )
+        if self.partition_by:
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
     def _declare(self) -> None:
         """Record the schema, and refuse a folder that holds anything but this table."""
         marker = f"_schemas/{self.name}.json"
@@ -186,6 +199,16 @@ class StoredTable:
         return self._root.children(self._partition_folder(partition))
 
 
+def tables_in(spark: SparkSession, root: str) -> list[StoredTable]:
+    """Every table that has been declared in a store."""
+    declarations, tables = Folder(spark, f"{root}/_schemas"), []
+    for file in declarations.children():
+        declared = json.loads(declarations.read_text(file))
+        name, schema = file.removesuffix(".json"), StructType.fromDDL(declared["columns"])
+        tables.append(StoredTable(spark, root, name, schema, tuple(declared["folders"])))
+    return tables
+
+
 @dataclass(frozen=True)
 class PendingUpdate:
     """The new content of some partitions, written out in full but not yet in the table."""

@@ -4,21 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import month_of
+from shiftcost.operators.joins import fits_broadcast
 from shiftcost.operators.shifts import attributable, branch_members, measure
 from shiftcost.schemas import BIGINT, DATE, TIMESTAMP, columns
 from shiftcost.sources.stored import MutableTable
 from shiftcost.streaming.dedup import first_sightings
 from shiftcost.streaming.job import LARGE_STATE, StreamJob
-from shiftcost.streaming.journal import Journal, Summary
+from shiftcost.streaming.totals import RunningTotals
 
 _COUNTS = ("shifts", "incomplete_shifts", "employee_count", "measured_secs")
 _BOARD = columns(
-    branch_id=BIGINT,
-    date=DATE,
-    **dict.fromkeys(_COUNTS, BIGINT),
-    last_received=TIMESTAMP,
-    work_month=DATE,
+    branch_id=BIGINT, date=DATE, **dict.fromkeys(_COUNTS, BIGINT), last_received=TIMESTAMP
 )
+_STORED = columns(_BOARD, last_batch=BIGINT, work_month=DATE)
 
 
 class AttendanceBoard(StreamJob):
@@ -35,11 +33,13 @@ class AttendanceBoard(StreamJob):
     def __init__(self, spark: SparkSession, root: str, employees: DataFrame):
         super().__init__(spark, root)
         self.employees = employees
-        self.board = Summary(
-            Journal(spark, root, "board_increments", _BOARD, "work_month"),
-            MutableTable(spark, root, "attendance_board", _BOARD, ("work_month",)),
-            key=["branch_id", "date"],
-            summarise=_branch_days,
+        self.board = RunningTotals(
+            MutableTable(spark, root, "attendance_board", _STORED, ("work_month",)),
+            key=["work_month", "branch_id", "date"],
+            measures={
+                **{name: F.zeroifnull(F.sum(name)) for name in _COUNTS},
+                "last_received": F.max("last_received"),
+            },
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -57,19 +57,13 @@ class AttendanceBoard(StreamJob):
         return counted.unionByName(shifts, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = _add_up(batch, "employee_id").join(branch_members(self.employees), "employee_id")
-        self.board.add(_branch_days(days), batch_id)
+        members = branch_members(self.employees)
+        if not fits_broadcast(members):
+            # The join will shuffle by employee, so a shared badge is first cut to a row per date.
+            merged = (measure.alias(name) for name, measure in self.board.measures.items())
+            batch = batch.groupBy("employee_id", "date").agg(*merged)
+        increments = batch.join(members, "employee_id").withColumn("work_month", month_of("date"))
+        self.board.add(increments, batch_id)
 
     def result(self) -> DataFrame:
-        return self.board.table.read().drop("work_month")
-
-
-def _add_up(increments: DataFrame, owner: str) -> DataFrame:
-    return increments.groupBy(owner, "date").agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS),
-        F.max("last_received").alias("last_received"),
-    )
-
-
-def _branch_days(increments: DataFrame) -> DataFrame:
-    return _add_up(increments, "branch_id").withColumn("work_month", month_of("date"))
+        return self.board.table.read().select(*_BOARD.names)

@@ -17,14 +17,16 @@ from shiftcost.sources.csv_input import (
 from shiftcost.sources.scratch import Scratch
 from shiftcost.sources.stored import Buckets, MutableTable
 from shiftcost.streaming.job import StreamJob
-from shiftcost.streaming.journal import Journal, Summary
+from shiftcost.streaming.journal import Journal
+from shiftcost.streaming.totals import RunningTotals
 
 _BUCKETS = Buckets("file_name", 8)
 _COUNTS = ("skipped_lines", "accepted_lines", "rejected_lines")
 _RECORDS = columns(TIMESHEET_LAYOUT.schema, file_name=STRING, line_no=BIGINT)
-_LEDGER = _BUCKETS.extend(
-    columns(file_name=STRING, **dict.fromkeys(_COUNTS, BIGINT), first_date=DATE, last_date=DATE)
+_LEDGER = columns(
+    file_name=STRING, **dict.fromkeys(_COUNTS, BIGINT), first_date=DATE, last_date=DATE
 )
+_STORED_LEDGER = _BUCKETS.extend(columns(_LEDGER, last_batch=BIGINT))
 
 
 class CsvIngest(StreamJob):
@@ -36,11 +38,14 @@ class CsvIngest(StreamJob):
         super().__init__(spark, root)
         self.records = Journal(spark, root, "ingested_timesheets", _RECORDS)
         self.quarantine = Journal(spark, root, "quarantined_lines", QUARANTINE)
-        self.ledger = Summary(
-            Journal(spark, root, "file_deliveries", _LEDGER, _BUCKETS.column),
-            MutableTable(spark, root, "file_ledger", _LEDGER, (_BUCKETS.column,)),
-            key=["file_name"],
-            summarise=_total_per_file,
+        self.ledger = RunningTotals(
+            MutableTable(spark, root, "file_ledger", _STORED_LEDGER, (_BUCKETS.column,)),
+            key=[_BUCKETS.column, "file_name"],
+            measures={
+                **{name: F.zeroifnull(F.sum(name)) for name in _COUNTS},
+                "first_date": F.min("first_date"),
+                "last_date": F.max("last_date"),
+            },
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -51,11 +56,11 @@ class CsvIngest(StreamJob):
                 self.spark,
                 partial(self.records.record, judged.where("accepted"), batch_id),
                 partial(self.quarantine.record, judged.where(~F.col("accepted")), batch_id),
-                partial(self.ledger.add, _total_per_file(_tallies(lines, judged)), batch_id),
+                partial(self.ledger.add, _BUCKETS.assign(_tallies(lines, judged)), batch_id),
             )
 
     def result(self) -> DataFrame:
-        return self.ledger.table.read().drop(_BUCKETS.column)
+        return self.ledger.table.read().select(*_LEDGER.names)
 
 
 def _tallies(lines: DataFrame, judged: DataFrame) -> DataFrame:
@@ -68,12 +73,3 @@ def _tallies(lines: DataFrame, judged: DataFrame) -> DataFrame:
         F.col("date").alias("first_date"),
         F.col("date").alias("last_date"),
     ).unionByName(skipped, allowMissingColumns=True)
-
-
-def _total_per_file(entries: DataFrame) -> DataFrame:
-    totals = entries.groupBy("file_name").agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-    )
-    return _BUCKETS.assign(totals)

@@ -1,25 +1,13 @@
-"""Tables that a stream can add to safely, although Spark may deliver a batch more than once.
-
-Adding a batch to stored totals would count it twice after a restart. Instead each batch files what
-it brought under its own id, and the results it affects are computed again from what is filed.
-"""
-
-from collections.abc import Callable
-from dataclasses import dataclass
+"""Tables that a stream can append to safely, although Spark may deliver a batch more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftcost import schemas
-from shiftcost.operators.joins import estimated_bytes, fits_broadcast
-from shiftcost.sources.stored import MutableTable, StoredTable
+from shiftcost.sources.stored import StoredTable
 from shiftcost.sources.tables import conform
 
-# A batch above this share of the periods it touches holds so many of their keys that picking those
-# out would cost more than it saves.
-_SMALL_BATCH_SHARE = 0.1
-
 
 class Journal(StoredTable):
     """A table that grows by one folder per batch, so that a repeated batch replaces itself.
@@ -47,32 +35,3 @@ class Journal(StoredTable):
         """The rows of one non-empty batch of a journal with periods. Only its files are listed."""
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(f"{self.path}/{self.partition_by[0]}=*/batch_id={batch_id}")
-
-
-@dataclass(frozen=True)
-class Summary:
-    """A table with at most one row per key, kept equal to ``summarise`` of a journal.
-
-    The journal and the table are divided by the same column, which ``summarise`` must keep.
-    """
-
-    journal: Journal
-    table: MutableTable
-    key: list[str]
-    summarise: Callable[[DataFrame], DataFrame]
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """File a batch, and upsert the rows of the keys that it holds."""
-        self.journal.record(rows, batch_id)
-        periods = self.journal.periods_of(batch_id)
-        if not periods:
-            return
-        filed, entry = self.journal.read(periods), self.journal.entry(batch_id)
-        keys = entry.select(*self.key).distinct()
-        is_small = estimated_bytes(entry) <= estimated_bytes(filed) * _SMALL_BATCH_SHARE
-        if is_small and fits_broadcast(keys):
-            changed = self.summarise(filed.join(F.broadcast(keys), self.key, "left_semi"))
-            unchanged = self.table.read(periods).join(F.broadcast(keys), self.key, "left_anti")
-            self.table.update(unchanged.unionByName(changed), periods)
-        else:
-            self.table.replace_partitions(self.summarise(filed), periods)

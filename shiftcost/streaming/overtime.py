@@ -1,20 +1,23 @@
 """Alerts raised as soon as an employee's measured work in a week passes the limit."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import hour_of, week_of
 from shiftcost.functions.punches import HOUR
+from shiftcost.operators.joins import estimated_bytes, fits_broadcast
 from shiftcost.operators.shifts import SHIFT_TIMES, attributable, complete_shifts
 from shiftcost.schemas import BIGINT, DATE, TIMESTAMP, columns
 from shiftcost.sources.stored import MutableTable
 from shiftcost.streaming.job import StreamJob
-from shiftcost.streaming.journal import Journal, Summary
+from shiftcost.streaming.journal import Journal
 
 WEEKLY_LIMIT_SECS = 40 * HOUR
 
+# A batch above this share of the weeks it touches concerns so many of their employees that picking
+# those out would cost more than it saves.
+_SMALL_BATCH_SHARE = 0.1
+
 _WEEK = ["employee_id", "week_start"]
 _SHIFTS = columns(
     employee_id=BIGINT,
@@ -30,28 +33,41 @@ _ALERTS = columns(
 
 
 class OvertimeAlerts(StreamJob):
-    """Stores an alert in the batch that passes the limit, and revises it with every later shift."""
+    """Stores an alert in the batch that passes the limit, and revises it with every later shift.
+
+    The instant of an alert depends on all of the week's shifts. They are filed in a table, because
+    a state value would have to hold the whole week of a shared badge in one task.
+    """
 
     name = "overtime"
 
     def __init__(self, spark: SparkSession, root: str, limit_secs: int = WEEKLY_LIMIT_SECS):
         super().__init__(spark, root)
-        self.alerts = Summary(
-            Journal(spark, root, "overtime_shifts", _SHIFTS, "week_start"),
-            MutableTable(spark, root, "overtime_alerts", _ALERTS, ("week_start",)),
-            key=_WEEK,
-            summarise=partial(weeks_over_limit, limit_secs=limit_secs),
-        )
+        self.limit_secs = limit_secs
+        self.shifts = Journal(spark, root, "overtime_shifts", _SHIFTS, "week_start")
+        self.alerts = MutableTable(spark, root, "overtime_alerts", _ALERTS, ("week_start",))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         shifts = complete_shifts(attributable(feed)).withColumn("week_start", week_of("date"))
         return shifts.select(*_SHIFTS.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.add(batch, batch_id)
+        self.shifts.record(batch, batch_id)
+        weeks = self.shifts.periods_of(batch_id)
+        if not weeks:
+            return
+        filed, entry = self.shifts.read(weeks), self.shifts.entry(batch_id)
+        keys = entry.select(*_WEEK).distinct()
+        is_small = estimated_bytes(entry) <= estimated_bytes(filed) * _SMALL_BATCH_SHARE
+        if is_small and fits_broadcast(keys):
+            theirs = filed.join(F.broadcast(keys), _WEEK, "left_semi")
+            others = self.alerts.read(weeks).join(F.broadcast(keys), _WEEK, "left_anti")
+            self.alerts.update(others.unionByName(weeks_over_limit(theirs, self.limit_secs)), weeks)
+        else:
+            self.alerts.replace_partitions(weeks_over_limit(filed, self.limit_secs), weeks)
 
     def result(self) -> DataFrame:
-        return self.alerts.table.read()
+        return self.alerts.read()
 
 
 def weeks_over_limit(records: DataFrame, limit_secs: int) -> DataFrame:

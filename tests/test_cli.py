@@ -21,7 +21,7 @@ SCENARIOS = {
         f"full-refresh {FULL} --partitioned",
         f"refresh {FULL} --since 2020-04-01",
     ],
-    "hourly_salary_mtd": [f"daily {DAILY} --run-date 2020-02-02"],
+    "hourly_salary_mtd": [f"daily {DAILY} --run-date 2020-02-02", "register --store {out}"],
     "hourly_salary_l30d": [
         f"backfill {DAILY} {RANGE}",
         f"restate {DAILY} {RANGE} --since 2020-02-03",

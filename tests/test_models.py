@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shiftcost import schemas
 from shiftcost.definitions import sql_definition
 from shiftcost.models import forecasts, late_hours, queries
-from shiftcost.models.anomalies import anomaly_scores
+from shiftcost.models.anomalies import TRAITS, anomaly_scores, attendance_traits
 from shiftcost.models.durations import DurationModel, hold_out
 from shiftcost.models.patterns import ShiftPatterns
 from shiftcost.models.resignations import resignation_risks
@@ -167,3 +167,29 @@ def test_planted_oddities_top_their_month_but_a_steady_night_worker_does_not(spa
     assert set(top.index) == {1, 2, 3}
     assert top.main_reason[[1, 2]].tolist() == ["corrections", "change_in_start"]
     assert scores.query("employee_id == 0").anomaly_score.max() < top.anomaly_score.min() / 2
+
+
+def test_anomaly_scores_of_awkward_rows_equal_distances_computed_directly(spark, awkward_data):
+    data, key = Inputs(spark, awkward_data), ["year_month", "employee_id"]
+    scores = anomaly_scores(data.timesheets, data.employees).toArrow()
+    counted = f"""
+        SELECT strftime(date, '%Y-%m') AS year_month, employee_id, count(*) AS shifts
+        FROM ({sql_definition("timesheets_upsert")})
+        WHERE date IS NOT NULL AND employee_id IS NOT NULL
+        GROUP BY ALL
+    """
+    assert_same_rows(scores.select([*key, "shifts"]), run_sql(awkward_data, counted))
+
+    months = attendance_traits(data.timesheets, data.employees).sort("month_start", "employee_id")
+    points = months.select(*TRAITS).toPandas().to_numpy()
+
+    def distances(normal: np.ndarray) -> np.ndarray:
+        gaps = points - normal.mean(axis=0)
+        precision = np.linalg.inv(np.cov(normal.T, bias=True) + np.eye(len(TRAITS)) / 10_000)
+        return np.sqrt((gaps @ precision * gaps).sum(axis=1))
+
+    rows = scores.to_pandas().sort_values(key)
+    expected = distances(points[distances(points) <= 5])
+    np.testing.assert_allclose(rows.anomaly_score, expected, atol=1e-4)
+    ranks = rows.groupby("year_month").anomaly_score.rank(method="min", ascending=False)
+    assert rows.anomaly_rank.tolist() == ranks.tolist()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shiftcost.errors import SchemaError
 from shiftcost.schemas import BIGINT, DATE, STRING, columns
 from shiftcost.sources.scratch import Scratch
-from shiftcost.sources.stored import MutableTable, StoredTable
+from shiftcost.sources.stored import MutableTable, StoredTable, tables_in
 from shiftcost.sources.tables import read_table
 from tests.support import bag, files_under, frame, rewritten_folders, stopping_at
 
@@ -56,6 +56,18 @@ def test_replacing_partitions_empties_those_left_without_rows(spark, root):
     assert bag(spark.read.parquet(table.path)) == bag(table.read())
 
 
+def test_registering_again_shows_sql_users_the_latest_rows(spark, root):
+    plain = StoredTable(spark, root, "plain_sums", SCHEMA)
+    by_day = StoredTable(spark, root, "daily_sums", SCHEMA, ("day",))
+    for rows in ([(FIRST, 1)], [(SECOND, 2), (None, 3)]):
+        plain.overwrite(frame(spark, SCHEMA, rows))
+        by_day.replace_partitions(frame(spark, SCHEMA, rows))
+        for table in tables_in(spark, root):
+            table.register("default")
+        for table in (plain, by_day):
+            assert bag(read_table(spark, table.name, SCHEMA)) == bag(table.read())
+
+
 def test_an_update_that_stops_while_swapping_is_completed_on_the_next_open(spark, root):
     table = MutableTable(spark, root, "sums", SCHEMA, ("day",))
     table.update(frame(spark, SCHEMA, [(FIRST, 1), (SECOND, 2)]), {FIRST, SECOND})

@@ -158,7 +158,7 @@ def test_a_small_batch_revises_only_its_own_keys(spark, root, deliver):
     job = OvertimeAlerts(spark, root, limit_secs=3600)
     ids = random.Random(7).sample(range(10**15), 5000)
     deliver(job, [(0, id_, "2020-02-03", "8:0:0", "10:0:0", "2020-02-03 11:00") for id_ in ids])
-    with mock.patch.object(job.alerts.table, "update", wraps=job.alerts.table.update) as upsert:
+    with mock.patch.object(job.alerts, "update", wraps=job.alerts.update) as upsert:
         deliver(job, [(0, ids[0], "2020-02-04", "8:0:0", "9:0:0", "2020-02-04 10:00")])
     assert upsert.called
     assert bag(job.result(), "total_secs") == {(7200,): 4999, (10_800,): 1}
