@@ -1,25 +1,25 @@
 """Filling missing durations with the daily mean: what rests on it, and what might do better."""
 
-from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import month_of
-from shiftcost.functions.punches import DAY, HOUR
-from shiftcost.functions.rounding import clamp, hourly_rate, sum_hours
-from shiftcost.operators.joins import join_calendar
+from shiftcost.functions.punches import HOUR
+from shiftcost.functions.rounding import hourly_rate, sum_hours
+from shiftcost.operators.joins import join_lookup
 from shiftcost.operators.rates import in_a_branch, label_months, monthly_roster, totals, with_rate
-from shiftcost.operators.shifts import attributable, branch_shifts, complete_shifts, dated, measure
+from shiftcost.operators.shifts import SHIFT_TIMES, branch_shifts, complete_shifts, dated
+from shiftcost.sources.scratch import Scratch
 
-# The shifts, within a month, whose mean each method offers as its prediction.
+# The shifts whose mean each method offers as its prediction.
 BACKTEST_GROUPS = {
     "date": ["date"],
     "branch_date": ["branch_id", "date"],
-    "employee_month": ["employee_id"],
+    "employee_month": ["employee_id", "month_start"],
 }
 
 _CLIPPED_MEANS = """
@@ -95,38 +95,34 @@ def rate_intervals(fact: DataFrame, confidence: float) -> DataFrame:
 
 def backtest(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """The monthly error of predicting each known length by the mean of the others in its group."""
-    shifts = branch_shifts(timesheets, employees).withColumn("month_start", month_of("date"))
-    errors = (
-        _leave_one_out(shifts, group).withColumn("method", F.lit(method))
-        for method, group in BACKTEST_GROUPS.items()
-    )
-    count, error = F.col("count"), F.col("error")
+    scratch = Scratch(timesheets.sparkSession)
+    known = branch_shifts(timesheets, employees).withColumn("month_start", month_of("date"))
+    scored = shifts = scratch.keep(known)
+    length = F.col("measured_secs")
+    mean_of_others = F.try_divide(F.col("total") - length, F.col("members") - 1)
+    for method, group in BACKTEST_GROUPS.items():
+        sums = F.sum(length).alias("total"), F.count("*").alias("members")
+        groups = scratch.keep(shifts.groupBy(*group).agg(*sums))
+        scored = (
+            join_lookup(scored, groups, group, spread_by=SHIFT_TIMES, sample_from=shifts)
+            .withColumn(f"by_{method}", mean_of_others - length)
+            .drop("total", "members")
+        )
+
+    errors = (part for method in BACKTEST_GROUPS for part in (F.lit(method), f"by_{method}"))
+    error = F.col("error")
     return label_months(
-        reduce(lambda one, other: one.unionByName(other), errors)
+        scored.select("month_start", F.explode(F.create_map(*errors)).alias("method", "error"))
+        .dropna(subset="error")
         .groupBy("month_start", "method")
         .agg(
-            F.sum(count).alias("shifts"),
-            (F.sum(F.abs(error) * count) / F.sum(count)).alias("mae_secs"),
-            F.sqrt(F.sum(error * error * count) / F.sum(count)).alias("rmse_secs"),
+            F.count("*").alias("shifts"),
+            F.avg(F.abs(error)).alias("mae_secs"),
+            F.sqrt(F.avg(error * error)).alias("rmse_secs"),
         )
     )
 
 
-def _leave_one_out(shifts: DataFrame, group: list[str]) -> DataFrame:
-    """The ``error`` for each length in a group, of which there are at most 86,400."""
-    length, count = F.col("measured_secs"), F.col("count")
-    peers = Window.partitionBy("month_start", *group)
-    mean_of_others = F.try_divide(
-        F.sum(length * count).over(peers) - length, F.sum(count).over(peers) - 1
-    )
-    return (
-        shifts.groupBy("month_start", *group, length)
-        .count()
-        .select("month_start", count, (mean_of_others - length).alias("error"))
-        .dropna(subset="error")
-    )
-
-
 def clipped_means(timesheets: DataFrame, deviations: int) -> DataFrame:
     """Each date's mean length after dropping, again and again, the lengths far from the mean.
 
@@ -152,36 +148,3 @@ def clipped_means(timesheets: DataFrame, deviations: int) -> DataFrame:
 
     histograms = complete_shifts(dated(timesheets)).groupBy("date", "measured_secs").count()
     return histograms.groupBy("date").applyInPandas(clip, _CLIPPED_MEANS)
-
-
-def two_way_estimates(timesheets: DataFrame, sweeps: int) -> DataFrame:
-    """Estimate missing lengths as the date's level plus the employee's offset from such levels.
-
-    Levels and offsets are fitted in turn. The employee days are shuffled by employee once and
-    every sweep reuses that shuffle; only the levels, one per date, move between sweeps.
-    """
-    seconds = F.col("measured_secs")
-    days = (
-        measure(attributable(timesheets))
-        .groupBy("employee_id", "date")
-        .agg(
-            F.sum(seconds).alias("total"),
-            F.count(seconds).alias("measured"),
-            F.bool_or(seconds.isNull()).alias("has_gap"),
-        )
-        .repartition("employee_id")
-    )
-
-    def unexplained_by(effect: str) -> Column:
-        return F.sum(F.col("total") - F.col("measured") * F.col(effect))
-
-    employee, measured = Window.partitionBy("employee_id"), F.sum("measured")
-    level = F.try_divide(unexplained_by("offset"), measured).alias("date_level")
-    offset = F.try_divide(unexplained_by("date_level").over(employee), measured.over(employee))
-    fitted = days.withColumn("offset", F.lit(0.0))
-    for _ in range(sweeps):
-        levels = fitted.groupBy("date").agg(level)
-        fitted = join_calendar(days, levels, "date").withColumn("offset", F.zeroifnull(offset))
-
-    estimate = clamp(F.col("date_level") + F.col("offset"), 0, DAY - 1).alias("imputed_secs")
-    return fitted.where("has_gap").select("employee_id", "date", "date_level", estimate)

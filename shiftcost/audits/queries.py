@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftcost.audits import clock_feed, imputation, published_rates, records
 from shiftcost.audits.buddy_punching import punch_groups
 from shiftcost.audits.shared_badges import heavy_ids
+from shiftcost.audits.two_way_fit import two_way_estimates
 from shiftcost.operators.facts import condensed_daily_fact, full_fact
 from shiftcost.periods import DateRange
 from shiftcost.sources.tables import Inputs
@@ -126,4 +127,4 @@ def clipped_daily_mean(spark: SparkSession, data_dir: str, deviations: int = 3)
 
 def impute_by_employee_and_date(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
     """Missing shift lengths estimated from both the date's level and the employee's habit."""
-    return imputation.two_way_estimates(Inputs(spark, data_dir).timesheets, sweeps)
+    return two_way_estimates(Inputs(spark, data_dir).timesheets, sweeps)

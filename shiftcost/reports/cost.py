@@ -68,7 +68,11 @@ def effective_dated(timesheets: DataFrame, log: DataFrame) -> DataFrame:
         join_record_in_force(days, log)
         .withColumn("month_start", month_of("date"))
         .withColumn("charge", F.col("salary") / days_that_month)
-        .drop("employee_id", "salary")
+        .groupBy(*_BRANCH_MONTH, "date")
+        .agg(
+            *(F.sum(n).alias(n) for n in ("charge", "total_secs", "measured", "unmeasured")),
+            sum_hours("measured_hours").alias("measured_hours"),
+        )
     )
     mean = FULL_ROUNDING.mean(F.sum("total_secs"), F.sum("measured"))
     fill = charged.groupBy("date").agg(FULL_ROUNDING.hours(mean).alias("fill_hours"))

@@ -254,7 +254,7 @@ class MutableTable(StoredTable):
 
     def prepare(self, rows: DataFrame, partitions: Collection) -> PendingUpdate:
         folder = OwnFolder(self.spark, self._pending)
-        conform(rows, self.schema, self.name).write.mode("append").parquet(folder.path)
+        self._arrange(rows).write.parquet(folder.path, "append", list(self.partition_by))
         return PendingUpdate(self._read_pending(folder.name), partitions, folder)
 
     def commit(self, update: PendingUpdate) -> None:
@@ -264,6 +264,10 @@ class MutableTable(StoredTable):
         self._apply_noted_update()
         update.folder.remove()
 
+    def _arrange(self, rows: DataFrame, partition_count: int = 0) -> DataFrame:
+        """Write without a shuffle: partitions are few, and the swap packs small files together."""
+        return conform(rows, self.schema, self.name)
+
     def _read_pending(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self._pending}/{folder}")
 
