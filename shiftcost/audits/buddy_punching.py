@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from shiftcost.operators.components import connected_components, lowest_reachable
 from shiftcost.operators.joins import join_lookup
 from shiftcost.operators.shifts import SHIFT_TIMES, branch_shifts
+from shiftcost.session import shuffle_partitions
 from shiftcost.sources.scratch import Scratch
 
 CROWD_SIZE = 16
 TILE_SIDE = 1024
 
+_SLOTS_PER_PRODUCT = 512
 _SLOT = ["branch_id", *SHIFT_TIMES]
 # An employee is in one group with `neighbour`, and has `partners` more direct links.
 _CONTACTS = "employee_id bigint, neighbour bigint, partners bigint"
@@ -176,27 +178,26 @@ def _compare_regulars(
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return _compare_tile(rows, min_dates)
 
+    # Tiles are few bytes and much work, so Spark must not merge their tasks by size.
     return (
         _of(punches, dealt)
         .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns(tile)
+        .repartition(shuffle_partitions(punches.sparkSession), "branch_id", *tile)
         .groupBy("branch_id", *tile)
         .applyInPandas(compare, _CONTACTS)
     )
 
 
 def _compare_tile(punches: pd.DataFrame, min_dates: int) -> pd.DataFrame:
-    """Count matching dates by one matrix product per date."""
-    ids, first_row, person = np.unique(
-        punches["employee_id"], return_index=True, return_inverse=True
-    )
-    dates = np.zeros((len(ids), len(ids)), np.int32)
-    for _, day in punches.assign(person=person).groupby("date"):
-        slot = day.groupby(["start_secs", "measured_secs"]).ngroup().to_numpy()
-        present = np.zeros((len(ids), slot.max() + 1), np.float32)
-        present[day["person"], slot] = 1
-        present = present[:, present.sum(axis=0) > 1]
-        dates += present @ present.T > 0
+    """The contacts of a tile's employees with each other."""
+    ids, first_row = np.unique(punches["employee_id"], return_index=True)
+    dates = _common_slots(punches, ids)
+    # Two people who share several slots on one date have still matched on only that one.
+    busy_days = punches[punches.duplicated(["employee_id", "date"], keep=False)]
+    for _, day in busy_days.groupby("date"):
+        busy = np.unique(ids.searchsorted(day["employee_id"]))
+        dates[np.ix_(busy, busy)] -= np.maximum(_common_slots(day, ids[busy]) - 1, 0)
 
     # A pair belongs to the one tile that is made of exactly its two blocks.
     people = punches.iloc[first_row]
@@ -209,3 +210,16 @@ def _compare_tile(punches: pd.DataFrame, min_dates: int) -> pd.DataFrame:
             "partners": linked @ people["weight"].to_numpy(),
         }
     )
+
+
+def _common_slots(punches: pd.DataFrame, ids: np.ndarray) -> np.ndarray:
+    """For every two of the sorted ``ids``, how many slots they share, by matrix products."""
+    shared = punches[punches.duplicated(_SLOT, keep=False)]
+    person = ids.searchsorted(shared["employee_id"])
+    product, column = np.divmod(shared.groupby(_SLOT).ngroup().to_numpy(), _SLOTS_PER_PRODUCT)
+    counts = np.zeros((len(ids), len(ids)), np.int32)
+    for number in np.unique(product):
+        present = np.zeros((len(ids), _SLOTS_PER_PRODUCT), np.float32)
+        present[person[product == number], column[product == number]] = 1
+        counts += (present @ present.T).astype(np.int32)
+    return counts

@@ -14,7 +14,8 @@ WITH RECURSIVE stages (date, stage, lengths, shrank) AS (
         WHERE shrank
     )
 )
-SELECT date, max(len(lengths)) AS shifts, min(len(lengths)) AS kept_shifts, max(stage) - 1 AS rounds,
+SELECT date, max(len(lengths)) AS shifts, min(len(lengths)) AS kept_shifts,
+       max(stage) - 1 AS rounds,
        arg_min(list_avg(lengths), stage) AS raw_mean_secs,
        arg_max(list_avg(lengths), stage) AS clipped_mean_secs
 FROM stages

@@ -112,7 +112,8 @@ def month_end_rates(fact: DataFrame, run_date: date) -> DataFrame:
     correction = (F.zeroifnull("missed") + typical_miss * _PRIOR_MONTHS) / (
         F.zeroifnull("months") + _PRIOR_MONTHS
     )
-    predicted = F.round(F.col("projected") * F.exp(correction), 2).alias("predicted_rate")
+    corrected = F.greatest(F.col("projected") * F.exp(correction), F.lit(0))
+    predicted = F.round(corrected, 2).alias("predicted_rate")
     return (
         months.where(F.col("month_start") == this_month)
         .join(own_misses, "branch_id", "left")

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT *, unnest(generate_series(DATE '2019-07-01', DATE '2020-03-01', INTERVAL 1 MONTH)) AS month
+    SELECT *,
+           unnest(generate_series(DATE '2019-07-01', DATE '2020-03-01', INTERVAL 1 MONTH)) AS month
     FROM ${employment}
     WHERE branch_id IS NOT NULL
 )

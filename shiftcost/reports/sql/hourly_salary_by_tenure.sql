@@ -1,5 +1,6 @@
 SELECT year_month,
-       if(hired_on IS NULL, -1, greatest(date_diff('month', hired_on, month_start) // 12, 0))::INTEGER
+       if(hired_on IS NULL, -1,
+          greatest(date_diff('month', hired_on, month_start) // 12, 0))::INTEGER
            AS tenure_years,
        count(*) AS employee_count, sum(monthly_salary)::BIGINT AS salary,
        sum(work_hours)::DOUBLE AS work_hours,

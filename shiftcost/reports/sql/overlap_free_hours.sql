@@ -6,7 +6,8 @@ WITH marked AS (
     FROM ${distinct_shifts}
     WHERE measured_secs > 0
 ), numbered AS (
-    SELECT *, count_if(opens_block) OVER (PARTITION BY employee_id ORDER BY start_ts, end_ts) AS block
+    SELECT *,
+           count_if(opens_block) OVER (PARTITION BY employee_id ORDER BY start_ts, end_ts) AS block
     FROM marked
 )
 SELECT employee_id, min(start_ts) AS block_start, max(end_ts) AS block_end, count(*) AS shifts,

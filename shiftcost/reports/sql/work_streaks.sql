@@ -9,7 +9,8 @@ WITH days AS (
     GROUP BY employee_id, streak
 )
 SELECT *, (last_date - first_date + 1)::INTEGER AS streak_days,
-       (lead(first_date) OVER (PARTITION BY employee_id ORDER BY first_date) - last_date - 1)::INTEGER
+       (lead(first_date) OVER (PARTITION BY employee_id ORDER BY first_date)
+           - last_date - 1)::INTEGER
            AS days_off_after
 FROM streaks
 QUALIFY streak_days >= 7

@@ -5,7 +5,8 @@ WITH shifts AS (
     WHERE employee_id IS NOT NULL AND date IS NOT NULL AND measured_secs IS NOT NULL
     GROUP BY employee_id, date, start_secs, measured_secs
 ), running AS (
-    SELECT *, sum(measured_secs) OVER (PARTITION BY employee_id, week_start ORDER BY arrived_at) AS secs
+    SELECT *, sum(measured_secs) OVER (PARTITION BY employee_id, week_start ORDER BY arrived_at)
+        AS secs
     FROM shifts
 )
 SELECT employee_id, week_start, min(arrived_at) AS alert_at,

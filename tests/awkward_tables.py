@@ -42,6 +42,7 @@ WORK_DATES = [
     for first, days in WORK_SPELLS.items()
     for offset in range(days)
 ]
+DELAY_HOURS = (-5, 2.5, 18, 18, 18.5, 47.9, 48, 90, 700)
 REQUESTS = [
     ("2020-02-05", "2020-2-9"),
     ("2020-02-02", "2020-02-03"),
@@ -105,7 +106,7 @@ def _timesheets(rng: random.Random) -> list[tuple]:
         checkout = None if day == date(2020, 1, 1) else checkout
         sent = datetime.combine(day or WORK_DATES[-1], datetime.min.time())
         for _ in range(rng.choice([1, 1, 1, 2, 3])):
-            received = sent + timedelta(hours=rng.choice([-5, 2.5, 18, 18, 18.5, 47.9, 48, 90, 700]))
+            received = sent + timedelta(hours=rng.choice(DELAY_HOURS))
             rows.append((2**33 + number, employee, day, checkin, checkout, received))
             if rng.random() < 0.4 and day != date(2020, 1, 1):
                 checkout, day = _punch(rng), rng.choice([day, day, None, *WORK_DATES[-3:]])

@@ -99,6 +99,7 @@ def test_bad_dates_are_refused_before_anything_is_written(example, root):
 
 def test_strict_mode_looks_only_at_the_day_being_loaded(spark, example, root):
     store = DailyStore(spark, root)
+    # A made-up row whose checkin is malformed on purpose.
     damaged = frame(spark, schemas.TIMESHEETS, [(1, 1, "2020-01-30", "9:00", "17:00:00")])
     load_work_dates(store, damaged, example.employee_export, {date(2020, 1, 29)}, strict=True)
     with pytest.raises(MalformedRecordError):

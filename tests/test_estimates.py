@@ -55,7 +55,9 @@ def test_the_audit_sample_covers_every_stratum_without_bias(spark, folder):
     strata = sorted_per_branch_month(folder, "timesheet_id", "DISTINCT")
     rows = audit_sample(spark, folder).collect()
     assert sorted(row[:4] for row in rows) == sorted(
-        (*stratum, draw + 1, len(ids)) for stratum, ids in strata.items() for draw in range(len(ids[:5]))
+        (*stratum, draw + 1, len(ids))
+        for stratum, ids in strata.items()
+        for draw in range(len(ids[:5]))
     )
     assert len({(*row[:2], row.timesheet_id) for row in rows}) == len(rows)
     places = [(strata[row[:2]].index(row.timesheet_id) + 0.5) / row.population for row in rows]

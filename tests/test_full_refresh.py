@@ -43,7 +43,8 @@ def test_the_report_is_stored_in_order_across_its_files(example, root, configure
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     store = refresh(example, root, partitioned=partitioned)
     files = sorted(Path(store.report.path).rglob("*.parquet"))
-    branches = [id_ for file in files for id_ in pq.ParquetFile(file).read()["branch_id"].to_pylist()]
+    parts = (pq.ParquetFile(file).read() for file in files)
+    branches = [id_ for part in parts for id_ in part["branch_id"].to_pylist()]
     assert len(files) > 1
     assert branches == [row[1] for row in REPORT]
 
@@ -51,6 +52,7 @@ def test_the_report_is_stored_in_order_across_its_files(example, root, configure
 def test_strict_mode_stops_on_a_malformed_punch_before_writing(spark, example, root):
     store = refresh(example, root, strict=True)
     before = files_under(root)
+    # The made-up last row has a checkout that is malformed on purpose.
     damaged = frame(spark, schemas.TIMESHEETS, [*TIMESHEETS, (13, 1, "2020-02-03", None, "25:0:0")])
     with pytest.raises(MalformedRecordError, match="timesheet 13"):
         full_refresh.rebuild_fact(store, damaged, example.employees, strict=True)

@@ -36,7 +36,8 @@ def seconds_by_hand(text: str) -> int | None:
 
 def test_punches_are_read_strictly(spark):
     # Made-up fields, most of them malformed on purpose.
-    fields = ["", "0", "7", "07", "23", "24", "59", "60", "007", "-1", "+1", " 1", "1\n", "１", "1.0"]
+    fields = ["", "0", "7", "07", "23", "24", "59", "60"]
+    fields += ["007", "-1", "+1", " 1", "1\n", "１", "1.0"]
     texts = [f"{h}:{m}:{s}" for h in fields for m in fields for s in fields]
     texts += ["", "17:05", "1:2:3:4", "x" * 2000]
     parsed = evaluate(spark, second_of_day(F.col("text")), zip(texts), text=STRING)
@@ -63,7 +64,7 @@ def test_hours_follow_each_jobs_tie_rule_for_every_length(spark):
 @given(st.lists(st.integers(-(10**9), 10**9), min_size=50))
 def test_binary_rounding_matches_python_on_and_beside_ties(spark, numbers):
     ties = (np.array(numbers) + 0.5) / 100
-    values = np.concatenate([ties, np.nextafter(ties, np.inf), np.nextafter(ties, -np.inf)]).tolist()
+    values = np.hstack([ties, np.nextafter(ties, np.inf), np.nextafter(ties, -np.inf)]).tolist()
     rounded = evaluate(spark, round_binary(F.col("value")), zip(values), value=DOUBLE)
     assert rounded == [round(value, 2) for value in values]
 

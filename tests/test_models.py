@@ -52,7 +52,8 @@ def test_learned_durations_beat_the_daily_mean_and_ignore_later_punches(spark, d
     assert error.predicted_secs <= 0.5 * error.baseline_secs
 
     keys = ["employee_id", "date", "predicted_secs"]
-    blanked = data.timesheets.withColumn("checkin", F.when(F.col("date") < cutoff, F.col("checkin")))
+    past_only = F.when(F.col("date") < cutoff, F.col("checkin"))
+    blanked = data.timesheets.withColumn("checkin", past_only)
     again = hold_out(DurationModel(spark, root), blanked, cutoff)
     assert_same_rows(again.select(keys), scored.select(keys))
 

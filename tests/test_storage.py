@@ -19,7 +19,8 @@ FIRST, SECOND, THIRD = (date(2020, 1, day) for day in (1, 2, 3))
 
 
 def test_tables_are_read_by_name_and_checked(spark):
-    spark.sql("SELECT 1 AS amount, 'extra' AS note, DATE '2020-01-01' AS day").createTempView("sums")
+    row = spark.sql("SELECT 1 AS amount, 'extra' AS note, DATE '2020-01-01' AS day")
+    row.createTempView("sums")
     assert read_table(spark, "sums", SCHEMA).dtypes == [("day", "date"), ("amount", "bigint")]
     with pytest.raises(SchemaError, match="note is string, expected date; absent is missing"):
         read_table(spark, "sums", columns(note=DATE, absent=STRING))
