@@ -20,9 +20,14 @@ def is_punch(text: Column) -> Column:
 
 def second_of_day(text: Column) -> Column:
     """Seconds since midnight; null unless the text is a valid punch."""
-    any_day = F.lit("1970-01-01 ")
-    elapsed = F.concat(any_day, text).try_cast("timestamp_ntz") - any_day.cast("timestamp_ntz")
-    return F.when(is_punch(text), elapsed.cast("int"))
+    hour = F.substring_index(text, ":", 1).try_cast("int")
+    minute = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("int")
+    second = F.substring_index(text, ":", -1).try_cast("int")
+    by_fields = hour * HOUR + minute * MINUTE + second
+    # Every job spends much of its time here, so the usual HH:MM:SS takes a single cast. With three
+    # zeros for each colon it is a number in base 100,000, which is base 60 modulo 100,000 - 60.
+    padded = (F.replace(text, F.lit(":"), F.lit("000")).try_cast("bigint") % 99_940).cast("int")
+    return F.when(is_punch(text), F.when(F.octet_length(text) == 8, padded).otherwise(by_fields))
 
 
 def seconds_between(start_secs: Column, end_secs: Column) -> Column:

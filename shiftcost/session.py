@@ -19,10 +19,7 @@ RECOMMENDED_SETTINGS = {
 # On one machine files are cheap to open and to list, their checksum files double the cost of small
 # writes, and throughput matters more than short pauses.
 LOCAL_SETTINGS = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:InitialRAMPercentage=10 "
-        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms2g -Xmn600m",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.files.openCostInBytes": "512k",
@@ -40,7 +37,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def local_session(
     cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session on this machine alone, for tests and for tables of a few gigabytes."""
+    """Start a session on this machine alone, with at least 2 GB, for tests and modest tables."""
     size = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,

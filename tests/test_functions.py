@@ -44,6 +44,14 @@ def test_punches_are_read_strictly(spark):
     assert parsed == [seconds_by_hand(text) for text in texts]
 
 
+def test_every_time_of_day_is_read_alike_with_and_without_padding(spark):
+    times = [(secs // 3600, secs // 60 % 60, secs % 60) for secs in range(DAY)]
+    for form in ("{:02}:{:02}:{:02}", "{}:{}:{}"):
+        texts = (form.format(*time) for time in times)
+        parsed = evaluate(spark, second_of_day(F.col("text")), zip(texts), text=STRING)
+        assert parsed == list(range(DAY))
+
+
 def test_dates_are_read_strictly(spark):
     real = ["2020-02-29", "0001-01-01", "9999-12-31", "1582-10-10"]
     others = ["2019-02-29", "0000-01-01", "2020-1-05", "2020-01-05\n", "2020-01-05T00", "", None]
