@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import month_of
 from shiftcost.functions.rounding import clamp, hourly_rate, sum_hours
+from shiftcost.operators.facts import condensed_daily_fact
 from shiftcost.operators.joins import join_calendar
 from shiftcost.operators.rates import in_a_branch, monthly_roster
 from shiftcost.operators.shifts import dated
@@ -87,7 +88,7 @@ def backtest_hours(fact: DataFrame, horizon: DateRange) -> DataFrame:
     )
 
 
-def month_end_rates(fact: DataFrame, run_date: date) -> DataFrame:
+def month_end_rates(timesheets: DataFrame, export: DataFrame, run_date: date) -> DataFrame:
     """Each branch's month-to-date rate, its predicted rate at month's end, and the true one.
 
     Early in a month nearly all of the payroll is in but few of the hours are. The rate is first
@@ -96,7 +97,8 @@ def month_end_rates(fact: DataFrame, run_date: date) -> DataFrame:
     """
     yesterday = add_days(run_date, -1)
     this_month = yesterday.replace(day=1)
-    shares = _share_done(fact.where(F.col("date") < run_date), yesterday.day)
+    fact = condensed_daily_fact(timesheets, export)
+    shares = _share_done(timesheets.where(F.col("date") < run_date), yesterday.day)
     months = materialize(
         join_calendar(_early_and_final_rates(fact, yesterday.day), shares, "month_start")
         .dropna(subset="mtd_rate")
@@ -135,9 +137,9 @@ def _early_and_final_rates(fact: DataFrame, through_day: int) -> DataFrame:
     )
 
 
-def _share_done(fact: DataFrame, through_day: int) -> DataFrame:
+def _share_done(timesheets: DataFrame, through_day: int) -> DataFrame:
     """For each month, the share of its shifts that the weekday pattern puts on its first days."""
-    counts = dated(fact).groupBy("date").count()
+    counts = dated(timesheets).groupBy("date").count()
     weekdays = counts.groupBy(F.weekday("date").alias("weekday")).agg(F.avg("count").alias("usual"))
     days = (
         counts.select(month_of("date").alias("month_start"))

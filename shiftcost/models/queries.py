@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftcost.models import anomalies, durations, forecasts, late_hours, patterns, resignations
-from shiftcost.operators.facts import condensed_daily_fact, full_fact
+from shiftcost.operators.facts import full_fact
 from shiftcost.periods import DateRange, parse_run_date
 from shiftcost.sources.scratch import Scratch
 from shiftcost.sources.tables import Inputs
@@ -31,8 +31,8 @@ def month_end_rate_forecast(
 ) -> DataFrame:
     """The rate at which each branch will close the month, which month-to-date overstates."""
     data = Inputs(spark, data_dir)
-    fact = condensed_daily_fact(data.timesheets, data.employee_export)
-    return forecasts.month_end_rates(fact, parse_run_date(run_date))
+    day = parse_run_date(run_date)
+    return forecasts.month_end_rates(data.timesheets, data.employee_export, day)
 
 
 def late_hours_nowcast(

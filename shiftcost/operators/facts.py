@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shiftcost.functions.punches import HOUR
 from shiftcost.functions.rounding import divide_half_up, hundredths, round_binary, round_scaled
-from shiftcost.operators.joins import join_calendar, join_lookup
+from shiftcost.operators.joins import join_calendar, join_lookup, join_repeating_lookup
 from shiftcost.operators.shifts import dated, measure
 from shiftcost.operators.versions import latest_timesheets
 
@@ -47,13 +47,26 @@ DAILY_ROUNDING = Rounding(
 )
 
 
+def _pay(personnel: DataFrame) -> DataFrame:
+    return personnel.select("employee_id", "branch_id", F.col("salary").alias("monthly_salary"))
+
+
 def join_employees(
-    shifts: DataFrame, employees: DataFrame, how: str, sample_from: DataFrame | None = None
+    shifts: DataFrame, employees: DataFrame, sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Attach ``branch_id`` and ``monthly_salary``. A repeated employee id multiplies the shift."""
-    pay = employees.select("employee_id", "branch_id", F.col("salary").alias("monthly_salary"))
+    """Attach ``branch_id`` and ``monthly_salary`` from the keyed table, dropping unknown ids."""
+    pay = _pay(employees)
     return join_lookup(
-        shifts, pay, ["employee_id"], how, spread_by=["timesheet_id"], sample_from=sample_from
+        shifts, pay, ["employee_id"], spread_by=["timesheet_id"], sample_from=sample_from
+    )
+
+
+def join_export(
+    shifts: DataFrame, export: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Attach them from the export: an unknown id stays, and a repeated one multiplies the shift."""
+    return join_repeating_lookup(
+        shifts, _pay(export), ["employee_id"], spread_by=["timesheet_id"], sample_from=sample_from
     )
 
 
@@ -84,13 +97,13 @@ def with_calendar_parts(rows: DataFrame, day: str = "date") -> DataFrame:
 
 def full_fact(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """The fact of the full refresh: join the keyed employees first, then fill durations."""
-    return fill_durations(join_employees(measure(timesheets), employees, "inner"), FULL_ROUNDING)
+    return fill_durations(join_employees(measure(timesheets), employees), FULL_ROUNDING)
 
 
 def corrected_fact(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """The fact of the full refresh, with each shift record only in its latest version."""
     current = measure(latest_timesheets(timesheets))
-    known = join_employees(current, employees, "inner", sample_from=timesheets)
+    known = join_employees(current, employees, sample_from=timesheets)
     return fill_durations(known, FULL_ROUNDING)
 
 
@@ -100,7 +113,7 @@ def daily_fact(timesheets: DataFrame, export: DataFrame) -> DataFrame:
     Dates are independent of each other, so filter ``timesheets`` by date to build only some.
     """
     filled = fill_durations(measure(dated(timesheets)), DAILY_ROUNDING)
-    return join_employees(with_calendar_parts(filled), export, "left", sample_from=timesheets)
+    return join_export(with_calendar_parts(filled), export, sample_from=timesheets)
 
 
 def condensed_daily_fact(timesheets: DataFrame, export: DataFrame) -> DataFrame:

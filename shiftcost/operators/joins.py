@@ -11,6 +11,8 @@ from shiftcost.session import shuffle_partitions
 _SAMPLE_BYTES = 8 << 20
 _MIN_SAMPLE_FRACTION = 1e-4
 _SLICES_PER_TASK = 4
+_MAX_BROADCAST_ROWS = 2_000_000
+_SMALL_SHARE = 0.1
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,6 +26,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def is_small_beside(keys: DataFrame, rows: DataFrame) -> bool:
+    """Whether ``keys`` can be broadcast, and are so few that it pays to pick out their ``rows``."""
+    all_keys = estimated_bytes(rows.select(*keys.columns))
+    return fits_broadcast(keys) and estimated_bytes(keys) <= all_keys * _SMALL_SHARE
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the keys, and the rest. Check :func:`is_small_beside` first."""
+    few, on = F.broadcast(keys), keys.columns
+    return rows.join(few, on, "left_semi"), rows.join(few, on, "left_anti")
+
+
 def join_calendar(rows: DataFrame, per_period: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join a table with one row per date or month.
 
@@ -56,6 +70,44 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     hot = _hot_keys(rows if sample_from is None else sample_from, on)
+    return _salted_join(rows, lookup, on, how, spread_by, hot)
+
+
+def join_repeating_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    *,
+    spread_by: Sequence[str],
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """A left :func:`join_lookup` for a lookup in which a key may repeat any number of times.
+
+    Repeats compress to almost nothing, so the lookup's rows are counted before it is broadcast. If
+    it is shuffled, the keys that flood it are joined with the roles of the two sides swapped.
+    """
+    if fits_broadcast(lookup) and lookup.count() <= _MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), on, "left")
+    lookup = lookup.dropna(subset=on)
+    hot = _hot_keys(rows if sample_from is None else sample_from, on)
+    floods = _hot_keys(lookup, on)
+    flooded = F.xxhash64(*on).isin(*floods)
+    ordinary = rows.where(~flooded), lookup.where(~flooded).hint("merge")
+    swapped = lookup.where(flooded).hint("merge"), rows.where(flooded)
+    return _salted_join(*ordinary, on, "left", spread_by, hot).unionByName(
+        _salted_join(*swapped, on, "inner", lookup.columns, floods)
+    )
+
+
+def _salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    how: str,
+    spread_by: Sequence[str],
+    hot: dict[int, int],
+) -> DataFrame:
+    """Cut the rows of each hot key into slices, and give every slice that key's lookup rows."""
     if not hot:
         return rows.join(lookup, on, how)
     slices = _slices_of_key(hot, on)

@@ -33,7 +33,7 @@ def _yesterday(data: Inputs, run_date: str) -> DataFrame:
 
 
 def _known_shifts(data: Inputs) -> DataFrame:
-    return facts.join_employees(shifts.measure(data.timesheets), data.employees, "inner")
+    return facts.join_employees(shifts.measure(data.timesheets), data.employees)
 
 
 def _full_fact(data: Inputs) -> DataFrame:
@@ -131,13 +131,13 @@ def round_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_employees_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts with branch and salary from the keyed table; unknown employees are dropped."""
     data = Inputs(spark, data_dir)
-    return facts.join_employees(_records(data), data.employees, "inner")
+    return facts.join_employees(_records(data), data.employees)
 
 
 def join_employees_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts with branch and salary from the export; unknown ids stay and repeated ids multiply."""
     data = Inputs(spark, data_dir)
-    return facts.join_employees(_records(data), data.employee_export, "left")
+    return facts.join_export(_records(data), data.employee_export)
 
 
 def daily_mean_duration(spark: SparkSession, data_dir: str) -> DataFrame:

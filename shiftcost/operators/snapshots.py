@@ -6,7 +6,7 @@ and copying each shift into all of its windows would multiply the fact thirtyfol
 person's pay enters a running total on the first run date that sees them and leaves after the last.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shiftcost.functions.dates import dates_through, month_of
 from shiftcost.functions.rounding import hundredths
 from shiftcost.operators.rates import PAID_PERSON, in_a_branch, roster, totals, with_rate
-from shiftcost.periods import DateRange, add_days, on_dates
+from shiftcost.periods import DateRange, add_days, dates_around, on_dates
 
 SNAPSHOT_COLUMNS = (
     "kind",
@@ -76,6 +76,11 @@ PUBLISHED_WINDOWS = (MONTH_TO_DATE, LAST_30_DAYS)
 LONGEST_PUBLISHED_WINDOW = max(window.days for window in PUBLISHED_WINDOWS)
 
 
+def runs_seeing(work_dates: Collection[date]) -> Collection[date]:
+    """The run dates whose published snapshots may see any of these work dates."""
+    return dates_around(work_dates, 1, LONGEST_PUBLISHED_WINDOW)
+
+
 def in_window(fact: DataFrame, window: RateWindow, run_date: date) -> DataFrame:
     """The fact rows that a run on ``run_date`` sees through ``window``."""
     return fact.where(on_dates("date", window.work_dates(run_date)))

@@ -62,8 +62,10 @@ class DateRange(Collection):
         return (self.last - self.first).days + 1
 
 
-def dates_around(dates: Iterable[date], first_offset: int, last_offset: int) -> set[date]:
+def dates_around(dates: Iterable[date], first_offset: int, last_offset: int) -> Collection[date]:
     """Every date that lies ``first_offset`` to ``last_offset`` days after one of ``dates``."""
+    if isinstance(dates, DateRange):
+        return DateRange(add_days(dates.first, first_offset), add_days(dates.last, last_offset))
     offsets = range(first_offset, last_offset + 1)
     return {add_days(day, offset) for day in dates for offset in offsets}
 

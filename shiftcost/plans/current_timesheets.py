@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftcost import schemas
 from shiftcost.functions.dates import month_of
+from shiftcost.operators.joins import is_small_beside, split_by_keys
 from shiftcost.operators.versions import latest_timesheets
 from shiftcost.sources.stored import MutableTable, partition_values
 
@@ -31,4 +32,8 @@ class CurrentTimesheets:
         incoming = timesheets.withColumn("work_month", month_of("date")).select(*_SCHEMA.names)
         months = partition_values(incoming, "work_month")
         months |= self.table.partitions_holding(incoming, "timesheet_id", besides=months)
-        return latest_timesheets(self.table.read(months).unionByName(incoming)), months
+        stored, ids = self.table.read(months), incoming.select("timesheet_id").distinct()
+        if not is_small_beside(ids, stored):
+            return latest_timesheets(stored.unionByName(incoming)), months
+        rivals, untouched = split_by_keys(stored, ids)
+        return untouched.unionByName(latest_timesheets(rivals.unionByName(incoming))), months

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shiftcost import schemas
 from shiftcost.operators.run_dates import ACCEPTED, judge_requests, run_date_spine
-from shiftcost.operators.snapshots import LONGEST_PUBLISHED_WINDOW, snapshot_history
+from shiftcost.operators.shifts import dated
+from shiftcost.operators.snapshots import LONGEST_PUBLISHED_WINDOW, runs_seeing, snapshot_history
 from shiftcost.periods import dates_around, on_dates
 from shiftcost.plans.daily import DailyStore, load_work_dates, store_snapshots
 from shiftcost.sources.stored import StoredTable, partition_values
@@ -27,7 +28,9 @@ def run_requests(
     refused = judge_requests(requests).where(F.col("status") != ACCEPTED)
     rejected.overwrite(refused.withColumnRenamed("status", "reason"))
 
-    runs = run_date_spine(requests).where(F.col("status") == ACCEPTED)
+    # A run that can see no shift stores nothing, so a mistyped year need not cost a run per day.
+    work_dates = partition_values(dated(timesheets), "date") | store.fact.partitions()
+    runs = run_date_spine(requests).where(on_dates("run_date", runs_seeing(work_dates)))
     run_dates = partition_values(runs, "run_date")
     first_loads = _note_first_loads(store, runs)
     load_work_dates(store, timesheets, export, dates_around(run_dates, -1, -1))

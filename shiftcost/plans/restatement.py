@@ -4,9 +4,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from shiftcost.operators.snapshots import LONGEST_PUBLISHED_WINDOW, snapshot_history
+from shiftcost.operators.snapshots import runs_seeing, snapshot_history
 from shiftcost.operators.versions import changed_rows
-from shiftcost.periods import DateRange, dates_around, on_dates, received_before
+from shiftcost.periods import DateRange, on_dates, received_before
 from shiftcost.plans.daily import DailyStore, load_work_dates, write_snapshots
 from shiftcost.sources.scratch import Scratch
 from shiftcost.sources.stored import partition_values
@@ -31,7 +31,7 @@ def restate_since(
     work_dates = partition_values(late, "date")
     load_work_dates(store, timesheets, export, work_dates)
 
-    affected = dates_around(work_dates, 1, LONGEST_PUBLISHED_WINDOW) & set(run_dates)
+    affected = {day for day in runs_seeing(work_dates) if day in run_dates}
     is_affected = on_dates("last_update", affected)
     scratch = Scratch(store.spark)
     restated = scratch.keep(snapshot_history(store.fact_behind(affected)).where(is_affected))

@@ -200,7 +200,7 @@ def costliest_employees(fact: DataFrame, places: int) -> DataFrame:
     never sorted in one piece.
     """
     salary, hours = F.col("monthly_salary"), F.col("work_hours")
-    candidates = monthly_roster(in_a_branch(fact)).where((salary > 0) & (hours > 0))
+    candidates = materialize(monthly_roster(in_a_branch(fact)).where((salary > 0) & (hours > 0)))
     payrolls = candidates.groupBy(*_BRANCH_MONTH).agg(F.sum(salary).alias("payroll"))
     # Dividing two integers gives equal ratios the very same double, so true ties are recognised.
     costliest_first = Window.partitionBy(*_BRANCH_MONTH).orderBy(

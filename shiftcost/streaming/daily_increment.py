@@ -12,8 +12,8 @@ from shiftcost import schemas
 from shiftcost.errors import RunDateError
 from shiftcost.functions.dates import month_of
 from shiftcost.operators.shifts import dated
-from shiftcost.operators.snapshots import LONGEST_PUBLISHED_WINDOW
-from shiftcost.periods import DateRange, add_days, dates_around, parse_run_date
+from shiftcost.operators.snapshots import runs_seeing
+from shiftcost.periods import DateRange, add_days, parse_run_date
 from shiftcost.plans.daily import DailyStore, load_work_dates, restate_snapshots
 from shiftcost.session import run_together
 from shiftcost.sources.files import Folder
@@ -74,5 +74,4 @@ class DailyIncrement(StreamJob):
             return
         landed = self.landed.read({day.replace(day=1) for day in work_dates})
         load_work_dates(self.store, landed, self.export, work_dates)
-        affected = dates_around(work_dates, 1, LONGEST_PUBLISHED_WINDOW)
-        restate_snapshots(self.store, {day for day in affected if day <= self.as_of})
+        restate_snapshots(self.store, {day for day in runs_seeing(work_dates) if day <= self.as_of})

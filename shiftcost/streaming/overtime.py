@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import hour_of, week_of
 from shiftcost.functions.punches import HOUR
-from shiftcost.operators.joins import estimated_bytes, fits_broadcast
+from shiftcost.operators.joins import is_small_beside, split_by_keys
 from shiftcost.operators.shifts import SHIFT_TIMES, attributable, complete_shifts
 from shiftcost.schemas import BIGINT, DATE, TIMESTAMP, columns
 from shiftcost.sources.stored import MutableTable
@@ -14,10 +14,6 @@ from shiftcost.streaming.journal import Journal
 
 WEEKLY_LIMIT_SECS = 40 * HOUR
 
-# A batch above this share of the weeks it touches concerns so many of their employees that picking
-# those out would cost more than it saves.
-_SMALL_BATCH_SHARE = 0.1
-
 _WEEK = ["employee_id", "week_start"]
 _SHIFTS = columns(
     employee_id=BIGINT,
@@ -56,12 +52,10 @@ class OvertimeAlerts(StreamJob):
         weeks = self.shifts.periods_of(batch_id)
         if not weeks:
             return
-        filed, entry = self.shifts.read(weeks), self.shifts.entry(batch_id)
-        keys = entry.select(*_WEEK).distinct()
-        is_small = estimated_bytes(entry) <= estimated_bytes(filed) * _SMALL_BATCH_SHARE
-        if is_small and fits_broadcast(keys):
-            theirs = filed.join(F.broadcast(keys), _WEEK, "left_semi")
-            others = self.alerts.read(weeks).join(F.broadcast(keys), _WEEK, "left_anti")
+        filed, keys = self.shifts.read(weeks), self.shifts.entry(batch_id).select(*_WEEK).distinct()
+        if is_small_beside(keys, filed):
+            theirs, _ = split_by_keys(filed, keys)
+            _, others = split_by_keys(self.alerts.read(weeks), keys)
             self.alerts.update(others.unionByName(weeks_over_limit(theirs, self.limit_secs)), weeks)
         else:
             self.alerts.replace_partitions(weeks_over_limit(filed, self.limit_secs), weeks)

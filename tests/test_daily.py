@@ -152,3 +152,12 @@ def test_restating_equals_a_new_backfill_and_rewrites_only_what_a_late_row_feeds
     rewritten = {folder.split("/")[1] for folder in rewritten_folders(root, before)}
     assert rewritten == {"date=2020-02-01", "last_update=2020-02-02", "last_update=2020-02-03"}
     assert_same_store(store, run_backfill(*locations(now, str(tmp_path / "fresh")), *span))
+
+
+def test_a_range_of_millennia_costs_no_more_than_its_shifts(spark, example, root, tmp_path):
+    span = "1020-01-01", "9020-01-01"
+    store = DailyStore(spark, root)
+    queue = frame(spark, schemas.RUN_REQUESTS, [(1, *span)])
+    run_requests(store, queue, example.timesheets, example.employee_export)
+    assert_same_store(store, run_backfill(*locations(example, str(tmp_path / "filled")), *span))
+    assert len(store.histories[LAST_30_DAYS].partitions()) == 60

@@ -12,10 +12,11 @@ from shiftcost.definitions import sql_definition
 from shiftcost.operators import ranking
 from shiftcost.operators.batches import judge_batches
 from shiftcost.operators.components import connected_components
-from shiftcost.operators.joins import join_lookup
+from shiftcost.operators.joins import join_lookup, join_repeating_lookup
 from shiftcost.schemas import BIGINT, DOUBLE, columns
+from shiftcost.sources.scratch import materialize
 from shiftcost.sources.tables import Inputs
-from tests.support import arrow_table, assert_same_rows, bag, frame, run_sql
+from tests.support import arrow_table, assert_same_rows, bag, frame, plan_of, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -52,6 +53,23 @@ def test_exact_copies_with_a_third_of_the_rows_are_spread_over_tasks(spark, conf
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 30_000 / 32 * 2.5
 
 
+def test_a_key_that_floods_the_lookup_is_spread_over_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "16")
+    rows = frame(spark, columns(id=BIGINT, key=BIGINT), enumerate([7, 7, None, -1, *range(100)]))
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
+    lookup = spark.range(0, 9000, numPartitions=32).select(key.alias("key"), F.lit(1).alias("pay"))
+    joined = join_repeating_lookup(rows, lookup, ["key"], spread_by=["id"])
+    assert bag(joined) == bag(rows.join(lookup, "key", "left"))
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 9000 / 3
+
+
+def test_millions_of_repeats_in_a_small_file_are_not_broadcast(spark):
+    lookup = materialize(spark.range(3_000_000).select(F.lit(7).cast("bigint").alias("id")))
+    joined = join_repeating_lookup(spark.range(10), lookup, ["id"], spread_by=["id"])
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_ranks_and_medians_are_exact(spark):
     rng = random.Random(1)
     choices = [-3.5, 0.0, 1e-9, 1e12, *(1000 + n / 100 for n in range(60))]

@@ -1,5 +1,7 @@
 """Tables that are merged into: current shift records and the personnel tables."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ from shiftcost.plans.personnel import (
     SalaryHistory,
     log_pieces,
 )
+from shiftcost.sources.scratch import materialize
 from shiftcost.sources.tables import Inputs
 from tests.support import (
     assert_same_rows,
     bag,
     files_under,
     frame,
+    plan_of,
     rewritten_folders,
     run_sql,
     stopping_at,
@@ -48,6 +52,21 @@ def test_a_record_whose_date_is_corrected_leaves_its_old_month(spark, root):
     }
 
 
+def test_a_small_merge_leaves_the_other_records_of_its_month_unshuffled(spark, root):
+    ids = random.Random(8).sample(range(10**15), 9000)
+    rows = [(id_, 1, "2020-01-31", "9:0:0", None, "2020-02-01 00:00") for id_ in ids]
+    newer = (ids[0], 1, "2020-01-31", "9:0:0", "17:0:0", "2020-02-02 00:00")
+    older = (ids[1], 1, "2020-01-31", "9:0:0", "18:0:0", "2020-01-31 00:00")
+    current = CurrentTimesheets(spark, root)
+    current.merge(frame(spark, schemas.TIMESHEETS, rows))
+
+    small = materialize(frame(spark, schemas.TIMESHEETS, [newer, older]).coalesce(1))
+    merged, _ = current.merged_months(small)
+    assert "LeftAnti" in plan_of(merged)
+    current.merge(small)
+    assert bag(current.read(), "checkout") == {(None,): 8999, ("17:0:0",): 1}
+
+
 def test_the_change_log_may_be_applied_backwards_and_twice(spark, awkward_data, root):
     data = Inputs(spark, awkward_data)
     employees = CurrentEmployees(spark, root, buckets=3)

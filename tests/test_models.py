@@ -14,7 +14,7 @@ from shiftcost.models.anomalies import TRAITS, anomaly_scores, attendance_traits
 from shiftcost.models.durations import DurationModel, hold_out
 from shiftcost.models.patterns import ShiftPatterns
 from shiftcost.models.resignations import resignation_risks
-from shiftcost.operators.facts import daily_fact, full_fact
+from shiftcost.operators.facts import full_fact
 from shiftcost.periods import DateRange, received_before
 from shiftcost.sources.tables import Inputs
 from tests.support import assert_same_rows, bag, frame, run_sql
@@ -87,8 +87,7 @@ def test_the_month_end_forecast_is_far_closer_than_month_to_date_and_ignores_lat
     run_date = date(2020, 2, 11)
 
     def forecast(timesheets):
-        fact = daily_fact(timesheets, data.employee_export)
-        return forecasts.month_end_rates(fact, run_date).toArrow()
+        return forecasts.month_end_rates(timesheets, data.employee_export, run_date).toArrow()
 
     result = forecast(data.timesheets)
     rows = result.to_pandas().query("final_rate > 0")
