@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftcost.operators.components import connected_components, lowest_reachable
-from shiftcost.operators.joins import join_lookup
-from shiftcost.operators.shifts import SHIFT_TIMES, branch_shifts
+from shiftcost.operators.joins import join_lookup, join_repeating_lookup
+from shiftcost.operators.shifts import SHIFT_TIMES, attributable, complete_shifts, with_branch
 from shiftcost.session import shuffle_partitions
 from shiftcost.sources.scratch import Scratch
 
@@ -30,6 +30,7 @@ TILE_SIDE = 1024
 
 _SLOTS_PER_PRODUCT = 512
 _SLOT = ["branch_id", *SHIFT_TIMES]
+_PAIR = ["one", "other"]
 # An employee is in one group with `neighbour`, and has `partners` more direct links.
 _CONTACTS = "employee_id bigint, neighbour bigint, partners bigint"
 
@@ -43,30 +44,18 @@ def punch_groups(
 ) -> DataFrame:
     """Every linked employee, with their group's lowest id and size and their own direct links."""
     scratch = Scratch(timesheets.sparkSession)
-    shifts = branch_shifts(timesheets, employees).where(F.col("measured_secs") > 0)
-    shared = scratch.keep(_in_shared_slots(shifts).drop("members"))
+    shared = scratch.keep(_shared_punches(timesheets, employees, scratch))
     suspects = scratch.keep(_suspects(shared, min_dates))
-    stand_ins = suspects.where(F.col("employee_id") == F.col("stand_in"))
-    punches = scratch.keep(_in_shared_slots(_of(shared, stand_ins.select("employee_id", "weight"))))
-
-    contacts = scratch.keep(_contacts(punches, min_dates, crowd_size, tile_side, scratch))
-    linked = contacts.groupBy(F.col("employee_id").alias("stand_in")).agg(
-        F.sum("partners").alias("linked")
-    )
-    components = connected_components(contacts, "employee_id", "neighbour")
-    members = (
-        suspects.join(linked, "stand_in", "left")
-        .join(components.withColumnRenamed("node", "stand_in"), "stand_in", "left")
-        .select(
-            "employee_id",
-            "branch_id",
-            F.coalesce("component", "stand_in").alias("group_id"),
-            (F.col("weight") - 1 + F.zeroifnull("linked")).alias("partners"),
-        )
-        .where(F.col("partners") > 0)
+    stand_ins = suspects.where(F.col("employee_id") == F.col("stand_in")).select(
+        "employee_id", "weight"
     )
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select(
+    punches = scratch.keep(_in_company(shared, stand_ins))
+    contacts = scratch.keep(_contacts(punches, min_dates, crowd_size, tile_side, scratch))
+    groups = scratch.keep(_groups(stand_ins, contacts))
+
+    sizes = groups.groupBy("group_id").agg(F.sum("weight").alias("group_size"))
+    members = join_lookup(suspects, groups.drop("weight"), ["stand_in"], spread_by=["employee_id"])
+    return join_lookup(members, sizes, ["group_id"], spread_by=["employee_id"]).select(
         "employee_id", "branch_id", "group_id", "group_size", "partners"
     )
 
@@ -75,10 +64,17 @@ def _of(punches: DataFrame, people: DataFrame) -> DataFrame:
     return join_lookup(punches, people, ["employee_id"], spread_by=SHIFT_TIMES)
 
 
-def _in_shared_slots(shifts: DataFrame) -> DataFrame:
-    """The shifts whose slot has several ``members``."""
-    slots = shifts.groupBy(*_SLOT).agg(F.count("*").alias("members"))
-    return shifts.join(slots.where(F.col("members") > 1), _SLOT)
+def _shared_punches(timesheets: DataFrame, employees: DataFrame, scratch: Scratch) -> DataFrame:
+    """Who is in each slot that has several members.
+
+    The lowest and highest id tell such a slot, so repeats are removed only from the few that stay.
+    """
+    worked = complete_shifts(attributable(timesheets)).where(F.col("measured_secs") > 0)
+    in_branches = with_branch(worked, employees, sample_from=timesheets)
+    shifts = scratch.keep(in_branches.select("employee_id", *_SLOT))
+    is_shared = (F.min("employee_id") < F.max("employee_id")).alias("is_shared")
+    slots = scratch.keep(shifts.groupBy(*_SLOT).agg(is_shared).where("is_shared").select(*_SLOT))
+    return join_lookup(shifts, slots, _SLOT, "left_semi", spread_by=["employee_id"]).distinct()
 
 
 def _suspects(shared: DataFrame, min_dates: int) -> DataFrame:
@@ -95,7 +91,32 @@ def _suspects(shared: DataFrame, min_dates: int) -> DataFrame:
     alike = people.groupBy("fingerprint").agg(
         F.min("employee_id").alias("stand_in"), F.count("*").alias("weight")
     )
-    return people.join(alike, "fingerprint").drop("fingerprint", "dates")
+    matched = join_lookup(people, alike, ["fingerprint"], spread_by=["employee_id"])
+    return matched.drop("fingerprint", "dates")
+
+
+def _in_company(shared: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """The punches of stand-ins in the slots that have several of them as ``members``."""
+    punches = _of(shared, stand_ins)
+    slots = punches.groupBy(*_SLOT).agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    return join_lookup(punches, slots, _SLOT, spread_by=["employee_id"], sample_from=shared)
+
+
+def _groups(stand_ins: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The ``group_id`` and ``partners`` of each linked stand-in, and so of all it stands for."""
+    linked = contacts.groupBy("employee_id").agg(F.sum("partners").alias("linked"))
+    components = connected_components(contacts, "employee_id", "neighbour")
+    return (
+        stand_ins.join(linked, "employee_id", "left")
+        .join(components.withColumnRenamed("node", "employee_id"), "employee_id", "left")
+        .select(
+            F.col("employee_id").alias("stand_in"),
+            "weight",
+            F.coalesce("component", "employee_id").alias("group_id"),
+            (F.col("weight") - 1 + F.zeroifnull("linked")).alias("partners"),
+        )
+        .where(F.col("partners") > 0)
+    )
 
 
 def _contacts(
@@ -110,7 +131,7 @@ def _contacts(
         .agg(F.count_distinct("date").alias("dates"))
         .where(F.col("dates") >= min_dates)
     )
-    links = _links(_add_crowd_meetings(meetings, crowded, regulars), min_dates)
+    links = _links(_add_crowd_meetings(meetings, crowded, regulars, scratch), min_dates)
     return links.unionByName(_compare_regulars(punches, regulars, min_dates, tile_side))
 
 
@@ -126,25 +147,28 @@ def _meetings(uncrowded: DataFrame) -> DataFrame:
     )
 
 
-def _add_crowd_meetings(meetings: DataFrame, crowded: DataFrame, regulars: DataFrame) -> DataFrame:
+def _add_crowd_meetings(
+    meetings: DataFrame, crowded: DataFrame, regulars: DataFrame, scratch: Scratch
+) -> DataFrame:
     """Drop the pairs of two regulars, and add the dates on which the others met in a crowd."""
-    pairs = meetings.select("one", "other").distinct()
-    for side in ("one", "other"):
-        ids = regulars.select(F.col("employee_id").alias(f"regular_{side}"))
-        pairs = pairs.join(ids, F.col(f"{side}.employee_id") == F.col(f"regular_{side}"), "left")
-    pairs = pairs.where(F.col("regular_one").isNull() | F.col("regular_other").isNull())
+    pairs = meetings.select(*_PAIR).distinct()
+    for side in _PAIR:
+        flags = regulars.select("employee_id", F.lit(True).alias(f"regular_{side}"))
+        named = scratch.keep(pairs.withColumn("employee_id", F.col(side)["employee_id"]))
+        pairs = join_lookup(named, flags, ["employee_id"], "left", spread_by=_PAIR)
 
-    # Start from the one who is no regular, and so has only a few crowded slots to look up.
+    # Start from the one who is no regular, and so has crowded slots on only a few dates.
     one, other = F.col("one.employee_id"), F.col("other.employee_id")
     one_first = F.col("regular_one").isNull()
+    pairs = scratch.keep(pairs.where(one_first | F.col("regular_other").isNull()))
+    starts = pairs.withColumn("employee_id", F.when(one_first, one).otherwise(other))
     in_crowds = (
-        pairs.withColumn("employee_id", F.when(one_first, one).otherwise(other))
-        .join(crowded, "employee_id")
+        join_repeating_lookup(starts, crowded, ["employee_id"], spread_by=_PAIR)
         .withColumn("employee_id", F.when(one_first, other).otherwise(one))
         .join(crowded, ["employee_id", *_SLOT], "left_semi")
-        .select("one", "other", "date")
+        .select(*_PAIR, "date")
     )
-    return meetings.join(pairs, ["one", "other"], "left_semi").unionByName(in_crowds)
+    return meetings.join(pairs, _PAIR, "left_semi").unionByName(in_crowds)
 
 
 def _links(meetings: DataFrame, min_dates: int) -> DataFrame:
@@ -170,7 +194,7 @@ def _compare_regulars(
 ) -> DataFrame:
     """Deal a branch's regulars into blocks, and compare every two blocks in a task of their own."""
     blocks = regulars.groupBy("branch_id").agg(F.ceil(F.count("*") / tile_side).alias("blocks"))
-    dealt = regulars.join(blocks, "branch_id").select(
+    dealt = join_lookup(regulars, blocks, ["branch_id"], spread_by=["employee_id"]).select(
         "employee_id", "blocks", F.pmod(F.xxhash64("employee_id"), "blocks").alias("block")
     )
     tile = {"low": F.least("block", "against"), "high": F.greatest("block", "against")}

@@ -3,6 +3,7 @@
 Each task first contracts the edges it happens to hold. What spans tasks is merged by alternating
 large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
 2014), which need few passes even for long chains and never gather a component in one task.
+The pointers of a large component converge on a few hubs, so both joins salt their hot keys.
 """
 
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftcost.operators.joins import join_lookup
 from shiftcost.sources.scratch import Scratch
 
 _POINTERS = "node bigint, parent bigint"
@@ -25,7 +27,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         pointers = scratch.keep(pointers.distinct().mapInArrow(_contract, _POINTERS))
         if _all_stars(pointers):
             break
-        pointers = _small_star(_large_star(pointers))
+        pointers = _small_star(scratch.keep(_large_star(pointers)))
     roots = pointers.select(F.col("parent").alias("node"), "parent").distinct()
     return pointers.unionByName(roots).withColumnRenamed("parent", "component")
 
@@ -66,7 +68,7 @@ def _lowest_parents(pointers: DataFrame) -> DataFrame:
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Move every pointer on to its parent's lowest parent."""
     onward = _lowest_parents(pointers).withColumnRenamed("node", "parent")
-    return pointers.join(onward, "parent", "left").select(
+    return join_lookup(pointers, onward, ["parent"], "left", spread_by=["node"]).select(
         "node", F.coalesce("lowest", "parent").alias("parent")
     )
 
@@ -74,7 +76,7 @@ def _large_star(pointers: DataFrame) -> DataFrame:
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Leave each node its lowest parent, and point its other parents at that one."""
     source = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return pointers.join(_lowest_parents(pointers), "node").select(
+    return join_lookup(pointers, _lowest_parents(pointers), ["node"], spread_by=["parent"]).select(
         source.alias("node"), F.col("lowest").alias("parent")
     )
 
