@@ -106,7 +106,7 @@ class SalaryHistory:
         log_schema = self._buckets.extend(_SALARY_LOG)
         period_schema = self._buckets.extend(_SALARY_PERIODS)
         self.log = StoredTable(spark, root, "salary_log", log_schema, by_bucket)
-        self.table = MutableTable(spark, root, "salary_history", period_schema, by_bucket)
+        self.table = StoredTable(spark, root, "salary_history", period_schema, by_bucket)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(self._buckets.column)
@@ -120,13 +120,11 @@ class SalaryHistory:
         self._revise(personnel.dated_changes(changes))
 
     def _revise(self, entries: DataFrame) -> None:
+        """Log the entries and derive their buckets anew, so that a repeat mends any stop."""
         self.log.append(self._buckets.assign(personnel.daily_records(entries)))
         touched = partition_values(self._buckets.assign(entries), self._buckets.column)
-        concerned = entries.select("employee_id").distinct()
-        their_log = self.log.read(touched).join(concerned, "employee_id", "left_semi")
-        revised = self._buckets.assign(personnel.salary_periods(their_log))
-        others = self.table.read(touched).join(concerned, "employee_id", "left_anti")
-        self.table.update(others.unionByName(revised), touched)
+        periods = personnel.salary_periods(self.log.read(touched))
+        self.table.replace_partitions(self._buckets.assign(periods), touched)
 
 
 def log_pieces(changes: DataFrame, count: int) -> list[DataFrame]:

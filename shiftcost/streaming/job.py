@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, draining, and replaying a stored table."""
 
+import math
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
@@ -8,8 +9,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shiftcost.sources.scratch import Scratch
+from shiftcost.sources.tables import conform
 from shiftcost.streaming.feeds import parquet_feed
 
 # For state that grows with the data: keep it on disk, upload only what a batch changed, and spare
@@ -69,14 +72,28 @@ class StreamJob(ABC):
         """Process all that has arrived, and stop."""
         self.start(feed).awaitTermination()
 
-    def replay(self, history: DataFrame, arrival: Column, deliveries: int = 2) -> DataFrame:
-        """Send a stored table through the job, in deliveries that span equal parts of ``arrival``.
+    def replay(
+        self, path: str, schema: StructType, arrival: Column, deliveries: int = 2
+    ) -> DataFrame:
+        """Send the Parquet table at ``path`` through the job in several batches.
 
-        The job is restarted from its checkpoint for each delivery, as a scheduler would do.
+        A table with enough files is streamed where it lies. One with too few is first cut into
+        deliveries that span equal parts of ``arrival``.
         """
+        history = self.spark.read.parquet(path)
+        files_per_batch = math.ceil(len(history.inputFiles()) / deliveries)
+        if files_per_batch > 1:
+            feed = parquet_feed(self.spark, path, history.schema, files_per_batch)
+            self.drain(conform(feed, schema, path))
+        else:
+            self._deliver(conform(history, schema, path), arrival, deliveries)
+        return self.result()
+
+    def _deliver(self, history: DataFrame, arrival: Column, deliveries: int) -> None:
+        """Land each delivery and restart the job from its checkpoint, as a scheduler would."""
         first, last = history.agg(F.min(arrival), F.max(arrival)).first()
         if first is None:
-            return self.result()
+            return
         progress = (arrival.cast("double") - first) / float(last - first + 1)
         delivery = F.least(F.floor(progress * deliveries), F.lit(deliveries - 1))
         with Scratch(self.spark) as scratch:
@@ -85,7 +102,6 @@ class StreamJob(ABC):
             for number, folder in enumerate(scratch.children()):
                 scratch.rename(folder, f"landed-{number}")
                 self.drain(parquet_feed(self.spark, f"{scratch.path}/landed-*", history.schema))
-        return self.result()
 
 
 @contextmanager

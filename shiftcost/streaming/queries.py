@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftcost import schemas
 from shiftcost.sources.scratch import Scratch
 from shiftcost.sources.tables import Inputs
 from shiftcost.streaming.arrival_lag import ArrivalLag
@@ -18,7 +19,8 @@ from shiftcost.streaming.salary_history import LiveSalaryHistory
 
 
 def _replay_timesheets(job: StreamJob, data: Inputs) -> DataFrame:
-    return job.replay(data.timesheets, F.unix_date(F.col("received_at").cast("date")))
+    day_received = F.unix_date(F.col("received_at").cast("date"))
+    return job.replay(data.path("timesheets"), schemas.TIMESHEETS, day_received)
 
 
 def stream_daily_increment(
@@ -38,8 +40,8 @@ def stream_hourly_salary_monthly(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of how many lines each raw timesheet file had skipped, accepted and rejected."""
-    lines = Inputs(spark, data_dir).timesheet_lines
-    return CsvIngest(spark, Scratch(spark).path).replay(lines, F.col("line_id"))
+    lines = Inputs(spark, data_dir).path("timesheet_lines")
+    return CsvIngest(spark, Scratch(spark).path).replay(lines, schemas.FILE_LINES, F.col("line_id"))
 
 
 def stream_timesheet_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +76,4 @@ def stream_salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     job = LiveSalaryHistory(spark, Scratch(spark).path)
     job.history.seed(data.employees)
-    return job.replay(data.employee_changes, F.col("change_id"))
+    return job.replay(data.path("employee_changes"), schemas.EMPLOYEE_CHANGES, F.col("change_id"))

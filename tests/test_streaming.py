@@ -8,6 +8,7 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shiftcost import schemas
 from shiftcost.definitions import sql_definition
@@ -186,3 +187,13 @@ def test_raw_files_are_ingested_with_their_line_numbers(spark, landing, root):
         ("a.csv", 2, 1, 1, "2020-02-01", "2020-02-01"): 1,
         ("b.csv", 1, 0, 0, None, None): 1,
     }
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_data, tmp_path, root):
+    by_date = str(tmp_path / "by_date")
+    Inputs(spark, awkward_data).timesheets.write.partitionBy("date").parquet(by_date)
+    job = TimesheetDedup(spark, root)
+    with mock.patch("shiftcost.streaming.job.Scratch", side_effect=Stop):
+        records = job.replay(by_date, schemas.TIMESHEETS, F.col("timesheet_id"), deliveries=3)
+    assert job.records.partitions() == {0, 1, 2}
+    assert_same_rows(records, run_sql(awkward_data, sql_definition("stream_timesheet_dedup")))
