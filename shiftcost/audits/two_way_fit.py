@@ -57,7 +57,9 @@ def _days_per_employee(timesheets: DataFrame) -> DataFrame:
     )
     day = F.struct("date", "position", "total", "measured", "has_gap")
     numbered = join_calendar(days, calendar, "date").repartition("employee_id")
-    return numbered.groupBy("employee_id").agg(F.collect_list(day).alias("days"))
+    return numbered.groupBy("employee_id").agg(
+        F.collect_list(day).alias("days"), F.sum("measured").alias("shifts")
+    )
 
 
 def _date_levels(people: DataFrame, offset: Column) -> list[float | None]:
@@ -78,9 +80,7 @@ def _employee_offset(levels: Column) -> Column:
     def add_residual(so_far: Column, day: Column) -> Column:
         return so_far + F.zeroifnull(day.total - day.measured * F.get(levels, day.position))
 
-    unexplained = F.aggregate("days", F.lit(0.0), add_residual)
-    measured = F.aggregate("days.measured", F.lit(0.0), lambda so_far, count: so_far + count)
-    return F.zeroifnull(F.try_divide(unexplained, measured))
+    return F.zeroifnull(F.try_divide(F.aggregate("days", F.lit(0.0), add_residual), "shifts"))
 
 
 def _constant(values: Sequence[float | None]) -> Column:

@@ -11,11 +11,18 @@ DAY = 86400
 
 # A 24-hour H:M:S time with one or two ASCII digits per field and nothing around it.
 PUNCH_PATTERN = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
+# The usual HH:MM:SS. Every job spends much of its time on punches, so this form is tried first: it
+# matches without backtracking and is read with a single cast.
+_PADDED_PATTERN = r"\A[0-2][0-9]:[0-5][0-9]:[0-5][0-9]\z"
+
+
+def _is_padded(text: Column) -> Column:
+    return text.rlike(_PADDED_PATTERN) & (text < "24")
 
 
 def is_punch(text: Column) -> Column:
     """Whether the text is a valid punch; null for null."""
-    return text.rlike(PUNCH_PATTERN)
+    return _is_padded(text) | text.rlike(PUNCH_PATTERN)
 
 
 def second_of_day(text: Column) -> Column:
@@ -24,10 +31,9 @@ def second_of_day(text: Column) -> Column:
     minute = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("int")
     second = F.substring_index(text, ":", -1).try_cast("int")
     by_fields = hour * HOUR + minute * MINUTE + second
-    # Every job spends much of its time here, so the usual HH:MM:SS takes a single cast. With three
-    # zeros for each colon it is a number in base 100,000, which is base 60 modulo 100,000 - 60.
+    # With three zeros for each colon it is a number in base 100,000: base 60 modulo 100,000 - 60.
     padded = (F.replace(text, F.lit(":"), F.lit("000")).try_cast("bigint") % 99_940).cast("int")
-    return F.when(is_punch(text), F.when(F.octet_length(text) == 8, padded).otherwise(by_fields))
+    return F.when(_is_padded(text), padded).when(text.rlike(PUNCH_PATTERN), by_fields)
 
 
 def seconds_between(start_secs: Column, end_secs: Column) -> Column:
