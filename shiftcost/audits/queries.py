@@ -6,6 +6,7 @@ from shiftcost.audits import clock_feed, imputation, published_rates, records
 from shiftcost.audits.buddy_punching import punch_groups
 from shiftcost.audits.shared_badges import heavy_ids
 from shiftcost.audits.two_way_fit import two_way_estimates
+from shiftcost.audits.vintages import rate_vintages
 from shiftcost.operators.facts import condensed_daily_fact, full_fact
 from shiftcost.periods import DateRange
 from shiftcost.sources.tables import Inputs
@@ -94,6 +95,14 @@ def snapshot_late_drift(
     return published_rates.late_drift(data.timesheets, data.employee_export, run_dates)
 
 
+def monthly_rate_vintages(
+    spark: SparkSession, data_dir: str, days: tuple[int, ...] = (1, 3, 7, 14, 30)
+) -> DataFrame:
+    """Each monthly rate as it stood some days after the month, and its revision since."""
+    data = Inputs(spark, data_dir)
+    return rate_vintages(data.timesheets, data.employees, days)
+
+
 def snapshot_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """By day of the month, how close each kind of snapshot comes to the month's final rate."""
     data = Inputs(spark, data_dir)

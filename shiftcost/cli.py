@@ -20,6 +20,7 @@ from shiftcost.plans.daily import DailyStore, run_backfill, run_daily
 from shiftcost.plans.full_refresh import ReportStore, refresh_since, run_full_refresh
 from shiftcost.plans.requested_ranges import run_requests
 from shiftcost.plans.restatement import restate_since
+from shiftcost.plans.verification import faulty_dates, repair_store
 from shiftcost.session import build_session, local_session
 from shiftcost.sources.csv_input import EMPLOYEE_LAYOUT, TIMESHEET_LAYOUT, read_lines
 from shiftcost.sources.stored import tables_in
@@ -61,6 +62,23 @@ def restate(
     return restate_since(DailyStore(spark, output), shifts, export, run_dates, first_day)
 
 
+def verify(
+    spark: SparkSession,
+    timesheets: str,
+    employee_export: str,
+    output: str,
+    start: str,
+    end: str,
+    repair: bool = False,
+):
+    """List the work dates on which a daily store differs from its inputs; --repair mends them."""
+    run_dates = DateRange.parse(start, end)
+    shifts = read_table(spark, timesheets, schemas.SHIFT_RECORDS)
+    export = read_employee_export(spark, employee_export)
+    check = repair_store if repair else faulty_dates
+    return check(DailyStore(spark, output), shifts, export, run_dates).orderBy("date")
+
+
 def run_queue(
     spark: SparkSession, requests: str, timesheets: str, employee_export: str, output: str
 ):
@@ -214,6 +232,7 @@ COMMANDS = {
     "daily": run_daily,
     "backfill": run_backfill,
     "restate": restate,
+    "verify": verify,
     "run-requests": run_queue,
     "csv-job": csv_jobs.run_csv_job,
     "import-timesheets": import_timesheets,

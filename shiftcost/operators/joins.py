@@ -38,10 +38,12 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return rows.join(few, on, "left_semi"), rows.join(few, on, "left_anti")
 
 
-def join_calendar(rows: DataFrame, per_period: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join a table with one row per date or month.
+def join_calendar(
+    rows: DataFrame, per_period: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table with one row, or a fixed few, per date or month.
 
-    It is broadcast: the calendar bounds it to 366 rows a year, however large the data grows.
+    It is broadcast: the calendar bounds it to 366 periods a year, however large the data grows.
     """
     return rows.join(F.broadcast(per_period), on, how)
 

@@ -1,6 +1,6 @@
 """Rate snapshots: payroll and hours of each branch over a window that ends the day before a run.
 
-:func:`snapshot` computes one run date directly. :func:`snapshot_history` computes any number of
+:func:`snapshots_on` computes one run date directly. :func:`snapshot_history` computes any number of
 them in one pass. Payroll is a sum over distinct people and cannot be rolled up from daily totals,
 and copying each shift into all of its windows would multiply the fact thirtyfold. Instead each
 person's pay enters a running total on the first run date that sees them and leaves after the last.
@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import dates_through, month_of
-from shiftcost.functions.rounding import hundredths
+from shiftcost.functions.rounding import hundredths, sum_hours
 from shiftcost.operators.rates import PAID_PERSON, in_a_branch, roster, totals, with_rate
-from shiftcost.periods import DateRange, add_days, dates_around, on_dates
+from shiftcost.periods import DateRange, add_days, date_literal, dates_around, on_dates
 
 SNAPSHOT_COLUMNS = (
     "kind",
@@ -92,20 +92,40 @@ def stamp(rows: DataFrame, window: RateWindow, run_date: date) -> DataFrame:
     return rows.withColumns(
         {
             "kind": F.lit(window.kind),
-            "last_update": F.lit(run_date),
-            "date_start": F.lit(dates.first),
-            "date_end": F.lit(dates.last),
+            "last_update": date_literal(run_date),
+            "date_start": date_literal(dates.first),
+            "date_end": date_literal(dates.last),
         }
     )
 
 
-def snapshot(fact: DataFrame, window: RateWindow, run_date: date) -> DataFrame:
-    """One row per branch with a shift in the window. Unknown pay and hours add 0."""
-    branches = totals(roster(in_a_branch(in_window(fact, window, run_date))), "branch_id")
-    summed = branches.withColumns(
-        {"monthly_salary": F.zeroifnull("salary"), "work_hours": F.zeroifnull("work_hours")}
+def snapshots_on(
+    fact: DataFrame, run_date: date, windows: Sequence[RateWindow] = PUBLISHED_WINDOWS
+) -> DataFrame:
+    """One row per window and branch with a shift in it. Unknown pay and hours add 0.
+
+    The windows overlap, so they share one roster, in which a person's hours are null for each
+    window that does not see them.
+    """
+    hours, views = {}, []
+    for window in windows:
+        dates = window.work_dates(run_date)
+        hours[window.kind] = sum_hours(F.when(on_dates("date", dates), F.zeroifnull("work_hours")))
+        stamps = F.lit(window.kind).alias("kind"), date_literal(dates.first).alias("date_start")
+        views.append(F.struct(*stamps, F.col(window.kind).alias("work_hours")))
+    people = (
+        roster(in_a_branch(fact), **hours)
+        .select(*PAID_PERSON, F.inline(F.array(*views)))
+        .dropna(subset="work_hours")
+    )
+    branches = totals(people, "kind", "date_start", "branch_id").withColumns(
+        {
+            "monthly_salary": F.zeroifnull("salary"),
+            "last_update": date_literal(run_date),
+            "date_end": date_literal(add_days(run_date, -1)),
+        }
     )
-    return stamp(with_rate(summed, "monthly_salary"), window, run_date).select(*SNAPSHOT_COLUMNS)
+    return with_rate(branches, "monthly_salary").select(*SNAPSHOT_COLUMNS)
 
 
 def snapshot_history(

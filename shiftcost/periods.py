@@ -70,12 +70,26 @@ def dates_around(dates: Iterable[date], first_offset: int, last_offset: int) ->
     return {add_days(day, offset) for day in dates for offset in offsets}
 
 
+# The days that the calendar reform skipped. A mistyped date can fall on one, and both ``lit`` and a
+# filter that is pushed into Parquet would take it for a later day.
+_SKIPPED_DAYS = DateRange(date(1582, 10, 5), date(1582, 10, 14))
+
+
+def date_literal(day: date) -> Column:
+    """A date as a constant column, right for every day of the calendar."""
+    return F.expr(f"DATE '{day}'")
+
+
 def on_dates(column: str, dates: Collection[date | None]) -> Column:
     """A predicate that file scans can push down. ``None`` among the dates matches null."""
-    if isinstance(dates, DateRange):
-        return F.expr(f"`{column}` BETWEEN DATE '{dates.first}' AND DATE '{dates.last}'")
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, dates)))
-    listed = F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+    is_range = isinstance(dates, DateRange)
+    named = (dates.first, dates.last) if is_range else sorted(filter(None, dates))
+    pushable = not any(day in _SKIPPED_DAYS for day in named)
+    value = f"`{column}`" if pushable else f"date_add(`{column}`, 0)"
+    literals = [f"DATE '{day}'" for day in named]
+    if is_range:
+        return F.expr(f"{value} BETWEEN {' AND '.join(literals)}")
+    listed = F.expr(f"{value} IN ({', '.join(literals)})") if literals else F.lit(False)
     return listed | F.col(column).isNull() if None in dates else listed
 
 

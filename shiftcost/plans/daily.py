@@ -4,7 +4,7 @@ A run replaces its own work date and its own snapshots and nothing else. The fac
 and the snapshots are derived from it, so running a date again completes a run that stopped.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -21,8 +21,8 @@ from shiftcost.operators.snapshots import (
     PUBLISHED_WINDOWS,
     SNAPSHOT_COLUMNS,
     RateWindow,
-    snapshot,
     snapshot_history,
+    snapshots_on,
 )
 from shiftcost.periods import DateRange, add_days, dates_around, on_dates, parse_run_date
 from shiftcost.session import run_together
@@ -107,8 +107,7 @@ def run_day(
 ) -> None:
     """One run. A day without shifts still gets its snapshots."""
     load_work_dates(store, timesheets, export, {add_days(run_date, -1)}, strict=strict)
-    publish = (partial(publish_snapshot, store, window, run_date) for window in PUBLISHED_WINDOWS)
-    run_together(store.spark, *publish)
+    publish_snapshots(store, run_date)
 
 
 def load_work_dates(
@@ -126,10 +125,12 @@ def load_work_dates(
     store.fact.replace_partitions(daily_fact(shifts, export), work_dates)
 
 
-def publish_snapshot(store: DailyStore, window: RateWindow, run_date: date) -> None:
-    """Replace one snapshot by that of the stored fact."""
-    rows = snapshot(store.fact.read(window.work_dates(run_date)), window, run_date)
-    store.histories[window].replace_partitions(published_form(rows, window), {run_date})
+def publish_snapshots(
+    store: DailyStore, run_date: date, windows: Sequence[RateWindow] = PUBLISHED_WINDOWS
+) -> None:
+    """Replace the snapshots of one run date by those of the stored fact, in one pass over it."""
+    fact = store.fact.read({day for window in windows for day in window.work_dates(run_date)})
+    store_snapshots(store, snapshots_on(fact, run_date, windows), {run_date}, windows)
 
 
 def restate_snapshots(store: DailyStore, run_dates: Collection[date]) -> None:
@@ -137,20 +138,31 @@ def restate_snapshots(store: DailyStore, run_dates: Collection[date]) -> None:
     store_snapshots(store, snapshot_history(store.fact_behind(run_dates)), run_dates)
 
 
-def store_snapshots(store: DailyStore, snapshots: DataFrame, run_dates: Collection[date]) -> None:
+def store_snapshots(
+    store: DailyStore,
+    snapshots: DataFrame,
+    run_dates: Collection[date],
+    windows: Sequence[RateWindow] = PUBLISHED_WINDOWS,
+) -> None:
     """Replace the snapshots of these run dates by the given ones, which are computed only once."""
+    wanted = snapshots.where(on_dates("last_update", run_dates))
     with Scratch(store.spark) as scratch:
-        kept = scratch.keep(snapshots.where(on_dates("last_update", run_dates)))
-        write_snapshots(store, kept, run_dates)
+        shared = scratch.keep(wanted) if len(windows) > 1 else wanted
+        write_snapshots(store, shared, run_dates, windows)
 
 
-def write_snapshots(store: DailyStore, snapshots: DataFrame, run_dates: Collection[date]) -> None:
+def write_snapshots(
+    store: DailyStore,
+    snapshots: DataFrame,
+    run_dates: Collection[date],
+    windows: Sequence[RateWindow] = PUBLISHED_WINDOWS,
+) -> None:
     """Replace the snapshots of these run dates by ones that are cheap to read for each kind."""
-    writes = (
-        partial(history.replace_partitions, published_form(snapshots, window), run_dates)
-        for window, history in store.histories.items()
-    )
-    run_together(store.spark, *writes)
+
+    def write(window: RateWindow) -> None:
+        store.histories[window].replace_partitions(published_form(snapshots, window), run_dates)
+
+    run_together(store.spark, *(partial(write, window) for window in windows))
 
 
 def published_form(snapshots: DataFrame, window: RateWindow) -> DataFrame:

@@ -15,6 +15,7 @@ from shiftcost.plans import csv_jobs, daily, full_refresh, personnel
 from shiftcost.plans.current_timesheets import CurrentTimesheets
 from shiftcost.plans.requested_ranges import run_requests
 from shiftcost.plans.restatement import restate_since
+from shiftcost.plans.verification import verify_fact
 from shiftcost.sources.csv_input import EMPLOYEE_LAYOUT, TIMESHEET_LAYOUT
 from shiftcost.sources.scratch import Scratch
 from shiftcost.sources.tables import Inputs
@@ -74,7 +75,7 @@ def hourly_salary_l30d(spark: SparkSession, data_dir: str, run_date: str = RUN_D
 def _published_snapshot(data: Inputs, window: RateWindow, run_date: date) -> DataFrame:
     store = daily.DailyStore(data.spark, Scratch(data.spark).path)
     daily.load_work_dates(store, data.timesheets, data.employee_export, window.work_dates(run_date))
-    daily.publish_snapshot(store, window, run_date)
+    daily.publish_snapshots(store, run_date, [window])
     return store.histories[window].read()
 
 
@@ -115,6 +116,22 @@ def snapshot_restatement(
     return restate_since(store, data.timesheets, data.employee_export, run_dates, run_dates.last)
 
 
+def daily_store_check(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2019-07-02",
+    end: str = "2020-03-16",
+    loaded_on: str = "2020-03-01",
+) -> DataFrame:
+    """Which work dates are current, stale or missing in a store last loaded on an earlier day."""
+    data, run_dates = Inputs(spark, data_dir), DateRange.parse(start, end)
+    store = daily.DailyStore(spark, Scratch(spark).path)
+    loaded = DateRange.parse(start, loaded_on)
+    known_then = data.timesheets.where(received_before(loaded.last))
+    daily.load_work_dates(store, known_then, data.employee_export, loaded.shifted(-1))
+    return verify_fact(store, data.timesheets, data.employee_export, run_dates)
+
+
 def run_requested_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots left after all requested date ranges have run in order against one store."""
     data = Inputs(spark, data_dir)

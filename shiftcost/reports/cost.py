@@ -1,14 +1,14 @@
 """Variations on the monthly salary per hour: other groupings, and other ways of charging pay."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftcost.functions.dates import month_of, months_from, year_month
+from shiftcost.functions.dates import month_of, months_from, week_of, year_month
 from shiftcost.functions.rounding import hourly_rate, hundredths, sum_hours
 from shiftcost.operators import ranking
-from shiftcost.operators.facts import FULL_ROUNDING
 from shiftcost.operators.joins import join_calendar
 from shiftcost.operators.personnel import days_employed, join_employment, join_record_in_force
 from shiftcost.operators.rates import (
@@ -16,15 +16,18 @@ from shiftcost.operators.rates import (
     in_a_branch,
     label_months,
     monthly_roster,
+    roster,
     totals,
     with_rate,
 )
-from shiftcost.operators.shifts import attributable, measure
+from shiftcost.operators.shifts import attributable, dated, measure
 from shiftcost.operators.snapshots import TrailingDays, snapshot_history
+from shiftcost.operators.tallies import merge_tallies, tally_shifts, with_filled_hours
 from shiftcost.sources.scratch import Scratch, materialize
 
 # A monthly salary is taken to pay for this many days when it is scaled to another window.
 DAYS_PER_SALARY = 30
+WEEKS_PER_MONTH = 52 / 12
 
 _BRANCH_MONTH = ["month_start", "branch_id"]
 
@@ -52,40 +55,65 @@ def effective_dated(timesheets: DataFrame, log: DataFrame) -> DataFrame:
     An employee's salary is spread evenly over the days they worked in the month, so a transfer or
     raise divides it. Shifts are reduced to employee days first, which also tames a shared badge.
     """
-    seconds = F.col("measured_secs")
-    days = (
-        measure(attributable(timesheets))
-        .groupBy("employee_id", "date")
-        .agg(
-            F.sum(seconds).alias("total_secs"),
-            F.count(seconds).alias("measured"),
-            F.count_if(seconds.isNull()).alias("unmeasured"),
-            sum_hours(FULL_ROUNDING.hours(seconds)).alias("measured_hours"),
-        )
-    )
+    days = measure(attributable(timesheets)).groupBy("employee_id", "date").agg(*tally_shifts())
     days_that_month = F.count("*").over(Window.partitionBy("employee_id", "month_start"))
     charged = materialize(
         join_record_in_force(days, log)
         .withColumn("month_start", month_of("date"))
         .withColumn("charge", F.col("salary") / days_that_month)
         .groupBy(*_BRANCH_MONTH, "date")
-        .agg(
-            *(F.sum(n).alias(n) for n in ("charge", "total_secs", "measured", "unmeasured")),
-            sum_hours("measured_hours").alias("measured_hours"),
-        )
+        .agg(F.sum("charge").alias("charge"), *merge_tallies())
     )
-    mean = FULL_ROUNDING.mean(F.sum("total_secs"), F.sum("measured"))
-    fill = charged.groupBy("date").agg(FULL_ROUNDING.hours(mean).alias("fill_hours"))
-    # The mean is null only on a date without any measured shift, where no hours are known at all.
-    hours = F.zeroifnull("measured_hours") + F.col("unmeasured") * F.col("fill_hours")
     branches = (
-        join_calendar(in_a_branch(charged), fill, "date")
+        in_a_branch(with_filled_hours(charged))
         .groupBy(*_BRANCH_MONTH)
-        .agg(F.sum("charge").alias("salary"), sum_hours(hours).alias("work_hours"))
+        .agg(F.sum("charge").alias("salary"), sum_hours().alias("work_hours"))
     )
     return label_months(with_rate(branches))
 
 
+def with_overtime_pay(fact: DataFrame, limit_hours: float, premium: float) -> DataFrame:
+    """The monthly report beside what an hour would cost if overtime were paid on top of salaries.
+
+    Overtime begins with the hour that passes the weekly limit and is booked on the date it was
+    worked, so a week that spans two months is divided. It is paid at ``premium`` times the hourly
+    wage that the salary implies for weeks at the limit.
+    """
+    hours = hundredths(F.zeroifnull("work_hours"))
+    week_so_far = Window.partitionBy("employee_id", week_of("date")).orderBy("date")
+    excess = F.sum(hours).over(week_so_far) - round(limit_hours * 100)
+    days = roster(in_a_branch(dated(fact)), "date").withColumn(
+        "overtime", F.least(hours, F.greatest(excess, F.lit(0))) / 100
+    )
+    wage = F.col("monthly_salary") / (limit_hours * WEEKS_PER_MONTH)
+    branches = totals(
+        monthly_roster(days, overtime=sum_hours("overtime")),
+        *_BRANCH_MONTH,
+        overtime_hours=sum_hours("overtime"),
+        overtime_pay=F.sum(F.col("overtime") * wage * premium),
+    )
+    cost = F.try_divide(F.col("salary") + F.col("overtime_pay"), "work_hours")
+    return label_months(with_rate(branches).withColumn("cost_per_hour", cost))
+
+
+def by_staff_group(**facts: DataFrame) -> DataFrame:
+    """The monthly rate of several groups of staff, beside the branch's rate over all of them."""
+    groups = (branch_months(fact).withColumn("staff", F.lit(name)) for name, fact in facts.items())
+    together = Window.partitionBy(*_BRANCH_MONTH)
+    all_hours = F.sum(hundredths(F.col("work_hours"))).over(together) / 100
+    return label_months(
+        reduce(lambda one, other: one.unionByName(other), groups).select(
+            *_BRANCH_MONTH,
+            "staff",
+            "salary",
+            "work_hours",
+            "salary_per_hour",
+            F.try_divide("work_hours", all_hours).alias("hours_share"),
+            hourly_rate(F.sum("salary").over(together), all_hours).alias("blended_rate"),
+        )
+    )
+
+
 def prorated(fact: DataFrame, employees: DataFrame, last_day: Column) -> DataFrame:
     """The monthly report with pay cut to the days employed, and to those up to ``last_day``."""
     month_end = F.last_day("month_start")

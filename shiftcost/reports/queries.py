@@ -8,7 +8,9 @@ from shiftcost.operators.rates import monthly_report
 from shiftcost.operators.shifts import last_work_date
 from shiftcost.operators.snapshots import LAST_30_DAYS
 from shiftcost.periods import DateRange
-from shiftcost.reports import bridges, cost, workforce, working_time
+from shiftcost.reports import bridges, cost, timekeeping, workforce, working_time
+from shiftcost.sources.csv_input import EMPLOYEE_LAYOUT, TIMESHEET_LAYOUT, judge_lines
+from shiftcost.sources.scratch import materialize
 from shiftcost.sources.tables import Inputs
 
 
@@ -43,6 +45,26 @@ def hourly_salary_prorated(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.prorated(_full_fact(data), data.employees, last_work_date(data.timesheets))
 
 
+def hourly_salary_with_overtime(
+    spark: SparkSession, data_dir: str, limit_hours: float = 40.0, premium: float = 1.5
+) -> DataFrame:
+    """What an hour would cost each branch if overtime were paid, from the latest records."""
+    data = Inputs(spark, data_dir)
+    fact = corrected_fact(data.timesheets, data.employees)
+    return cost.with_overtime_pay(fact, limit_hours, premium)
+
+
+def hourly_salary_with_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly rates of the regular staff and of the seasonal staff in the raw CSV lines."""
+    data = Inputs(spark, data_dir)
+    shifts = judge_lines(data.timesheet_lines, TIMESHEET_LAYOUT).where("accepted")
+    staff = judge_lines(data.employee_lines, EMPLOYEE_LAYOUT).where("accepted")
+    return cost.by_staff_group(
+        regular=condensed_daily_fact(data.timesheets, data.employee_export),
+        seasonal=condensed_daily_fact(materialize(shifts.select(*TIMESHEET_LAYOUT.fields)), staff),
+    )
+
+
 def hourly_salary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary per hour by month, quarter and year, for each branch and the whole company."""
     return cost.rollup(_full_fact(Inputs(spark, data_dir)))
@@ -154,6 +176,17 @@ def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return working_time.absences(Inputs(spark, data_dir).timesheets)
 
 
+def late_starts(spark: SparkSession, data_dir: str, grace_minutes: int = 15) -> DataFrame:
+    """How often, and by how much, each employee began later than they usually do."""
+    return timekeeping.late_starts(Inputs(spark, data_dir).timesheets, grace_minutes)
+
+
+def punch_rounding_impact(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
+    """The time that each branch's employees would gain and lose if punches were rounded."""
+    data = Inputs(spark, data_dir)
+    return timekeeping.rounding_impact(data.timesheets, data.employees, minutes)
+
+
 def approx_duration_quantiles(
     spark: SparkSession, data_dir: str, accuracy: int = 5000
 ) -> DataFrame:

@@ -25,6 +25,7 @@ SCENARIOS = {
     "hourly_salary_l30d": [
         f"backfill {DAILY} {RANGE}",
         f"restate {DAILY} {RANGE} --since 2020-02-03",
+        f"verify {DAILY} {RANGE} --repair",
         f"export-csv --store {{out}} --output {{out}}/csv {RANGE}",
     ],
     "rejected_requests": [f"run-requests --requests {{run_requests}} {DAILY}"],

@@ -9,10 +9,11 @@ from shiftcost import schemas
 from shiftcost.errors import MalformedRecordError, RunDateError
 from shiftcost.operators.snapshots import LAST_30_DAYS, MONTH_TO_DATE
 from shiftcost.periods import DateRange
-from shiftcost.plans import daily, requested_ranges, restatement
+from shiftcost.plans import daily, requested_ranges, restatement, verification
 from shiftcost.plans.daily import DailyStore, load_work_dates, run_backfill, run_daily, run_day
 from shiftcost.plans.requested_ranges import run_requests
 from shiftcost.plans.restatement import restate_since
+from shiftcost.plans.verification import faulty_dates, repair_store, verify_fact
 from shiftcost.sources.tables import Inputs
 from tests.support import bag, files_under, frame, rewritten_folders, stopping_at
 from tests.worked_example import TIMESHEETS, write_example
@@ -72,7 +73,7 @@ def test_backfills_equal_daily_runs_and_touch_only_their_range(example, root, tm
 def test_a_rerun_completes_a_stopped_run_and_replaces_only_its_own_day(spark, example, root):
     run_daily(*locations(example, root), "2020-01-31")
     before = files_under(root)
-    with stopping_at(daily, "publish_snapshot"):
+    with stopping_at(daily, "publish_snapshots"):
         run_daily(*locations(example, root), "2020-02-01")
     store = run_daily(*locations(example, root), "2020-02-01")
 
@@ -161,3 +162,42 @@ def test_a_range_of_millennia_costs_no_more_than_its_shifts(spark, example, root
     run_requests(store, queue, example.timesheets, example.employee_export)
     assert_same_store(store, run_backfill(*locations(example, str(tmp_path / "filled")), *span))
     assert len(store.histories[LAST_30_DAYS].partitions()) == 60
+
+
+def test_a_shift_on_a_day_that_the_calendar_reform_skipped_is_loaded(spark, root, tmp_path):
+    mistyped = (1, 1, "1582-10-10", "09:00:00", "17:00:00", "2020-01-30 18:00")
+    data = Inputs(spark, write_example(tmp_path / "mistyped", [mistyped]))
+    figures = "kind", "last_update", "date_end", "work_hours"
+    expected = {(kind, "1582-10-11", "1582-10-10", 8.0): 1 for kind in ("mtd", "l30d")}
+    one_run = run_daily(*locations(data, root), "1582-10-11")
+    assert bag(one_run.snapshots(), *figures) == expected
+    backfill = run_backfill(*locations(data, str(tmp_path / "range")), "1582-10-08", "1582-10-11")
+    assert bag(backfill.snapshots(), *figures) == expected
+
+
+def test_a_check_finds_each_kind_of_fault_and_a_repair_equals_a_new_backfill(
+    spark, example, root, tmp_path
+):
+    span = DateRange.parse("2020-01-31", "2020-03-01")
+    store = run_backfill(*locations(example, root), span.first, "2020-02-03")
+    before = files_under(store.fact.path)
+    # One punch changes columns, which moves neither the rows nor the hours, and one shift goes.
+    swapped = (3, 3, "2020-01-30", None, "08:00:00", "2020-01-30 18:00")
+    rows = [swapped, *(row for row in TIMESHEETS if row[0] not in (3, 11))]
+    now = Inputs(spark, write_example(tmp_path / "now", rows))
+    arguments = store, now.timesheets, now.employee_export, span
+    assert dict(bag(verify_fact(*arguments), "date", "status").keys()) == {
+        "2020-01-30": "stale",
+        "2020-01-31": "current",
+        "2020-02-01": "current",
+        "2020-02-02": "surplus",
+        "2020-02-29": "missing",
+    }
+
+    with stopping_at(verification, "restate_snapshots"):
+        repair_store(*arguments)
+    repair_store(*arguments)
+    assert faulty_dates(*arguments).isEmpty()
+    assert len(rewritten_folders(store.fact.path, before)) == 3
+    fresh = run_backfill(*locations(now, str(tmp_path / "fresh")), span.first, span.last)
+    assert_same_store(store, fresh)

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from shiftcost import schemas
 from shiftcost.audits.clock_feed import corrections, fault_days
 from shiftcost.audits.imputation import rate_intervals
+from shiftcost.audits.vintages import rate_vintages
 from shiftcost.operators.facts import full_fact
 from shiftcost.operators.rates import monthly_report
 from shiftcost.operators.shifts import complete_shifts
-from shiftcost.periods import DateRange
-from shiftcost.reports import bridges, working_time
+from shiftcost.periods import DateRange, received_before
+from shiftcost.reports import bridges, cost, timekeeping, working_time
 from shiftcost.sources.tables import Inputs
 from tests.support import bag, frame
 
@@ -96,3 +97,39 @@ def test_rate_intervals_hold_the_true_rate_when_punches_are_hidden(spark, sample
     assert true_rate.between(rows.lowest_rate, rows.highest_rate).mean() >= 0.85
     error = (rows[["adjusted_rate", "salary_per_hour"]].div(true_rate, axis=0) - 1).abs().mean()
     assert error.adjusted_rate < error.salary_per_hour
+
+
+def test_a_vintage_is_the_report_that_the_full_refresh_gave_at_the_time(spark, awkward_data):
+    data = Inputs(spark, awkward_data)
+    vintages = rate_vintages(data.timesheets, data.employees, [3]).where("year_month = '2020-02'")
+    known_then = data.timesheets.where(received_before("2020-03-04"))
+    report = monthly_report(full_fact(known_then, data.employees)).where("year_month = '2020-02'")
+    assert bag(vintages, *report.columns) == bag(report)
+    assert not vintages.where("revision != 0").isEmpty()
+
+
+def test_overtime_is_paid_in_the_month_in_which_the_limit_is_passed(spark):
+    staff = frame(spark, schemas.EMPLOYEES, [(1, 10, 5200)])
+    week = DateRange.parse("2020-01-28", "2020-02-01")
+    shifts = frame(spark, schemas.TIMESHEETS, [(0, 1, day, "7:0:0", "18:0:0") for day in week])
+    report = cost.with_overtime_pay(full_fact(shifts, staff), 40, 1.5).orderBy("year_month")
+    figures = report.select("overtime_hours", "overtime_pay", "cost_per_hour").collect()
+    np.testing.assert_allclose(figures, [(4, 180, 5380 / 44), (11, 495, 5695 / 11)])
+
+
+def test_lateness_is_judged_across_midnight_and_not_on_other_shifts(spark):
+    checkins = ["23:50:00", "23:55:00", "23:58:00", "00:10:00", "00:28:00", "15:00:00", "00:13:00"]
+    rows = [(0, 1, f"2020-02-1{day}", checkin) for day, checkin in enumerate([*checkins, None])]
+    found = timekeeping.late_starts(frame(spark, schemas.TIMESHEETS, rows), grace_minutes=15)
+    assert bag(found) == {("2020-02", 1, 86_280, 7, 1, 1, 1800): 1}
+
+
+def test_rounding_is_netted_for_each_employee(spark, example):
+    rows = [
+        (0, 1, "2020-02-03", "08:52:30", "17:07:29"),
+        (0, 1, "2020-02-04", "09:05:00", "17:00:00"),
+        (0, 2, "2020-02-03", "23:55:00", "05:52:30"),
+    ]
+    shifts = frame(spark, schemas.TIMESHEETS, rows)
+    impact = timekeeping.rounding_impact(shifts, example.employees, minutes=15)
+    assert bag(impact, "employees_losing", "gained_secs", "lost_secs") == {(1, 150, 599): 1}
