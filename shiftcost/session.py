@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from shiftcost.sources.files import skip_local_checksums
+
 # No result depends on these. They make skewed joins, retries and planning cheaper or safer.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -18,11 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# On one machine files are cheap to open and to list, their checksum files double the cost of small
-# writes, and throughput matters more than short pauses.
+# On one machine files are cheap to open and to list, and throughput matters more than short pauses.
 LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms2g -Xmn600m",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
@@ -45,7 +45,9 @@ def local_session(
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
     }
-    return build_session({**LOCAL_SETTINGS, **size, **(settings or {})})
+    spark = build_session({**LOCAL_SETTINGS, **size, **(settings or {})})
+    skip_local_checksums(spark)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -3,6 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def skip_local_checksums(spark: SparkSession) -> None:
+    """Write no checksum file beside each local file: it doubles the cost of a small write."""
+    file_systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+    file_systems.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+
+
 class Folder:
     """A folder addressed through the session's Hadoop configuration. It need not exist yet."""
 

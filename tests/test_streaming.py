@@ -197,3 +197,12 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_data, tm
         records = job.replay(by_date, schemas.TIMESHEETS, F.col("timesheet_id"), deliveries=3)
     assert job.records.partitions() == {0, 1, 2}
     assert_same_rows(records, run_sql(awkward_data, sql_definition("stream_timesheet_dedup")))
+
+
+def test_state_is_restored_from_a_whole_snapshot_as_well(spark, root, deliver):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", False)
+    job = TimesheetDedup(session, root)
+    deliver(job, TIMESHEETS[:2])
+    deliver(job, TIMESHEETS[1:3])
+    assert bag(job.result(), "timesheet_id") == {(1,): 1, (2,): 1, (3,): 1}
