@@ -38,7 +38,7 @@ def judge_batches(
     sound = screened.where(F.col("reason").isNull()).select(
         "batch_id", (F.col("ids") > walk_limit).alias("wide")
     )
-    claims = _join_batches(batches.select("batch_id", "employee_id"), sound)
+    claims = scratch.keep(_join_batches(batches.select("batch_id", "employee_id"), sound))
     shared_ids = claims.groupBy("employee_id").count().where(F.col("count") > 1).drop("count")
     contested = scratch.keep(_join_ids(claims, scratch.keep(shared_ids), "left_semi"))
 

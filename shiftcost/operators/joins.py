@@ -59,7 +59,9 @@ def join_lookup(
 ) -> DataFrame:
     """Join by broadcast if the lookup is small enough, otherwise by a shuffle with hot keys salted.
 
-    Filter ``rows`` beforehand: Spark does not push a later filter down past the salt.
+    Filter ``rows`` beforehand: Spark does not push a later filter down past the salt. Store them
+    before a semi or anti join if they come from another join, because Spark would swap the two
+    and meet hot keys that the sample of ``rows`` does not show.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftcost.sources.files import Folder
 
+# Without dictionaries a file is quicker to write, and repeated values cannot hide in it, so its
+# size is a sounder guide to whether it may be broadcast.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -52,7 +56,7 @@ class Scratch(OwnFolder):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them back, with no lineage and a known size."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**SHORT_LIVED).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

@@ -22,7 +22,7 @@ from shiftcost import schemas
 from shiftcost.errors import SchemaError
 from shiftcost.session import shuffle_partitions
 from shiftcost.sources.files import Folder
-from shiftcost.sources.scratch import OwnFolder
+from shiftcost.sources.scratch import SHORT_LIVED, OwnFolder
 from shiftcost.sources.tables import conform
 
 log = logging.getLogger(__name__)
@@ -254,7 +254,8 @@ class MutableTable(StoredTable):
 
     def prepare(self, rows: DataFrame, partitions: Collection) -> PendingUpdate:
         folder = OwnFolder(self.spark, self._pending)
-        self._arrange(rows).write.parquet(folder.path, "append", list(self.partition_by))
+        writer = self._arrange(rows).write.options(**SHORT_LIVED)
+        writer.parquet(folder.path, "append", list(self.partition_by))
         return PendingUpdate(self._read_pending(folder.name), partitions, folder)
 
     def commit(self, update: PendingUpdate) -> None:

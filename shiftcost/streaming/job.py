@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shiftcost.sources.scratch import Scratch
+from shiftcost.sources.scratch import SHORT_LIVED, Scratch
 from shiftcost.sources.tables import conform
 from shiftcost.streaming.feeds import parquet_feed
 
@@ -98,7 +98,7 @@ class StreamJob(ABC):
         delivery = F.least(F.floor(progress * deliveries), F.lit(deliveries - 1))
         with Scratch(self.spark) as scratch:
             labelled = history.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
-            labelled.write.mode("append").partitionBy("delivery").parquet(scratch.path)
+            labelled.write.options(**SHORT_LIVED).parquet(scratch.path, "append", "delivery")
             for number, folder in enumerate(scratch.children()):
                 scratch.rename(folder, f"landed-{number}")
                 self.drain(parquet_feed(self.spark, f"{scratch.path}/landed-*", history.schema))

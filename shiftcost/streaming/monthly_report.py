@@ -30,13 +30,21 @@ class MonthlyReport(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        table = self.current.table
+        rows, months = self.current.merged_months(batch)
+        if table.partitions().isdisjoint(months):
+            table.update(rows, months)
+            self._restate(table.read(months), months)
+            return
         # The report goes first. Once the merge is committed, a repeat of this batch could no
         # longer tell which month a corrected record has left.
-        merge = self.current.table.prepare(*self.current.merged_months(batch))
-        months = {month_label(month) for month in merge.partitions if month}
-        restated = monthly_report(full_fact(merge.rows, self.employees))
-        self.report.replace_partitions(restated, months)
-        self.current.table.commit(merge)
+        merge = table.prepare(rows, months)
+        self._restate(merge.rows, months)
+        table.commit(merge)
 
     def result(self) -> DataFrame:
         return self.report.read()
+
+    def _restate(self, current: DataFrame, months: set) -> None:
+        labels = {month_label(month) for month in months if month}
+        self.report.replace_partitions(monthly_report(full_fact(current, self.employees)), labels)
