@@ -1,5 +1,6 @@
 """Session set-up, and two helpers for running jobs in a session that somebody else owns."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,9 +21,15 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# On one machine files are cheap to open and to list, and throughput matters more than short pauses.
+# Throughput matters more than short pauses. Without its native library Hadoop starts a process for
+# every local file that it creates, which Linux can do more cheaply.
+_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms2g -Xmn600m"
+if sys.platform == "linux":
+    _JAVA_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
+
+# On one machine files are cheap to open and to list.
 LOCAL_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms2g -Xmn600m",
+    "spark.driver.extraJavaOptions": _JAVA_OPTIONS,
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
