@@ -44,7 +44,8 @@ def punch_groups(
 ) -> DataFrame:
     """Every linked employee, with their group's lowest id and size and their own direct links."""
     scratch = Scratch(timesheets.sparkSession)
-    shared = scratch.keep(_shared_punches(timesheets, employees, scratch))
+    with Scratch(timesheets.sparkSession) as for_all_shifts:
+        shared = scratch.keep(_shared_punches(timesheets, employees, for_all_shifts))
     suspects = scratch.keep(_suspects(shared, min_dates))
     stand_ins = suspects.where(F.col("employee_id") == F.col("stand_in")).select(
         "employee_id", "weight"

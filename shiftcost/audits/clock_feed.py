@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from shiftcost.functions.dates import month_of
 from shiftcost.functions.punches import has_both_punches, second_of_day, seconds_between
 from shiftcost.operators.rates import label_months
-from shiftcost.operators.shifts import arrival_lag_days, dated, measure, with_branch
+from shiftcost.operators.shifts import arrival_lag_days, dated, last_work_date, measure, with_branch
 from shiftcost.operators.versions import TIMESHEET_PRECEDENCE, latest_timesheets
 
+USUAL_WEEKS = 4
+
 _PUNCHES = ("checkin", "checkout")
 
 
@@ -51,6 +53,30 @@ def fault_days(timesheets: DataFrame, employees: DataFrame, chance: float) -> Da
     )
 
 
+def short_days(timesheets: DataFrame, employees: DataFrame, chance: float) -> DataFrame:
+    """The dates for which a branch sent far fewer rows than usual, or none at all.
+
+    Lost rows take hours out of the rate and leave the pay in. The usual number is the mean of the
+    same weekday in the weeks before, and ``evidence`` is the Poisson log-likelihood ratio, which
+    chance reaches with a probability of at most ``exp(-evidence)``. Holidays show up too.
+    """
+    weeks_on, rows, usual = F.col("weeks_on"), F.col("row_count"), F.col("usual_rows")
+    own_rows = F.sum(F.when(weeks_on == 0, F.col("count")).otherwise(0))
+    earlier_mean = (F.sum("count") - own_rows) / USUAL_WEEKS
+    evidence = usual - rows + F.zeroifnull(rows * F.log(F.try_divide(rows, usual)))
+    return (
+        with_branch(dated(timesheets), employees)
+        .groupBy("branch_id", "date")
+        .count()
+        .withColumn("weeks_on", F.explode(F.sequence(F.lit(0), F.lit(USUAL_WEEKS))))
+        .groupBy("branch_id", F.date_add("date", weeks_on * 7).alias("date"))
+        .agg(own_rows.alias("row_count"), earlier_mean.alias("usual_rows"))
+        .withColumn("evidence", evidence)
+        .where((rows < usual) & (F.col("evidence") > -math.log(chance)))
+        .where(F.col("date") <= last_work_date(timesheets))
+    )
+
+
 def corrections(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """Per month and branch, how the latest version of each shift record differs from its first.
 

@@ -71,6 +71,12 @@ def clock_fault_days(spark: SparkSession, data_dir: str, chance: float = 1e-5) -
     return clock_feed.fault_days(data.timesheets, data.employees, chance)
 
 
+def missing_feed_days(spark: SparkSession, data_dir: str, chance: float = 1e-4) -> DataFrame:
+    """The dates for which a branch sent so few rows that some must be lost or still to come."""
+    data = Inputs(spark, data_dir)
+    return clock_feed.short_days(data.timesheets, data.employees, chance)
+
+
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and branch, the records corrected afterwards and the time added or taken away."""
     data = Inputs(spark, data_dir)

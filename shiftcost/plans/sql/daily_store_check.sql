@@ -10,7 +10,8 @@ WITH known_then AS (
 SELECT date, coalesce(stored.shifts, 0) AS stored_rows,
        coalesce(stored.hours, 0)::DOUBLE AS stored_hours,
        due.shifts AS due_rows, coalesce(due.hours, 0)::DOUBLE AS due_hours,
-       CASE stored_rows WHEN 0 THEN 'missing' WHEN due_rows THEN 'current' ELSE 'stale' END AS status
+       CASE stored_rows WHEN 0 THEN 'missing' WHEN due_rows THEN 'current' ELSE 'stale' END
+           AS status
 FROM due
 LEFT JOIN stored USING (date)
 WHERE date BETWEEN DATE '2019-07-01' AND DATE '2020-03-15'

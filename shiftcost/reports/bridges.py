@@ -1,4 +1,4 @@
-"""Bridges from one month to the next: what moved the company's rate and each branch's payroll."""
+"""Bridges from one figure to another: what moved a rate or a payroll, and what inflates hours."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,15 @@ from shiftcost.functions.dates import month_of
 from shiftcost.functions.rounding import sum_hours
 from shiftcost.operators.personnel import salary_periods, with_employment
 from shiftcost.operators.rates import branch_months, in_a_branch, label_months
-from shiftcost.operators.shifts import active_months, last_work_date
+from shiftcost.operators.shifts import (
+    active_months,
+    attributable,
+    branch_members,
+    last_work_date,
+    measure,
+)
+from shiftcost.operators.versions import latest_timesheets
+from shiftcost.reports.working_time import work_blocks
 
 
 def _in_own_and_next_month(rows: DataFrame) -> DataFrame:
@@ -90,6 +98,38 @@ def branch_payroll(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
+def recorded_time(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
+    """Lead from the measured seconds behind each month's report to those that were really worked.
+
+    The report counts every row. Records that were sent again or corrected come off first, and then
+    the time for which an employee has more than one of the month's shifts running.
+    """
+    month, latest = month_of("date"), latest_timesheets(timesheets)
+
+    def seconds(rows: DataFrame, name: str) -> DataFrame:
+        shifts = measure(attributable(rows)).withColumn("month_start", month)
+        return shifts.select("employee_id", "month_start", F.col("measured_secs").alias(name))
+
+    blocks = work_blocks(latest, month_start=month).select("employee_id", "month_start", "net_secs")
+    stages = ("all_secs", "latest_secs", "net_secs")
+    recorded, current, worked = (F.zeroifnull(F.sum(stage)) for stage in stages)
+    return label_months(
+        seconds(timesheets, "all_secs")
+        .unionByName(seconds(latest, "latest_secs"), allowMissingColumns=True)
+        .unionByName(blocks, allowMissingColumns=True)
+        .groupBy("employee_id", "month_start")
+        .agg(*(F.sum(stage).alias(stage) for stage in stages))
+        .join(branch_members(employees), "employee_id")
+        .groupBy("month_start", "branch_id")
+        .agg(
+            recorded.alias("recorded_secs"),
+            (recorded - current).alias("superseded_secs"),
+            (current - worked).alias("overlapping_secs"),
+            worked.alias("worked_secs"),
+        )
+    )
+
+
 def personnel_moves(log: DataFrame) -> DataFrame:
     """Per month and pair of branches, the changes to ongoing employments and their effect on pay.
 

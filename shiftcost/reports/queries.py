@@ -95,6 +95,12 @@ def payroll_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridges.branch_payroll(data.timesheets, data.employees)
 
 
+def recorded_time_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each branch's measured time is left without re-sent and overlapping records."""
+    data = Inputs(spark, data_dir)
+    return bridges.recorded_time(data.timesheets, data.employees)
+
+
 def transfers_and_raises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's moves between and within branches, and what they add to monthly pay."""
     return bridges.personnel_moves(_personnel_log(Inputs(spark, data_dir)))

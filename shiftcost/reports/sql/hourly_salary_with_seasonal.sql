@@ -1,6 +1,8 @@
 WITH regular AS ${daily_fact}, seasonal AS (
     WITH timesheets AS (SELECT * FROM ${scan_timesheets_csv} WHERE accepted), employee_export AS (
-        SELECT employee_id AS employe_id, branch_id, salary FROM ${scan_employees_csv} WHERE accepted
+        SELECT employee_id AS employe_id, branch_id, salary
+        FROM ${scan_employees_csv}
+        WHERE accepted
     )
     SELECT * FROM ${daily_fact}
 ), people AS (

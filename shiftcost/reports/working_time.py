@@ -48,26 +48,31 @@ def _seconds_within(first: int, last: int) -> Column:
     return F.greatest(overlap, F.lit(0))
 
 
-def work_blocks(timesheets: DataFrame) -> DataFrame:
-    """Merge each employee's shifts that overlap or touch into blocks, also across dates."""
-    shifts = distinct_shifts(timesheets).where(F.col("measured_secs") > 0)
+def work_blocks(timesheets: DataFrame, **periods: Column) -> DataFrame:
+    """Merge each employee's shifts that overlap or touch into blocks, also across dates.
+
+    Args:
+        periods: Functions of the work date, such as its month, whose values no block may mix.
+    """
+    owner = ["employee_id", *periods]
+    shifts = distinct_shifts(timesheets).where(F.col("measured_secs") > 0).withColumns(periods)
     # Shifts that contain the same instant are in the same block. Grouping by the first full hour
     # in a shift (or minute, or second) shrinks a shared badge to a few rows a day, with no sort.
     start, end = _shift_start(), _shift_end()
     marks = (start + F.pmod(-start, F.lit(unit)) for unit in (HOUR, MINUTE))
     shared_instant = F.coalesce(*(F.when(mark <= end, mark) for mark in marks), start)
-    clusters = shifts.groupBy("employee_id", shared_instant.alias("instant")).agg(
+    clusters = shifts.groupBy(*owner, shared_instant.alias("instant")).agg(
         F.min(start).alias("start"),
         F.max(end).alias("end"),
         F.count("*").alias("shifts"),
         F.sum("measured_secs").alias("gross_secs"),
     )
-    in_order = Window.partitionBy("employee_id").orderBy("start", "instant")
+    in_order = Window.partitionBy(*owner).orderBy("start", "instant")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         clusters.withColumn("opens_block", F.col("start") > reached)
         .withColumn("block", F.count_if("opens_block").over(in_order))
-        .groupBy("employee_id", "block")
+        .groupBy(*owner, "block")
         .agg(
             from_clock_seconds(F.min("start")).alias("block_start"),
             from_clock_seconds(F.max("end")).alias("block_end"),

@@ -7,6 +7,7 @@ lines are rendered by expressions and written as text.
 
 import math
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,14 @@ from pyspark.sql.types import NumericType, StructField, StructType
 
 from shiftcost import schemas
 from shiftcost.functions.dates import compact_date
-from shiftcost.periods import DateRange
+from shiftcost.periods import DateRange, date_literal
 from shiftcost.session import shuffle_partitions
 from shiftcost.sources.files import Folder
 
 ROWS_PER_FILE = 2_000_000
 
+_RENAMES_AT_ONCE = 16
+
 # Doubling a quote is the only escape. Left open, the second escape character would be NUL.
 _DIALECT = {
     "header": True,
@@ -54,7 +57,8 @@ class CsvExport:
         ``rows`` must be read from files. They are dealt out by position, and a file scan gives a
         retried task its rows in the same order.
         """
-        runs = rows.withColumn("run_no", F.datediff(run_date, F.lit(run_dates.first)))
+        first_run = date_literal(run_dates.first)
+        runs = rows.withColumn("run_no", F.datediff(run_date, first_run))
         runs = runs.where(F.col("run_no").between(0, len(run_dates) - 1))
         sizes = dict(runs.groupBy("run_no").count().collect())
         files = [math.ceil(sizes.get(n, 1) / self.rows_per_file) for n in range(len(run_dates))]
@@ -80,7 +84,7 @@ class CsvExport:
         (
             headers.unionByName(records)
             .repartitionById(tasks, (first_task + F.col("file_no")).cast("int"))
-            .withColumn("run_key", compact_date(F.date_add(F.lit(run_dates.first), "run_no")))
+            .withColumn("run_key", compact_date(F.date_add(first_run, "run_no")))
             .sortWithinPartitions("run_key", "is_record")
             .select("run_key", "line")
             .write.mode("overwrite")
@@ -98,12 +102,16 @@ class CsvExport:
         return rows.select("run_key", *self.schema.names)
 
     def _name_files(self, run_dates: DateRange) -> None:
+        """Rename the parts, many at a time: on an object store each rename is a slow request."""
         keys = ",".join(day.isoformat().replace("-", "") for day in run_dates)
         parts = sorted(self._folder.glob(f"run_key={{{keys}}}/part-*"))
-        for folder, paths in groupby(parts, key=lambda path: path.split("/")[0]):
-            run_key = folder.removeprefix("run_key=")
-            for number, path in enumerate(paths):
-                self._folder.rename(path, f"{folder}/{self.name}_{run_key}_{number}.csv")
+        names = (
+            f"{folder}/{self.name}_{folder.removeprefix('run_key=')}_{number}.csv"
+            for folder, paths in groupby(parts, key=lambda path: path.split("/")[0])
+            for number, _ in enumerate(paths)
+        )
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(self._folder.rename, parts, names))
 
 
 def _per_run(values: Iterable[int]) -> Column:

@@ -2,7 +2,9 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shiftcost.catalog import all_queries
@@ -13,11 +15,20 @@ QUERIES = {name: query for name, query in all_queries().items() if has_sql_defin
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, large_scale, sample_data, awkward_data):
+def empty_data(awkward_data, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for file in Path(awkward_data).glob("*.parquet"):
+        pq.write_table(pq.read_table(file)[:0], folder / file.name)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, large_scale, sample_data, awkward_data, empty_data):
     """The selected cases, run several at a time: on tables this small, one leaves cores idle."""
     settings = {
         "sample": (spark, str(sample_data / "sf0.001")),
         "awkward": (large_scale, awkward_data),
+        "empty": (spark, empty_data),
     }
 
     def run(name: str, tables: str):
@@ -32,10 +43,10 @@ def runs(request, spark, large_scale, sample_data, awkward_data):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_definition(runs, name, tables):
     result, plan, folder = runs[name, tables].result()
     assert_same_rows(result, run_sql(folder, sql_definition(name)))
-    assert result.num_rows or tables == "sample"
+    assert result.num_rows or tables != "awkward"
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
