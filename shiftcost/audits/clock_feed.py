@@ -87,7 +87,7 @@ def corrections(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     def differs(*names: str) -> Column:
         return F.struct(*names) != F.struct(*(F.col("first")[name].alias(name) for name in names))
 
-    first_secs = seconds_between(*(second_of_day(F.col(f"first.{p}")) for p in _PUNCHES))
+    first_secs = seconds_between(*(second_of_day(f"first.{p}") for p in _PUNCHES))
     records = latest_timesheets(timesheets, first=F.min(F.struct(*TIMESHEET_PRECEDENCE)))
     compared = measure(dated(records)).withColumns(
         {

@@ -24,7 +24,7 @@ _QUARTILES = {"q1_secs": 0.25, "q3_secs": 0.75}
 def daily_faults(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """Per work date, the number of rows with each fault. A row may count under several."""
     staff = employees.select("employee_id", F.col("branch_id").isNull().alias("lacks_branch"))
-    elapsed = second_of_day(F.col("checkout")) - second_of_day(F.col("checkin"))
+    elapsed = second_of_day("checkout") - second_of_day("checkin")
     punch_faults = {
         "null_punch": F.col("checkin").isNull() | F.col("checkout").isNull(),
         "invalid_punch": elapsed.isNull() & has_invalid_punch(),

@@ -16,24 +16,26 @@ PUNCH_PATTERN = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 _PADDED_PATTERN = r"\A[0-2][0-9]:[0-5][0-9]:[0-5][0-9]\z"
 
 
-def _is_padded(text: Column) -> Column:
-    return text.rlike(_PADDED_PATTERN) & (text < "24")
-
-
 def is_punch(text: Column) -> Column:
     """Whether the text is a valid punch; null for null."""
-    return _is_padded(text) | text.rlike(PUNCH_PATTERN)
-
-
-def second_of_day(text: Column) -> Column:
-    """Seconds since midnight; null unless the text is a valid punch."""
-    hour = F.substring_index(text, ":", 1).try_cast("int")
-    minute = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("int")
-    second = F.substring_index(text, ":", -1).try_cast("int")
-    by_fields = hour * HOUR + minute * MINUTE + second
-    # With three zeros for each colon it is a number in base 100,000: base 60 modulo 100,000 - 60.
-    padded = (F.replace(text, F.lit(":"), F.lit("000")).try_cast("bigint") % 99_940).cast("int")
-    return F.when(_is_padded(text), padded).when(text.rlike(PUNCH_PATTERN), by_fields)
+    return (text.rlike(_PADDED_PATTERN) & (text < "24")) | text.rlike(PUNCH_PATTERN)
+
+
+def second_of_day(column: str) -> Column:
+    """Seconds since midnight; null unless the named column holds a valid punch.
+
+    With three zeros for each colon, a padded punch is a number in base 100,000, which is base 60
+    modulo 100,000 - 60.
+    """
+    hour, minute, second = (f"try_cast(split_part({column}, ':', {n}) AS int)" for n in (1, 2, 3))
+    return F.expr(
+        f"""CASE
+        WHEN {column} RLIKE r'{_PADDED_PATTERN}' AND {column} < '24' THEN
+            int(try_cast(replace({column}, ':', '000') AS bigint) % 99940)
+        WHEN {column} RLIKE r'{PUNCH_PATTERN}' THEN
+            {hour} * {HOUR} + {minute} * {MINUTE} + {second}
+        END"""
+    )
 
 
 def seconds_between(start_secs: Column, end_secs: Column) -> Column:

@@ -112,7 +112,7 @@ def attendance_traits(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """
     content = F.xxhash64("employee_id", "date", "checkin", "checkout")
     records = latest_timesheets(timesheets, corrected=F.min(content) != F.max(content))
-    angle = clock_angle(second_of_day(F.col("checkin")))
+    angle = clock_angle(second_of_day("checkin"))
     months = (
         measure(attributable(records))
         .groupBy("employee_id", month_of("date").alias("month_start"))

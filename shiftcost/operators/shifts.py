@@ -65,15 +65,15 @@ def is_late() -> Column:
 
 def measure(timesheets: DataFrame) -> DataFrame:
     """Add ``measured_secs``, the shift's length, which is null without two valid punches."""
-    length = seconds_between(second_of_day(F.col("checkin")), second_of_day(F.col("checkout")))
+    length = seconds_between(second_of_day("checkin"), second_of_day("checkout"))
     return timesheets.withColumn("measured_secs", length)
 
 
 def _with_clock_times(timesheets: DataFrame) -> DataFrame:
     parsed = evaluate_once(
         timesheets,
-        start_secs=second_of_day(F.col("checkin")),
-        checkout_secs=second_of_day(F.col("checkout")),
+        start_secs=second_of_day("checkin"),
+        checkout_secs=second_of_day("checkout"),
     )
     length = seconds_between(F.col("start_secs"), F.col("checkout_secs"))
     return parsed.withColumn("measured_secs", length)

@@ -27,7 +27,7 @@ def late_starts(timesheets: DataFrame, grace_minutes: int) -> DataFrame:
     return label_months(
         attributable(timesheets)
         .groupBy("employee_id", "date")
-        .agg(F.min(second_of_day(F.col("checkin"))).alias("start"))
+        .agg(F.min(second_of_day("checkin")).alias("start"))
         .dropna(subset="start")
         .withColumn("anchor", commonest_hour)
         .withColumn("delay", offset - F.median(offset).over(own))

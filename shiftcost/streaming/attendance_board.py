@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcost.functions.dates import month_of
+from shiftcost.functions.dates import month_of, week_of
 from shiftcost.operators.joins import fits_broadcast
 from shiftcost.operators.shifts import attributable, branch_members, measure
 from shiftcost.schemas import BIGINT, DATE, TIMESTAMP, columns
 from shiftcost.sources.stored import MutableTable
-from shiftcost.streaming.dedup import first_sightings
 from shiftcost.streaming.job import LARGE_STATE, StreamJob
 from shiftcost.streaming.totals import RunningTotals
 
@@ -52,8 +51,7 @@ class AttendanceBoard(StreamJob):
             "measured_secs",
             F.col("received_at").alias("last_received"),
         )
-        newcomers = first_sightings(rows, ["employee_id", "date"])
-        counted = newcomers.withColumn("employee_count", F.lit(1))
+        counted = _newcomers(rows).withColumn("employee_count", F.lit(1))
         return counted.unionByName(shifts, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,3 +65,21 @@ class AttendanceBoard(StreamJob):
 
     def result(self) -> DataFrame:
         return self.board.table.read().select(*_BOARD.names)
+
+
+def _newcomers(feed: DataFrame) -> DataFrame:
+    """Each employee and date, in the batch that first brings them.
+
+    The state has one row per employee and week rather than per day. It holds the time of the batch
+    that brought each weekday, and a day is new if that is the latest batch to touch the row.
+    """
+    batch_time = F.col("batch_time")
+    first_seen = (F.min(F.when(F.weekday("date") == day, batch_time)) for day in range(7))
+    return (
+        feed.withColumn("batch_time", F.current_timestamp())
+        .groupBy("employee_id", week_of("date").alias("week_start"))
+        .agg(F.array(*(seen == F.max(batch_time) for seen in first_seen)).alias("days"))
+        .select("employee_id", "week_start", F.posexplode("days").alias("weekday", "is_new"))
+        .where("is_new")
+        .select("employee_id", F.date_add("week_start", "weekday").alias("date"))
+    )

@@ -5,12 +5,14 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shiftcost.session import run_together
 from shiftcost.sources.scratch import SHORT_LIVED, Scratch
 from shiftcost.sources.tables import conform
 from shiftcost.streaming.feeds import parquet_feed
@@ -97,10 +99,14 @@ class StreamJob(ABC):
         progress = (arrival.cast("double") - first) / float(last - first + 1)
         delivery = F.least(F.floor(progress * deliveries), F.lit(deliveries - 1))
         with Scratch(self.spark) as scratch:
-            labelled = history.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
-            labelled.write.options(**SHORT_LIVED).parquet(scratch.path, "append", "delivery")
-            for number, folder in enumerate(scratch.children()):
-                scratch.rename(folder, f"landed-{number}")
+
+            def pack(number: int) -> None:
+                writer = history.where(delivery == number).write.options(**SHORT_LIVED)
+                writer.parquet(f"{scratch.path}/packed-{number}")
+
+            run_together(self.spark, *(partial(pack, number) for number in range(deliveries)))
+            for number in range(deliveries):
+                scratch.rename(f"packed-{number}", f"landed-{number}")
                 self.drain(parquet_feed(self.spark, f"{scratch.path}/landed-*", history.schema))
 
 

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shiftcost import schemas
@@ -201,3 +202,15 @@ def test_a_check_finds_each_kind_of_fault_and_a_repair_equals_a_new_backfill(
     assert len(rewritten_folders(store.fact.path, before)) == 3
     fresh = run_backfill(*locations(now, str(tmp_path / "fresh")), span.first, span.last)
     assert_same_store(store, fresh)
+
+
+@pytest.mark.parametrize("windows", [[LAST_30_DAYS], [MONTH_TO_DATE, LAST_30_DAYS]])
+def test_a_snapshot_is_stored_in_the_order_of_its_branches(spark, awkward_data, root, windows):
+    data, store, run_date = Inputs(spark, awkward_data), DailyStore(spark, root), date(2020, 2, 11)
+    load_work_dates(store, data.timesheets, data.employee_export, LAST_30_DAYS.work_dates(run_date))
+    daily.publish_snapshots(store, run_date, windows)
+    for window in windows:
+        files = sorted(Path(store.histories[window].path).rglob("part-*"))
+        branches = [id_ for file in files for id_ in pq.read_table(file)["branch_id"].to_pylist()]
+        assert len(branches) > 5
+        assert branches == sorted(branches)

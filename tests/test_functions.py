@@ -40,7 +40,7 @@ def test_punches_are_read_strictly(spark):
     fields += ["007", "-1", "+1", " 1", "1\n", "１", "1.0"]
     texts = [f"{h}:{m}:{s}" for h in fields for m in fields for s in fields]
     texts += ["", "17:05", "1:2:3:4", "x" * 2000]
-    parsed = evaluate(spark, second_of_day(F.col("text")), zip(texts), text=STRING)
+    parsed = evaluate(spark, second_of_day("text"), zip(texts), text=STRING)
     assert parsed == [seconds_by_hand(text) for text in texts]
 
 
@@ -48,7 +48,7 @@ def test_every_time_of_day_is_read_alike_with_and_without_padding(spark):
     times = [(secs // 3600, secs // 60 % 60, secs % 60) for secs in range(DAY)]
     for form in ("{:02}:{:02}:{:02}", "{}:{}:{}"):
         texts = (form.format(*time) for time in times)
-        parsed = evaluate(spark, second_of_day(F.col("text")), zip(texts), text=STRING)
+        parsed = evaluate(spark, second_of_day("text"), zip(texts), text=STRING)
         assert parsed == list(range(DAY))
 
 

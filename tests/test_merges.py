@@ -85,6 +85,8 @@ def test_a_back_dated_change_revises_stored_periods(spark, root):
     restates_the_same_pay = (1, 1, "2020-03-01", False, 10, 500)
     earlier_raise = (2, 1, "2020-01-01", False, 10, 600)
     for change in (restates_the_same_pay, earlier_raise):
+        with stopping_at(history.table, "replace_partitions"):
+            history.apply(frame(spark, schemas.EMPLOYEE_CHANGES, [change]))
         history.apply(frame(spark, schemas.EMPLOYEE_CHANGES, [change]))
 
     assert sorted(bag(history.read()).elements()) == [

@@ -5,7 +5,7 @@ from datetime import date
 
 from shiftcost.operators.facts import condensed_daily_fact, daily_fact, full_fact
 from shiftcost.operators.rates import monthly_report
-from shiftcost.operators.snapshots import LAST_30_DAYS, in_window, snapshot_history
+from shiftcost.operators.snapshots import LAST_30_DAYS, in_window, snapshot_history, snapshots_on
 from shiftcost.plans.daily import run_backfill
 from shiftcost.sources.scratch import materialize
 from shiftcost.sources.tables import Inputs
@@ -18,7 +18,8 @@ def scans(plan: str) -> list[str]:
 
 def test_reports_read_a_stored_fact_once_and_join_nothing(example):
     fact = materialize(daily_fact(example.timesheets, example.employee_export))
-    for report in (monthly_report(fact), snapshot_history(fact)):
+    both_snapshots = snapshots_on(fact, date(2020, 2, 2))
+    for report in (monthly_report(fact), snapshot_history(fact), both_snapshots):
         plan = final_plan(report)
         (scan,) = scans(plan)
         assert "checkin" not in scan

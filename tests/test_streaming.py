@@ -206,3 +206,21 @@ def test_state_is_restored_from_a_whole_snapshot_as_well(spark, root, deliver):
     deliver(job, TIMESHEETS[:2])
     deliver(job, TIMESHEETS[1:3])
     assert bag(job.result(), "timesheet_id") == {(1,): 1, (2,): 1, (3,): 1}
+
+
+def test_a_running_board_counts_each_employee_once_a_day(spark, example, landing, root):
+    job = AttendanceBoard(spark, root, example.employees)
+    query = job.start(parquet_feed(spark, str(landing)), every="0 seconds")
+    try:
+        for number, day in enumerate(["2020-02-03", "2020-02-09", "2020-02-03"]):
+            rows = [(number, 1, day, "9:0:0", "17:0:0", "2020-02-10 00:00")]
+            hidden = landing / f"_{number}"
+            pq.write_table(arrow_table(schemas.TIMESHEETS, rows), hidden)
+            hidden.rename(landing / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.result(), "date", "shifts", "employee_count") == {
+        ("2020-02-03", 2, 1): 1,
+        ("2020-02-09", 1, 1): 1,
+    }
