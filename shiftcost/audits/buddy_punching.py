@@ -133,7 +133,7 @@ def _contacts(
         .where(F.col("dates") >= min_dates)
     )
     links = _links(_add_crowd_meetings(meetings, crowded, regulars, scratch), min_dates)
-    return links.unionByName(_compare_regulars(punches, regulars, min_dates, tile_side))
+    return links.unionByName(_compare_regulars(punches, regulars, min_dates, tile_side, scratch))
 
 
 def _meetings(uncrowded: DataFrame) -> DataFrame:
@@ -191,13 +191,19 @@ def _links(meetings: DataFrame, min_dates: int) -> DataFrame:
 
 
 def _compare_regulars(
-    punches: DataFrame, regulars: DataFrame, min_dates: int, tile_side: int
+    punches: DataFrame, regulars: DataFrame, min_dates: int, tile_side: int, scratch: Scratch
 ) -> DataFrame:
-    """Deal a branch's regulars into blocks, and compare every two blocks in a task of their own."""
+    """Deal a branch's regulars into blocks, and compare every two blocks in a task of their own.
+
+    A punch goes only against the blocks that have someone else in its slot, so even a shared badge
+    brings a tile no more punches than the other block has.
+    """
     blocks = regulars.groupBy("branch_id").agg(F.ceil(F.count("*") / tile_side).alias("blocks"))
     dealt = join_lookup(regulars, blocks, ["branch_id"], spread_by=["employee_id"]).select(
-        "employee_id", "blocks", F.pmod(F.xxhash64("employee_id"), "blocks").alias("block")
+        "employee_id", F.pmod(F.xxhash64("employee_id"), "blocks").alias("block")
     )
+    placed = scratch.keep(_of(punches, scratch.keep(dealt)))
+    occupied = placed.groupBy(*_SLOT, F.col("block").alias("against")).count()
     tile = {"low": F.least("block", "against"), "high": F.greatest("block", "against")}
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -205,8 +211,8 @@ def _compare_regulars(
 
     # Tiles are few bytes and much work, so Spark must not merge their tasks by size.
     return (
-        _of(punches, dealt)
-        .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        join_lookup(placed, occupied, _SLOT, spread_by=["employee_id"])
+        .where((F.col("against") != F.col("block")) | (F.col("count") > 1))
         .withColumns(tile)
         .repartition(shuffle_partitions(punches.sparkSession), "branch_id", *tile)
         .groupBy("branch_id", *tile)

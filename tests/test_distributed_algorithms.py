@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftcost import schemas
+from shiftcost.audits import buddy_punching
 from shiftcost.audits.buddy_punching import punch_groups
 from shiftcost.definitions import sql_definition
 from shiftcost.operators import ranking
@@ -138,3 +139,23 @@ def test_buddy_groups_stay_exact_among_crowds_and_identical_punchers(spark, tmp_
     expected = run_sql(tmp_path, sql_definition("buddy_punch_groups"))
     assert len(set(expected["partners"].to_pylist())) > 5
     assert_same_rows(groups, expected)
+
+
+def test_no_tile_gets_all_punches_of_a_shared_badge(spark, monkeypatch):
+    badge, staff, days = 0, range(1, 60), [f"2020-01-{day}" for day in range(10, 20)]
+    crowd = [(0, id_, day, "9:0:0", "17:0:0") for id_ in (badge, *staff) for day in days[:5]]
+    with_badge = [
+        (0, id_, day, f"18:{n}:0", "22:0:0") for n in staff for id_ in (badge, n) for day in days
+    ]
+    compare, badge_punches = buddy_punching._compare_tile, len(with_badge) // 2
+
+    def compare_if_small(punches, min_dates):
+        if len(punches) > badge_punches / 2:
+            raise MemoryError(f"a tile of {len(punches)} punches")
+        return compare(punches, min_dates)
+
+    monkeypatch.setattr(buddy_punching, "_compare_tile", compare_if_small)
+    timesheets = frame(spark, schemas.TIMESHEETS, crowd + with_badge)
+    employees = frame(spark, schemas.EMPLOYEES, [(id_, 1) for id_ in (badge, *staff)])
+    groups = punch_groups(timesheets, employees, 5, tile_side=4)
+    assert bag(groups, "group_id", "group_size", "partners") == {(badge, 60, 59): 60}
