@@ -13,14 +13,14 @@ SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on a single machine may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shiftcost-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 class OwnFolder(Folder):
@@ -42,6 +42,8 @@ class Scratch(OwnFolder):
     It lasts until the application ends or, when used in a ``with`` block, until the block does.
     """
 
+    write_options = SHORT_LIVED
+
     def __init__(self, spark: SparkSession):
         super().__init__(spark, _shared_root(spark))
         self._spark = spark
@@ -56,7 +58,7 @@ class Scratch(OwnFolder):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them back, with no lineage and a known size."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.options(**SHORT_LIVED).parquet(path)
+        rows.write.options(**self.write_options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
