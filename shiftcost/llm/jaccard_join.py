@@ -22,7 +22,6 @@ from shiftcost.llm.columns import digest, restore, set_aside, whole_text
 from shiftcost.llm.shingles import screen_texts, shingle_sets
 from shiftcost.llm.workspace import Workspace, distinct_texts, store
 from shiftcost.operators.components import connected_components
-from shiftcost.operators.joins import join_lookup
 
 _SIGNATURE_WORDS = 8
 
@@ -70,8 +69,8 @@ def _texts_with_components(docs: DataFrame, width: int, threshold: float) -> Dat
         sets = work.keep(shingle_sets(hopeful, width))
         components = GroupedPrefixJoin(sets, similarity, work).components()
         linked = work.keep(texts.select("text_no", "doc_id").join(components, "text_no"))
-        names = work.keep(linked.groupBy("component").agg(F.min("doc_id").alias("name")))
-        named = join_lookup(linked.drop("doc_id"), names, ["component"], spread_by=["text_no"])
+        names = linked.groupBy("component").agg(F.min("doc_id").alias("name"))
+        named = work.look_up(linked.drop("doc_id"), names, "component")
         has_no_match = F.col("component").isNull() & (F.col("copies") == 1)
         return store(
             texts.join(sizes, "text_no")
@@ -99,23 +98,22 @@ class GroupedPrefixJoin:
     def components(self) -> DataFrame:
         """The ``component`` of each ``text_no`` that is linked to another."""
         leaders = self._groups.selectExpr("group", "leader AS other_text_no")
-        within = join_lookup(self._members, leaders, ["group"], spread_by=["text_no"])
-        pairs = within.select("text_no", "other_text_no")
+        pairs = self._members.join(leaders, "group").select("text_no", "other_text_no")
         # The set with the fewest rarer shingles is the one nearest to the middle of its crowd.
         pairs = pairs.union(self._pairs_with_hubs(self._postings, F.col("size") - F.col("rest")))
         links, pairs_before = self._verified(pairs), math.inf
         for attempt in count():
-            members = self._members.join(self._components_of(links), "text_no", "left")
+            components = self._components_of(links)
+            members = self._members.join(components, "text_no", "left")
             members = members.withColumn("component", F.coalesce("component", "text_no"))
             members = self._work.keep(members.drop("prefix"))
             divided, n_postings, n_pairs = self._divided_postings(members)
             if n_pairs <= n_postings * _PAIRS_PER_POSTING or n_pairs > pairs_before / 2:
                 break
             pairs = self._pairs_with_hubs(divided, F.xxhash64("shingle", "leader", F.lit(attempt)))
-            links, pairs_before = links.union(self._verified(pairs)), n_pairs
-        if n_pairs:
-            links = links.union(self._verified(self._pairs_across(divided, members)))
-        return self._components_of(links)
+            links, pairs_before = components.union(self._verified(pairs)), n_pairs
+        more = self._verified(self._pairs_across(divided, members)) if n_pairs else links.limit(0)
+        return components if more.isEmpty() else self._components_of(components.union(more))
 
     def _with_prefixes(self) -> DataFrame:
         """Each set's prefix and group, without the shingles that no other set holds.
@@ -123,14 +121,14 @@ class GroupedPrefixJoin:
         Those come first and can match nothing, so a set whose prefix has no others is left out.
         """
         held = self._sets.select("text_no", "size", F.explode("shingles").alias("shingle"))
-        shared = self._work.keep(held.groupBy("shingle").count().where(F.col("count") > 1))
+        shared = held.groupBy("shingle").count().where(F.col("count") > 1)
         word = F.pmod(F.shiftright("shingle", 6), F.lit(_SIGNATURE_WORDS))
         bit = F.expr("shiftleft(1L, CAST(shingle & 63 AS INT))")
         signature = (F.bit_xor(F.when(word == k, bit).otherwise(0)) for k in range(_SIGNATURE_WORDS))
         least_overlap = F.expr(f"(size * {self._over} + {self._under - 1}) DIV {self._under}")
         length = (F.col("n_shared") - least_overlap + 1).cast("int")
         return (
-            join_lookup(held, shared, ["shingle"], spread_by=["text_no"])
+            self._work.look_up(held, shared, "shingle")
             .repartition("text_no")
             .groupBy("text_no", "size")
             .agg(
@@ -151,8 +149,8 @@ class GroupedPrefixJoin:
         """
         postings = self._groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
         postings = postings.selectExpr("shingle", "group", "leader", "size", "n_shared - place rest")
-        smallest = postings.groupBy("shingle").agg(F.min("size").alias("other_size"))
-        sized = join_lookup(postings, self._work.keep(smallest), ["shingle"], spread_by=["group"])
+        smallest = postings.groupBy("shingle").agg(F.min("size").alias("other_size"), F.count("*").alias("n"))
+        sized = self._work.look_up(postings, smallest.where(F.col("n") > 1).drop("n"), "shingle")
         return sized.where(self._is_enough(F.col("rest"))).drop("other_size")
 
     def _pairs_with_hubs(self, postings: DataFrame, preference: Column) -> DataFrame:
@@ -184,8 +182,7 @@ class GroupedPrefixJoin:
         )
         totals = shingles.selectExpr("sum(n)", "sum(CAST(n AS DOUBLE) * outside)").first()
         largest = shingles.select("shingle", "largest")
-        divided = join_lookup(postings, largest, ["shingle"], spread_by=["group", "component"])
-        return self._work.keep(divided), totals[0] or 0, totals[1] or 0
+        return self._work.keep(postings.join(largest, "shingle")), totals[0] or 0, totals[1] or 0
 
     def _pairs_across(self, divided: DataFrame, members: DataFrame) -> DataFrame:
         """Every pair of sets in different components that passes all filters."""
@@ -211,15 +208,13 @@ class GroupedPrefixJoin:
     def _filtered_pairs(self, postings: DataFrame, fewer: DataFrame) -> DataFrame:
         """Join postings on their shingle, where sizes and positions leave room for a link."""
         others = _as_other(fewer).withColumnRenamed("other_shingle", "shingle")
-        pairs = join_lookup(postings, others, ["shingle"], spread_by=["group"])
-        return pairs.where(self._is_enough(F.least("rest", "other_rest")))
+        return postings.join(others, "shingle").where(self._is_enough(F.least("rest", "other_rest")))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets are similar enough."""
         ends = ["text_no", "other_text_no"]
         pairs = self._work.keep(pairs.where(F.col(ends[0]) != F.col(ends[1])).distinct())
-        one = join_lookup(pairs, self._sets, ends[:1], spread_by=ends[1:])
-        both = join_lookup(one, _as_other(self._sets), ends[1:], spread_by=ends, sample_from=pairs)
+        both = pairs.join(self._sets, "text_no").join(_as_other(self._sets), "other_text_no")
         overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
         return self._work.keep(both.where(self._is_enough(overlap)).select(ends))
 
@@ -230,7 +225,7 @@ class GroupedPrefixJoin:
 
     @staticmethod
     def _components_of(links: DataFrame) -> DataFrame:
-        components = connected_components(links, "text_no", "other_text_no")
+        components = connected_components(links, *links.columns)
         return components.withColumnRenamed("node", "text_no")
 
 

@@ -27,6 +27,14 @@ class Workspace(Scratch):
         finally:
             settings.set(_RELEASE_SHUFFLES, before)
 
+    def look_up(self, rows: DataFrame, per_key: DataFrame, on, how: str = "inner") -> DataFrame:
+        """Join rows to an aggregate of theirs, in a way that lets Spark split the hot keys.
+
+        Adaptive execution splits a skewed join only between two plain shuffles, and an aggregate on
+        the join's own key is none until it has been stored.
+        """
+        return rows.join(self.keep(per_key), on, how)
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Keep the rows in a workspace of their own until the application ends."""
