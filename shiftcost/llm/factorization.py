@@ -7,7 +7,7 @@ import numpy as np
 _STEPS, _STEP_ROWS, _LEARNING_RATE = 1200, 256, 0.1
 
 # Priors, in units of one training row's loss: Laplace on the weights and Gaussian on the factors.
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.3, 4.0
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.5, 4.0
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ from shiftcost.llm.workspace import Workspace
 
 THRESHOLD = 0.3
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 9)
 
 # The likelihood-ratio statistic that chance exceeds once in a thousand terms.
 _MIN_EVIDENCE = 10.83
