@@ -19,9 +19,11 @@ from shiftcost.sources.scratch import Scratch
 _POINTERS = "node bigint, parent bigint"
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+def connected_components(
+    edges: DataFrame, left: str, right: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Each ``node`` with an edge to another, and its ``component``: the lowest node it reaches."""
-    scratch = Scratch(edges.sparkSession)
+    scratch = scratch or Scratch(edges.sparkSession)
     pointers = _downward(edges, left, right)
     while True:
         pointers = scratch.keep(pointers.distinct().mapInArrow(_contract, _POINTERS))
