@@ -147,7 +147,8 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     texts = docs.select(docs["doc_id"].cast("bigint"), whole_text().cast("binary").alias("text"))
     partly = texts.mapInArrow(
-        of_batches, "doc_id bigint, n_tokens bigint, model double, baseline double, rare array<long>"
+        of_batches,
+        "doc_id bigint, n_tokens bigint, model double, baseline double, rare array<bigint>",
     )
     partly = store(partly.withColumn("row_no", F.monotonically_increasing_id()))
     rows = partly.join(_rare_sums(partly, model.word_counts), "row_no", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 _LAST_ID = 2**63 - 1
+_ASIDE = "aside_"
 
 
 def whole_text() -> Column:
@@ -39,11 +40,18 @@ def indexes(count: Column) -> Column:
 
 
 def set_aside(docs: DataFrame, **working: Column) -> DataFrame:
-    """Fold the caller's columns into ``row``, out of the way of the ``working`` columns."""
-    return docs.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in working.items()))
+    """Add the ``working`` columns, and give the caller's own encoded names that cannot clash."""
+    hidden = (f"{_ASIDE}{k}_{name.encode().hex()}" for k, name in enumerate(docs.columns))
+    return docs.select("*", *working.values()).toDF(*hidden, *working)
+
+
+def aside(rows: DataFrame) -> dict[str, str]:
+    """The columns that :func:`set_aside` renamed, and their original names."""
+    hidden = (name for name in rows.columns if name.startswith(_ASIDE))
+    return {name: bytes.fromhex(name.rpartition("_")[2]).decode() for name in hidden}
 
 
 def restore(rows: DataFrame, *results: str) -> DataFrame:
     """Undo :func:`set_aside` and append the results, which replace columns of the same name."""
-    own = (name for name in rows.schema["row"].dataType.names if name.lower() not in results)
-    return rows.select(*(F.col("row")[name].alias(name) for name in own), *results)
+    own = (F.col(now).alias(was) for now, was in aside(rows).items() if was.lower() not in results)
+    return rows.select(*own, *results)

@@ -86,7 +86,9 @@ def _sum_over_sources(
             free = taken * (uncut < max_rate)
             shares = free / np.maximum(free.sum(axis=1, keepdims=True), np.finfo(float).tiny)
             hessian = np.diag(free.sum(axis=0)) - free.T @ shares
-            parts = np.hstack([value - targets @ np.log(scales), taken.sum(axis=0), hessian.ravel()])
+            parts = np.hstack(
+                [value - targets @ np.log(scales), taken.sum(axis=0), hessian.ravel()]
+            )
             yield pa.record_batch({"place": np.arange(len(parts)), "part": parts})
 
     wanted = sources.where(F.col("target") > 0).select("tokens", "target")

@@ -10,7 +10,7 @@ Texts are equal when they are identical after each run of white space has become
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftcost.llm.columns import digest, id_order, restore, set_aside, whole_text
+from shiftcost.llm.columns import aside, digest, id_order, restore, set_aside, whole_text
 from shiftcost.llm.workspace import store
 from shiftcost.operators.columns import evaluate_once
 from shiftcost.operators.joins import join_lookup
@@ -60,8 +60,8 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_FILTER_WO
     rows = set_aside(docs, id=id_order(), text=whole_text())
     rows = evaluate_once(rows, digest=_normal_digest()).drop("text")
     unique, doubtful = split_by_repetition(rows, docs.count(), max_filter_words)
-    firsts = doubtful.groupBy("digest").agg(F.min_by("row", "id").alias("row"))
-    return restore(unique.select("row").unionByName(firsts.select("row")))
+    firsts = doubtful.groupBy("digest").agg(F.min_by(F.struct(*aside(rows)), "id").alias("row"))
+    return restore(unique).union(restore(firsts.select("row.*")))
 
 
 def split_by_repetition(

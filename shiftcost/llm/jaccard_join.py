@@ -29,7 +29,9 @@ _SIGNATURE_WORDS = 8
 _PAIRS_PER_POSTING = 16
 
 
-def with_similarity_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def with_similarity_components(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``: the smallest ``doc_id`` that links lead to.
 
     Two rows are linked if the Jaccard similarity of their sets reaches ``threshold``. A set holds
@@ -85,7 +87,7 @@ def _texts_with_components(docs: DataFrame, width: int, threshold: float) -> Dat
 
 
 class GroupedPrefixJoin:
-    """The self-join of stored ``sets``, each with a ``text_no``, a ``size`` and its ``shingles``."""
+    """The self-join of stored ``sets``, each with a ``text_no``, ``size`` and ``shingles``."""
 
     def __init__(self, sets: DataFrame, similarity: Fraction, work: Workspace):
         self._sets, self._work = sets, work
@@ -124,7 +126,9 @@ class GroupedPrefixJoin:
         shared = held.groupBy("shingle").count().where(F.col("count") > 1)
         word = F.pmod(F.shiftright("shingle", 6), F.lit(_SIGNATURE_WORDS))
         bit = F.expr("shiftleft(1L, CAST(shingle & 63 AS INT))")
-        signature = (F.bit_xor(F.when(word == k, bit).otherwise(0)) for k in range(_SIGNATURE_WORDS))
+        signature = (
+            F.bit_xor(F.when(word == k, bit).otherwise(0)) for k in range(_SIGNATURE_WORDS)
+        )
         least_overlap = F.expr(f"(size * {self._over} + {self._under - 1}) DIV {self._under}")
         length = (F.col("n_shared") - least_overlap + 1).cast("int")
         return (
@@ -148,8 +152,12 @@ class GroupedPrefixJoin:
         posting whose rest is too short even for the shingle's smallest set is dropped.
         """
         postings = self._groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        postings = postings.selectExpr("shingle", "group", "leader", "size", "n_shared - place rest")
-        smallest = postings.groupBy("shingle").agg(F.min("size").alias("other_size"), F.count("*").alias("n"))
+        postings = postings.selectExpr(
+            "shingle", "group", "leader", "size", "n_shared - place AS rest"
+        )
+        smallest = postings.groupBy("shingle").agg(
+            F.min("size").alias("other_size"), F.count("*").alias("n")
+        )
         sized = self._work.look_up(postings, smallest.where(F.col("n") > 1).drop("n"), "shingle")
         return sized.where(self._is_enough(F.col("rest"))).drop("other_size")
 
@@ -208,7 +216,8 @@ class GroupedPrefixJoin:
     def _filtered_pairs(self, postings: DataFrame, fewer: DataFrame) -> DataFrame:
         """Join postings on their shingle, where sizes and positions leave room for a link."""
         others = _as_other(fewer).withColumnRenamed("other_shingle", "shingle")
-        return postings.join(others, "shingle").where(self._is_enough(F.least("rest", "other_rest")))
+        pairs = postings.join(others, "shingle")
+        return pairs.where(self._is_enough(F.least("rest", "other_rest")))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets are similar enough."""

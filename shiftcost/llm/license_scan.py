@@ -33,14 +33,18 @@ PRIORITIES = {"tag": 100, "text": 95, "name": 80, "link": 75, "short": 60, "hint
 
 @dataclass(frozen=True)
 class Rule:
-    """A regular expression over words that single spaces separate, which starts with a whole word."""
+    """A regular expression over words with single spaces between. It starts with a whole word."""
 
     label: str
     kind: str
     pattern: str
 
     def __post_init__(self):
-        if self.kind not in PRIORITIES or not re.match(r"[a-z0-9]+($| (?![?*{])|\( )", self.pattern):
+        outermost, groups = self.pattern, 1
+        while groups:
+            outermost, groups = re.subn(r"\([^()]*\)", "", outermost)
+        is_gated = re.match(r"[a-z0-9]+($| (?![?*{])|\( )", self.pattern) and "|" not in outermost
+        if self.kind not in PRIORITIES or not is_gated:
             raise ValueError(f"a rule needs a known kind and a leading keyword: {self}")
 
     @property

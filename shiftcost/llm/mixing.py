@@ -43,7 +43,7 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """Each of the planned rows as often as the mix takes it, with all its columns unchanged."""
         rows = _with_copies(set_aside(docs, **_measures()), self.sources, self.measured)
-        return restore(rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
+        return restore(rows.select("*", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3) -> Mix:
@@ -104,8 +104,8 @@ def _with_targets(sources: DataFrame, wanted: float, max_copies: int) -> tuple[D
 
 def _cut_offs(measured: DataFrame, sources: DataFrame) -> DataFrame:
     """The last priority in each source that is given one more copy."""
-    rows = _with_rates(measured, sources, measured)
-    rows = store(rows.where(F.col("priority").isNotNull()).select("key", "priority", "size", "rate"))
+    rows = _with_rates(measured, sources, measured).where(F.col("priority").isNotNull())
+    rows = store(rows.select("key", "priority", "size", "rate"))
     owed = rows.groupBy("key").agg(F.sum(F.col("rate") % 1 * F.col("size")).alias("owed"))
     ties = rows.groupBy("key", "priority").agg(F.sum("size").alias("size"))
     ties = ties.withColumn("bucket", F.floor(F.col("priority") * _BUCKETS_PER_LOGIT))

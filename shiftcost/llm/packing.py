@@ -75,12 +75,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram.pop(0, None)
     schema = ", ".join(f"{name} bigint" for name in Slots._fields)
     slots = spark.createDataFrame(plan_slots(histogram, capacity), schema)
+    slots = slots.withColumnRenamed("length", "planned")
 
     bucket = F.pmod(F.xxhash64("row_no"), F.lit(shuffle_partitions(spark)))
     ranked = with_total_before(rows.withColumn("bucket", bucket), ["length"], ["row_no"], F.lit(1))
     slot = F.col("before") - F.col("first_rank")
     is_planned = (F.col("length") == F.col("planned")) & (slot >= 0) & (slot < F.col("n_pieces"))
-    placed = ranked.join(F.broadcast(slots.withColumnRenamed("length", "planned")), is_planned, "left")
+    placed = ranked.join(F.broadcast(slots), is_planned, "left")
     results = {
         "sequence_id": F.expr("first_sequence + (before - first_rank) DIV per_sequence"),
         "offset": F.col("first_offset") + slot % F.col("per_sequence") * F.col("length"),
@@ -89,7 +90,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per sequence: its ``length``, ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``.
+    """Per sequence: its ``length`` and ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``.
 
     The offsets are the bounds that attention must not cross. The capacity bounds every group.
     """

@@ -120,7 +120,9 @@ def with_quality(
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failures = (
         (F.col("n_words") < rules.min_words) | is_repetitive,
-        is_too_far("character_distance", rules.max_character_distance, character_bins, "n_characters"),
+        is_too_far(
+            "character_distance", rules.max_character_distance, character_bins, "n_characters"
+        ),
         is_too_far("word_distance", rules.max_word_distance, word_bins, "n_words"),
     )
     rows = rows.withColumns({"base_failed": failures[0], "kept": ~reduce(or_, failures)})
@@ -166,7 +168,9 @@ def _with_character_counts(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn(f"left_{k}", F.length("rest").cast("bigint"))
     names = [f"left_{k}" for k in range(len(CHARACTER_CLASSES) + 1)]
     taken = (F.col(before) - F.col(after) for before, after in zip(names, names[1:]))
-    counted = evaluate_once(rows, n_characters=F.col(names[0]), characters=F.array(*taken, names[-1]))
+    counted = evaluate_once(
+        rows, n_characters=F.col(names[0]), characters=F.array(*taken, names[-1])
+    )
     return counted.drop("rest", *names)
 
 
@@ -185,7 +189,8 @@ def _with_counts(rows: DataFrame, window: int) -> DataFrame:
     rows = evaluate_once(rows, ordered=F.when(has_repeats, F.sort_array(placed)))
 
     def is_repeated(own: Column, k: Column) -> Column:
-        return (own.words == F.get(ordered, k - 1).words) | (own.words == F.get(ordered, k + 1).words)
+        before, after = F.get(ordered, k - 1), F.get(ordered, k + 1)
+        return (own.words == before.words) | (own.words == after.words)
 
     def cover(so_far: Column, start: Column) -> Column:
         added = start + window - F.greatest(start, so_far.end)
@@ -223,14 +228,20 @@ def _with_distances(
 
     def common_counts(reference: Column) -> Column:
         n_common = F.size("common")
-        return F.transform(reference.words, lambda w: n_common - F.size(F.array_remove("common", w)))
+        return F.transform(
+            reference.words, lambda w: n_common - F.size(F.array_remove("common", w))
+        )
 
     def by_words(reference: Column, counts: Column) -> Column:
         others = F.aggregate(counts, n_words.cast("int"), lambda rest, count: rest - count)
-        return jensen_shannon_distance(F.array_append(counts, others), n_words, reference.word_shares)
+        return jensen_shannon_distance(
+            F.array_append(counts, others), n_words, reference.word_shares
+        )
 
     def by_characters(reference: Column) -> Column:
-        return jensen_shannon_distance(F.col("characters"), n_characters, reference.character_shares)
+        return jensen_shannon_distance(
+            F.col("characters"), n_characters, reference.character_shares
+        )
 
     histograms = F.transform("candidates", common_counts)
     return evaluate_once(

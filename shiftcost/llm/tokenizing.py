@@ -99,7 +99,7 @@ class Encoder:
             yield batch, counts, ids.flatten().to_numpy()
 
     def _ids_by_word(self, words: pa.Array) -> pa.ListArray:
-        """Plain words need no normalizing or splitting, and go straight to the tokenizer's model."""
+        """Plain words need no normalizing or splitting, and go straight to the model."""
         is_plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
         order = np.argsort(~is_plain, kind="stable")
         parts = []
