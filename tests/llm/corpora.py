@@ -42,7 +42,7 @@ def text(seed: int, n_words: int) -> str:
 
 
 def patchwork(seed: int, n_texts: int, longest_part: int) -> list[tuple[int, str]]:
-    """Texts spliced from parts of a few shared ones, from stammering and from words of their own."""
+    """Texts spliced from parts of a few shared ones, from stammering and from their own words."""
     draw = random.Random(seed)
     shared = [prose(seed + k, 3 * longest_part) for k in range(4)]
 

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, bag, plan_of
 
 def crowded(spark):
     """A third of the rows are one text, 200 are pairs and the others are unique."""
-    text = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id < 300 THEN string(id DIV 3) ELSE string(-id) END"
+    text = "if(id % 3 = 0, 'hot', string(if(id < 300, id DIV 3, -id)))"
     return spark.range(0, 9000, numPartitions=5).selectExpr("id AS doc_id", f"{text} AS text")
 
 
@@ -22,7 +22,9 @@ def test_white_space_is_evened_out_but_not_trimmed(spark):
     rows = [(5, "a b"), (3, "a \t\r\nb"), (4, "a\x0bb"), (6, " a b"), (7, "A b"), (8, "a b")]
     rows += [(9, None), (10, ""), (11, "\n\n"), (12, " ")]
     result = exact_duplicates(documents(spark, rows))
-    assert dict(bag(result.where("NOT kept"), "doc_id", "keep_id").keys()) == {5: 3, 4: 3, 10: 9, 12: 11}
+    assert dict(bag(result.where("NOT kept"), "doc_id", "keep_id").keys()) == {
+        5: 3, 4: 3, 10: 9, 12: 11
+    }
 
 
 def test_the_filter_holds_back_every_repeat_and_hardly_anything_else(spark):

@@ -58,9 +58,13 @@ def test_a_repeat_is_cut_to_the_byte_and_one_byte_less_stays(spark):
     rows = []
     for k in range(120):
         shared = noise(k, 399 + k % 3)
-        rows += [(k, f"{noise(k + 500, k)}<{shared}>"), (1000 + k, f"[{shared}]{noise(k + 900, k)}")]
+        rows += [
+            (k, f"{noise(k + 500, k)}<{shared}>"), (1000 + k, f"[{shared}]{noise(k + 900, k)}")
+        ]
     result = remove_repeated_bytes(documents(spark, rows)).collect()
-    assert {(row.doc_id % 1000 % 3, row.n_removed) for row in result} == {(0, 0), (1, 400), (2, 401)}
+    assert {(row.doc_id % 1000 % 3, row.n_removed) for row in result} == {
+        (0, 0), (1, 400), (2, 401)
+    }
 
 
 @pytest.mark.parametrize("length", [16, 100, 400])
