@@ -29,6 +29,10 @@ _STEM_BYTES = range(4, 9)
 # The likelihood-ratio statistic that chance exceeds once in a thousand terms.
 _MIN_EVIDENCE = 10.83
 
+# Common terms are few, and one that matters only in a pair tells little alone. For a term in this
+# share of the examples, the statistic that chance exceeds once in ten is enough.
+_COMMON_SHARE, _MIN_EVIDENCE_IF_COMMON = 0.1, 2.71
+
 # Texts whose features are held as one matrix.
 _MATRIX_ROWS = 1024
 
@@ -122,7 +126,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     n, toxic = F.col("n"), F.col("toxic")
     apart = _log_likelihood(toxic, n) + _log_likelihood(n_toxic - toxic, n_all - n)
     evidence = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_all)))
-    telling = counts.where((n > 1) & (evidence >= _MIN_EVIDENCE))
+    needed = F.when(n >= n_all * _COMMON_SHARE, _MIN_EVIDENCE_IF_COMMON).otherwise(_MIN_EVIDENCE)
+    telling = counts.where((n > 1) & (evidence >= needed))
     best = telling.orderBy(evidence.desc(), "term").limit(max_terms)
     return np.array([row.term for row in best.collect()], np.int64)
 
