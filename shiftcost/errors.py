@@ -15,3 +15,7 @@ class RunDateError(InputError):
 
 class MalformedRecordError(InputError):
     """A job in strict mode met a record that it would otherwise have tolerated."""
+
+
+class MissingInputError(InputError):
+    """A table, folder, store or model that a job has to read does not exist."""

@@ -3,10 +3,10 @@
 A batch is all or nothing, and a rejected batch claims no ids. Each verdict can therefore depend on
 a chain of earlier ones: if A shares an id with B, and B another with C, then B fails and C passes.
 
-Most batches are settled by joins alone. For the ids that several batches claim, each task walks
-through one range of batches in order and accepts those that cannot depend on another range. The
-batches that lose to them are then removed by a join, and the rest are tried again. Ranges have a
-fixed size and every pass settles at least the first, so a long chain costs a pass per range.
+Most batches are settled by joins alone. Those that compete for ids fall into connected components,
+and tasks walk through each component on its own, in order. A component too large for one task is
+cut into steps. Each step is read once, and hands on only the taken ids that a later step claims, so
+the work grows in proportion to a chain's length.
 """
 
 import math
@@ -15,9 +15,10 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftcost.operators.components import connected_components
 from shiftcost.operators.joins import join_lookup
 from shiftcost.sources.scratch import Scratch
 
@@ -43,10 +44,9 @@ def judge_batches(
     contested = scratch.keep(_join_ids(claims, scratch.keep(shared_ids), "left_semi"))
 
     losers = contested.select("batch_id").distinct()
-    while ranges := math.ceil(contested.count() / claims_per_range):
-        winners = scratch.keep(_certain_winners(contested, ranges))
-        losers = scratch.keep(losers.join(winners, "batch_id", "left_anti"))
-        contested = scratch.keep(_still_open(contested, winners))
+    if ranges := math.ceil(contested.count() / claims_per_range):
+        winners = _winners(_in_steps(contested, ranges, scratch), scratch)
+        losers = losers.join(winners, "batch_id", "left_anti")
 
     lost = losers.withColumn("lost", F.lit("employee_id stored by an earlier batch"))
     return screened.join(lost, "batch_id", "left").select(
@@ -83,56 +83,65 @@ def _screen(batches: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _certain_winners(contested: DataFrame, ranges: int) -> DataFrame:
-    """The open batches that are sure to be accepted. The earliest always is."""
-    batch = F.col("batch_id")
-    queues = contested.groupBy("employee_id").agg(
-        F.min(batch).alias("first_batch"), F.min(F.when(F.col("wide"), batch)).alias("first_wide")
-    )
-    claims = _join_ids(contested, queues).select(
-        "batch_id",
-        "employee_id",
-        (batch == F.col("first_batch")).alias("is_first"),
-        F.coalesce(batch > F.col("first_wide"), F.lit(False)).alias("behind_wide"),
-        "wide",
+def _in_steps(contested: DataFrame, ranges: int, scratch: Scratch) -> DataFrame:
+    """Give each claim its batch's ``component`` and ``step``, and its id's ``last_step``.
+
+    A component takes a new step at the start of a range, and before and after each wide batch.
+    """
+    firsts = contested.groupBy("employee_id").agg(F.min("batch_id").alias("first_batch"))
+    rivals = _join_ids(contested, scratch.keep(firsts))
+    components = connected_components(rivals, "batch_id", "first_batch")
+    ranged = scratch.keep(
+        _join_batches(contested, components.withColumnRenamed("node", "batch_id"))
+        .repartitionByRange(ranges, "component", "batch_id")
+        .withColumn("range_no", F.spark_partition_id())
     )
+    in_range = Window.partitionBy("component", "range_no").orderBy("batch_id")
+    part_no = 2 * F.count_if("wide").over(in_range) - F.col("wide").cast("int")
+    batches = scratch.keep(ranged.drop("employee_id").distinct().withColumn("part_no", part_no))
+    part = ["component", "range_no", "part_no"]
+    step = F.row_number().over(Window.partitionBy("component").orderBy(*part))
+    steps = batches.join(batches.select(part).distinct().withColumn("step", step), part)
+    claims = scratch.keep(_join_batches(ranged, steps.select("batch_id", "step")).drop("range_no"))
+    return _join_ids(claims, claims.groupBy("employee_id").agg(F.max("step").alias("last_step")))
+
+
+def _winners(claims: DataFrame, scratch: Scratch) -> DataFrame:
+    """The accepted batches. All components take their first step together, and so on."""
+    spark, accepted = claims.sparkSession, f"{scratch.path}/accepted"
+    claims.write.partitionBy("step").parquet(f"{scratch.path}/steps")
+    taken = claims.select("employee_id", "last_step").limit(0)
+    for step in range(1, len(scratch.children("steps")) + 1):
+        own = spark.read.parquet(f"{scratch.path}/steps/step={step}")
+        blocked = _join_ids(own, taken, "left_semi").select("batch_id").distinct()
+        won = scratch.keep(_walk_step(_join_batches(own, blocked, "left_anti")))
+        won.write.mode("append").parquet(accepted)
+        taken = taken.union(_join_batches(own, won, "left_semi").select(taken.columns))
+        taken = scratch.keep(taken.where(F.col("last_step") > step))
+    return spark.read.parquet(accepted)
+
+
+def _walk_step(unblocked: DataFrame) -> DataFrame:
+    """A wide batch is alone in its step, and so has no rival left."""
     walked = (
-        claims.where(~F.col("wide"))
-        .drop("wide")
-        .repartitionByRange(ranges, "batch_id")
-        .sortWithinPartitions("batch_id")
+        unblocked.where(~F.col("wide"))
+        .select("component", "batch_id", "employee_id")
+        .repartition("component")
+        .sortWithinPartitions("component", "batch_id")
         .mapInArrow(_walk, "batch_id bigint")
     )
-    wide = claims.where("wide").groupBy("batch_id").agg(F.bool_and("is_first").alias("wins"))
-    return walked.unionByName(wide.where("wins").select("batch_id"))
+    return walked.unionByName(unblocked.where("wide").select("batch_id").distinct())
 
 
 def _walk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Accept, in order, the batches whose ids are all known to be free.
-
-    An id is free for its first claimant, and stays free while every claimant is known to fail.
-    """
+    """Accept, in order, the batches of each component whose ids no accepted one has taken."""
     claims = (row for chunk in chunks for row in zip(*chunk.to_pydict().values()))
-    free, taken, winners = set(), set(), []
-    for batch_id, batch_claims in groupby(claims, key=itemgetter(0)):
-        ids = set()
-        for _, employee_id, is_first, behind_wide in batch_claims:
-            ids.add(employee_id)
-            if is_first:
-                free.add(employee_id)
-            elif behind_wide:
-                free.discard(employee_id)
-        if not ids.isdisjoint(taken):
-            continue
-        if ids <= free:
-            taken |= ids
-            winners.append(batch_id)
-        free -= ids
+    winners = []
+    for _, of_component in groupby(claims, key=itemgetter(0)):
+        taken = set()
+        for batch_id, of_batch in groupby(of_component, key=itemgetter(1)):
+            ids = {employee_id for _, _, employee_id in of_batch}
+            if taken.isdisjoint(ids):
+                taken |= ids
+                winners.append(batch_id)
     yield pa.record_batch({"batch_id": pa.array(winners, pa.int64())})
-
-
-def _still_open(contested: DataFrame, winners: DataFrame) -> DataFrame:
-    """The claims of the batches that neither won nor share an id with a winner."""
-    taken = _join_batches(contested, winners, "left_semi").select("employee_id")
-    settled = _join_ids(contested, taken, "left_semi").select("batch_id").distinct()
-    return _join_batches(contested, settled, "left_anti")

@@ -3,37 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftcost import schemas
-from shiftcost.functions.dates import month_of
-from shiftcost.operators.joins import is_small_beside, split_by_keys
-from shiftcost.operators.versions import latest_timesheets
-from shiftcost.sources.stored import MutableTable, partition_values
-
-_SCHEMA = schemas.columns(schemas.TIMESHEETS, work_month=schemas.DATE)
+from shiftcost.operators.versions import TIMESHEET_PRECEDENCE
+from shiftcost.sources.scratch import Scratch
+from shiftcost.sources.stored import StoredTable
+from shiftcost.sources.version_log import VersionLog
 
 
 class CurrentTimesheets:
-    """One row per ``timesheet_id``, in its latest version, stored by the month of its work date."""
+    """One row per ``timesheet_id``, in its latest version, stored by its work date."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = MutableTable(spark, root, "current_timesheets", _SCHEMA, ("work_month",))
+        schema = schemas.TIMESHEETS
+        self.table = StoredTable(spark, root, "current_timesheets", schema, ("date",))
+        self.log = VersionLog(
+            spark, root, "timesheet_versions", schema, "timesheet_id", TIMESHEET_PRECEDENCE, "date"
+        )
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("work_month")
-
-    def merge(self, timesheets: DataFrame) -> None:
-        """Take in new rows. Neither the order of merges nor repeating one affects the result."""
-        self.table.update(*self.merged_months(timesheets))
+        return self.table.read()
 
-    def merged_months(self, timesheets: DataFrame) -> tuple[DataFrame, set]:
-        """The content that a merge would give the months it touches, and those months.
+    def merge(self, timesheets: DataFrame) -> set:
+        """Take in new rows, write the dates that their records have or had once, and return those.
 
-        They include the month a record is stored under, in case its date has been corrected.
+        Neither the order of merges nor repeating one affects the result.
         """
-        incoming = timesheets.withColumn("work_month", month_of("date")).select(*_SCHEMA.names)
-        months = partition_values(incoming, "work_month")
-        months |= self.table.partitions_holding(incoming, "timesheet_id", besides=months)
-        stored, ids = self.table.read(months), incoming.select("timesheet_id").distinct()
-        if not is_small_beside(ids, stored):
-            return latest_timesheets(stored.unionByName(incoming)), months
-        rivals, untouched = split_by_keys(stored, ids)
-        return untouched.unionByName(latest_timesheets(rivals.unionByName(incoming))), months
+        dates = self.log.add(timesheets)
+        with Scratch(self.table.spark) as scratch:
+            self.table.replace_partitions(self.log.current(dates, scratch), dates)
+        return dates

@@ -1,16 +1,20 @@
 """Stored personnel tables: batch inserts, the change log, salary history and the cleaned export."""
 
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from shiftcost import schemas
 from shiftcost.errors import MalformedRecordError
 from shiftcost.operators import personnel
 from shiftcost.operators.batches import judge_batches, with_verdicts
+from shiftcost.operators.joins import join_lookup
 from shiftcost.operators.shifts import attributable
 from shiftcost.schemas import BIGINT, DATE, INT, STRING, columns
+from shiftcost.sources.scratch import Scratch, materialize
 from shiftcost.sources.stored import Buckets, MutableTable, StoredTable, partition_values
 
 DEFAULT_BUCKETS = 16
@@ -18,9 +22,10 @@ DEFAULT_BUCKETS = 16
 _LOADED_EMPLOYEES = columns(schemas.EMPLOYEES, batch_id=BIGINT, load_no=INT)
 _REJECTED_BATCHES = columns(schemas.EMPLOYEE_BATCHES, reason=STRING, load_no=INT)
 _SALARY_LOG = columns(schemas.CHANGE_KEYS, branch_id=BIGINT, salary=BIGINT)
-_SALARY_PERIODS = columns(
-    employee_id=BIGINT, version=INT, branch_id=BIGINT, salary=BIGINT, valid_from=DATE, valid_to=DATE
-)
+_PERIOD = columns(version=INT, branch_id=BIGINT, salary=BIGINT, valid_from=DATE, valid_to=DATE)
+_SALARY_PERIODS = columns(columns(employee_id=BIGINT), _PERIOD)
+_SALARY_REVISIONS = columns(employee_id=BIGINT, periods=ArrayType(_PERIOD), revision=BIGINT)
+_CURRENT_EMPLOYEES = columns(schemas.EMPLOYEES, change_id=BIGINT)
 _KEYED_EXPORT = columns(
     schemas.EMPLOYEES, source_rows=BIGINT, variants=BIGINT, extra_fact_rows=BIGINT
 )
@@ -50,7 +55,18 @@ class KeyedEmployees:
             self.rejected.overwrite(self.rejected.read(()))
 
     def load(self, batches: DataFrame) -> None:
-        """Try the batches in order. All that are accepted are committed in a single update."""
+        """Try the batches in order. All that are accepted are committed in a single update.
+
+        A ``batch_id`` is decided once: a later load skips it, whether it was stored or rejected.
+        """
+        decided = self.read().select("batch_id").union(self.rejected.read().select("batch_id"))
+        decided = materialize(decided.dropna().distinct())
+        batches = join_lookup(
+            batches, decided, ["batch_id"], "left_anti", spread_by=["employee_id"]
+        )
+        batches = materialize(batches)
+        if batches.isEmpty():
+            return
         load_no = max(self.table.partitions() | self.rejected.partitions(), default=0) + 1
         rows = with_verdicts(batches, judge_batches(batches, self.read()))
         rows = rows.withColumn("load_no", F.lit(load_no))
@@ -61,55 +77,58 @@ class KeyedEmployees:
 class CurrentEmployees:
     """The employee table that a change log keeps up to date.
 
-    Each row remembers the change that decided it, and removals stay as hidden rows, so a back-dated
-    change that arrives later cannot override a newer one.
+    A merge appends one record for each employee whom it changes, and rewrites nothing. Removals are
+    records too, so a back-dated change that arrives later cannot override a newer one. The plain
+    table ``current_employees``, which holds no removed people, is written by :meth:`publish`.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self._buckets = Buckets("employee_id", buckets)
-        schema = self._buckets.extend(schemas.EMPLOYEE_CHANGES)
-        self.table = MutableTable(spark, root, "current_employees", schema, (self._buckets.column,))
+        self.records = _EmployeeLog(
+            spark, root, "employee_records", schemas.EMPLOYEE_CHANGES, buckets
+        )
+        self.table = StoredTable(spark, root, "current_employees", _CURRENT_EMPLOYEES)
         self.undated = StoredTable(spark, root, "undated_changes", schemas.EMPLOYEE_CHANGES)
 
     def read(self) -> DataFrame:
         """The present employees, each with the ``change_id`` behind it; null if unchanged."""
-        present = self.table.read().where(~F.col("is_removal"))
-        return present.select(*schemas.EMPLOYEES.names, "change_id")
+        present = personnel.current_records(self.records.read()).where(~F.col("is_removal"))
+        return present.select(*_CURRENT_EMPLOYEES.names)
 
     def seed(self, employees: DataFrame) -> None:
         """Store the records as they were before any change."""
-        self._merge(personnel.opening_records(employees))
+        self.records.add(personnel.opening_records(employees), personnel.current_records)
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a piece of the log, and quarantine its changes that have no effective date."""
         undated = changes.where(F.col("effective_date").isNull()).distinct()
         self.undated.append(undated.join(self.undated.read(), "change_id", "left_anti"))
-        self._merge(personnel.dated_changes(changes))
+        self.records.add(personnel.dated_changes(changes), personnel.current_records)
 
-    def _merge(self, log: DataFrame) -> None:
-        incoming = self._buckets.assign(log)
-        touched = partition_values(incoming, self._buckets.column)
-        merged = personnel.current_records(self.table.read(touched).unionByName(incoming))
-        self.table.update(merged, touched)
+    def publish(self) -> DataFrame:
+        """Write the present employees for other readers, once after any number of merges."""
+        self.table.overwrite(self.read())
+        return self.table.read()
 
 
 class SalaryHistory:
     """Each employee's branch and salary as dated periods, and the log they are derived from.
 
-    The log is kept because a back-dated change can give meaning to one that changed nothing. Each
-    revision adds at most one entry per employee and date, so the calendar bounds every id's rows.
+    The log is kept because a back-dated change can give meaning to one that changed nothing. A
+    revision appends the new periods of the employees whom it concerns, and rewrites nothing. The
+    plain table ``salary_history`` is written by :meth:`publish`.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self._buckets = Buckets("employee_id", buckets)
-        by_bucket = (self._buckets.column,)
-        log_schema = self._buckets.extend(_SALARY_LOG)
-        period_schema = self._buckets.extend(_SALARY_PERIODS)
-        self.log = StoredTable(spark, root, "salary_log", log_schema, by_bucket)
-        self.table = StoredTable(spark, root, "salary_history", period_schema, by_bucket)
+        self.log = _EmployeeLog(spark, root, "salary_log", _SALARY_LOG, buckets)
+        self.revisions = StoredTable(
+            spark, root, "salary_revisions", _SALARY_REVISIONS, ("revision",)
+        )
+        self.table = StoredTable(spark, root, "salary_history", _SALARY_PERIODS)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(self._buckets.column)
+        latest = F.max_by("periods", "revision").alias("periods")
+        employees = self.revisions.read().groupBy("employee_id").agg(latest)
+        return employees.select("employee_id", F.inline("periods"))
 
     def seed(self, employees: DataFrame) -> None:
         """Store the records that hold from the beginning of time."""
@@ -119,12 +138,46 @@ class SalaryHistory:
         """Revise the periods of the employees whom the changes concern."""
         self._revise(personnel.dated_changes(changes))
 
+    def publish(self) -> DataFrame:
+        """Write all periods for other readers, once after any number of revisions."""
+        self.table.overwrite(self.read())
+        return self.table.read()
+
     def _revise(self, entries: DataFrame) -> None:
-        """Log the entries and derive their buckets anew, so that a repeat mends any stop."""
-        self.log.append(self._buckets.assign(personnel.daily_records(entries)))
-        touched = partition_values(self._buckets.assign(entries), self._buckets.column)
-        periods = personnel.salary_periods(self.log.read(touched))
-        self.table.replace_partitions(self._buckets.assign(periods), touched)
+        """Log the entries and derive their employees anew, so that a repeat mends any stop.
+
+        An employee has at most one period per date, so the calendar bounds each list of them.
+        """
+        self.log.add(entries.select(_SALARY_LOG.names), personnel.daily_records)
+        employees = entries.select("employee_id").distinct()
+        periods = personnel.salary_periods(self.log.entries_of(employees)).groupBy("employee_id")
+        listed = periods.agg(F.collect_list(F.struct(*_PERIOD.names)).alias("periods"))
+        revision = F.lit(max(self.revisions.partitions(), default=0) + 1)
+        revised = employees.join(listed, "employee_id", "left")
+        self.revisions.append(revised.withColumn("revision", revision))
+
+
+class _EmployeeLog(StoredTable):
+    """Change-log entries in buckets by employee, so that a few employees are quick to look up."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: StructType, buckets: int):
+        self._buckets = Buckets("employee_id", buckets)
+        super().__init__(spark, root, name, self._buckets.extend(schema), (self._buckets.column,))
+
+    def entries_of(self, employees: DataFrame) -> DataFrame:
+        buckets = partition_values(self._buckets.assign(employees), self._buckets.column)
+        stored = self.read(buckets).drop(self._buckets.column)
+        return stored.join(employees.select("employee_id"), "employee_id", "left_semi")
+
+    def add(self, entries: DataFrame, deciding: Callable[[DataFrame], DataFrame]) -> None:
+        """Append the entries that are new, and still ``deciding`` beside the stored ones."""
+        with Scratch(self.spark) as scratch:
+            incoming = scratch.keep(deciding(entries))
+            stored = scratch.keep(self.entries_of(incoming))
+            known = stored.selectExpr("employee_id AS known_id", "change_id AS known_change")
+            is_known = F.expr("employee_id = known_id AND change_id <=> known_change")
+            new = deciding(stored.unionByName(incoming)).join(known, is_known, "left_anti")
+            self.append(self._buckets.assign(new))
 
 
 def log_pieces(changes: DataFrame, count: int) -> list[DataFrame]:

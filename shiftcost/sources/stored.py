@@ -11,6 +11,7 @@ import time
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shiftcost import schemas
-from shiftcost.errors import SchemaError
+from shiftcost.errors import MissingInputError, SchemaError
 from shiftcost.session import shuffle_partitions
 from shiftcost.sources.files import Folder
 from shiftcost.sources.scratch import SHORT_LIVED, OwnFolder
@@ -127,16 +128,21 @@ class StoredTable:
                 no_rows.write.mode("overwrite").parquet(self._partition_path(partition))
 
     def register(self, database: str) -> None:
-        """Give the table a name in the catalog, which then also learns of any new partitions."""
-        name = f"{database}.{self.name}"
+        """Name the table in a database, creating either if absent, and show its present content."""
+        name, location = f"{database}.{self.name}", f"{self._root.full_path()}/{self.name}"
         folders = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        self.spark.sql(
+        run = partial(self.spark.sql, args={"database": database, "name": name, "place": location})
+        run("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)")
+        run(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
-            f"USING parquet {folders} LOCATION :location",
-            args={"name": name, "location": f"{self._root.full_path()}/{self.name}"},
+            f"USING parquet {folders} LOCATION :place"
         )
+        details = {row[0]: row[1] for row in run("DESCRIBE EXTENDED IDENTIFIER(:name)").collect()}
+        named = details.get("Location")
+        if not named or Folder(self.spark, named).full_path() != location:
+            raise SchemaError(f"{name} already names something other than {location}")
         if self.partition_by:
-            self.spark.catalog.recoverPartitions(name)
+            run("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
         self.spark.catalog.refreshTable(name)
 
     def _declare(self) -> None:
@@ -209,6 +215,12 @@ def tables_in(spark: SparkSession, root: str) -> list[StoredTable]:
     return tables
 
 
+def require_table(spark: SparkSession, root: str, name: str) -> None:
+    """Fail unless the store has the table. Readers call this first, so they create nothing."""
+    if f"{name}.json" not in Folder(spark, root).children("_schemas"):
+        raise MissingInputError(f"{root} holds no table {name}")
+
+
 @dataclass(frozen=True)
 class PendingUpdate:
     """The new content of some partitions, written out in full but not yet in the table."""
@@ -232,18 +244,10 @@ class MutableTable(StoredTable):
         self._marker = f"_pending/{self.name}.json"
         self._apply_noted_update()
 
-    def partitions_holding(self, rows: DataFrame, key: str, besides: set) -> set:
-        """The partitions, ``besides`` some known ones, in which keys of ``rows`` are stored now.
-
-        Only the key column is read, and only from files whose range of keys overlaps theirs.
-        """
-        others = self.partitions() - besides
-        if not others:
-            return set()
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        candidates = self.read(others).where(F.col(key).between(lowest, highest))
-        found = candidates.join(rows.select(key).distinct(), key, "left_semi")
-        return partition_values(found, self.partition_by[0])
+    def leftovers(self) -> list[str]:
+        """The folders that stopped updates left in this store, which an operator may remove."""
+        names = self._root.children("_pending")
+        return [f"{self._pending}/{name}" for name in names if not name.endswith(".json")]
 
     def update(self, rows: DataFrame, partitions: Collection) -> None:
         """Make ``rows``, which may be derived from this table, the content of ``partitions``."""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import month_of, week_of
-from shiftcost.operators.joins import fits_broadcast
 from shiftcost.operators.shifts import attributable, branch_members, measure
 from shiftcost.schemas import BIGINT, DATE, TIMESTAMP, columns
 from shiftcost.sources.stored import MutableTable
@@ -21,8 +20,8 @@ _STORED = columns(_BOARD, last_batch=BIGINT, work_month=DATE)
 class AttendanceBoard(StreamJob):
     """Counts shifts and distinct employees exactly. Missing durations are not filled in.
 
-    Spark's state remembers which employee has been seen on which date. That turns the distinct
-    count into a sum like the others, so a batch never has to look at earlier shifts again.
+    Spark's state counts each employee's shifts by date. They are new on a date if the batch holds
+    all of those, which turns the distinct count into a sum like the others and needs no clock.
     """
 
     name = "attendance_board"
@@ -51,35 +50,31 @@ class AttendanceBoard(StreamJob):
             "measured_secs",
             F.col("received_at").alias("last_received"),
         )
-        counted = _newcomers(rows).withColumn("employee_count", F.lit(1))
-        return counted.unionByName(shifts, allowMissingColumns=True)
+        return _shifts_so_far(rows).unionByName(shifts, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        members = branch_members(self.employees)
-        if not fits_broadcast(members):
-            # The join will shuffle by employee, so a shared badge is first cut to a row per date.
-            merged = (measure.alias(name) for name, measure in self.board.measures.items())
-            batch = batch.groupBy("employee_id", "date").agg(*merged)
-        increments = batch.join(members, "employee_id").withColumn("work_month", month_of("date"))
+        is_newcomer = F.max("shifts_so_far") == F.sum("shifts")
+        measures = {**self.board.measures, "employee_count": is_newcomer.cast("bigint")}
+        increments = (
+            batch.groupBy("employee_id", "date")
+            .agg(*(measure.alias(name) for name, measure in measures.items()))
+            .where(F.col("shifts") > 0)
+            .join(branch_members(self.employees), "employee_id")
+            .withColumn("work_month", month_of("date"))
+        )
         self.board.add(increments, batch_id)
 
     def result(self) -> DataFrame:
         return self.board.table.read().select(*_BOARD.names)
 
 
-def _newcomers(feed: DataFrame) -> DataFrame:
-    """Each employee and date, in the batch that first brings them.
-
-    The state has one row per employee and week rather than per day. It holds the time of the batch
-    that brought each weekday, and a day is new if that is the latest batch to touch the row.
-    """
-    batch_time = F.col("batch_time")
-    first_seen = (F.min(F.when(F.weekday("date") == day, batch_time)) for day in range(7))
+def _shifts_so_far(feed: DataFrame) -> DataFrame:
+    """Each employee's running count of shifts by date. The state has one row per week."""
+    by_weekday = F.array(*(F.count_if(F.weekday("date") == day) for day in range(7)))
     return (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy("employee_id", week_of("date").alias("week_start"))
-        .agg(F.array(*(seen == F.max(batch_time) for seen in first_seen)).alias("days"))
-        .select("employee_id", "week_start", F.posexplode("days").alias("weekday", "is_new"))
-        .where("is_new")
-        .select("employee_id", F.date_add("week_start", "weekday").alias("date"))
+        feed.groupBy("employee_id", week_of("date").alias("week_start"))
+        .agg(by_weekday.alias("days"))
+        .select("employee_id", "week_start", F.posexplode("days").alias("weekday", "shifts_so_far"))
+        .where(F.col("shifts_so_far") > 0)
+        .select("employee_id", F.date_add("week_start", "weekday").alias("date"), "shifts_so_far")
     )

@@ -10,68 +10,87 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftcost import schemas
 from shiftcost.errors import RunDateError
-from shiftcost.functions.dates import month_of
 from shiftcost.operators.shifts import dated
 from shiftcost.operators.snapshots import runs_seeing
 from shiftcost.periods import DateRange, add_days, parse_run_date
 from shiftcost.plans.daily import DailyStore, load_work_dates, restate_snapshots
 from shiftcost.session import run_together
 from shiftcost.sources.files import Folder
-from shiftcost.sources.stored import partition_values
 from shiftcost.streaming.job import StreamJob
 from shiftcost.streaming.journal import Journal
 
-_LANDED = schemas.columns(schemas.TIMESHEETS, work_month=schemas.DATE)
-
 
 class DailyIncrement(StreamJob):
     """Keeps a daily store current for every run date up to ``as_of``.
 
-    A late row moves its date's mean, so that date's fact is rebuilt from all rows landed for it,
-    and with it every snapshot that sees the date. Rows dated ``as_of`` or later wait until the
-    job is started with a later ``as_of``. Rows without a date are set aside in ``undated``.
+    A late row moves its date's mean, so that date's fact is rebuilt from the rows landed for it,
+    and with it every snapshot that sees the date. Rows dated ``as_of`` or later wait until that has
+    moved on. Rows without a date are set aside in ``undated``.
+
+    Args:
+        advance: Move ``as_of`` on to the latest day on which a row was received, so that a running
+            stream publishes each new day. Otherwise only a restart with a later one moves it.
     """
 
     name = "daily_increment"
 
-    def __init__(self, spark: SparkSession, root: str, export: DataFrame, as_of: date | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        export: DataFrame,
+        as_of: date | str,
+        advance: bool = False,
+    ):
         super().__init__(spark, root)
         self.export = export
         self.as_of = parse_run_date(as_of)
+        self.advance = advance
         self.store = DailyStore(spark, root)
-        self.landed = Journal(spark, root, "landed_timesheets", _LANDED, "work_month")
+        self.landed = Journal(spark, root, "landed_timesheets", schemas.TIMESHEETS, "date")
         self.undated = Journal(spark, root, "undated_timesheets", schemas.TIMESHEETS)
+        self._reached = Folder(spark, f"{root}/_as_of")
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        self._catch_up()
+        """Publish the dates that have come due since the last start, and then follow the feed."""
+        previous = max(map(parse_run_date, self._reached.children()), default=self.as_of)
+        if self.as_of < previous and not self.advance:
+            raise RunDateError(f"the store has reached {previous} and cannot go back")
+        as_of = max(self.as_of, previous)
+        due = _dates_due(previous, as_of)
+        self._restate(self.landed.read(due), due, as_of)
+        self._reach(as_of)
         return super().start(feed, every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        by_month = dated(batch).withColumn("work_month", month_of("date"))
-        work_dates, _, _ = run_together(
+        last_arrival = F.max(F.col("received_at").cast("date"))
+        arrivals = dict(batch.groupBy("date").agg(last_arrival).collect())
+        as_of = max([self.as_of, *filter(None, arrivals.values())]) if self.advance else self.as_of
+        work_dates = {day for day in arrivals if day and day < as_of}
+        work_dates |= {*_dates_due(self.as_of, as_of)}
+        # Only earlier batches are read back, so this one can land while the store is restated.
+        rows = self.landed.before(batch_id, work_dates).drop("batch_id").unionByName(batch)
+        run_together(
             self.spark,
-            partial(partition_values, batch.where(F.col("date") < self.as_of), "date"),
-            partial(self.landed.record, by_month, batch_id),
+            partial(self._restate, rows, work_dates, as_of),
+            partial(self.landed.record, dated(batch).hint("rebalance", "date"), batch_id),
             partial(self.undated.record, batch.where(F.col("date").isNull()), batch_id),
         )
-        self._restate(work_dates)
+        self._reach(as_of)
 
     def result(self) -> DataFrame:
         return self.store.snapshots()
 
-    def _catch_up(self) -> None:
-        """Publish the dates that have come due since the last start, with or without new rows."""
-        reached = Folder(self.spark, f"{self.root}/_as_of")
-        previous = max(map(parse_run_date, reached.children()), default=self.as_of)
-        if self.as_of < previous:
-            raise RunDateError(f"the store has reached {previous} and cannot go back")
-        if previous < self.as_of:
-            self._restate(DateRange(previous, add_days(self.as_of, -1)))
-        reached.write_text(self.as_of.isoformat(), "")
-
-    def _restate(self, work_dates: Collection[date]) -> None:
-        if not work_dates:
-            return
-        landed = self.landed.read({day.replace(day=1) for day in work_dates})
-        load_work_dates(self.store, landed, self.export, work_dates)
-        restate_snapshots(self.store, {day for day in runs_seeing(work_dates) if day <= self.as_of})
+    def _restate(self, rows: DataFrame, work_dates: Collection[date], as_of: date) -> None:
+        if work_dates:
+            load_work_dates(self.store, rows, self.export, work_dates)
+            restate_snapshots(self.store, {day for day in runs_seeing(work_dates) if day <= as_of})
+
+    def _reach(self, as_of: date) -> None:
+        self._reached.write_text(as_of.isoformat(), "")
+        self.as_of = as_of
+
+
+def _dates_due(previous: date, as_of: date) -> Collection[date]:
+    """The work dates that wait at one run date and are loaded by a later one."""
+    return DateRange(previous, add_days(as_of, -1)) if previous < as_of else ()

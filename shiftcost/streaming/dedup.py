@@ -10,20 +10,19 @@ from shiftcost.streaming.job import LARGE_STATE, StreamJob
 from shiftcost.streaming.journal import Journal
 
 
-def first_sightings(feed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each distinct key of a stream, in the batch that first brings it. Needs update mode.
+def with_sightings(feed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each batch: a key's count so far, and a count of -1 for each of its new rows.
 
     On a stream, ``dropDuplicates`` shuffles every copy to one task, while an aggregation merges
-    copies first. A batch has one timestamp, also when it is repeated, so a key is new exactly if
-    it has been seen at no other.
+    copies first. This needs update mode.
     """
-    return (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*key)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    return feed.groupBy(*key).count().unionByName(feed.select(*key, F.lit(-1).alias("count")))
+
+
+def first_sightings(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys in a batch of :func:`with_sightings` that no earlier batch has brought."""
+    earlier = batch.groupBy(*key).agg(F.sum("count").alias("earlier"))
+    return earlier.where(F.col("earlier") == 0).drop("earlier")
 
 
 class TimesheetDedup(StreamJob):
@@ -38,10 +37,10 @@ class TimesheetDedup(StreamJob):
         self.records = Journal(spark, root, "distinct_timesheets", schemas.SHIFT_RECORDS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return first_sightings(feed, schemas.SHIFT_RECORDS.names)
+        return with_sightings(feed, schemas.SHIFT_RECORDS.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.records.record(batch, batch_id)
+        self.records.record(first_sightings(batch, schemas.SHIFT_RECORDS.names), batch_id)
 
     def result(self) -> DataFrame:
         return self.records.read().drop("batch_id")

@@ -5,16 +5,15 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shiftcost.session import run_together
+from shiftcost.operators.joins import estimated_bytes
 from shiftcost.sources.scratch import SHORT_LIVED, Scratch
-from shiftcost.sources.tables import conform
+from shiftcost.sources.tables import read_table
 from shiftcost.streaming.feeds import parquet_feed
 
 # For state that grows with the data: keep it on disk, upload only what a batch changed, and spare
@@ -27,6 +26,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+DELIVERY_BYTES = 64 << 30
+
 _STARTING = threading.Lock()
 
 
@@ -75,39 +76,28 @@ class StreamJob(ABC):
         self.start(feed).awaitTermination()
 
     def replay(
-        self, path: str, schema: StructType, arrival: Column, deliveries: int = 2
+        self, path: str, schema: StructType, arrival: Column, delivery_bytes: int = DELIVERY_BYTES
     ) -> DataFrame:
-        """Send the Parquet table at ``path`` through the job in several batches.
+        """Send the Parquet table at ``path`` through the job as it once arrived.
 
-        A table with enough files is streamed where it lies. One with too few is first cut into
-        deliveries that span equal parts of ``arrival``.
+        The table is cut into deliveries that span equal parts of ``arrival``: two, or as many as
+        make them ``delivery_bytes`` on average. Each lands in turn and the job restarts from its
+        checkpoint, as under a scheduler. The feed bounds a batch, however uneven the deliveries.
         """
-        history = self.spark.read.parquet(path)
-        files_per_batch = math.ceil(len(history.inputFiles()) / deliveries)
-        if files_per_batch > 1:
-            feed = parquet_feed(self.spark, path, history.schema, files_per_batch)
-            self.drain(conform(feed, schema, path))
-        else:
-            self._deliver(conform(history, schema, path), arrival, deliveries)
-        return self.result()
-
-    def _deliver(self, history: DataFrame, arrival: Column, deliveries: int) -> None:
-        """Land each delivery and restart the job from its checkpoint, as a scheduler would."""
+        history = read_table(self.spark, path, schema)
         first, last = history.agg(F.min(arrival), F.max(arrival)).first()
         if first is None:
-            return
+            return self.result()
+        deliveries = max(2, math.ceil(estimated_bytes(history) / delivery_bytes))
         progress = (arrival.cast("double") - first) / float(last - first + 1)
         delivery = F.least(F.floor(progress * deliveries), F.lit(deliveries - 1))
         with Scratch(self.spark) as scratch:
-
-            def pack(number: int) -> None:
-                writer = history.where(delivery == number).write.options(**SHORT_LIVED)
-                writer.parquet(f"{scratch.path}/packed-{number}")
-
-            run_together(self.spark, *(partial(pack, number) for number in range(deliveries)))
-            for number in range(deliveries):
-                scratch.rename(f"packed-{number}", f"landed-{number}")
+            packed = history.withColumn("delivery", F.format_string("%09d", delivery)).write
+            packed.options(**SHORT_LIVED).partitionBy("delivery").parquet(f"{scratch.path}/packed")
+            for number, folder in enumerate(scratch.children("packed")):
+                scratch.rename(f"packed/{folder}", f"landed-{number}")
                 self.drain(parquet_feed(self.spark, f"{scratch.path}/landed-*", history.schema))
+        return self.result()
 
 
 @contextmanager

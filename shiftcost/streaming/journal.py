@@ -1,5 +1,7 @@
 """Tables that a stream can append to safely, although Spark may deliver a batch more than once."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,13 +26,17 @@ class Journal(StoredTable):
         super().__init__(spark, root, name, with_batch, folders)
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
-        """File one batch. Its rows span few periods, so they are written without a shuffle."""
+        """File one batch, without a shuffle. Rebalance rows that span many periods beforehand."""
         entry = rows.withColumn("batch_id", F.lit(batch_id))
         self._replace(conform(entry, self.schema, self.name))
 
     def periods_of(self, batch_id: int) -> set:
         return self.partitions(holding=f"batch_id={batch_id}")
 
+    def before(self, batch_id: int, periods: Collection) -> DataFrame:
+        """What earlier batches filed for some periods, without an earlier attempt at this one."""
+        return self.read(periods).where(F.col("batch_id") < batch_id)
+
     def entry(self, batch_id: int) -> DataFrame:
         """The rows of one non-empty batch of a journal with periods. Only its files are listed."""
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)

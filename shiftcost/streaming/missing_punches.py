@@ -5,13 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcost.functions.dates import month_of
 from shiftcost.functions.punches import has_both_punches
-from shiftcost.periods import month_label
 from shiftcost.schemas import BIGINT, BOOLEAN, DATE, TIMESTAMP, columns
 from shiftcost.sources.files import Folder
 from shiftcost.sources.scratch import Scratch
-from shiftcost.sources.stored import MutableTable
+from shiftcost.sources.stored import StoredTable
+from shiftcost.sources.version_log import VersionLog
 from shiftcost.streaming.job import LARGE_STATE, StreamJob
 
 GRACE_HOURS = 72
@@ -23,7 +22,8 @@ _ALERTS = columns(
     deadline=TIMESTAMP,
     resolved_at=TIMESTAMP,
 )
-_CASES = columns(_ALERTS, is_alert=BOOLEAN, due_month=DATE)
+_CASES = columns(_ALERTS, is_alert=BOOLEAN, due_date=DATE)
+_VERSIONS = columns(_ALERTS, is_case=BOOLEAN, due_date=DATE, batch_id=BIGINT)
 # Holds the clock as "yyyy-MM-dd HH:mm:ss" text, which sorts in time order.
 _CLOCK_FILE = "_clock/missing_punches"
 
@@ -43,7 +43,10 @@ class MissingPunchAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, grace_hours: int = GRACE_HOURS):
         super().__init__(spark, root)
         self.grace_hours = grace_hours
-        self.cases = MutableTable(spark, root, "missing_punch_cases", _CASES, ("due_month",))
+        self.cases = StoredTable(spark, root, "missing_punch_cases", _CASES, ("due_date",))
+        self.log = VersionLog(
+            spark, root, "missing_punch_log", _VERSIONS, "timesheet_id", ["batch_id"], "due_date"
+        )
         self._files = Folder(spark, root)
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -61,37 +64,29 @@ class MissingPunchAlerts(StreamJob):
             deadline.alias("deadline"),
             "resolved_at",
             "last_seen",
-            month_of(deadline.cast("date")).alias("due_month"),
+            deadline.cast("date").alias("due_date"),
             F.coalesce(F.col("resolved_at") > deadline, F.lit(True)).alias("is_case"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            records = scratch.keep(batch)
-            latest, new_months = records.agg(
-                F.max("last_seen").cast("string"),
-                F.collect_set(F.when(F.col("is_case"), F.col("due_month"))),
-            ).first()
+            records = scratch.keep(batch.withColumn("batch_id", F.lit(batch_id)))
+            (latest,) = records.agg(F.max("last_seen").cast("string")).first()
             if latest is None:
                 return
             previous = self._files.read_text(_CLOCK_FILE)
             clock = max(previous, latest)
-            months = set(new_months) | self._months_passed(previous, clock)
-            months |= self.cases.partitions_holding(records, "timesheet_id", besides=months)
-            cases = (
-                self.cases.read(months)
-                .join(records, "timesheet_id", "left_anti")
-                .unionByName(records.where("is_case"), allowMissingColumns=True)
-                .withColumn("is_alert", F.col("deadline") < F.lit(clock).cast("timestamp_ntz"))
-            )
-            self.cases.update(cases, months)
+            dates = self.log.add(records, F.col("is_case")) | self._dates_passed(previous, clock)
+            is_alert = F.col("deadline") < F.lit(clock).cast("timestamp_ntz")
+            cases = self.log.current(dates, scratch).where("is_case")
+            self.cases.replace_partitions(cases.withColumn("is_alert", is_alert), dates)
         if clock != previous:
             self._files.write_text(_CLOCK_FILE, clock)
 
     def result(self) -> DataFrame:
         return self.cases.read().where("is_alert").select(*_ALERTS.names)
 
-    def _months_passed(self, previous: str, clock: str) -> set[date]:
-        """The stored months in which a deadline may have passed between two clock readings."""
-        first, last = previous[:7], clock[:7]
-        return {month for month in self.cases.partitions() if first <= month_label(month) <= last}
+    def _dates_passed(self, previous: str, clock: str) -> set[date]:
+        """The stored dates on which a deadline may have passed between two clock readings."""
+        stored = self.cases.partitions() if previous < clock else ()
+        return {day for day in stored if previous[:10] <= day.isoformat() <= clock[:10]}

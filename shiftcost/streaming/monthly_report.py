@@ -4,15 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftcost import schemas
 from shiftcost.operators.facts import full_fact
-from shiftcost.operators.rates import monthly_report
+from shiftcost.operators.rates import in_a_branch, monthly_report, roster
 from shiftcost.periods import month_label
 from shiftcost.plans.current_timesheets import CurrentTimesheets
+from shiftcost.schemas import BIGINT, DATE, DOUBLE, columns
 from shiftcost.sources.stored import StoredTable
 from shiftcost.streaming.job import StreamJob
 
+_TALLIES = columns(
+    date=DATE, branch_id=BIGINT, employee_id=BIGINT, monthly_salary=BIGINT, work_hours=DOUBLE
+)
+
 
 class MonthlyReport(StreamJob):
-    """Merges each batch into the current shift records and restates the months that it touches."""
+    """Merges each batch into the current shift records and restates the months that it touches.
+
+    Only the batch's own dates are measured again. The other dates of their months are read as
+    stored tallies: each person's pay and hours.
+    """
 
     name = "monthly_report"
 
@@ -20,6 +29,7 @@ class MonthlyReport(StreamJob):
         super().__init__(spark, root)
         self.employees = employees
         self.current = CurrentTimesheets(spark, root)
+        self.tallies = StoredTable(spark, root, "corrected_tallies", _TALLIES, ("date",))
         self.report = StoredTable(
             spark,
             root,
@@ -30,21 +40,12 @@ class MonthlyReport(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.current.table
-        rows, months = self.current.merged_months(batch)
-        if table.partitions().isdisjoint(months):
-            table.update(rows, months)
-            self._restate(table.read(months), months)
-            return
-        # The report goes first. Once the merge is committed, a repeat of this batch could no
-        # longer tell which month a corrected record has left.
-        merge = table.prepare(rows, months)
-        self._restate(merge.rows, months)
-        table.commit(merge)
+        dates = self.current.merge(batch) - {None}
+        fact = full_fact(self.current.table.read(dates), self.employees)
+        self.tallies.replace_partitions(roster(in_a_branch(fact), "date"), dates)
+        months = set(map(month_label, dates))
+        of_months = {day for day in self.tallies.partitions() if month_label(day) in months}
+        self.report.replace_partitions(monthly_report(self.tallies.read(of_months)), months)
 
     def result(self) -> DataFrame:
         return self.report.read()
-
-    def _restate(self, current: DataFrame, months: set) -> None:
-        labels = {month_label(month) for month in months if month}
-        self.report.replace_partitions(monthly_report(full_fact(current, self.employees)), labels)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import hour_of, week_of
 from shiftcost.functions.punches import HOUR
-from shiftcost.operators.joins import is_small_beside, split_by_keys
+from shiftcost.operators.joins import is_small_beside, join_lookup, split_by_keys
 from shiftcost.operators.shifts import SHIFT_TIMES, attributable, complete_shifts
 from shiftcost.schemas import BIGINT, DATE, TIMESTAMP, columns
 from shiftcost.sources.stored import MutableTable
@@ -76,8 +76,13 @@ def weeks_over_limit(records: DataFrame, limit_secs: int) -> DataFrame:
         .withColumn("hour", hour_of(F.col("arrived_at")))
     )
     hours = _step_past(shifts.withColumn("before", F.lit(0)), "hour", limit_secs, carry=[])
-    in_hour = shifts.join(
-        hours.select(*_WEEK, "hour", "before", F.col("total").alias("total_secs")), [*_WEEK, "hour"]
+    key = [*_WEEK, "hour"]
+    in_hour = join_lookup(
+        shifts,
+        hours.select(*key, "before", F.col("total").alias("total_secs")),
+        key,
+        spread_by=SHIFT_TIMES,
+        sample_from=records.withColumn("hour", hour_of(F.col("received_at"))),
     )
     return _step_past(in_hour, "arrived_at", limit_secs, carry=["total_secs"]).select(
         *_WEEK,

@@ -7,16 +7,23 @@ from shiftcost.streaming.job import StreamJob
 
 
 class LiveSalaryHistory(StreamJob):
-    """Revises the periods of the employees in each batch. A repeated change alters nothing."""
+    """Revises the periods of the employees in each batch. A repeated change alters nothing.
+
+    :meth:`result` is current after every batch. The plain table is rewritten only once in
+    ``publish_every`` batches.
+    """
 
     name = "salary_history"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, publish_every: int = 100):
         super().__init__(spark, root)
+        self.publish_every = publish_every
         self.history = SalaryHistory(spark, root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.history.apply(batch)
+        if (batch_id + 1) % self.publish_every == 0:
+            self.history.publish()
 
     def result(self) -> DataFrame:
         return self.history.read()
