@@ -6,17 +6,19 @@ value gives thousands of people the same punches, so the work is narrowed step b
 
 1. Keep only shared slots, and only employees who are in them on enough dates.
 2. Let one employee stand in for all who have exactly the same shared slots.
-3. In a slot with few members, look at each member's few neighbours. This finds every link of an
-   employee who is seldom in a crowded slot, since that link must include an uncrowded one.
-4. Compare the *regulars* of crowded slots with each other in tiles of bounded size. A tile gives
-   back one row per employee, never one per pair.
+3. In a slot with few members, look at each member's few neighbours. This finds every link that
+   crowded slots alone do not give, since such a link must include an uncrowded one.
+4. The *regulars* of crowded slots who are in exactly the same crowds are all linked, and have the
+   same links through crowds to others. So a branch that shares a week of default punches is one
+   *circle*, whatever its size. Circles are compared in tiles of bounded size, which give back one
+   row per circle and never one per pair.
 
 No step loses a link.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftcost.operators.components import connected_components, lowest_reachable
@@ -78,15 +80,17 @@ def _shared_punches(timesheets: DataFrame, employees: DataFrame, scratch: Scratc
     return join_lookup(shifts, slots, _SLOT, "left_semi", spread_by=["employee_id"]).distinct()
 
 
-def _suspects(shared: DataFrame, min_dates: int) -> DataFrame:
-    """The employees who share slots on enough dates, each with a ``stand_in`` and its ``weight``.
+def _fingerprint() -> Column:
+    """An aggregate that names a set of slots by 128 bits, with no list of them in one place."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *_SLOT)) for seed in (1, 2))
+    return F.struct(*halves).alias("fingerprint")
 
-    Sets of slots are compared by a 128-bit fingerprint, which needs no list of them in one place.
-    """
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *_SLOT)) for seed in (1, 2)))
+
+def _suspects(shared: DataFrame, min_dates: int) -> DataFrame:
+    """The employees who share slots on enough dates, each with a ``stand_in`` and ``weight``."""
     people = (
         shared.groupBy("employee_id", "branch_id")
-        .agg(F.count_distinct("date").alias("dates"), fingerprint.alias("fingerprint"))
+        .agg(F.count_distinct("date").alias("dates"), _fingerprint())
         .where(F.col("dates") >= min_dates)
     )
     alike = people.groupBy("fingerprint").agg(
@@ -124,16 +128,11 @@ def _contacts(
     punches: DataFrame, min_dates: int, crowd_size: int, tile_side: int, scratch: Scratch
 ) -> DataFrame:
     meetings = _meetings(punches.where(F.col("members") <= crowd_size))
-    crowded = punches.where(F.col("members") > crowd_size)
+    crowded = punches.where(F.col("members") > crowd_size).select("employee_id", "weight", *_SLOT)
     if crowded.isEmpty():
         return _links(meetings, min_dates)
-    regulars = scratch.keep(
-        crowded.groupBy("employee_id", "branch_id")
-        .agg(F.count_distinct("date").alias("dates"))
-        .where(F.col("dates") >= min_dates)
-    )
-    links = _links(_add_crowd_meetings(meetings, crowded, regulars, scratch), min_dates)
-    return links.unionByName(_compare_regulars(punches, regulars, min_dates, tile_side, scratch))
+    links = _links(meetings.unionByName(_crowd_meetings(meetings, crowded, scratch)), min_dates)
+    return links.unionByName(_crowd_contacts(crowded, min_dates, tile_side, scratch))
 
 
 def _meetings(uncrowded: DataFrame) -> DataFrame:
@@ -144,36 +143,33 @@ def _meetings(uncrowded: DataFrame) -> DataFrame:
         uncrowded.groupBy(*_SLOT)
         .agg(people.alias("people"))
         .select("date", "people", F.posexplode("people").alias("position", "one"))
-        .select("one", F.explode(higher).alias("other"), "date")
+        .select("one", F.explode(higher).alias("other"), "date", F.lit(False).alias("in_crowd"))
     )
 
 
-def _add_crowd_meetings(
-    meetings: DataFrame, crowded: DataFrame, regulars: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """Drop the pairs of two regulars, and add the dates on which the others met in a crowd."""
+def _crowd_meetings(meetings: DataFrame, crowded: DataFrame, scratch: Scratch) -> DataFrame:
+    """The dates on which those who have any of the ``meetings`` met in a crowd as well."""
+    slots = scratch.keep(crowded.groupBy("employee_id").count())
     pairs = meetings.select(*_PAIR).distinct()
     for side in _PAIR:
-        flags = regulars.select("employee_id", F.lit(True).alias(f"regular_{side}"))
         named = scratch.keep(pairs.withColumn("employee_id", F.col(side)["employee_id"]))
-        pairs = join_lookup(named, flags, ["employee_id"], "left", spread_by=_PAIR)
+        of_side = slots.withColumnRenamed("count", f"slots_of_{side}")
+        pairs = join_lookup(named, of_side, ["employee_id"], spread_by=_PAIR)
 
-    # Start from the one who is no regular, and so has crowded slots on only a few dates.
+    # Start from the one with fewer crowded slots, and look each of them up for the other.
     one, other = F.col("one.employee_id"), F.col("other.employee_id")
-    one_first = F.col("regular_one").isNull()
-    pairs = scratch.keep(pairs.where(one_first | F.col("regular_other").isNull()))
-    starts = pairs.withColumn("employee_id", F.when(one_first, one).otherwise(other))
-    in_crowds = (
+    one_first = F.col("slots_of_one") <= F.col("slots_of_other")
+    starts = scratch.keep(pairs.withColumn("employee_id", F.when(one_first, one).otherwise(other)))
+    return (
         join_repeating_lookup(starts, crowded, ["employee_id"], spread_by=_PAIR)
         .withColumn("employee_id", F.when(one_first, other).otherwise(one))
         .join(crowded, ["employee_id", *_SLOT], "left_semi")
-        .select(*_PAIR, "date")
+        .select(*_PAIR, "date", F.lit(True).alias("in_crowd"))
     )
-    return meetings.join(pairs, _PAIR, "left_semi").unionByName(in_crowds)
 
 
 def _links(meetings: DataFrame, min_dates: int) -> DataFrame:
-    """Contacts, in both directions, between those who met on enough dates."""
+    """Contacts, in both directions, between those whom only their uncrowded meetings link."""
     directions = (
         F.struct(
             F.col(f"{source}.employee_id").alias("employee_id"),
@@ -183,23 +179,52 @@ def _links(meetings: DataFrame, min_dates: int) -> DataFrame:
         for source, target in (("one", "other"), ("other", "one"))
     )
     return (
-        meetings.groupBy("one", "other")
-        .agg(F.count_distinct("date").alias("dates"))
-        .where(F.col("dates") >= min_dates)
+        meetings.groupBy(*_PAIR, "date")
+        .agg(F.bool_or("in_crowd").alias("in_crowd"))
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("dates"), F.count_if("in_crowd").alias("crowd_dates"))
+        .where((F.col("dates") >= min_dates) & (F.col("crowd_dates") < min_dates))
         .select(F.inline(F.array(*directions)))
     )
 
 
-def _compare_regulars(
-    punches: DataFrame, regulars: DataFrame, min_dates: int, tile_side: int, scratch: Scratch
+def _crowd_contacts(
+    crowded: DataFrame, min_dates: int, tile_side: int, scratch: Scratch
+) -> DataFrame:
+    """Contacts between those whom crowded slots alone link. A circle goes by its lowest id."""
+    regulars = scratch.keep(
+        crowded.groupBy("employee_id", "branch_id", "weight")
+        .agg(F.count_distinct("date").alias("dates"), _fingerprint())
+        .where(F.col("dates") >= min_dates)
+    )
+    circles = scratch.keep(
+        regulars.groupBy("fingerprint", "branch_id").agg(
+            F.min("employee_id").alias("employee_id"), F.sum("weight").alias("weight")
+        )
+    )
+    punches = scratch.keep(_of(crowded.drop("weight"), circles.select("employee_id", "weight")))
+    between = scratch.keep(_compare_circles(punches, circles, min_dates, tile_side, scratch))
+    outside = between.groupBy("employee_id").agg(F.sum("partners").alias("outside"))
+    reach = circles.join(outside, "employee_id", "left").select(
+        "fingerprint",
+        F.col("employee_id").alias("neighbour"),
+        (F.col("weight") + F.zeroifnull("outside")).alias("reach"),
+    )
+    members = join_lookup(regulars, scratch.keep(reach), ["fingerprint"], spread_by=["employee_id"])
+    within = members.selectExpr("employee_id", "neighbour", "reach - weight AS partners")
+    return within.unionByName(between.withColumn("partners", F.lit(0)))
+
+
+def _compare_circles(
+    punches: DataFrame, circles: DataFrame, min_dates: int, tile_side: int, scratch: Scratch
 ) -> DataFrame:
-    """Deal a branch's regulars into blocks, and compare every two blocks in a task of their own.
+    """Deal a branch's circles into blocks, and compare every two blocks in a task of their own.
 
     A punch goes only against the blocks that have someone else in its slot, so even a shared badge
     brings a tile no more punches than the other block has.
     """
-    blocks = regulars.groupBy("branch_id").agg(F.ceil(F.count("*") / tile_side).alias("blocks"))
-    dealt = join_lookup(regulars, blocks, ["branch_id"], spread_by=["employee_id"]).select(
+    blocks = circles.groupBy("branch_id").agg(F.ceil(F.count("*") / tile_side).alias("blocks"))
+    dealt = join_lookup(circles, blocks, ["branch_id"], spread_by=["employee_id"]).select(
         "employee_id", F.pmod(F.xxhash64("employee_id"), "blocks").alias("block")
     )
     placed = scratch.keep(_of(punches, scratch.keep(dealt)))

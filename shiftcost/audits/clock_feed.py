@@ -57,23 +57,66 @@ def short_days(timesheets: DataFrame, employees: DataFrame, chance: float) -> Da
     """The dates for which a branch sent far fewer rows than usual, or none at all.
 
     Lost rows take hours out of the rate and leave the pay in. The usual number is the mean of the
-    same weekday in the weeks before, and ``evidence`` is the Poisson log-likelihood ratio, which
-    chance reaches with a probability of at most ``exp(-evidence)``. Holidays show up too.
+    same weekday in the last few weeks that were not short themselves, so an outage is listed for as
+    long as it lasts. ``evidence`` is the Poisson log-likelihood ratio, which chance reaches with a
+    probability of at most ``exp(-evidence)``. Holidays and closed branches show up too.
     """
-    weeks_on, rows, usual = F.col("weeks_on"), F.col("row_count"), F.col("usual_rows")
-    own_rows = F.sum(F.when(weeks_on == 0, F.col("count")).otherwise(0))
-    earlier_mean = (F.sum("count") - own_rows) / USUAL_WEEKS
-    evidence = usual - rows + F.zeroifnull(rows * F.log(F.try_divide(rows, usual)))
+
+    def evidence(rows: Column, usual: Column) -> Column:
+        return usual - rows + F.zeroifnull(rows * F.log(F.try_divide(rows, usual)))
+
+    def is_short(rows: Column, usual: Column) -> Column:
+        return (rows < usual) & (evidence(rows, usual) > -math.log(chance))
+
+    def mean(counts: Column) -> Column:
+        return F.try_divide(F.aggregate(counts, F.lit(0.0), lambda a, b: a + b), F.size(counts))
+
+    def after(recent: Column, rows: Column, weeks: Column) -> Column:
+        """The recent counts, once so many weeks have each brought these rows."""
+        longer = F.concat(F.array_repeat(rows, F.least(weeks, F.lit(USUAL_WEEKS))), recent)
+        latest = F.slice(longer, 1, USUAL_WEEKS)
+        return F.when(is_short(rows, mean(recent)), recent).otherwise(latest)
+
+    def step(so_far: Column, stretch: Column) -> Column:
+        recent = after(so_far.recent, stretch.row_count, stretch.weeks).alias("recent")
+        return F.struct(recent, F.array_append(so_far.usual, mean(so_far.recent)).alias("usual"))
+
+    start = F.struct(F.array(), F.array()).cast("struct<recent array<long>, usual array<double>>")
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    return (
+        _weekly_stretches(timesheets, employees)
+        .groupBy("branch_id", F.weekday("date"))
+        .agg(F.sort_array(F.collect_list(F.struct("date", "weeks", "row_count"))).alias("stretch"))
+        .withColumn("usual_rows", F.aggregate("stretch", start, step).usual)
+        .select("branch_id", F.inline(F.arrays_zip("stretch", "usual_rows")))
+        .select("branch_id", "stretch.*", usual)
+        .where(is_short(rows, usual))
+        .withColumn("week", F.explode(F.sequence(F.lit(0), F.col("weeks") - 1)))
+        .withColumn("date", F.date_add("date", F.col("week") * 7))
+        .select("branch_id", "date", rows, usual, evidence(rows, usual).alias("evidence"))
+    )
+
+
+def _weekly_stretches(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
+    """A branch's calendar from its first row on each weekday to the last work date of all.
+
+    A date with rows is a stretch of one week. The silent ``weeks`` after it are one stretch too, so
+    a mistyped year costs a single row.
+    """
+    same_weekday = Window.partitionBy("branch_id", F.weekday("date")).orderBy("date")
+    until = F.coalesce(F.date_sub(F.lead("date").over(same_weekday), 1), "last_date")
+    silent = F.floor(F.datediff(until, "date") / 7).cast("int")
     return (
         with_branch(dated(timesheets), employees)
         .groupBy("branch_id", "date")
         .count()
-        .withColumn("weeks_on", F.explode(F.sequence(F.lit(0), F.lit(USUAL_WEEKS))))
-        .groupBy("branch_id", F.date_add("date", weeks_on * 7).alias("date"))
-        .agg(own_rows.alias("row_count"), earlier_mean.alias("usual_rows"))
-        .withColumn("evidence", evidence)
-        .where((rows < usual) & (F.col("evidence") > -math.log(chance)))
-        .where(F.col("date") <= last_work_date(timesheets))
+        .withColumn("last_date", last_work_date(timesheets))
+        .withColumn("silent", silent)
+        .selectExpr(
+            "branch_id",
+            "stack(2, date, 1, count, date_add(date, 7), silent, 0L) AS (date, weeks, row_count)",
+        )
+        .where(F.col("weeks") > 0)
     )
 
 

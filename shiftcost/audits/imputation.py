@@ -58,7 +58,8 @@ def rate_intervals(fact: DataFrame, confidence: float) -> DataFrame:
     """Each monthly rate corrected for how the daily mean fits its branch, with a margin of error.
 
     A branch's measured shifts show by how much, and how steadily, it departs from the daily mean.
-    Its filled shifts are taken to do the same. This needs at least two measured shifts.
+    Its filled shifts are taken to do the same. Every rate of the monthly report has a row. If it
+    has filled shifts and fewer than two measured ones, nothing bounds it and its bounds are null.
     """
     departure = (F.col("measured_secs") - F.col("mean_secs")) / HOUR
     tallies = {
@@ -71,17 +72,18 @@ def rate_intervals(fact: DataFrame, confidence: float) -> DataFrame:
     branches = totals(people, "month_start", "branch_id", **{n: F.sum(n) for n in tallies})
 
     measured, imputed = F.col("measured"), F.col("imputed_shifts")
-    bias = F.col("departures") / measured
+    bias = F.zeroifnull(F.try_divide("departures", measured))
     variance = F.greatest(F.col("squares") - measured * bias * bias, F.lit(0)) / (measured - 1)
     deviations = NormalDist().inv_cdf((1 + confidence) / 2)
-    margin = F.round(F.sqrt(variance * imputed * (1 + imputed / measured)) * deviations, 2)
+    spread = F.round(F.sqrt(variance * imputed * (1 + imputed / measured)) * deviations, 2)
+    margin = F.when(imputed == 0, 0.0).when(measured > 1, spread)
     hours = F.col("work_hours") + imputed * bias
 
     def rate_at(hours: Column) -> Column:
         return F.when(hours >= 0.01, F.col("salary") / hours)
 
     return label_months(
-        with_rate(branches.where(measured > 1)).select(
+        with_rate(branches).select(
             "month_start",
             "branch_id",
             imputed,

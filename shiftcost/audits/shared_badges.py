@@ -1,9 +1,5 @@
 """Employee ids that hold an implausible share of a month's shifts, as shared badges do."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,47 +7,22 @@ from shiftcost.functions.dates import month_of
 from shiftcost.operators.joins import join_calendar
 from shiftcost.operators.rates import label_months
 from shiftcost.operators.shifts import attributable
-from shiftcost.sources.scratch import materialize
-
-_TALLIES = "month_start date, employee_id bigint, rows bigint"
 
 
 def heavy_ids(timesheets: DataFrame, share: float, tolerance: float) -> DataFrame:
-    """Every id with at least ``share`` of its month's rows, and none below ``share - tolerance``.
+    """Every id whose part of its month's rows is within ``tolerance`` of ``share``, or above it.
 
-    An exact count would shuffle a row for every employee. Instead each chunk of rows reports only
-    the ids above ``tolerance`` of its own rows of that month. What goes unreported adds up to at
-    most ``tolerance`` of the month, so that bounds how far ``estimated_rows`` can fall short.
+    The counts are exact. Each task adds up its own rows first, so a shared badge is one row per
+    task by the time it is shuffled, and the monthly totals reuse that shuffle.
     """
-
-    def tally(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield from _frequent_ids(pa.table(chunk), tolerance).to_batches()
-
-    ids = attributable(timesheets).select(month_of("date").alias("month_start"), "employee_id")
-    counts = materialize(
-        ids.mapInArrow(tally, _TALLIES)
-        .groupBy("month_start", "employee_id")
-        .agg(F.sum("rows").alias("estimated_rows"))
+    counts = (
+        attributable(timesheets)
+        .groupBy(month_of("date").alias("month_start"), "employee_id")
+        .agg(F.count("*").alias("estimated_rows"))
     )
     months = counts.groupBy("month_start").agg(F.sum("estimated_rows").alias("month_rows"))
     return label_months(
-        join_calendar(counts.dropna(subset="employee_id"), months, "month_start")
+        join_calendar(counts, months, "month_start")
         .where(F.col("estimated_rows") >= F.col("month_rows") * (share - tolerance))
         .select("month_start", "employee_id", "month_rows", "estimated_rows")
     )
-
-
-def _frequent_ids(chunk: pa.Table, tolerance: float) -> pa.Table:
-    """Count a chunk's rows per month and id, with all rare ids pooled under a null id."""
-    month, employee = "month_start", "employee_id"
-    months = chunk.group_by(month, use_threads=False).aggregate([([], "count_all")])
-    counts = chunk.group_by([month, employee], use_threads=False).aggregate([([], "count_all")])
-    month_rows = months["count_all"].take(pc.index_in(counts[month], months[month]))
-    frequent = pc.greater(counts["count_all"], pc.multiply(month_rows, tolerance))
-    return (
-        counts.set_column(1, employee, pc.if_else(frequent, counts[employee], None))
-        .group_by([month, employee], use_threads=False)
-        .aggregate([("count_all", "sum")])
-        .rename_columns([month, employee, "rows"])
-    )

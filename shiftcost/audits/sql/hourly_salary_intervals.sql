@@ -4,12 +4,11 @@ WITH departures AS (
     JOIN ${daily_mean_duration} USING (date)
 ), fits AS (
     SELECT year_month, branch_id, count(work_hours) - count(departure) AS imputed_shifts,
-           imputed_shifts * avg(departure) AS shortfall,
-           round(1.959963984540054 * stddev_samp(departure)
-               * sqrt(imputed_shifts + imputed_shifts ** 2 / count(departure)), 2) AS margin
+           imputed_shifts * coalesce(avg(departure), 0) AS shortfall,
+           if(imputed_shifts = 0, 0, round(1.959963984540054 * stddev_samp(departure)
+               * sqrt(imputed_shifts + imputed_shifts ** 2 / count(departure)), 2)) AS margin
     FROM departures
     GROUP BY year_month, branch_id
-    HAVING count(departure) > 1
 ), rates AS (
     SELECT *, list_transform(
         [work_hours + shortfall, work_hours + shortfall + margin, work_hours + shortfall - margin],

@@ -11,7 +11,7 @@ from shiftcost.operators.joins import join_calendar, join_lookup
 from shiftcost.operators.ranking import histogram_with_quantiles
 from shiftcost.operators.shifts import attributable, complete_shifts, measure
 from shiftcost.schemas import BIGINT, DOUBLE, INT, columns
-from shiftcost.sources.stored import StoredTable
+from shiftcost.sources.stored import StoredTable, require_table
 
 # Predicted when the model has been given nothing to learn from.
 STANDARD_SHIFT_SECS = 8 * HOUR
@@ -33,6 +33,12 @@ class DurationModel:
         self.weekdays = StoredTable(spark, root, "duration_weekdays", _WEEKDAYS)
         self.default = StoredTable(spark, root, "duration_default", _DEFAULT)
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "DurationModel":
+        """A model that has been trained before. If there is none, nothing is created."""
+        require_table(spark, root, "duration_habits")
+        return cls(spark, root)
+
     def fit(self, timesheets: DataFrame) -> None:
         """Learn from the measured rows, and replace the stored model."""
         shifts = complete_shifts(attributable(timesheets))

@@ -2,7 +2,9 @@
 
 Dates old enough to be complete show what share of a day's rows is in after so many days. That
 differs by branch, with its clocks and its night work. Each weekday's received hours are scaled up
-by the shares for the ages of its dates, which insurers know as the Cape Cod method.
+by the shares for the ages of its dates, which insurers know as the Cape Cod method. A branch that
+has delivered nothing yet has nothing to scale, and gets the part of its usual hours that it would
+not normally have delivered by now.
 """
 
 from datetime import date
@@ -16,46 +18,60 @@ from shiftcost.operators.facts import condensed_daily_fact
 from shiftcost.operators.joins import join_calendar
 from shiftcost.operators.shifts import arrival_lag_days, branch_members, with_branch
 from shiftcost.operators.snapshots import LAST_30_DAYS, in_window
-from shiftcost.periods import DateRange, add_days, on_dates, received_before
+from shiftcost.periods import add_days, date_literal, received_before
 from shiftcost.sources.scratch import materialize
 
-# The ages, in days, of the work dates to learn from: complete, but recent enough to be typical.
-YOUNGEST_SETTLED, OLDEST_SETTLED = 45, 180
+# A work date of this age, in days, is taken to be complete. All such dates are learned from.
+SETTLED_AGE = 45
+
+# A settled date counts half as much as one that is this many days younger.
+HALF_LIFE_DAYS = 90
 
 # A branch's own delays weigh against the company's as if it had this many typical rows besides.
 _PRIOR_ROWS = 100
 
 
 def expected_hours(timesheets: DataFrame, export: DataFrame, run_date: date) -> DataFrame:
-    """Each branch's hours as received before ``run_date``, and as expected in the end."""
+    """For every branch of the export: its hours as received before ``run_date``, and in the end."""
     arrived = timesheets.where(received_before(run_date))
-    delays = materialize(_settled_rows(arrived, export, run_date))
-    company = delays.groupBy("date").agg((F.sum("rows_in") / F.sum("rows")).alias("typical"))
+    settled = arrived.where(F.col("date") <= date_literal(add_days(run_date, -SETTLED_AGE)))
+    delays = materialize(_settled_rows(settled, export, run_date))
+    company = delays.groupBy("date").agg(
+        F.try_divide(F.sum("rows_in"), F.sum("rows")).alias("typical")
+    )
     days = (
-        _window_hours(arrived, export, run_date)
-        .groupBy("branch_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("date", "hours"))).alias("by_date"))
+        branch_members(export)
+        .select("branch_id")
+        .distinct()
         .withColumn("date", _each_window_date(run_date))
-        .select("branch_id", "date", F.col("by_date")[F.col("date")].alias("hours"))
+        .join(_window_hours(arrived, export, run_date), ["branch_id", "date"], "left")
         .join(delays, ["branch_id", "date"], "left")
     )
     rows_in = F.zeroifnull("rows_in") + F.coalesce("typical", F.lit(1.0)) * _PRIOR_ROWS
     share = rows_in / (F.zeroifnull("rows") + _PRIOR_ROWS)
-    scaled = F.coalesce(F.try_divide("hours", "share"), "hours")
+    days_out = F.sum(1 - F.try_divide("rows_in", "rows")).alias("days_out")
+    scaled = sum_hours(F.coalesce(F.try_divide("hours", "share"), "hours"))
+    from_history = sum_hours(F.col("days_out") * F.col("usual_hours"))
     return (
         join_calendar(days, company, "date", "left")
         .groupBy("branch_id", F.weekday("date"))
-        .agg(sum_hours("hours").alias("hours"), F.avg(share).alias("share"))
+        .agg(sum_hours("hours").alias("hours"), F.avg(share).alias("share"), days_out)
+        .join(_usual_hours(settled, export, run_date), "branch_id", "left")
         .groupBy("branch_id")
-        .agg(sum_hours("hours").alias("received_hours"), sum_hours(scaled).alias("expected_hours"))
+        .agg(
+            F.zeroifnull(sum_hours("hours")).alias("received_hours"),
+            F.coalesce(scaled, from_history, F.lit(0.0)).alias("expected_hours"),
+        )
     )
 
 
 def backtest(timesheets: DataFrame, export: DataFrame, run_date: date) -> DataFrame:
     """The expected hours beside the ``final_hours`` that all rows give."""
     final = _window_hours(timesheets, export, run_date).groupBy("branch_id")
-    return expected_hours(timesheets, export, run_date).join(
-        final.agg(sum_hours("hours").alias("final_hours")), "branch_id"
+    return (
+        expected_hours(timesheets, export, run_date)
+        .join(final.agg(sum_hours("hours").alias("final_hours")), "branch_id", "left")
+        .fillna(0, "final_hours")
     )
 
 
@@ -68,15 +84,27 @@ def _each_window_date(run_date: date) -> Column:
     return F.explode(F.sequence(F.lit(window.first), F.lit(window.last)))
 
 
-def _settled_rows(arrived: DataFrame, export: DataFrame, run_date: date) -> DataFrame:
+def _weight(day: Column | str, run_date: date) -> Column:
+    return F.pow(0.5, (F.datediff(F.lit(run_date), day) - SETTLED_AGE) / HALF_LIFE_DAYS)
+
+
+def _usual_hours(settled: DataFrame, export: DataFrame, run_date: date) -> DataFrame:
+    """Each branch's weighted mean hours per calendar day, from its first settled date on."""
+    per_day = 0.5 ** (1 / HALF_LIFE_DAYS)
+    all_weights = (1 - per_day * _weight(F.min("date"), run_date)) / (1 - per_day)
+    mean = F.sum(F.col("hours") * _weight("date", run_date)) / all_weights
+    days = daily_hours(condensed_daily_fact(settled, export))
+    return days.groupBy("branch_id").agg(mean.alias("usual_hours"))
+
+
+def _settled_rows(settled: DataFrame, export: DataFrame, run_date: date) -> DataFrame:
     """Per branch and date of the window: the settled ``rows``, and the ``rows_in`` at that age."""
-    settled = DateRange(add_days(run_date, -OLDEST_SETTLED), add_days(run_date, -YOUNGEST_SETTLED))
     age = F.datediff(F.lit(run_date), "date")
     rows_in = F.when(F.col("lag") < age, F.col("count")).otherwise(0)
     return (
-        with_branch(arrived.where(on_dates("date", settled)), branch_members(export).distinct())
+        with_branch(settled, branch_members(export).distinct())
         .groupBy("branch_id", arrival_lag_days().alias("lag"))
-        .count()
+        .agg(F.sum(_weight("date", run_date)).alias("count"))
         .withColumn("date", _each_window_date(run_date))
         .groupBy("branch_id", "date")
         .agg(F.sum(rows_in).alias("rows_in"), F.sum("count").alias("rows"))

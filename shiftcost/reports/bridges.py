@@ -11,6 +11,7 @@ from shiftcost.operators.shifts import (
     active_months,
     attributable,
     branch_members,
+    first_work_date,
     last_work_date,
     measure,
 )
@@ -67,14 +68,15 @@ def company_rate(fact: DataFrame) -> DataFrame:
 def branch_payroll(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """Lead from the payroll in one month's report to that in the next, by who came and went.
 
-    Someone is on a month's payroll if they have a shift in it. Those who come onto it were hired
-    that month or else are returning; those who drop off it had resigned or else are idle.
+    Someone is on a month's payroll if they have a shift in it. Those who come onto it are hired if
+    that is their first shift on record, and else returning; those who drop off it had resigned or
+    else are idle. The first month on record has none before it, and so has no bridge.
     """
     month, is_previous = F.col("month_start"), F.col("is_previous")
     was_paid, is_paid = F.col("was_paid"), F.col("is_paid")
     movement = (
         F.when(was_paid & is_paid, "stayed")
-        .when(is_paid & (month_of("hired_on") == month), "hired")
+        .when(F.col("first_month") == month, "hired")
         .when(is_paid, "returned")
         .when(F.col("left_on") < month, "resigned")
         .otherwise("idle")
@@ -88,6 +90,8 @@ def branch_payroll(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
         .where(month <= last_work_date(timesheets))
         .groupBy("employee_id", month)
         .agg(F.bool_or(is_previous).alias("was_paid"), F.bool_or(~is_previous).alias("is_paid"))
+        .withColumn("first_month", F.min(month).over(Window.partitionBy("employee_id")))
+        .where(month > first_work_date(timesheets))
         .join(with_employment(in_a_branch(employees)), "employee_id")
         .groupBy(month, "branch_id")
         .agg(

@@ -1,9 +1,12 @@
--- Every midnight that a shift crosses is made an instant too, so that no step spans two days.
-WITH changes AS (
-    SELECT branch_id, unnest([start_ts, end_ts, date_trunc('day', end_ts)]) AS instant,
-           unnest([1, -1, 0]) AS change
-    FROM ${branch_shifts}
-    WHERE measured_secs > 0
+-- Every midnight that a block crosses is made an instant too, so that no step spans two days.
+WITH latest AS ${timesheets_upsert},
+blocks AS (
+    WITH timesheets AS (SELECT * FROM latest)
+    SELECT * FROM ${overlap_free_hours} JOIN employees USING (employee_id) WHERE branch_id IS NOT NULL
+), changes AS (
+    SELECT branch_id, unnest([block_start, block_end]) AS instant, unnest([1, -1]) AS change FROM blocks
+    UNION ALL
+    SELECT branch_id, unnest(range(block_start::DATE + 1, block_end, INTERVAL 1 DAY)), 0 FROM blocks
 ), steps AS (
     SELECT branch_id, instant, lead(instant) OVER in_order AS until,
            sum(sum(change)) OVER in_order AS running

@@ -7,7 +7,7 @@ WITH paid AS (
 ), people AS (
     SELECT month, branch_id, coalesce(salary, 0) AS pay,
            paid.month IS NOT NULL AS now, paid_before.month IS NOT NULL AS before,
-           coalesce(hired_on BETWEEN month AND last_day(month), false) AS is_new,
+           month = min(month) OVER (PARTITION BY employee_id) AS is_new,
            coalesce(left_on < month, false) AS has_left
     FROM paid
     FULL JOIN paid_before USING (employee_id, month)
@@ -22,4 +22,5 @@ SELECT strftime(month, '%Y-%m') AS year_month, branch_id,
        sum(if(NOT now AND NOT has_left, pay, 0))::BIGINT AS idle,
        sum(if(now, pay, 0))::BIGINT AS closing
 FROM people
+WHERE month > (SELECT min(date) FROM timesheets)
 GROUP BY ALL

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import (
     at_second,
+    dates_through,
     from_clock_seconds,
     month_of,
     to_clock_seconds,
     week_of,
 )
 from shiftcost.functions.punches import DAY, HOUR, MINUTE
-from shiftcost.functions.rounding import hundredths, sum_hours
-from shiftcost.operators.joins import join_calendar
+from shiftcost.functions.rounding import clamp, hundredths, sum_hours
+from shiftcost.operators.joins import join_calendar, join_lookup
 from shiftcost.operators.rates import in_a_branch, label_months, roster
 from shiftcost.operators.shifts import (
     attributable,
+    branch_members,
     branch_shifts,
     complete_shifts,
     dated,
@@ -27,6 +29,7 @@ from shiftcost.operators.shifts import (
     split_at_midnight,
     with_branch,
 )
+from shiftcost.operators.versions import latest_timesheets
 
 NIGHT_ENDS, NIGHT_BEGINS = 6 * HOUR, 22 * HOUR
 QUANTILES = {"p10_secs": 0.1, "p50_secs": 0.5, "p90_secs": 0.9, "p99_secs": 0.99}
@@ -120,16 +123,15 @@ def hourly_staffing(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
-def _staffing_levels(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
-    """The shifts ``running`` in each branch from every ``second`` at which one starts or ends."""
+def _staffing_levels(pieces: DataFrame) -> DataFrame:
+    """The pieces ``running`` in each branch from every ``second`` at which one starts or ends."""
     comings_and_goings = F.array(
         F.struct(F.col("from_secs").alias("second"), F.lit(1).alias("change")),
         F.struct(F.col("to_secs").alias("second"), F.lit(-1).alias("change")),
     )
     in_order = Window.partitionBy(*_BRANCH_DAY).orderBy("second")
     return (
-        split_at_midnight(branch_shifts(timesheets, employees))
-        .select(*_BRANCH_DAY, F.inline(comings_and_goings))
+        pieces.select(*_BRANCH_DAY, F.inline(comings_and_goings))
         .groupBy(*_BRANCH_DAY, "second")
         .agg(F.sum("change").alias("change"))
         .withColumns(
@@ -144,7 +146,7 @@ def _staffing_levels(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
 def daily_peaks(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """The most shifts running at once in each branch and day, and when that first happened."""
     return (
-        _staffing_levels(timesheets, employees)
+        _staffing_levels(split_at_midnight(branch_shifts(timesheets, employees)))
         .groupBy(*_BRANCH_DAY)
         .agg(F.min(F.struct(-F.col("running"), "second", "running")).alias("peak"))
         .select(
@@ -155,8 +157,29 @@ def daily_peaks(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
+def _daily_presence(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
+    """When each person was at their branch on each calendar day, by the latest of their records."""
+    blocks = work_blocks(latest_timesheets(timesheets))
+    members = branch_members(employees)
+    start, end = F.col("block_start"), F.col("block_end")
+
+    def second_of_day(moment: Column) -> Column:
+        days_on = F.datediff(moment.cast("date"), "calendar_date").cast("bigint")
+        clock = F.hour(moment) * HOUR + F.minute(moment) * MINUTE + F.second(moment)
+        return clamp(days_on * DAY + clock, 0, DAY)
+
+    return (
+        join_lookup(
+            blocks, members, ["employee_id"], spread_by=["block_start"], sample_from=timesheets
+        )
+        .withColumn("calendar_date", F.explode(dates_through(start.cast("date"), end.cast("date"))))
+        .withColumns({"from_secs": second_of_day(start), "to_secs": second_of_day(end)})
+        .where(F.col("from_secs") < F.col("to_secs"))
+    )
+
+
 def daily_cover(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
-    """How long each branch was staffed each day, by only one shift, or left empty in between."""
+    """How long each branch was staffed each day, by only one person, or left empty in between."""
     running = F.col("running")
     states = {"staffed_secs": running > 0, "lone_secs": running == 1, "gap_secs": running == 0}
     seconds = (
@@ -165,7 +188,7 @@ def daily_cover(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     )
     day = F.col("calendar_date")
     return (
-        _staffing_levels(timesheets, employees)
+        _staffing_levels(_daily_presence(timesheets, employees))
         .groupBy(*_BRANCH_DAY)
         .agg(
             at_second(day, F.min("second")).alias("opened_at"),
