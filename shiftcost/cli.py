@@ -17,7 +17,9 @@ from shiftcost.periods import DateRange, parse_run_date
 from shiftcost.plans import csv_jobs, personnel
 from shiftcost.plans.current_timesheets import CurrentTimesheets
 from shiftcost.plans.daily import DailyStore, run_backfill, run_daily
+from shiftcost.plans.erasure import RetentionStore, erase_leavers
 from shiftcost.plans.full_refresh import ReportStore, refresh_since, run_full_refresh
+from shiftcost.plans.publication import control_totals
 from shiftcost.plans.requested_ranges import run_requests
 from shiftcost.plans.restatement import restate_since
 from shiftcost.plans.verification import faulty_dates, repair_store
@@ -38,12 +40,22 @@ from shiftcost.streaming.overtime import OvertimeAlerts
 from shiftcost.streaming.salary_history import LiveSalaryHistory
 
 
-def refresh(spark: SparkSession, timesheets: str, employees: str, output: str, since: str):
+def refresh(
+    spark: SparkSession,
+    timesheets: str,
+    employees: str,
+    output: str,
+    since: str,
+    database: str = "",
+):
     """Take rows received from a date on into a partitioned report store, and list the changes."""
     first_day = parse_run_date(since)
     shifts = read_table(spark, timesheets, schemas.TIMESHEETS)
     staff = read_table(spark, employees, schemas.EMPLOYEES)
-    return refresh_since(ReportStore(spark, output, partitioned=True), shifts, staff, first_day)
+    store = ReportStore.open(spark, output, partitioned=True)
+    changes = refresh_since(store, shifts, staff, first_day)
+    store.publish(database)
+    return changes
 
 
 def restate(
@@ -54,12 +66,16 @@ def restate(
     start: str,
     end: str,
     since: str,
+    database: str = "",
 ):
     """Revise a range of daily runs for the rows received from a date on, and list the changes."""
     run_dates, first_day = DateRange.parse(start, end), parse_run_date(since)
     shifts = read_table(spark, timesheets, schemas.TIMESHEETS)
     export = read_employee_export(spark, employee_export)
-    return restate_since(DailyStore(spark, output), shifts, export, run_dates, first_day)
+    store = DailyStore.open(spark, output)
+    changes = restate_since(store, shifts, export, run_dates, first_day)
+    store.publish(database)
+    return changes
 
 
 def verify(
@@ -76,7 +92,7 @@ def verify(
     shifts = read_table(spark, timesheets, schemas.SHIFT_RECORDS)
     export = read_employee_export(spark, employee_export)
     check = repair_store if repair else faulty_dates
-    return check(DailyStore(spark, output), shifts, export, run_dates).orderBy("date")
+    return check(DailyStore.open(spark, output), shifts, export, run_dates).orderBy("date")
 
 
 def run_queue(
@@ -104,7 +120,7 @@ def import_employees(spark: SparkSession, folder: str, output: str, strict: bool
 def export_csv(spark: SparkSession, store: str, output: str, start: str, end: str):
     """Write a daily store's fact and snapshots as CSV files, one set per run date."""
     run_dates = DateRange.parse(start, end)
-    csv_jobs.DailyCsvOutputs(spark, output).export(DailyStore(spark, store), run_dates)
+    csv_jobs.DailyCsvOutputs(spark, output).export(DailyStore.open(spark, store), run_dates)
 
 
 def register(spark: SparkSession, store: str, database: str = "default"):
@@ -124,26 +140,34 @@ def merge_timesheets(spark: SparkSession, timesheets: str, output: str):
 
 def load_employees(spark: SparkSession, batches: str, output: str, initial: str = ""):
     """Load insert batches into the keyed employee table; --initial starts it afresh."""
+    inserts = read_table(spark, batches, schemas.EMPLOYEE_BATCHES)
+    opening = read_table(spark, initial, schemas.EMPLOYEES) if initial else None
     table = personnel.KeyedEmployees(spark, output)
-    if initial:
-        table.create(read_table(spark, initial, schemas.EMPLOYEES))
-    table.load(read_table(spark, batches, schemas.EMPLOYEE_BATCHES))
+    if opening is not None:
+        table.create(opening)
+    table.load(inserts)
 
 
 def merge_employees(spark: SparkSession, changes: str, output: str, initial: str = ""):
     """Apply a personnel change log to the current employees; --initial gives the opening rows."""
-    _apply_changes(spark, personnel.CurrentEmployees(spark, output), changes, initial)
+    _apply_changes(spark, personnel.CurrentEmployees, output, changes, initial)
 
 
 def salary_history(spark: SparkSession, changes: str, output: str, initial: str = ""):
     """Apply a personnel change log to the salary history; --initial gives the opening rows."""
-    _apply_changes(spark, personnel.SalaryHistory(spark, output), changes, initial)
+    _apply_changes(spark, personnel.SalaryHistory, output, changes, initial)
 
 
-def _apply_changes(spark: SparkSession, table, changes: str, initial: str) -> None:
-    if initial:
-        table.seed(read_table(spark, initial, schemas.EMPLOYEES))
-    table.apply(read_table(spark, changes, schemas.EMPLOYEE_CHANGES))
+def _apply_changes(
+    spark: SparkSession, kind: type, output: str, changes: str, initial: str
+) -> None:
+    log = read_table(spark, changes, schemas.EMPLOYEE_CHANGES)
+    opening = read_table(spark, initial, schemas.EMPLOYEES) if initial else None
+    table = kind(spark, output)
+    if opening is not None:
+        table.seed(opening)
+    table.apply(log)
+    table.publish()
 
 
 def clean_export(spark: SparkSession, employee_export: str, timesheets: str, output: str):
@@ -153,6 +177,13 @@ def clean_export(spark: SparkSession, employee_export: str, timesheets: str, out
     personnel.CleanExport(spark, output).rebuild(export, shifts)
 
 
+def retain(spark: SparkSession, timesheets: str, employees: str, store: str):
+    """Fill a retention store with the personal tables and their fact, for erase-leavers."""
+    shifts = read_table(spark, timesheets, schemas.TIMESHEETS)
+    staff = read_table(spark, employees, schemas.EMPLOYEES)
+    RetentionStore(spark, store).fill(shifts, staff)
+
+
 def train_durations(spark: SparkSession, timesheets: str, model: str):
     """Learn shift lengths from the measured rows, and store the model."""
     DurationModel(spark, model).fit(read_table(spark, timesheets, schemas.SHIFT_RECORDS))
@@ -161,7 +192,7 @@ def train_durations(spark: SparkSession, timesheets: str, model: str):
 def fill_durations(spark: SparkSession, timesheets: str, model: str):
     """Predict, from a stored model, the length of every shift that lacks a punch."""
     shifts = read_table(spark, timesheets, schemas.SHIFT_RECORDS)
-    return DurationModel(spark, model).score(incomplete_shifts(shifts))
+    return DurationModel.open(spark, model).score(incomplete_shifts(shifts))
 
 
 def find_patterns(spark: SparkSession, timesheets: str, output: str, clusters: int = 6):
@@ -172,11 +203,20 @@ def find_patterns(spark: SparkSession, timesheets: str, output: str, clusters: i
 
 
 def stream_daily(
-    spark: SparkSession, feed: str, employee_export: str, output: str, as_of: str, every: str = ""
+    spark: SparkSession,
+    feed: str,
+    employee_export: str,
+    output: str,
+    as_of: str,
+    every: str = "",
+    advance: bool = False,
 ):
-    """Keep a daily store current from a folder of arriving timesheet files."""
+    """Keep a daily store current from a folder of arriving timesheet files.
+
+    With --every or --advance, the as-of date moves on to the latest day on which a row arrived.
+    """
     export = read_employee_export(spark, employee_export)
-    _follow(DailyIncrement(spark, output, export, as_of), feed, every)
+    _follow(DailyIncrement(spark, output, export, as_of, advance or bool(every)), feed, every)
 
 
 def stream_monthly(spark: SparkSession, feed: str, employees: str, output: str, every: str = ""):
@@ -219,7 +259,9 @@ def stream_csv(spark: SparkSession, feed: str, output: str, every: str = ""):
 def stream_salary_history(spark: SparkSession, feed: str, output: str, every: str = ""):
     """Keep the salary history current from a folder of arriving personnel changes."""
     changes = parquet_feed(spark, feed, schemas.EMPLOYEE_CHANGES)
-    LiveSalaryHistory(spark, output).start(changes, every).awaitTermination()
+    job = LiveSalaryHistory(spark, output)
+    job.start(changes, every).awaitTermination()
+    job.history.publish()
 
 
 def _follow(job: StreamJob, feed: str, every: str) -> None:
@@ -235,15 +277,19 @@ COMMANDS = {
     "verify": verify,
     "run-requests": run_queue,
     "csv-job": csv_jobs.run_csv_job,
+    "csv-daily": csv_jobs.run_csv_increment,
     "import-timesheets": import_timesheets,
     "import-employees": import_employees,
     "export-csv": export_csv,
     "register": register,
+    "control-totals": control_totals,
     "merge-timesheets": merge_timesheets,
     "load-employees": load_employees,
     "merge-employees": merge_employees,
     "salary-history": salary_history,
     "clean-export": clean_export,
+    "retain": retain,
+    "erase-leavers": erase_leavers,
     "train-durations": train_durations,
     "fill-durations": fill_durations,
     "find-patterns": find_patterns,

@@ -20,9 +20,15 @@ from pyspark.sql import functions as F
 
 from shiftcost.functions.punches import HOUR
 from shiftcost.functions.rounding import divide_half_up, hundredths, round_binary, round_scaled
-from shiftcost.operators.joins import join_calendar, join_lookup, join_repeating_lookup
+from shiftcost.operators.joins import (
+    fits_broadcast,
+    join_calendar,
+    join_lookup,
+    join_repeating_lookup,
+)
 from shiftcost.operators.shifts import dated, measure
 from shiftcost.operators.versions import latest_timesheets
+from shiftcost.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -95,9 +101,18 @@ def with_calendar_parts(rows: DataFrame, day: str = "date") -> DataFrame:
     return rows.withColumns({"year": F.year(day), "month": F.month(day)})
 
 
-def full_fact(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
-    """The fact of the full refresh: join the keyed employees first, then fill durations."""
-    return fill_durations(join_employees(measure(timesheets), employees), FULL_ROUNDING)
+def full_fact(
+    timesheets: DataFrame, employees: DataFrame, scratch: Scratch | None = None
+) -> DataFrame:
+    """The fact of the full refresh: join the keyed employees first, then fill durations.
+
+    The means share the join's shuffle only with a reader of the same few columns. A job that stores
+    the whole fact gives a ``scratch``, so that the shifts are still parsed and shuffled just once.
+    """
+    known = join_employees(measure(timesheets), employees)
+    if scratch and not fits_broadcast(_pay(employees)):
+        known = scratch.keep(known.drop("received_at"))
+    return fill_durations(known, FULL_ROUNDING)
 
 
 def corrected_fact(timesheets: DataFrame, employees: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcost import schemas
-from shiftcost.errors import MalformedRecordError
+from shiftcost.errors import InputError, MalformedRecordError
 from shiftcost.operators.facts import daily_fact
 from shiftcost.operators.snapshots import snapshot_history
 from shiftcost.periods import DateRange, on_dates
@@ -16,7 +16,9 @@ from shiftcost.plans.daily import (
     SNAPSHOT_TABLES,
     DailyStore,
     combined_form,
+    load_work_dates,
     published_form,
+    restate_snapshots,
 )
 from shiftcost.session import run_together
 from shiftcost.sources.csv_input import (
@@ -30,6 +32,7 @@ from shiftcost.sources.csv_input import (
 from shiftcost.sources.csv_output import CsvExport
 from shiftcost.sources.scratch import Scratch
 from shiftcost.sources.stored import StoredTable
+from shiftcost.sources.tables import read_employee_export
 
 
 class CsvImport:
@@ -42,8 +45,8 @@ class CsvImport:
         self.records = StoredTable(spark, root, f"imported_{layout.name}", traced)
         self.quarantine = StoredTable(spark, root, f"quarantined_{layout.name}", QUARANTINE)
 
-    def load(self, lines: DataFrame, *, strict: bool = False) -> None:
-        """Replace both tables. With ``strict``, any rejected line stops the job beforehand."""
+    def load(self, lines: DataFrame, *, strict: bool = False) -> DataFrame:
+        """Replace both tables and return the records. With ``strict``, a rejected line stops it."""
         judged = judge_lines(lines, self.layout)
         rejected = judged.where(~F.col("accepted"))
         if strict and (line := rejected.first()):
@@ -53,6 +56,7 @@ class CsvImport:
             partial(self.records.overwrite, judged.where("accepted")),
             partial(self.quarantine.overwrite, rejected),
         )
+        return self.records.read()
 
     def verdicts(self) -> DataFrame:
         """One row per stored line: its values if it was accepted, else the reason."""
@@ -78,9 +82,11 @@ class DailyCsvOutputs:
 
     def export(self, store: DailyStore, run_dates: DateRange) -> None:
         """Write what a daily store holds for these run dates."""
-        self._write_fact(store.fact.read(run_dates.shifted(-1)), run_dates)
-        for window, output in self.histories.items():
-            output.write(store.histories[window].read(run_dates), F.col("last_update"), run_dates)
+        run_together(
+            self.spark,
+            partial(self._write_fact, store.fact.read(run_dates.shifted(-1)), run_dates),
+            partial(self._write_snapshots, store.snapshots(run_dates), run_dates),
+        )
 
     def compute(self, timesheets: DataFrame, export: DataFrame, run_dates: DateRange) -> None:
         """Write the outputs of these run dates, starting from an empty history, with no store."""
@@ -134,14 +140,69 @@ def process_lines(
     strict: bool = False,
 ) -> DailyCsvOutputs:
     """Import both kinds of line under ``output``, and compute the outputs from those accepted."""
+    records = import_lines(timesheet_lines, employee_lines, output, strict=strict)
+    outputs = DailyCsvOutputs(timesheet_lines.sparkSession, output)
+    outputs.compute(*records, run_dates)
+    return outputs
+
+
+def run_csv_increment(
+    spark: SparkSession,
+    timesheet_folder: str,
+    store: str,
+    output: str,
+    run_date: date | str,
+    *,
+    through: date | str = "",
+    employee_folder: str = "",
+    employee_table: str = "",
+    strict: bool = False,
+    database: str = "",
+) -> DailyCsvOutputs:
+    """Add yesterday from raw CSV files to the history in ``store``, and deliver the run as CSV.
+
+    Args:
+        through: The last of a range of run dates that begins with ``run_date``.
+        employee_folder: Raw personnel CSV files. Give either this or ``employee_table``.
+        employee_table: The export, imported or keyed, by name or path.
+    """
+    run_dates = DateRange.parse(run_date, through or run_date)
+    if bool(employee_folder) == bool(employee_table):
+        raise InputError("give either a folder of personnel files or a personnel table")
+    lines = read_lines(spark, timesheet_folder)
+    if employee_table:
+        export = read_employee_export(spark, employee_table)
+        shifts = CsvImport(spark, store, TIMESHEET_LAYOUT).load(lines, strict=strict)
+    else:
+        shifts, export = import_lines(
+            lines, read_lines(spark, employee_folder), store, strict=strict
+        )
+    history, outputs = DailyStore(spark, store), DailyCsvOutputs(spark, output)
+    deliver_runs(history, outputs, shifts, export, run_dates)
+    history.publish(database)
+    return outputs
+
+
+def deliver_runs(
+    store: DailyStore,
+    outputs: DailyCsvOutputs,
+    timesheets: DataFrame,
+    export: DataFrame,
+    run_dates: DateRange,
+) -> None:
+    """Replace these runs in the store, which supplies earlier dates, and then in the outputs."""
+    load_work_dates(store, timesheets, export, run_dates.shifted(-1))
+    restate_snapshots(store, run_dates)
+    outputs.export(store, run_dates)
+
+
+def import_lines(
+    timesheet_lines: DataFrame, employee_lines: DataFrame, root: str, *, strict: bool = False
+) -> list[DataFrame]:
+    """Import both kinds of line under ``root``, and return the accepted shifts and employees."""
     spark = timesheet_lines.sparkSession
-    shifts = CsvImport(spark, output, TIMESHEET_LAYOUT)
-    staff = CsvImport(spark, output, EMPLOYEE_LAYOUT)
-    run_together(
+    return run_together(
         spark,
-        partial(shifts.load, timesheet_lines, strict=strict),
-        partial(staff.load, employee_lines, strict=strict),
+        partial(CsvImport(spark, root, TIMESHEET_LAYOUT).load, timesheet_lines, strict=strict),
+        partial(CsvImport(spark, root, EMPLOYEE_LAYOUT).load, employee_lines, strict=strict),
     )
-    outputs = DailyCsvOutputs(spark, output)
-    outputs.compute(shifts.records.read(), staff.records.read(), run_dates)
-    return outputs

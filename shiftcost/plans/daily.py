@@ -27,7 +27,7 @@ from shiftcost.operators.snapshots import (
 from shiftcost.periods import DateRange, add_days, dates_around, on_dates, parse_run_date
 from shiftcost.session import run_together
 from shiftcost.sources.scratch import Scratch
-from shiftcost.sources.stored import StoredTable
+from shiftcost.sources.stored import StoredTable, require_table
 from shiftcost.sources.tables import read_employee_export, read_table
 
 FACT_TABLE = "fact_timesheets_daily"
@@ -50,6 +50,17 @@ class DailyStore:
             for window, (name, schema) in SNAPSHOT_TABLES.items()
         }
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "DailyStore":
+        """A store that a job has written before. If there is none, nothing is created."""
+        require_table(spark, root, FACT_TABLE)
+        return cls(spark, root)
+
+    def publish(self, database: str) -> None:
+        """Show the tables to SQL users as they are now, if a database is named."""
+        for table in (self.fact, *self.histories.values()) if database else ():
+            table.register(database)
+
     def fact_behind(self, run_dates: Collection[date]) -> DataFrame:
         """The stored fact rows that any snapshot of these run dates can see."""
         return self.fact.read(dates_around(run_dates, -LONGEST_PUBLISHED_WINDOW, -1))
@@ -67,13 +78,18 @@ def run_daily(
     run_date: date | str,
     *,
     strict: bool = False,
+    database: str = "",
 ) -> DailyStore:
-    """Load the day before ``run_date`` into the store at ``output`` and publish its snapshots."""
+    """Load the day before ``run_date`` into the store at ``output`` and publish its snapshots.
+
+    With a ``database``, SQL users find the three tables there, current after every run.
+    """
     run_date = parse_run_date(run_date)
     shifts = read_table(spark, timesheets, schemas.SHIFT_RECORDS)
     export = read_employee_export(spark, employee_export)
     store = DailyStore(spark, output)
     run_day(store, shifts, export, run_date, strict=strict)
+    store.publish(database)
     return store
 
 
@@ -86,6 +102,7 @@ def run_backfill(
     end: date | str,
     *,
     strict: bool = False,
+    database: str = "",
 ) -> DailyStore:
     """Leave the store as daily runs from ``start`` through ``end`` would, in one pass."""
     run_dates = DateRange.parse(start, end)
@@ -94,6 +111,7 @@ def run_backfill(
     store = DailyStore(spark, output)
     load_work_dates(store, shifts, export, run_dates.shifted(-1), strict=strict)
     restate_snapshots(store, run_dates)
+    store.publish(database)
     return store
 
 

@@ -11,9 +11,11 @@ from shiftcost.operators.shifts import require_valid_punches
 from shiftcost.operators.versions import changed_rows
 from shiftcost.periods import month_label, on_dates, received_before
 from shiftcost.sources.scratch import Scratch
-from shiftcost.sources.stored import StoredTable, partition_values
+from shiftcost.sources.stored import StoredTable, partition_values, require_table
 from shiftcost.sources.tables import read_table
 
+FACT_TABLE = "fact_timesheets_full"
+
 _REPORT_KEY = ("year_month", "branch_id")
 _REPORT_FIGURES = ("salary", "work_hours", "salary_per_hour")
 
@@ -32,7 +34,7 @@ class ReportStore:
         self.fact = StoredTable(
             spark,
             root,
-            "fact_timesheets_full",
+            FACT_TABLE,
             schemas.FULL_FACT,
             partition_by=("date",) if partitioned else (),
         )
@@ -45,6 +47,17 @@ class ReportStore:
             order_by=("branch_id",) if partitioned else _REPORT_KEY,
         )
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, partitioned: bool = False) -> "ReportStore":
+        """A store that a full refresh has written before. If there is none, nothing is created."""
+        require_table(spark, root, FACT_TABLE)
+        return cls(spark, root, partitioned)
+
+    def publish(self, database: str) -> None:
+        """Show the tables to SQL users as they are now, if a database is named."""
+        for table in (self.fact, self.report) if database else ():
+            table.register(database)
+
 
 def run_full_refresh(
     spark: SparkSession,
@@ -54,13 +67,18 @@ def run_full_refresh(
     *,
     strict: bool = False,
     partitioned: bool = False,
+    database: str = "",
 ) -> ReportStore:
-    """Replace the fact and then the report under ``output``, from tables given by name or path."""
+    """Replace the fact and then the report under ``output``, from tables given by name or path.
+
+    With a ``database``, SQL users find both tables there, current after every run.
+    """
     shifts = read_table(spark, timesheets, schemas.SHIFT_RECORDS)
     staff = read_table(spark, employees, schemas.EMPLOYEES)
     store = ReportStore(spark, output, partitioned)
     rebuild_fact(store, shifts, staff, strict=strict)
     rebuild_report(store)
+    store.publish(database)
     return store
 
 
@@ -70,7 +88,8 @@ def rebuild_fact(
     """Replace the stored fact. With ``strict``, a malformed punch stops the job beforehand."""
     if strict:
         require_valid_punches(timesheets)
-    store.fact.overwrite(full_fact(timesheets, employees))
+    with Scratch(store.spark) as scratch:
+        store.fact.overwrite(full_fact(timesheets, employees, scratch))
 
 
 def rebuild_report(store: ReportStore) -> None:
@@ -89,8 +108,9 @@ def refresh_since(
     if not store.partitioned:
         raise ValueError("only a partitioned store can be refreshed in part")
     dates = partition_values(timesheets.where(~received_before(since)), "date")
-    rebuilt = full_fact(timesheets.where(on_dates("date", dates)), employees)
-    store.fact.replace_partitions(rebuilt, dates)
+    with Scratch(store.spark) as scratch:
+        rebuilt = full_fact(timesheets.where(on_dates("date", dates)), employees, scratch)
+        store.fact.replace_partitions(rebuilt, dates)
 
     months = {month_label(day) for day in dates if day}
     month_dates = {day for day in store.fact.partitions() if day and month_label(day) in months}

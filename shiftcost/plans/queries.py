@@ -7,18 +7,22 @@ it a dry run: nothing that is published elsewhere changes.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shiftcost import schemas
 from shiftcost.operators.queries import RUN_DATE
 from shiftcost.operators.snapshots import LAST_30_DAYS, MONTH_TO_DATE, RateWindow
 from shiftcost.periods import DateRange, add_days, parse_run_date, received_before
 from shiftcost.plans import csv_jobs, daily, full_refresh, personnel
 from shiftcost.plans.current_timesheets import CurrentTimesheets
+from shiftcost.plans.erasure import RetentionStore
+from shiftcost.plans.publication import control_totals
 from shiftcost.plans.requested_ranges import run_requests
 from shiftcost.plans.restatement import restate_since
 from shiftcost.plans.verification import verify_fact
 from shiftcost.sources.csv_input import EMPLOYEE_LAYOUT, TIMESHEET_LAYOUT
 from shiftcost.sources.scratch import Scratch
-from shiftcost.sources.tables import Inputs
+from shiftcost.sources.tables import Inputs, conform
 
 BACKFILL_START, BACKFILL_END = "2019-08-01", "2020-01-01"
 
@@ -161,6 +165,74 @@ def daily_job_from_csv(
     return outputs.snapshots()
 
 
+def daily_increment_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2019-07-02",
+    run_dates: tuple[str, ...] = ("2020-03-14", "2020-03-15", "2020-03-16", "2020-03-15"),
+) -> DataFrame:
+    """The snapshot files of single CSV runs on a history since ``start``, as read back.
+
+    From the second of those runs on, the export has been reduced to one row per id.
+    """
+    first, *later = map(parse_run_date, run_dates)
+    data, root = Inputs(spark, data_dir), Scratch(spark).path
+    shifts, export = csv_jobs.import_lines(data.timesheet_lines, data.employee_lines, root)
+    outputs = csv_jobs.DailyCsvOutputs(spark, f"{root}/delivered")
+
+    def run(staff: DataFrame, dates: DateRange) -> None:
+        csv_jobs.deliver_runs(daily.DailyStore(spark, root), outputs, shifts, staff, dates)
+
+    run(export, DateRange.parse(start, add_days(first, -1)))
+    run(export, DateRange(first, first))
+    cleaned = personnel.CleanExport(spark, root)
+    cleaned.rebuild(conform(export, schemas.EMPLOYEES, "imported employees"), shifts)
+    for day in later:
+        run(cleaned.keyed.read(), DateRange(day, day))
+    return outputs.snapshots()
+
+
+def publish_sql_tables(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2019-07-02",
+    first_round: str = "2020-03-01",
+    end: str = "2020-03-16",
+) -> DataFrame:
+    """What SQL users find in the five named tables after each of two rounds of both jobs."""
+    data, scratch = Inputs(spark, data_dir), Scratch(spark)
+    database, early = scratch.name.replace("-", "_"), f"{scratch.path}/early"
+    data.timesheets.where(received_before(parse_run_date(first_round))).write.parquet(early)
+
+    def run_round(number: int, timesheets: str, *run_dates: str) -> DataFrame:
+        full = timesheets, data.path("employees"), f"{scratch.path}/full"
+        by_day = timesheets, data.path("employee_export"), f"{scratch.path}/daily", *run_dates
+        full_refresh.run_full_refresh(spark, *full, database=database)
+        daily.run_backfill(spark, *by_day, database=database)
+        found = control_totals(spark, database)
+        return scratch.keep(found.select(F.lit(number).alias("round_no"), "*"))
+
+    names = {"name": database, "place": f"{scratch.full_path()}/database"}
+    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :place", args=names)
+    try:
+        before = run_round(1, early, start, first_round)
+        return before.unionByName(run_round(2, data.path("timesheets"), first_round, end))
+    finally:
+        spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", args=names)
+
+
+def leaver_data_erasure(
+    spark: SparkSession, data_dir: str, cut_offs: tuple[str, ...] = ("2019-10-01", "2020-01-01")
+) -> DataFrame:
+    """The monthly report as rebuilt once former employees' personal rows have been erased."""
+    data = Inputs(spark, data_dir)
+    store = RetentionStore(spark, Scratch(spark).path)
+    store.fill(data.timesheets, data.employees)
+    for cut_off in map(parse_run_date, cut_offs):
+        store.erase(cut_off)
+    return store.report()
+
+
 def scan_employees_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw personnel line with its typed values, or the reason why it was quarantined."""
     imported = csv_jobs.CsvImport(spark, Scratch(spark).path, EMPLOYEE_LAYOUT)
@@ -204,7 +276,7 @@ def employees_upsert(spark: SparkSession, data_dir: str, pieces: int = 2) -> Dat
     employees.seed(data.employees)
     for piece in personnel.log_pieces(data.employee_changes, pieces):
         employees.apply(piece)
-    return employees.read()
+    return employees.publish()
 
 
 def employee_salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +285,7 @@ def employee_salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = personnel.SalaryHistory(spark, Scratch(spark).path)
     history.seed(data.employees)
     history.apply(data.employee_changes)
-    return history.read()
+    return history.publish()
 
 
 def employee_export_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from shiftcost.operators.shifts import last_work_date
 from shiftcost.operators.snapshots import LAST_30_DAYS
 from shiftcost.periods import DateRange
 from shiftcost.reports import bridges, cost, timekeeping, workforce, working_time
+from shiftcost.reports.retroactive_pay import pay_differences
 from shiftcost.sources.csv_input import EMPLOYEE_LAYOUT, TIMESHEET_LAYOUT, judge_lines
 from shiftcost.sources.scratch import materialize
 from shiftcost.sources.tables import Inputs
@@ -106,6 +107,12 @@ def transfers_and_raises(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridges.personnel_moves(_personnel_log(Inputs(spark, data_dir)))
 
 
+def retroactive_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pay owed or overpaid for each month because a change was entered after it took effect."""
+    data = Inputs(spark, data_dir)
+    return pay_differences(data.employees, data.employee_changes, data.change_entries)
+
+
 def hourly_salary_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company-wide monthly salary per hour by years of service."""
     data = Inputs(spark, data_dir)

@@ -29,6 +29,7 @@ EMPLOYEE_EXPORT = columns(columns(employe_id=BIGINT), PERSONNEL_VALUES)
 EMPLOYEE_BATCHES = columns(columns(batch_id=BIGINT), EMPLOYEES)
 CHANGE_KEYS = columns(change_id=BIGINT, employee_id=BIGINT, effective_date=DATE, is_removal=BOOLEAN)
 EMPLOYEE_CHANGES = columns(CHANGE_KEYS, PERSONNEL_VALUES)
+CHANGE_ENTRIES = columns(change_id=BIGINT, entered_at=TIMESTAMP)
 
 FILE_LINES = columns(line_id=BIGINT, file_name=STRING, line_no=BIGINT, line_text=STRING)
 RUN_REQUESTS = columns(request_id=BIGINT, start_date=STRING, end_date=STRING)

@@ -16,6 +16,7 @@ from shiftcost.functions.dates import parse_date
 from shiftcost.functions.punches import is_punch
 from shiftcost.operators.columns import evaluate_once
 from shiftcost.sources.scratch import Scratch
+from shiftcost.sources.tables import existing
 
 # A field holds no comma or quote, but may be wrapped in one pair of quotes.
 _FIELD_PATTERN = '(?:"[^",]*+"|[^",]*+)'
@@ -76,7 +77,9 @@ EMPLOYEE_LAYOUT = Layout(
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file in the folder, with its file name and line number."""
-    return number_lines(locate_lines(spark.read.text(folder)), Scratch(spark))
+    with existing(folder):
+        text = spark.read.text(folder)
+    return number_lines(locate_lines(text), Scratch(spark))
 
 
 def locate_lines(text: DataFrame) -> DataFrame:

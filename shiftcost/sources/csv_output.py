@@ -1,4 +1,4 @@
-"""Dated CSV outputs: ``<table>/run_key=<yyyyMMdd>/<table>_<yyyyMMdd>_<n>.csv``.
+"""Dated CSV outputs: one folder of files for each run date, ``<table>/run_key=<yyyyMMdd>``.
 
 Every file starts with a header, and every field that is not a number is quoted. Spark's CSV writer
 can only quote all fields or as few as possible, and writes nothing for a date without rows, so
@@ -7,8 +7,7 @@ lines are rendered by expressions and written as text.
 
 import math
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
-from itertools import accumulate, groupby
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +17,9 @@ from shiftcost import schemas
 from shiftcost.functions.dates import compact_date
 from shiftcost.periods import DateRange, date_literal
 from shiftcost.session import shuffle_partitions
-from shiftcost.sources.files import Folder
 
 ROWS_PER_FILE = 2_000_000
 
-_RENAMES_AT_ONCE = 16
-
 # Doubling a quote is the only escape. Left open, the second escape character would be NUL.
 _DIALECT = {
     "header": True,
@@ -49,7 +45,7 @@ class CsvExport:
         self.name = name
         self.schema = schema
         self.rows_per_file = rows_per_file
-        self._folder = Folder(spark, f"{root}/{name}")
+        self.path = f"{root}/{name}"
 
     def write(self, rows: DataFrame, run_date: Column, run_dates: DateRange) -> None:
         """Replace the output of every run date in the range, also of those without rows.
@@ -91,28 +87,15 @@ class CsvExport:
             .option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", 0)
             .partitionBy("run_key")
-            .text(self._folder.path, compression="none")
+            .text(self.path, compression="none")
         )
-        self._name_files(run_dates)
 
     def read(self) -> DataFrame:
         """All outputs, each row with its ``run_key``. Only empty text changes: it becomes null."""
         schema = schemas.columns(self.schema, run_key=schemas.STRING)
-        rows = self.spark.read.options(**_DIALECT).csv(self._folder.path, schema)
+        rows = self.spark.read.options(**_DIALECT).csv(self.path, schema)
         return rows.select("run_key", *self.schema.names)
 
-    def _name_files(self, run_dates: DateRange) -> None:
-        """Rename the parts, many at a time: on an object store each rename is a slow request."""
-        keys = ",".join(day.isoformat().replace("-", "") for day in run_dates)
-        parts = sorted(self._folder.glob(f"run_key={{{keys}}}/part-*"))
-        names = (
-            f"{folder}/{self.name}_{folder.removeprefix('run_key=')}_{number}.csv"
-            for folder, paths in groupby(parts, key=lambda path: path.split("/")[0])
-            for number, _ in enumerate(paths)
-        )
-        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-            list(pool.map(self._folder.rename, parts, names))
-
 
 def _per_run(values: Iterable[int]) -> Column:
     """Look up a row's ``run_no`` in a list with one number per run date."""

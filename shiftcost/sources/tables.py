@@ -1,17 +1,22 @@
 """Input tables, read by catalog name or Parquet path and checked against a declared schema."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shiftcost import schemas
-from shiftcost.errors import SchemaError
+from shiftcost.errors import MissingInputError, SchemaError
 
 # Pairs of (stored type, declared type) that convert without loss.
 _LOSSLESS = {("tinyint", "bigint"), ("smallint", "bigint"), ("int", "bigint"), ("date", "string")}
 
+_ABSENT = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
 
 def conform(rows: DataFrame, schema: StructType, label: str) -> DataFrame:
     """Select the declared columns in order, or fail with a list of all that do not fit."""
@@ -27,16 +32,32 @@ def conform(rows: DataFrame, schema: StructType, label: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{n}` AS {kind}) AS `{n}`" for n, kind in declared.items()))
 
 
+@contextmanager
+def existing(location: str) -> Iterator[None]:
+    """Report an absent input as the caller's fault, which no retry will cure."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() not in _ABSENT:
+            raise
+        raise MissingInputError(f"there is nothing to read at {location}") from None
+
+
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read a table. A location with a slash is a Parquet path; any other is a catalog name."""
-    rows = spark.read.parquet(location) if "/" in location else spark.table(location)
+    """Read a table. A location with a slash is a Parquet path; any other is a catalog name.
+
+    The employee key is accepted in the personnel system's spelling as well.
+    """
+    with existing(location):
+        rows = spark.read.parquet(location) if "/" in location else spark.table(location)
+    if "employee_id" in schema.names and "employee_id" not in rows.columns:
+        rows = rows.withColumnRenamed("employe_id", "employee_id")
     return conform(rows, schema, location)
 
 
 def read_employee_export(spark: SparkSession, location: str) -> DataFrame:
-    """Read the personnel export, with its key spelled as in every other table."""
-    export = read_table(spark, location, schemas.EMPLOYEE_EXPORT)
-    return export.withColumnRenamed("employe_id", "employee_id")
+    """Read the personnel export: as delivered, as imported from CSV, or once it has a key."""
+    return read_table(spark, location, schemas.EMPLOYEES)
 
 
 @dataclass
@@ -69,6 +90,10 @@ class Inputs:
     def employee_changes(self) -> DataFrame:
         return read_table(self.spark, self.path("employee_changes"), schemas.EMPLOYEE_CHANGES)
 
+    @cached_property
+    def change_entries(self) -> DataFrame:
+        return read_table(self.spark, self.path("change_entries"), schemas.CHANGE_ENTRIES)
+
     @cached_property
     def timesheet_lines(self) -> DataFrame:
         return read_table(self.spark, self.path("timesheet_lines"), schemas.FILE_LINES)
