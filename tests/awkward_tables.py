@@ -58,7 +58,7 @@ REQUESTS = [
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
-    """Write all eight input tables."""
+    """Write all nine input tables."""
     rng = random.Random(seed)
     timesheets = _timesheets(rng)
     export = [(rng.choice([None, *range(1, 34)]), *_values(rng)) for _ in range(45)]
@@ -72,6 +72,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         "timesheet_lines": (schemas.FILE_LINES, _lines(rng, [row[:5] for row in timesheets])),
         "employee_lines": (schemas.FILE_LINES, _lines(rng, export)),
         "run_requests": (schemas.RUN_REQUESTS, [(n, *texts) for n, texts in enumerate(REQUESTS)]),
+        "change_entries": (schemas.CHANGE_ENTRIES, _entries(rng)),
     }
     for name, (schema, rows) in tables.items():
         pq.write_table(arrow_table(schema, rng.sample(rows, len(rows))), folder / f"{name}.parquet")
@@ -131,6 +132,11 @@ def _changes(rng: random.Random) -> list[tuple]:
     return changes + changes[:10]
 
 
+def _entries(rng: random.Random) -> list[tuple]:
+    times = [None, "2019-07-01", "2020-01-31 23:59:59", "2020-02-01", "2020-03-01", "2020-06-15"]
+    return [(rng.randrange(130), rng.choice(times)) for _ in range(170)]
+
+
 def _lines(rng: random.Random, records: list[tuple]) -> list[tuple]:
     """The records as lines of three CSV files, one line in five of them damaged."""
     damage = (

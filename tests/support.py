@@ -5,14 +5,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,12 @@ from shiftcost import schemas
 _FROM_TEXT = {schemas.DATE: date.fromisoformat, schemas.TIMESTAMP: datetime.fromisoformat}
 
 
+class Write(NamedTuple):
+    table: str
+    plan: str
+    rows: int
+
+
 class Stop(Exception):
     """Raised by a test to end a job half-way."""
 
@@ -97,6 +105,23 @@ def rewritten_folders(folder, files_before: set[str]) -> set[str]:
     return {str(Path(file).parent) for file in files_under(folder) ^ files_before}
 
 
+@contextmanager
+def recording_writes() -> Iterator[list[Write]]:
+    """Collect every Parquet write that is made in the block, from any thread."""
+    writes, original = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str, *arguments, **options) -> None:
+        plan, before = plan_of(writer._df), set(Path(path).rglob("part-*"))
+        original(writer, path, *arguments, **options)
+        added = set(Path(path).rglob("part-*")) - before
+        writes.append(
+            Write(Path(path).name, plan, sum(pq.read_metadata(f).num_rows for f in added))
+        )
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield writes
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run the query, and return the physical plan that it ended up with."""
     rows.collect()

@@ -38,7 +38,22 @@ SCENARIOS = {
     "keyed_employees": ["load-employees --batches {employee_batches} --output {out}"],
     "current_employees": [f"merge-employees {CHANGES}"],
     "salary_log": [f"salary-history {CHANGES}"],
-    "keyed_export": [f"clean-export {DAILY}"],
+    "keyed_export": [
+        f"clean-export {DAILY}",
+        "daily --timesheets {timesheets} --employee-export {out}/keyed_export --output {out} "
+        "--run-date 2020-02-02",
+        "csv-daily --timesheet-folder {csv} --employee-table {out}/keyed_export --store {out} "
+        "--output {out}/csv --run-date 2020-02-02",
+    ],
+    "totals": [
+        f"full-refresh {FULL} --database published",
+        f"daily {DAILY} --run-date 2020-02-02 --database published",
+        "control-totals --database published --save {out}/totals",
+    ],
+    "fact_timesheets_full": [
+        "retain --timesheets {timesheets} --employees {employees} --store {out}",
+        "erase-leavers --store {out} --cut-off 2020-04-01",
+    ],
     "filled": [
         "train-durations --timesheets {timesheets} --model {out}",
         "fill-durations --timesheets {timesheets} --model {out} --save {out}/filled",
@@ -104,6 +119,25 @@ def test_a_faulty_request_is_explained_and_writes_nothing(spark, locations, root
     assert not Path(root).exists()
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        f"export-csv --store {{out}}/mistyped --output {{out}}/csv {RANGE}",
+        "fill-durations --timesheets {timesheets} --model {out}/mistyped",
+        f"verify {DAILY} {RANGE}",
+        f"refresh {FULL} --since 2020-04-01",
+        "erase-leavers --store {out} --cut-off 2020-01-01",
+        "full-refresh --timesheets {out}/mistyped --employees {employees} --output {out}",
+        "load-employees --batches mistyped --initial {employees} --output {out}",
+        "csv-daily --timesheet-folder {csv} --employee-folder {out}/mistyped --store {out} "
+        "--output {out}/csv --run-date 2020-02-02",
+    ],
+)
+def test_an_absent_input_is_refused_before_anything_is_written(spark, locations, root, line):
+    assert main([word.format(out=root, **locations) for word in line.split()]) == 2
+    assert not Path(root).exists()
+
+
 def test_every_query_is_documented():
     page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert [name for name in all_queries() if f"- `{name}`: " not in page] == []

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shiftcost.cli import main
 from shiftcost.errors import MalformedRecordError
 from shiftcost.periods import DateRange
 from shiftcost.plans.csv_jobs import CsvImport, DailyCsvOutputs, run_csv_job
@@ -65,9 +66,9 @@ def test_outputs_quote_text_only_and_exist_for_runs_without_rows(spark, tmp_path
     export_notes(spark, tmp_path, [(1, 'a "b"', "2020-01-01", 8.5), (2, None, "2020-01-03")])
     header = '"id","note","day","amount"\n'
     folder = tmp_path / "notes"
-    assert {name: (folder / name).read_text() for name in files_under(folder)} == {
-        "run_key=20200101/notes_20200101_0.csv": header + '1,"a ""b""","2020-01-01",8.5\n',
-        "run_key=20200102/notes_20200102_0.csv": header,
+    assert {name.split("/")[0]: (folder / name).read_text() for name in files_under(folder)} == {
+        "run_key=20200101": header + '1,"a ""b""","2020-01-01",8.5\n',
+        "run_key=20200102": header,
     }
 
 
@@ -79,7 +80,7 @@ def test_a_rerun_replaces_its_own_outputs_only(spark, tmp_path):
 
 def test_a_large_run_of_identical_rows_is_dealt_into_files_that_each_have_a_header(spark, tmp_path):
     export = export_notes(spark, tmp_path, [(1, "copy", "2020-01-01")] * 600, rows_per_file=100)
-    files = (tmp_path / "notes" / "run_key=20200101").glob("*.csv")
+    files = (tmp_path / "notes" / "run_key=20200101").glob("part-*")
     tables = [list(csv.DictReader(file.read_text().splitlines())) for file in files]
     assert len(tables) == 6
     assert all(80 <= len(rows) <= 120 for rows in tables)
@@ -114,3 +115,25 @@ def test_the_file_to_file_job_equals_an_exported_backfill(spark, example, tmp_pa
     assert bag(outputs.snapshots()) == bag(exported.snapshots()) == bag(store.snapshots())
     quarantine = CsvImport(spark, root, TIMESHEET_LAYOUT).quarantine.read()
     assert bag(quarantine, "file_name", "line_no", "line_text") == {("b.csv", 8, "1;2;3"): 1}
+
+
+def test_daily_runs_from_csv_files_equal_one_job_over_their_range(spark, tmp_path, root):
+    shifts = write_file(tmp_path / "shifts" / "a.csv", "header", TIMESHEETS)
+    staff = write_file(tmp_path / "staff" / "all.csv", '"employe_id"', EXPORT)
+    days = "2020-01-31", "2020-02-01", "2020-02-02"
+    tables = f"--timesheets {root}/imported_timesheets --employee-export {root}/imported_employees"
+    files = f"--timesheet-folder {shifts} --employee-folder {staff} --store {root}/carried"
+    commands = [
+        f"import-timesheets --folder {shifts} --output {root}",
+        f"import-employees --folder {staff} --output {root}",
+        *(f"daily {tables} --output {root} --run-date {day}" for day in days),
+        f"export-csv --store {root} --output {root}/exported --start {days[0]} --end {days[-1]}",
+        *(f"csv-daily {files} --output {root}/delivered --run-date {day}" for day in days),
+    ]
+    assert {main(command.split()) for command in commands} == {0}
+
+    whole = run_csv_job(spark, shifts, staff, f"{root}/whole", days[0], days[-1])
+    for route in ("exported", "delivered"):
+        outputs = DailyCsvOutputs(spark, f"{root}/{route}")
+        assert bag(outputs.fact.read()) == bag(whole.fact.read())
+        assert bag(outputs.snapshots()) == bag(whole.snapshots())

@@ -1,7 +1,7 @@
 """Every query that has a plain-SQL definition must return exactly what that definition says."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,9 +9,10 @@ import pytest
 
 from shiftcost.catalog import all_queries
 from shiftcost.definitions import has_sql_definition, sql_definition
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, plan_of, recording_writes, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql_definition(name)}
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,13 @@ def empty_data(awkward_data, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, large_scale, sample_data, awkward_data, empty_data):
+def writes():
+    with recording_writes() as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, large_scale, sample_data, awkward_data, empty_data, writes):
     """The selected cases, run several at a time: on tables this small, one leaves cores idle."""
     settings = {
         "sample": (spark, str(sample_data / "sf0.001")),
@@ -37,7 +44,8 @@ def runs(request, spark, large_scale, sample_data, awkward_data, empty_data):
         return rows.toArrow(), plan_of(rows), folder
 
     selected = (item for item in request.session.items if item.module is request.module)
-    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    chosen = (item.callspec.params for item in selected if hasattr(item, "callspec"))
+    cases = [(params["name"], params["tables"]) for params in chosen]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -49,4 +57,9 @@ def test_query_matches_its_definition(runs, name, tables):
     result, plan, folder = runs[name, tables].result()
     assert_same_rows(result, run_sql(folder, sql_definition(name)))
     assert result.num_rows or tables != "awkward"
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not UNSCALABLE.search(plan)
+
+
+def test_the_plans_that_those_queries_wrote_with_scale_too(runs, writes):
+    wait(runs.values())
+    assert [write.table for write in writes if UNSCALABLE.search(write.plan)] == []

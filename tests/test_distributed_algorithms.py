@@ -17,7 +17,15 @@ from shiftcost.operators.joins import join_lookup, join_repeating_lookup
 from shiftcost.schemas import BIGINT, DOUBLE, columns
 from shiftcost.sources.scratch import materialize
 from shiftcost.sources.tables import Inputs
-from tests.support import arrow_table, assert_same_rows, bag, frame, plan_of, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    bag,
+    frame,
+    plan_of,
+    recording_writes,
+    run_sql,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -116,6 +124,32 @@ def test_batch_verdicts_equal_trying_them_one_by_one(spark, walk_limit):
     assert outcome == {(batch, batch in accepted): 1 for batch in batches}
 
 
+def test_doubling_a_chain_of_batches_about_doubles_the_rows_written(spark):
+    def rows_written(length: int) -> int:
+        chain = [(n, n + k) for n in range(length) for k in (0, 1)]
+        tables = frame(spark, schemas.EMPLOYEE_BATCHES, chain), frame(spark, schemas.EMPLOYEES, [])
+        with recording_writes() as writes:
+            verdicts = judge_batches(*tables, claims_per_range=100)
+        assert verdicts.where("reason IS NULL AND batch_id % 2 = 0").count() == length // 2
+        return sum(write.rows for write in writes)
+
+    assert rows_written(400) < 2.5 * rows_written(200)
+
+
+def test_a_branch_that_shares_default_punches_is_compared_as_one(spark, monkeypatch):
+    days, staff = [f"2020-01-{day}" for day in range(10, 16)], range(300)
+    defaults = [(0, id_, day, "9:0:0", "17:0:0") for id_ in staff for day in days[:5]]
+    in_pairs = [(0, id_, days[5], f"8:{id_ // 120}:{id_ // 2 % 60}", "17:0:0") for id_ in staff]
+
+    def refuse(punches, min_dates):
+        raise MemoryError(f"a tile of {len(punches)} punches")
+
+    monkeypatch.setattr(buddy_punching, "_compare_tile", refuse)
+    timesheets = frame(spark, schemas.TIMESHEETS, defaults + in_pairs)
+    groups = punch_groups(timesheets, frame(spark, schemas.EMPLOYEES, [(n, 1) for n in staff]), 5)
+    assert bag(groups, "group_id", "group_size", "partners") == {(0, 300, 299): 300}
+
+
 def test_buddy_groups_stay_exact_among_crowds_and_identical_punchers(spark, tmp_path):
     rng = random.Random(4)
     shifts = [

@@ -9,6 +9,7 @@ from shiftcost import schemas
 from shiftcost.definitions import sql_definition
 from shiftcost.errors import MalformedRecordError
 from shiftcost.plans.current_timesheets import CurrentTimesheets
+from shiftcost.plans.full_refresh import run_full_refresh
 from shiftcost.plans.personnel import (
     CleanExport,
     CurrentEmployees,
@@ -23,14 +24,14 @@ from tests.support import (
     bag,
     files_under,
     frame,
-    plan_of,
+    recording_writes,
     rewritten_folders,
     run_sql,
     stopping_at,
 )
 
 
-def test_a_record_whose_date_is_corrected_leaves_its_old_month(spark, root):
+def test_a_record_whose_date_is_corrected_leaves_its_old_date(spark, root):
     first = [
         (1, 1, "2020-01-31", "9:0:0", "17:0:0", "2020-02-01 00:00"),
         (2, 1, "2020-03-01", "9:0:0", "17:0:0", "2020-03-02 00:00"),
@@ -46,13 +47,10 @@ def test_a_record_whose_date_is_corrected_leaves_its_old_month(spark, root):
     current.merge(frame(spark, schemas.TIMESHEETS, [correction, first[0]]))
 
     assert bag(current.read().where("timesheet_id = 1")) == {correction: 1}
-    assert rewritten_folders(current.table.path, before) == {
-        "work_month=2020-01-01",
-        "work_month=2020-02-01",
-    }
+    assert rewritten_folders(current.table.path, before) == {"date=2020-01-31", "date=2020-02-01"}
 
 
-def test_a_small_merge_leaves_the_other_records_of_its_month_unshuffled(spark, root):
+def test_a_small_merge_leaves_the_other_records_of_its_date_unshuffled(spark, root):
     ids = random.Random(8).sample(range(10**15), 9000)
     rows = [(id_, 1, "2020-01-31", "9:0:0", None, "2020-02-01 00:00") for id_ in ids]
     newer = (ids[0], 1, "2020-01-31", "9:0:0", "17:0:0", "2020-02-02 00:00")
@@ -61,12 +59,42 @@ def test_a_small_merge_leaves_the_other_records_of_its_month_unshuffled(spark, r
     current.merge(frame(spark, schemas.TIMESHEETS, rows))
 
     small = materialize(frame(spark, schemas.TIMESHEETS, [newer, older]).coalesce(1))
-    merged, _ = current.merged_months(small)
-    assert "LeftAnti" in plan_of(merged)
-    current.merge(small)
+    with recording_writes() as writes:
+        current.merge(small)
+    assert "LeftAnti" in writes[-1].plan
     assert bag(current.read(), "checkout") == {(None,): 8999, ("17:0:0",): 1}
 
 
+def test_a_one_row_merge_writes_its_own_date_once(spark, root):
+    rows = [(n, 1, f"2020-01-{n % 30 + 1:02}", None, None, "2020-02-01 00:00") for n in range(300)]
+    current = CurrentTimesheets(spark, root)
+    current.merge(frame(spark, schemas.TIMESHEETS, rows))
+    with recording_writes() as writes:
+        current.merge(frame(spark, schemas.TIMESHEETS, [(*rows[0][:5], "2020-02-02 00:00")]))
+    assert [(w.table, w.rows) for w in writes if w.rows > 1] == [("current_timesheets", 10)]
+
+
+@pytest.mark.parametrize("kind", [CurrentEmployees, SalaryHistory])
+def test_one_change_writes_only_its_own_employee(spark, root, kind):
+    table = kind(spark, root, buckets=2)
+    table.seed(frame(spark, schemas.EMPLOYEES, [(id_, 10, 500) for id_ in range(100)]))
+    before = files_under(root)
+    with recording_writes() as writes:
+        table.apply(frame(spark, schemas.EMPLOYEE_CHANGES, [(1, 7, "2020-03-01", False, 10, 600)]))
+    assert max(write.rows for write in writes) == 1
+    assert before <= files_under(root)
+    assert bag(table.publish().where("salary = 600"), "employee_id") == {(7,): 1}
+
+
+def test_a_refresh_from_the_current_employees_leaves_out_removed_people(spark, example, root):
+    employees = CurrentEmployees(spark, root)
+    employees.seed(example.employees)
+    employees.apply(frame(spark, schemas.EMPLOYEE_CHANGES, [(1, 1, "2020-03-01", True, 10, 1)]))
+    employees.publish()
+    store = run_full_refresh(spark, example.path("timesheets"), f"{root}/current_employees", root)
+    assert set(bag(store.fact.read(), "employee_id")) == {(2,), (3,), (4,), (6,), (7,)}
+
+
 def test_the_change_log_may_be_applied_backwards_and_twice(spark, awkward_data, root):
     data = Inputs(spark, awkward_data)
     employees = CurrentEmployees(spark, root, buckets=3)
@@ -85,7 +113,7 @@ def test_a_back_dated_change_revises_stored_periods(spark, root):
     restates_the_same_pay = (1, 1, "2020-03-01", False, 10, 500)
     earlier_raise = (2, 1, "2020-01-01", False, 10, 600)
     for change in (restates_the_same_pay, earlier_raise):
-        with stopping_at(history.table, "replace_partitions"):
+        with stopping_at(history.revisions, "append"):
             history.apply(frame(spark, schemas.EMPLOYEE_CHANGES, [change]))
         history.apply(frame(spark, schemas.EMPLOYEE_CHANGES, [change]))
 
@@ -97,16 +125,18 @@ def test_a_back_dated_change_revises_stored_periods(spark, root):
     ]
 
 
-def test_batches_are_stored_whole_or_rejected_with_a_reason(spark, root):
+@pytest.mark.parametrize("step", ["prepare", "replace_partitions"])
+def test_batches_are_stored_whole_or_rejected_with_a_reason_once(spark, root, step):
     batches = {1: [1, 2], 2: [3, None], 3: [4, 4], 4: [2, 5], 5: [5, 6], 6: [6, 7]}
     rows = [(batch, id_) for batch, ids in batches.items() for id_ in ids]
     table = KeyedEmployees(spark, root)
     table.create(frame(spark, schemas.EMPLOYEES, [(1,)]))
-    with stopping_at(table.table, "replace_partitions"):
+    with stopping_at(table.table, step):
         table.load(frame(spark, schemas.EMPLOYEE_BATCHES, rows))
     assert table.read().count() == 1
 
     table = KeyedEmployees(spark, root)
+    table.load(frame(spark, schemas.EMPLOYEE_BATCHES, rows))
     stored = {(1, None): 1, (2, 4): 1, (5, 4): 1, (6, 6): 1, (7, 6): 1}
     assert bag(table.read(), "employee_id", "batch_id") == stored
     assert bag(table.rejected.read(), "batch_id", "reason") == {
@@ -115,8 +145,9 @@ def test_batches_are_stored_whole_or_rejected_with_a_reason(spark, root):
         (3, "employee_id repeated within the batch"): 2,
         (5, "employee_id stored by an earlier batch"): 2,
     }
+    files = files_under(root)
     table.load(frame(spark, schemas.EMPLOYEE_BATCHES, rows))
-    assert bag(table.read(), "employee_id", "batch_id") == stored
+    assert files_under(root) == files
 
 
 def test_the_initial_rows_must_satisfy_the_key(spark, root):

@@ -3,13 +3,16 @@
 import re
 from datetime import date
 
+from shiftcost.audits.queries import approx_shared_badges
 from shiftcost.operators.facts import condensed_daily_fact, daily_fact, full_fact
+from shiftcost.operators.queries import sort_report
 from shiftcost.operators.rates import monthly_report
 from shiftcost.operators.snapshots import LAST_30_DAYS, in_window, snapshot_history, snapshots_on
 from shiftcost.plans.daily import run_backfill
+from shiftcost.plans.full_refresh import ReportStore, rebuild_fact
 from shiftcost.sources.scratch import materialize
 from shiftcost.sources.tables import Inputs
-from tests.support import bag, final_plan
+from tests.support import bag, final_plan, recording_writes
 
 
 def scans(plan: str) -> list[str]:
@@ -50,6 +53,29 @@ def test_the_means_and_the_report_share_one_shuffle_of_the_shifts(large_scale, a
     assert sum("checkin" in scan for scan in scans(plan)) == 1
 
 
+def test_rebuilding_the_fact_reads_and_shuffles_the_shifts_once(large_scale, awkward_data, root):
+    data = Inputs(large_scale, awkward_data)
+    with recording_writes() as writes:
+        rebuild_fact(ReportStore(large_scale, root), data.timesheets, data.employees)
+    joined, filled = (write.plan for write in writes)
+    assert sum("checkin" in scan for scan in scans(joined)) == 1
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", filled) == ["date"]
+
+
+def test_the_published_report_is_in_order_of_month_and_branch(large_scale, awkward_data):
+    keys = [
+        (row.year_month, row.branch_id) for row in sort_report(large_scale, awkward_data).collect()
+    ]
+    assert len(keys) > 10
+    assert keys == sorted(keys)
+
+
+def test_shared_badges_are_counted_in_one_scan_without_python(spark, awkward_data):
+    plan = final_plan(approx_shared_badges(spark, awkward_data))
+    assert len(scans(plan)) == 1
+    assert not re.search("Python|Arrow", plan)
+
+
 def test_a_snapshot_lists_only_the_files_of_its_window(example, root):
     inputs = example.path("timesheets"), example.path("employee_export")
     store = run_backfill(example.spark, *inputs, root, "2020-01-31", "2020-02-02")

@@ -69,6 +69,12 @@ def test_registering_again_shows_sql_users_the_latest_rows(spark, root):
             assert bag(read_table(spark, table.name, SCHEMA)) == bag(table.read())
 
 
+def test_a_name_that_stands_for_another_store_is_not_taken_over(spark, root):
+    StoredTable(spark, f"{root}/one", "contested_sums", SCHEMA).register("default")
+    with pytest.raises(SchemaError, match="already names"):
+        StoredTable(spark, f"{root}/other", "contested_sums", SCHEMA).register("default")
+
+
 def test_an_update_that_stops_while_swapping_is_completed_on_the_next_open(spark, root):
     table = MutableTable(spark, root, "sums", SCHEMA, ("day",))
     table.update(frame(spark, SCHEMA, [(FIRST, 1), (SECOND, 2)]), {FIRST, SECOND})

@@ -1,6 +1,7 @@
 """Streaming jobs under disorder and restarts, and what they publish between batches."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from shiftcost import schemas
 from shiftcost.definitions import sql_definition
 from shiftcost.errors import RunDateError
+from shiftcost.operators.joins import estimated_bytes
 from shiftcost.sources.tables import Inputs
 from shiftcost.streaming.arrival_lag import ArrivalLag
 from shiftcost.streaming.attendance_board import AttendanceBoard
@@ -24,7 +26,7 @@ from shiftcost.streaming.missing_punches import MissingPunchAlerts
 from shiftcost.streaming.monthly_report import MonthlyReport
 from shiftcost.streaming.overtime import OvertimeAlerts
 from shiftcost.streaming.salary_history import LiveSalaryHistory
-from tests.support import Stop, arrow_table, assert_same_rows, bag, run_sql
+from tests.support import Stop, arrow_table, assert_same_rows, bag, files_under, run_sql
 from tests.worked_example import TIMESHEETS
 
 
@@ -189,14 +191,63 @@ def test_raw_files_are_ingested_with_their_line_numbers(spark, landing, root):
     }
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_data, tmp_path, root):
-    by_date = str(tmp_path / "by_date")
-    Inputs(spark, awkward_data).timesheets.write.partitionBy("date").parquet(by_date)
-    job = TimesheetDedup(spark, root)
-    with mock.patch("shiftcost.streaming.job.Scratch", side_effect=Stop):
-        records = job.replay(by_date, schemas.TIMESHEETS, F.col("timesheet_id"), deliveries=3)
-    assert job.records.partitions() == {0, 1, 2}
-    assert_same_rows(records, run_sql(awkward_data, sql_definition("stream_timesheet_dedup")))
+@pytest.fixture(scope="module")
+def replays(spark, awkward_data, tmp_path_factory):
+    """Every job, fed a table of many files in three deliveries; several jobs at a time."""
+    data = Inputs(spark, awkward_data)
+
+    def replay(name: str, folder: Path):
+        table = getattr(data, SOURCES.get(name, "timesheets"))
+        table.repartition(7).write.parquet(str(folder / "input"))
+        size = estimated_bytes(spark.read.parquet(str(folder / "input")))
+        job = JOBS[name](data, str(folder / "store"))
+        rows = job.replay(
+            str(folder / "input"), table.schema, F.col(table.columns[0]), size // 3 + 1
+        )
+        return rows.toArrow(), files_under(folder / "store" / "_checkpoints" / job.name / "commits")
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(replay, name, tmp_path_factory.mktemp(name)) for name in JOBS}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_table_of_many_files_is_replayed_in_deliveries_of_bounded_size(
+    replays, awkward_data, name
+):
+    rows, batches = replays[name].result()
+    assert batches == {"0", "1", "2"}
+    assert_same_rows(rows, run_sql(awkward_data, sql_definition(name)))
+
+
+@pytest.mark.parametrize("name", ["stream_branch_daily_hours", "stream_timesheet_dedup"])
+def test_what_is_new_does_not_depend_on_the_clock(example, root, name):
+    plan = JOBS[name](example, root).transform(example.timesheets)._jdf.queryExecution().analyzed()
+    assert "current_" not in plan.toString()
+
+
+def test_a_late_row_reads_only_its_own_landed_date(spark, example, root, deliver):
+    job = DailyIncrement(spark, root, example.employee_export, "2020-02-03")
+    deliver(job, TIMESHEETS)
+    with mock.patch.object(job.landed, "read", wraps=job.landed.read) as read:
+        deliver(job, [(13, 1, "2020-01-31", "9:0:0", "10:0:0", "2020-02-03 00:00")])
+    files = [
+        file for call in read.call_args_list for file in job.landed.read(*call.args).inputFiles()
+    ]
+    assert {file.split("/")[-3] for file in files} == {"date=2020-01-31"}
+
+
+def test_a_running_stream_publishes_the_next_day_without_a_restart(spark, example, landing, root):
+    job = DailyIncrement(spark, root, example.employee_export, "2020-01-30", advance=True)
+    query, published = job.start(parquet_feed(spark, str(landing)), every="0 seconds"), []
+    try:
+        for number, record in enumerate([TIMESHEETS[0], TIMESHEETS[4], TIMESHEETS[6]]):
+            pq.write_table(arrow_table(schemas.TIMESHEETS, [record]), landing / "_hidden")
+            (landing / "_hidden").rename(landing / f"{number}.parquet")
+            query.processAllAvailable()
+            published.append(set(bag(job.result(), "last_update", "work_hours")))
+    finally:
+        query.stop()
+    assert published == [set(), {("2020-01-31", 8)}, {("2020-01-31", 8), ("2020-02-01", 16.12)}]
 
 
 def test_state_is_restored_from_a_whole_snapshot_as_well(spark, root, deliver):
