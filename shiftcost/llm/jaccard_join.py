@@ -232,9 +232,8 @@ class GroupedPrefixJoin:
         sizes = F.col("size") + F.col("other_size")
         return overlap * (self._over + self._under) >= sizes * self._over
 
-    @staticmethod
-    def _components_of(links: DataFrame) -> DataFrame:
-        components = connected_components(links, *links.columns)
+    def _components_of(self, links: DataFrame) -> DataFrame:
+        components = connected_components(links, *links.columns, self._work)
         return components.withColumnRenamed("node", "text_no")
 
 

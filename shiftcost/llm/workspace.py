@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftcost.llm.columns import digest, whole_text
+from shiftcost.session import shuffle_partitions
 from shiftcost.sources.scratch import SHORT_LIVED, Scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_INPUT_BYTES_PER_FILE = 4 << 20
+
 
 class Workspace(Scratch):
     """Scratch space for tables of the corpus's own order of size.
@@ -23,7 +26,7 @@ class Workspace(Scratch):
         before = settings.get(_RELEASE_SHUFFLES)
         settings.set(_RELEASE_SHUFFLES, "true")
         try:
-            return super().keep(rows)
+            return super().keep(_in_few_files(rows))
         finally:
             settings.set(_RELEASE_SHUFFLES, before)
 
@@ -58,3 +61,16 @@ def distinct_texts(docs: DataFrame, work: Workspace) -> DataFrame:
         )
     )
     return work.keep(texts.withColumn("text_no", F.monotonically_increasing_id()))
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a step's result if it would otherwise be written as a great many tiny files.
+
+    A session is sized for the corpus, and later steps often read a small fraction of that. The step
+    itself keeps all of its tasks.
+    """
+    spark = rows.sparkSession
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(k).stats().sizeInBytes()) for k in range(inputs.size()))
+    files = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_FILE)
+    return rows.repartition(files) if 10 * files <= shuffle_partitions(spark) else rows
