@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shiftcost.llm.columns import digest, restore, set_aside, whole_text
 from shiftcost.llm.shingles import screen_texts, shingle_sets
-from shiftcost.llm.workspace import Workspace, distinct_texts, store
+from shiftcost.llm.workspace import Workspace, distinct_texts, store, texts_named_in
 from shiftcost.operators.components import connected_components
 
 _SIGNATURE_WORDS = 8
@@ -67,7 +67,7 @@ def _texts_with_components(docs: DataFrame, width: int, threshold: float) -> Dat
     with Workspace(docs.sparkSession) as work:
         texts = distinct_texts(docs, work)
         sizes = screen_texts(texts, width, similarity, work)
-        hopeful = texts.join(sizes.where("may_link"), "text_no", "left_semi")
+        hopeful = texts_named_in(texts, sizes.where("may_link"), work)
         sets = work.keep(shingle_sets(hopeful, width))
         components = GroupedPrefixJoin(sets, similarity, work).components()
         linked = work.keep(texts.select("text_no", "doc_id").join(components, "text_no"))

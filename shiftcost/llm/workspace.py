@@ -63,6 +63,18 @@ def distinct_texts(docs: DataFrame, work: Workspace) -> DataFrame:
     return work.keep(texts.withColumn("text_no", F.monotonically_increasing_id()))
 
 
+def texts_named_in(texts: DataFrame, rows: DataFrame, work: Workspace) -> DataFrame:
+    """The texts whose ``text_no`` is that of any of the rows.
+
+    Numbers are dense, so the rows shrink to a bit per text. That is small enough for Spark to
+    broadcast, and so to leave the texts where they lie, for a corpus many times as large.
+    """
+    block, bit = F.shiftright("text_no", 6), F.expr("shiftleft(1L, CAST(text_no & 63 AS INT))")
+    bitmap = rows.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("named"))
+    marked = work.look_up(texts.withColumn("block", block), bitmap, "block")
+    return marked.where(F.col("named").bitwiseAND(bit) != 0).select(texts.columns)
+
+
 def _in_few_files(rows: DataFrame) -> DataFrame:
     """Gather a step's result if it would otherwise be written as a great many tiny files.
 
