@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftcost.operators.joins import join_lookup
+from shiftcost.operators.joins import estimated_bytes, join_lookup
+from shiftcost.session import shuffle_partitions
 from shiftcost.sources.scratch import Scratch
 
 _POINTERS = "node bigint, parent bigint"
+_STORED_BYTES_PER_TASK = 4 << 20
 
 
 def connected_components(
@@ -26,7 +28,7 @@ def connected_components(
     scratch = scratch or Scratch(edges.sparkSession)
     pointers = _downward(edges, left, right)
     while True:
-        pointers = scratch.keep(pointers.distinct().mapInArrow(_contract, _POINTERS))
+        pointers = scratch.keep(_in_tasks(pointers).mapInArrow(_contract, _POINTERS))
         if _all_stars(pointers):
             break
         pointers = _small_star(scratch.keep(_large_star(pointers)))
@@ -45,6 +47,13 @@ def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return label
 
 
+def _in_tasks(pointers: DataFrame) -> DataFrame:
+    """Give tasks as many edges as they can hold, since each contracts only those that it sees."""
+    tasks = estimated_bytes(pointers) // _STORED_BYTES_PER_TASK + 1
+    is_small = tasks < shuffle_partitions(pointers.sparkSession)
+    return pointers.repartition(tasks) if is_small else pointers.distinct()
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace one task's edges by a pointer from each node to the lowest it reaches among them."""
     ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
