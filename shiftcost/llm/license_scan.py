@@ -98,7 +98,7 @@ def _matches_by_start(rules: Sequence[Rule]) -> Column:
     words = F.col("words")
 
     def with_passage(start: Column) -> Column:
-        passage = F.array_join(F.slice(words, start + 1, MAX_MATCH_WORDS), " ")
+        passage = F.array_join(_around(words, start, 0, MAX_MATCH_WORDS - 1), " ")
         return F.struct(start.alias("start"), passage.alias("passage"))
 
     def matches_at(place: Column) -> Column:
@@ -141,7 +141,12 @@ def _unsuppressed(matches: Column) -> Column:
                 from_right & (other.end > own.end) & (other.priority > own.priority)
             )
 
-        first = F.greatest(place - MAX_MATCH_WORDS, F.lit(0)) + 1
-        return ~F.exists(F.slice(matches, first, 2 * MAX_MATCH_WORDS + 1), suppresses)
+        return ~F.exists(_around(matches, place, MAX_MATCH_WORDS, MAX_MATCH_WORDS), suppresses)
 
     return F.filter(matches, survives)
+
+
+def _around(items: Column, place: Column, before: int, after: int) -> Column:
+    """The items near one place. Within a lambda, ``slice`` would copy the whole array each time."""
+    ends = F.greatest(place - before, F.lit(0)), F.least(place + after, F.size(items) - 1)
+    return F.transform(F.sequence(*ends), lambda index: F.get(items, index))

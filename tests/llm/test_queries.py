@@ -101,17 +101,18 @@ def test_verdicts_agree_with_labels_that_were_not_learned_from(spark, sample_dat
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folders):
-    docs = corpora.with_clashing_columns(corpora.documents(spark, corpora.unruly_rows()))
+    rows = [*corpora.unruly_rows(), (30, f"{corpora.text(1, 120)} and a few words more")]
+    docs = corpora.with_clashing_columns(corpora.documents(spark, rows))
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = store(stage(spark, docs, folders["awkward"]))
         kept[name] = bag(docs, "doc_id")
-    assert kept["toxicity"].total() == len(corpora.unruly_rows())
+    assert kept["toxicity"].total() == len(rows)
     assert kept["toxicity"] - kept["exact_dedup"] == {
         (2,): 1, (7,): 1, (8,): 1, (20,): 2, (None,): 2
     }
-    assert kept["exact_dedup"] - kept["near_dedup"] == {(5,): 1, (9,): 1}
+    assert kept["exact_dedup"] - kept["near_dedup"] == {(5,): 1, (30,): 1}
     assert set(kept["mixing"]) < set(kept["near_dedup"]) and max(kept["mixing"].values()) == 3
     assert bag(docs.where("piece = 0"), "doc_id") == kept["mixing"]
 
