@@ -94,7 +94,9 @@ class GroupedPrefixJoin:
         self._over, self._under = similarity.as_integer_ratio()
         self._members = work.keep(self._with_prefixes())
         groups = self._members.groupBy("group", "size", "n_shared", "prefix")
-        self._groups = work.keep(groups.agg(F.min("text_no").alias("leader")))
+        self._groups = work.keep(
+            groups.agg(F.min("text_no").alias("leader"), F.count("*").alias("n_members"))
+        )
         self._postings = work.keep(self._useful_postings())
 
     def components(self) -> DataFrame:
@@ -153,13 +155,13 @@ class GroupedPrefixJoin:
         """
         postings = self._groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
         postings = postings.selectExpr(
-            "shingle", "group", "leader", "size", "n_shared - place AS rest"
+            "shingle", "group", "leader", "n_members", "size", "n_shared - place AS rest"
         )
         smallest = postings.groupBy("shingle").agg(
-            F.min("size").alias("other_size"), F.count("*").alias("n")
+            F.min("size").alias("other_size"), F.sum("n_members").alias("n")
         )
         sized = self._work.look_up(postings, smallest.where(F.col("n") > 1).drop("n"), "shingle")
-        return sized.where(self._is_enough(F.col("rest"))).drop("other_size")
+        return sized.where(self._is_enough(F.col("rest"))).drop("other_size", "n_members")
 
     def _pairs_with_hubs(self, postings: DataFrame, preference: Column) -> DataFrame:
         """Pair each group's leader with that of the most preferred group of each prefix shingle."""

@@ -53,6 +53,13 @@ def test_drifting_texts_match_brute_force(large_scale, width, threshold):
     assert bag(result, *RESULT) == expected
 
 
+def test_members_of_a_lone_group_are_linked_even_if_their_leader_is_unlike_them(spark):
+    endings = numbered(0, 7, "a"), numbered(1, 8, "a"), numbered(0, 7, "b")
+    rows = [(k, f"{numbered(0, 3, f'rare{k // 3}-')} {endings[k % 3]}") for k in range(90)]
+    result = with_similarity_components(documents(spark, rows), width=1)
+    assert set(bag(result, *RESULT)) == {(k, 10, k - (k % 3 == 1)) for k in range(90)}
+
+
 def test_a_crowd_of_near_copies_takes_few_comparisons(large_scale):
     story = prose(0, 200)
     rows = [(k, " ".join([*story[: k % 200], f"x{k}", *story[k % 200 + 1 :]])) for k in range(1500)]
