@@ -22,7 +22,9 @@ def test_the_payroll_bridge_adds_up_and_ends_at_the_monthly_report(spark, awkwar
     rows = bridges.branch_payroll(data.timesheets, data.employees).toPandas().set_index(key)
     assert rows.eval("opening + hired + returned - resigned - idle == closing").all()
     report = monthly_report(full_fact(data.timesheets, data.employees)).toPandas().set_index(key)
-    assert not rows.closing.sub(report.salary.fillna(0), fill_value=0).any()
+    payroll = report.salary.fillna(0)
+    assert not rows.opening["2019-08"].sub(payroll["2019-07"], fill_value=0).any()
+    assert not rows.closing.sub(payroll.drop("2019-07", level=0), fill_value=0).any()
 
 
 def test_work_moving_to_a_dearer_branch_is_a_mix_effect_only(spark):
@@ -38,8 +40,8 @@ def test_work_moving_to_a_dearer_branch_is_a_mix_effect_only(spark):
 def test_cover_tells_lone_work_and_gaps_apart_across_midnight(spark, example):
     shifts = [
         (0, 1, "2020-02-03", "08:00:00", "12:00:00"),
-        (0, 2, "2020-02-03", "11:00:00", "13:00:00"),
-        (0, 1, "2020-02-03", "23:00:00", "02:00:00"),
+        (1, 2, "2020-02-03", "11:00:00", "13:00:00"),
+        (2, 1, "2020-02-03", "23:00:00", "02:00:00"),
     ]
     cover = working_time.daily_cover(frame(spark, schemas.TIMESHEETS, shifts), example.employees)
     assert sorted(bag(cover.drop("branch_id", "calendar_date"))) == [
