@@ -33,6 +33,17 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(folder))
         return sorted(child for child in names if not child.startswith((".", "_")))
 
+    def any_child(self, name: str) -> str | None:
+        """One visible entry of a subfolder, relative to this folder. The others are not fetched."""
+        listing = self._fs.listStatusIterator(self._locate(name))
+        while listing.hasNext():
+            if not (child := listing.next().getPath().getName()).startswith((".", "_")):
+                return f"{name}/{child}"
+        return None
+
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._locate(name))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a Hadoop glob pattern, relative to this folder."""
         depth = pattern.count("/") + 1

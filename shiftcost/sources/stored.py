@@ -117,13 +117,13 @@ class StoredTable:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``.
 
         Spark leaves a partition alone when it gets no new rows. File names are unique per write,
-        so a partition that still has its old files afterwards is one of those.
+        so a partition that still has an old file afterwards is one of those.
         """
         existing = [p for p in self.partitions() if p in partitions] if partitions else []
-        old_files = {partition: self._files(partition) for partition in existing}
+        old_files = {p: self._root.any_child(self._partition_folder(p)) for p in existing}
         self._replace(self._arrange(rows, len(partitions)))
-        for partition, files in old_files.items():
-            if self._files(partition) == files:
+        for partition, file in old_files.items():
+            if file and self._root.exists(file):
                 no_rows = self.read(()).drop(*self.partition_by)
                 no_rows.write.mode("overwrite").parquet(self._partition_path(partition))
 
@@ -201,9 +201,6 @@ class StoredTable:
     def _partition_path(self, partition) -> str:
         return f"{self._root.path}/{self._partition_folder(partition)}"
 
-    def _files(self, partition) -> list[str]:
-        return self._root.children(self._partition_folder(partition))
-
 
 def tables_in(spark: SparkSession, root: str) -> list[StoredTable]:
     """Every table that has been declared in a store."""
@@ -225,7 +222,6 @@ def require_table(spark: SparkSession, root: str, name: str) -> None:
 class PendingUpdate:
     """The new content of some partitions, written out in full but not yet in the table."""
 
-    rows: DataFrame
     partitions: Collection
     folder: OwnFolder
 
@@ -260,7 +256,7 @@ class MutableTable(StoredTable):
         folder = OwnFolder(self.spark, self._pending)
         writer = self._arrange(rows).write.options(**SHORT_LIVED)
         writer.parquet(folder.path, "append", list(self.partition_by))
-        return PendingUpdate(self._read_pending(folder.name), partitions, folder)
+        return PendingUpdate(partitions, folder)
 
     def commit(self, update: PendingUpdate) -> None:
         partitions = [self._format_partition(partition) for partition in update.partitions]
