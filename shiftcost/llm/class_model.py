@@ -29,6 +29,9 @@ _ENDING_BYTES, _ENDINGS = 3, 1024
 # A word needs this many occurrences to show a class of its own.
 _MIN_CLUSTERED_COUNT = 20
 
+# No more words than this can each make up one in so many tokens. Only those are ranked by count.
+_MAX_RANKED = 1 << 25
+
 # Within a class, each seen word gives up part of a count, which is enough for two unseen words.
 DISCOUNT, UNSEEN_COUNT = 0.5, 0.25
 
@@ -89,8 +92,10 @@ def train_class_model(
         raise ValueError("the model needs a class for the end mark and one for words")
     texts = docs.select(whole_text().cast("binary").alias("text"))
     word_counts = store(_count(texts, _word_hashes).withColumnRenamed("key", "word"))
-    top = word_counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word")
-    top = top.limit(max(max_broadcast, max_clustered)).toArrow()
+    n_words, n_occurrences = word_counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    n_common = max(max_broadcast, max_clustered, 1)
+    ranked = word_counts.where(F.col("count") > max(1, n_occurrences // max(_MAX_RANKED, n_common)))
+    top = ranked.orderBy(F.desc("count"), "word").limit(n_common).toArrow()
     common = pd.Series(top["count"].to_numpy(), top["word"].to_numpy())
     clustered = common.index[common >= _MIN_CLUSTERED_COUNT][:max_clustered].copy(deep=True)
     n_units = 1 + _ENDINGS + len(clustered)
@@ -103,7 +108,7 @@ def train_class_model(
         f"CAST(key DIV {n_units} AS INT) AS left", f"CAST(key % {n_units} AS INT) AS right", "count"
     )
     classes, transitions = cluster_units(bigrams, n_units, n_classes, max_rounds)
-    n_types = word_counts.count() + int(transitions.any())
+    n_types = n_words + int(transitions.any())
     return ClassModel(word_counts, common, len(clustered), classes, transitions, n_types)
 
 

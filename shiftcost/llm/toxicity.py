@@ -73,17 +73,10 @@ def train_toxicity_model(
             example and feature.
         rank: The length of a term's vector. With 0 the model is a logistic regression.
     """
-    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
-    drawn = (
-        known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
     with Workspace(docs.sparkSession) as work:
         examples = work.keep(
             docs.select("doc_id", whole_text().cast("binary").alias("text"))
-            .join(F.broadcast(work.keep(drawn)), "doc_id")
+            .join(F.broadcast(_drawn_labels(docs, labels, max_examples, work)), "doc_id")
             .groupBy("doc_id", "toxic")
             .agg(F.max("text").alias("text"))
         )
@@ -111,6 +104,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score() < threshold)
 
 
+def _drawn_labels(docs: DataFrame, labels: DataFrame, limit: int, work: Workspace) -> DataFrame:
+    """The labels of the ``limit`` labelled documents whose ids hash lowest."""
+    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
+    known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    usable = work.keep(known.join(docs.select("doc_id").distinct(), "doc_id"))
+    # Only some more than the limit are ranked, however many labels there are.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = usable.where(draw * usable.count() <= 2 * limit + 100)
+    return work.keep(likely.orderBy(draw, "doc_id").limit(limit))
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The terms whose presence depends most clearly on the label (Dunning, 1993)."""
     n_all, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
