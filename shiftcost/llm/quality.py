@@ -11,18 +11,20 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftcost.llm.columns import WORD, indexes, restore, set_aside, whole_text, words_of
+from shiftcost.llm.columns import WORD, restore, set_aside, whole_text, words_of
 from shiftcost.operators.columns import evaluate_once
 
 # A character belongs to the first class that matches it, or else to one more for all others.
 CHARACTER_CLASSES = {
+    "space": " ",
     "lower": r"[a-z]",
-    "space": r"[\x20\x09-\x0D]",
+    "other_space": r"[\x09-\x0D]",
     "upper": r"[\p{Lu}]",
     "other_letter": r"[\p{L}\p{M}]",
     "digit": r"[\p{N}]",
@@ -31,6 +33,9 @@ CHARACTER_CLASSES = {
     "other_punctuation": r"[\p{P}]",
 }
 
+# The words that every text of a language uses are short, and each has at least this share.
+_MAX_COMMON_LENGTH, _MIN_COMMON_SHARE = 5, 0.002
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -142,47 +147,58 @@ def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Co
 
 
 def _common_words(texts: DataFrame, n_common: int) -> dict[int, tuple[int, dict[str, int]]]:
-    """By ``language``: its number of words, and the counts of the commonest in lower case.
-
-    Spark cuts each task's counts to the best few before they meet in the window.
-    """
+    """By ``language``: its number of words, and the counts of the commonest in lower case."""
     words = texts.select("language", F.explode(words_of("text")).alias("word"))
-    counts = words.groupBy("language", F.lower("word").alias("word")).count()
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
-    best = counts.withColumn("place", place).where(F.col("place") <= n_common)
-    totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
+    short = F.when(F.length("word") <= _MAX_COMMON_LENGTH, F.lower("word")).otherwise("")
+    counts = words.groupBy("language", short.alias("word")).agg(F.count("*").alias("n"))
+    totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
+    is_common = F.col("n") >= F.col("total") * _MIN_COMMON_SHARE
+    found = counts.join(F.broadcast(totals), "language").where(is_common).collect()
     common = {}
-    for row in sorted(best.join(totals, "language").collect(), key=lambda row: row.place):
-        common.setdefault(row.language, (row.total, {}))[1][row.word] = row["count"]
+    for row in sorted(found, key=lambda row: (-row.n, row.word)):
+        _, listed = common.setdefault(row.language, (row.total, {}))
+        if row.word and len(listed) < n_common:
+            listed[row.word] = row.n
     return common
 
 
 def _with_character_counts(rows: DataFrame) -> DataFrame:
     """Add ``n_characters``, and ``characters``: how many of them each class has.
 
-    The classes are taken out of the text one after another, so only the first reads all of it.
+    The classes are taken out of the text one after another, so only the first two read much of it.
     """
     rows = rows.withColumns({"rest": F.col("text"), "left_0": F.length("text").cast("bigint")})
     for k, pattern in enumerate(CHARACTER_CLASSES.values(), 1):
-        rows = rows.withColumn("rest", F.regexp_replace("rest", f"{pattern}+", ""))
+        by_pattern = F.regexp_replace("rest", f"{pattern}+", "")
+        rows = rows.withColumn(
+            "rest", F.replace("rest", F.lit(" ")) if pattern == " " else by_pattern
+        )
         rows = rows.withColumn(f"left_{k}", F.length("rest").cast("bigint"))
     names = [f"left_{k}" for k in range(len(CHARACTER_CLASSES) + 1)]
-    taken = (F.col(before) - F.col(after) for before, after in zip(names, names[1:]))
+    taken = (F.col(before) - F.col(after) for before, after in pairwise(names))
     counted = evaluate_once(
         rows, n_characters=F.col(names[0]), characters=F.array(*taken, names[-1])
     )
     return counted.drop("rest", *names)
 
 
+def _window_hashes(words: Column, window: int) -> Column:
+    """A 64-bit hash of each run of ``window`` words, built from runs of half the length."""
+    widths = [min(2**k, window) for k in range((window - 1).bit_length() + 1)]
+    shifts = F.lit([wider - width for width, wider in pairwise(widths)]).cast("array<int>")
+
+    def widened(hashes: Column, shift: Column) -> Column:
+        size = F.greatest(F.size(hashes) - shift, F.lit(0))
+        halves = F.slice(hashes, 1, size), F.slice(hashes, shift + 1, size)
+        return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
+
+    return F.aggregate(shifts, F.transform(words, lambda word: F.xxhash64(word)), widened)
+
+
 def _with_counts(rows: DataFrame, window: int) -> DataFrame:
     words, windows, ordered = F.col("words"), F.col("windows"), F.col("ordered")
-    spelled = F.transform(
-        indexes(F.size(words) - window + 1),
-        lambda start: F.concat_ws(" ", F.slice(words, start + 1, window)),
-    )
-    rows = evaluate_once(
-        rows, windows=spelled, lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    )
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    rows = evaluate_once(rows, windows=_window_hashes(words, window), lines=lines)
     # Most texts repeat no window, which is quicker to see than to sort them.
     placed = F.transform(windows, lambda w, start: F.struct(w.alias("words"), start.alias("start")))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
@@ -201,7 +217,7 @@ def _with_counts(rows: DataFrame, window: int) -> DataFrame:
     of_class = {name: F.col("characters")[k] for k, name in enumerate(CHARACTER_CLASSES)}
     counts = (
         F.size(words),
-        F.col("n_characters") - of_class["space"],
+        F.col("n_characters") - of_class["space"] - of_class["other_space"],
         of_class["symbol"],
         F.size("lines") - F.size(F.array_distinct("lines")),
         F.coalesce(covered, F.lit(0)),
@@ -219,10 +235,11 @@ def _with_distances(
     )
     own = F.filter(table, lambda reference: reference.lang.eqNullSafe(F.col("lang")))
     any_common = sorted({word for reference in references for word in reference.words})
+    short = F.filter("words", lambda w: F.length(w) <= max(map(len, any_common), default=0))
     rows = evaluate_once(
         rows,
         candidates=F.when(F.size(own) > 0, own).otherwise(table),
-        common=F.filter(F.transform("words", lambda w: F.lower(w)), lambda w: w.isin(any_common)),
+        common=F.filter(F.transform(short, lambda w: F.lower(w)), lambda w: w.isin(any_common)),
     )
     n_words, n_characters = F.col("n_words"), F.col("n_characters")
 
