@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids, with a vocabulary file of the tokenizers library."""
 
+import string
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,9 @@ _DICTIONARY_BYTES = 40 << 20
 
 _WORDS_PER_CALL = 256
 
+# Punctuation that never shares a token with the letters before it.
+_MARKS = string.punctuation.replace("'", "")
+
 # A text whose ids would change if white space or neighbouring words had any effect on them.
 _PROBE = " It's a  tokenizer\ttest:\n\n1 23, e ́ a\r\nof the end . "
 
@@ -69,11 +72,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_word = self._ids(_PROBE) == [*chain(*map(self._ids, _PROBE.split()))] and (
-            self._ids("tokenizer") == self._ids_of_plain_word("tokenizer")
-        )
-        if self.by_word:
-            self._tokenizer.add_special_tokens([" "])
+        self._spellings = self._letter_spellings()
+        self._letters = "".join(map(chr, self._spellings))
+        self._spaced = Tokenizer.from_str(self._tokenizer.to_str())
+        self._spaced.add_special_tokens([" "])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, self._letters + _MARKS, *added])
+        ((_, _, ids),) = self._by_word([pa.record_batch({"text": [probe]})])
+        self.by_word = ids.tolist() == _ids(self._tokenizer, probe)
 
     def encode(
         self, batches: Iterator[pa.RecordBatch]
@@ -85,7 +91,8 @@ class Encoder:
 
     def _by_text(self, slices: list[pa.RecordBatch]):
         for batch in slices:
-            yield batch, *_flattened([self._ids(text) for text in batch["text"].to_pylist()])
+            ids = [np.array(_ids(self._tokenizer, t), ID_TYPE) for t in batch["text"].to_pylist()]
+            yield batch, np.fromiter(map(len, ids), np.int64), np.concatenate(ids)
 
     def _by_word(self, slices: list[pa.RecordBatch]):
         split = [pc.ascii_split_whitespace(batch["text"]) for batch in slices]
@@ -99,33 +106,52 @@ class Encoder:
             yield batch, counts, ids.flatten().to_numpy()
 
     def _ids_by_word(self, words: pa.Array) -> pa.ListArray:
-        """Plain words need no normalizing or splitting, and go straight to the model."""
-        is_plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
-        order = np.argsort(~is_plain, kind="stable")
-        parts = []
-        for encode, chosen in ((self._plain_words, is_plain), (self._any_words, ~is_plain)):
-            some = words.filter(chosen)
-            for first in range(0, len(some), _WORDS_PER_CALL):
-                parts.append(encode(some[first : first + _WORDS_PER_CALL].to_pylist()))
-        counts, ids = map(np.concatenate, zip(*parts))
-        return arrays.lists(counts, ids).take(np.argsort(order))
-
-    def _plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return _flattened([self._ids_of_plain_word(word) for word in words])
-
-    def _any_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Most words are a stem of letters, perhaps with punctuation after it.
+
+        Normalizing and splitting take most of the tokenizer's time, and a stem needs neither: it is
+        respelled letter by letter and goes straight to the model.
+        """
+        rests = pc.utf8_ltrim(words, self._letters)
+        is_simple = pc.equal(pc.utf8_ltrim(rests, _MARKS), "")
+        halves = (
+            _each_once(pc.if_else(is_simple, pc.utf8_rtrim(words, _MARKS), ""), self._of_stems),
+            _each_once(pc.if_else(is_simple, rests, words), self._of_any_words),
+        )
+        in_turn = pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+        return arrays.lists(np.diff(in_turn.offsets.to_numpy()[::2]), in_turn.flatten())
+
+    def _of_stems(self, stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        spelled = " ".join(stems).translate(self._spellings).split(" ")
+        tokenized = list(map(self._tokenizer.model.tokenize, spelled))
+        ids = [token.id for tokens in tokenized for token in tokens]
+        return np.fromiter(map(len, tokenized), np.int64), np.array(ids, ID_TYPE)
+
+    def _of_any_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words in one call. The space was made a token, and shows where each ends."""
-        ids = np.array(self._ids(" ".join(words) + " "), ID_TYPE)
+        ids = np.array(_ids(self._spaced, " ".join(words) + " "), ID_TYPE)
         is_space = ids == ids[-1]
         return np.diff(np.flatnonzero(is_space), prepend=-1) - 1, ids[~is_space]
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _ids_of_plain_word(self, word: str) -> list[int]:
-        return [token.id for token in self._tokenizer.model.tokenize(word)]
-
-
-def _flattened(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(len, id_lists), np.int64, len(id_lists))
-    return counts, np.fromiter(chain.from_iterable(id_lists), ID_TYPE, counts.sum())
+    def _letter_spellings(self) -> dict[int, str]:
+        """How the tokenizer hands each Latin, Greek or Cyrillic letter to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spellings = {}
+        for letter in filter(str.isalpha, map(chr, range(0x500))) if splitter else ():
+            normal = normalizer.normalize_str(letter) if normalizer else letter
+            pieces = splitter.pre_tokenize_str(normal)
+            if normal.isalpha() and len(pieces) == 1:
+                spellings[ord(letter)] = pieces[0][0]
+        return spellings
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _each_once(strings: pa.Array, encode) -> pa.ListArray:
+    """The ids of each string, from a function that is given every different one once."""
+    coded = strings.dictionary_encode()
+    starts = range(0, len(coded.dictionary), _WORDS_PER_CALL)
+    calls = (coded.dictionary.slice(start, _WORDS_PER_CALL) for start in starts)
+    parts = (encode(call.to_numpy(zero_copy_only=False).tolist()) for call in calls)
+    return arrays.lists(*map(np.concatenate, zip(*parts))).take(coded.indices)
