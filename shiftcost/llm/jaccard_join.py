@@ -101,10 +101,8 @@ class GroupedPrefixJoin:
 
     def components(self) -> DataFrame:
         """The ``component`` of each ``text_no`` that is linked to another."""
-        leaders = self._groups.selectExpr("group", "leader AS other_text_no")
-        pairs = self._members.join(leaders, "group").select("text_no", "other_text_no")
         # The set with the fewest rarer shingles is the one nearest to the middle of its crowd.
-        pairs = pairs.union(self._pairs_with_hubs(self._postings, F.col("size") - F.col("rest")))
+        pairs = self._pairs_with_hubs(self._postings, F.col("size") - F.col("rest"))
         links, pairs_before = self._verified(pairs), math.inf
         for attempt in count():
             components = self._components_of(links)
@@ -164,12 +162,14 @@ class GroupedPrefixJoin:
         return sized.where(self._is_enough(F.col("rest"))).drop("other_size", "n_members")
 
     def _pairs_with_hubs(self, postings: DataFrame, preference: Column) -> DataFrame:
-        """Pair each group's leader with that of the most preferred group of each prefix shingle."""
+        """Pair a group's members with its leader, and with the best one at each prefix shingle."""
         hub = F.min(F.struct(preference.alias("preference"), "size", "rest", "leader"))
         hubs = postings.groupBy("shingle").agg(hub.alias("hub"), F.count("*").alias("n"))
         hubs = hubs.where(F.col("n") > 1).select("shingle", "hub.size", "hub.rest", "hub.leader")
-        pairs = self._filtered_pairs(postings, self._work.keep(hubs))
-        return pairs.selectExpr("leader AS text_no", "other_leader AS other_text_no")
+        filtered = self._filtered_pairs(postings, self._work.keep(hubs))
+        others = filtered.select("group", "other_leader")
+        leaders = self._groups.selectExpr("group", "leader AS other_text_no").union(others)
+        return self._members.join(leaders.distinct(), "group").select("text_no", "other_text_no")
 
     def _divided_postings(self, members: DataFrame) -> tuple[DataFrame, int, int]:
         """The postings, by ``component``, of the shingles that several components still share.
@@ -224,7 +224,7 @@ class GroupedPrefixJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets are similar enough."""
         ends = ["text_no", "other_text_no"]
-        pairs = self._work.keep(pairs.where(F.col(ends[0]) != F.col(ends[1])).distinct())
+        pairs = self._work.keep(pairs.where(F.col(ends[0]) != F.col(ends[1])))
         both = pairs.join(self._sets, "text_no").join(_as_other(self._sets), "other_text_no")
         overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
         return self._work.keep(both.where(self._is_enough(overlap)).select(ends))
