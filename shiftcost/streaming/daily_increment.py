@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftcost import schemas
 from shiftcost.errors import RunDateError
+from shiftcost.operators.facts import daily_fact
 from shiftcost.operators.shifts import dated
-from shiftcost.operators.snapshots import runs_seeing
-from shiftcost.periods import DateRange, add_days, parse_run_date
-from shiftcost.plans.daily import DailyStore, load_work_dates, restate_snapshots
+from shiftcost.operators.snapshots import LONGEST_PUBLISHED_WINDOW, runs_seeing, snapshot_history
+from shiftcost.periods import DateRange, add_days, dates_around, on_dates, parse_run_date
+from shiftcost.plans.daily import DailyStore, store_snapshots
 from shiftcost.session import run_together
 from shiftcost.sources.files import Folder
 from shiftcost.streaming.job import StreamJob
@@ -82,9 +83,19 @@ class DailyIncrement(StreamJob):
         return self.store.snapshots()
 
     def _restate(self, rows: DataFrame, work_dates: Collection[date], as_of: date) -> None:
-        if work_dates:
-            load_work_dates(self.store, rows, self.export, work_dates)
-            restate_snapshots(self.store, {day for day in runs_seeing(work_dates) if day <= as_of})
+        """Replace these dates of the fact and, meanwhile, the snapshots that see them."""
+        if not work_dates:
+            return
+        run_dates = {day for day in runs_seeing(work_dates) if day <= as_of}
+        in_view = dates_around(run_dates, -LONGEST_PUBLISHED_WINDOW, -1)
+        unchanged = self.store.fact.read({day for day in in_view if day not in work_dates})
+        rebuilt = daily_fact(rows.where(on_dates("date", work_dates)), self.export)
+        snapshots = snapshot_history(unchanged.unionByName(rebuilt.select(unchanged.columns)))
+        run_together(
+            self.spark,
+            partial(store_snapshots, self.store, snapshots, run_dates),
+            partial(self.store.fact.replace_partitions, rebuilt, work_dates),
+        )
 
     def _reach(self, as_of: date) -> None:
         self._reached.write_text(as_of.isoformat(), "")
