@@ -15,7 +15,6 @@ still finds every repeat to the byte.
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +53,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     long_enough = docs.select(F.lit(0).alias("doc_id"), "text").where(F.length(text) >= length)
     with Workspace(docs.sparkSession) as work:
         texts = distinct_texts(long_enough, work)
-        contents = texts.select("text_no", "text")
-        starts = _repeated_starts(contents, tied_suffixes(contents, sampling, work), sampling, work)
+        starts = _repeated_starts(texts.select("text_no", "text"), sampling, work)
         affected = store(
             texts.join(covered_spans(starts, length), "text_no", "left")
             .where(F.col("spans").isNotNull() | (F.col("copies") > 1))
@@ -83,43 +81,44 @@ def tied_suffixes(texts: DataFrame, sampling: Sampling, work: Workspace) -> Data
         "surplus bigint",
     )
     tied = with_repeats(suffixes, ["rank"]).where(F.col("is_repeat") | (F.col("twins") > 1))
-    tied, finished = tied.drop("is_repeat"), []
-    for level in count():
-        tied = work.keep(tied)
+    tied, finished = work.keep(tied.drop("is_repeat")), []
+    for level in range(sampling.rounds):
         finished.append(tied.where(F.size("partners") == level))
-        if tied.where(F.size("partners") > level).isEmpty():
-            return reduce(DataFrame.unionByName, finished).select("text_no", "position", "rank")
-        tied = _doubled(tied, level, work)
+        with Workspace(texts.sparkSession) as for_one_round:
+            tied = work.keep(_doubled(tied, level, for_one_round))
+    return reduce(DataFrame.unionByName, finished, tied).select("text_no", "position", "rank")
 
 
 def _doubled(tied: DataFrame, level: int, work: Workspace) -> DataFrame:
-    """One round. A suffix whose partner has become unique is unique too, and finds no pair."""
+    """One round. A suffix whose partner has become unique is unique too, and finds no pair.
+
+    Equal pairs are counted before they are sorted, and adaptive execution splits a hot pair's rows
+    when they fetch their new rank.
+    """
     ahead = tied.selectExpr("text_no", "position AS partner", "rank AS rank_ahead")
     growing = tied.where(F.size("partners") > level).withColumn("partner", F.get("partners", level))
     pairs = work.keep(growing.join(ahead, ["text_no", "partner"]).drop("partner"))
     pair = ["rank", "rank_ahead"]
-    ranks = work.keep(
+    ranks = (
         pairs.groupBy(pair)
         .agg(F.sum("twins").alias("suffixes"))
         .where(F.col("suffixes") > 1)
         .orderBy(pair)
         .select(*pair, (F.monotonically_increasing_id() * _MAX_ROUNDS + level).alias("new_rank"))
     )
-    reranked = join_lookup(pairs, ranks, pair, spread_by=["text_no", "position"])
-    return reranked.drop(*pair).withColumnRenamed("new_rank", "rank")
+    return work.look_up(pairs, ranks, pair).drop(*pair).withColumnRenamed("new_rank", "rank")
 
 
-def _repeated_starts(
-    texts: DataFrame, tied: DataFrame, sampling: Sampling, work: Workspace
-) -> DataFrame:
+def _repeated_starts(texts: DataFrame, sampling: Sampling, work: Workspace) -> DataFrame:
     """Ranges ``first`` to ``last`` of the positions at which a repeated string starts."""
-    contexts = work.keep(
-        _beside_texts(texts, tied, "position", "rank").mapInArrow(
+    with Workspace(texts.sparkSession) as for_doubling:
+        tied = tied_suffixes(texts, sampling, for_doubling)
+        contexts = _beside_texts(texts, tied, "position", "rank").mapInArrow(
             lambda batches: mark_surplus(_contexts(batches, sampling), _CONTEXT),
             "flanks bigint, rank bigint, tail bigint, text_no bigint, first bigint, last bigint, "
             "surplus bigint",
         )
-    )
+        contexts = work.keep(contexts)
     inner = with_repeats(contexts, _CONTEXT).where("is_repeat").select("text_no", "first", "last")
 
     ties = contexts.groupBy(*_TIE).agg((F.min("flanks") != F.max("flanks")).alias("differ"))
@@ -164,7 +163,9 @@ def _contexts(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Iterator
     for batch in arrays.sliced(batches):
         sample = SuffixSample(batch["text"], sampling)
         text, position, rank = arrays.entries(batch["places"])
-        tied = np.searchsorted(sample.position, arrays.text_bytes(batch["text"])[1][text] + position)
+        tied = np.searchsorted(
+            sample.position, arrays.text_bytes(batch["text"])[1][text] + position
+        )
         entry = np.full(len(sample.position), -1)
         entry[tied] = np.arange(len(tied))
         entry = entry[sample.twin]

@@ -35,7 +35,7 @@ class Sampling:
 
     @property
     def min_block(self) -> int:
-        return max(1, self.window // 4)
+        return self.window // 2
 
     @property
     def depth(self) -> int:
@@ -47,6 +47,16 @@ class Sampling:
         """The bytes that decide one minimizer."""
         return self.window + _GRAM_BYTES - 1
 
+    @property
+    def reach(self) -> int:
+        """The blocks that end within so many bytes of a suffix's start are decided by its depth."""
+        return self.depth - self.look_ahead
+
+    @property
+    def rounds(self) -> int:
+        """The doublings that take a rank from one block to all within reach."""
+        return (self.reach // self.min_block - 1).bit_length()
+
 
 class SuffixSample:
     """The chosen suffixes of a batch of texts, with positions counted through the whole batch.
@@ -73,7 +83,7 @@ class SuffixSample:
         self.first = np.maximum(first, origin)[usable]
         self.last = np.minimum(last, end - sampling.length)[usable]
         self.block_end = chosen[self.position + sampling.min_block]
-        self._follow_blocks(sampling.depth - sampling.look_ahead)
+        self._follow_blocks(sampling.reach)
 
         prefix = self.hash(self.position, np.minimum(self.position + sampling.depth, end[usable]))
         _, firsts, alike = np.unique(prefix + self.text, return_index=True, return_inverse=True)
