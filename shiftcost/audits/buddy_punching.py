@@ -221,7 +221,8 @@ def _compare_circles(
     """Deal a branch's circles into blocks, and compare every two blocks in a task of their own.
 
     A punch goes only against the blocks that have someone else in its slot, so even a shared badge
-    brings a tile no more punches than the other block has.
+    brings a tile no more punches than the other block has. Of a date's slots that hold the same
+    people of a tile, one stands for all, so two shared badges alone bring it one slot a day.
     """
     blocks = circles.groupBy("branch_id").agg(F.ceil(F.count("*") / tile_side).alias("blocks"))
     dealt = join_lookup(circles, blocks, ["branch_id"], spread_by=["employee_id"]).select(
@@ -230,6 +231,7 @@ def _compare_circles(
     placed = scratch.keep(_of(punches, scratch.keep(dealt)))
     occupied = placed.groupBy(*_SLOT, F.col("block").alias("against")).count()
     tile = {"low": F.least("block", "against"), "high": F.greatest("block", "against")}
+    people = F.sort_array(F.collect_list(F.struct("employee_id", "weight", "block")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return _compare_tile(rows, min_dates)
@@ -239,6 +241,10 @@ def _compare_circles(
         join_lookup(placed, occupied, _SLOT, spread_by=["employee_id"])
         .where((F.col("against") != F.col("block")) | (F.col("count") > 1))
         .withColumns(tile)
+        .groupBy(*tile, *_SLOT)
+        .agg(people.alias("people"))
+        .dropDuplicates(["branch_id", *tile, "date", "people"])
+        .select(*tile, *_SLOT, F.inline("people"))
         .repartition(shuffle_partitions(punches.sparkSession), "branch_id", *tile)
         .groupBy("branch_id", *tile)
         .applyInPandas(compare, _CONTACTS)

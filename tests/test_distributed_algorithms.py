@@ -175,21 +175,39 @@ def test_buddy_groups_stay_exact_among_crowds_and_identical_punchers(spark, tmp_
     assert_same_rows(groups, expected)
 
 
-def test_no_tile_gets_all_punches_of_a_shared_badge(spark, monkeypatch):
-    badge, staff, days = 0, range(1, 60), [f"2020-01-{day}" for day in range(10, 20)]
-    crowd = [(0, id_, day, "9:0:0", "17:0:0") for id_ in (badge, *staff) for day in days[:5]]
-    with_badge = [
-        (0, id_, day, f"18:{n}:0", "22:0:0") for n in staff for id_ in (badge, n) for day in days
-    ]
-    compare, badge_punches = buddy_punching._compare_tile, len(with_badge) // 2
+def limit_tiles(monkeypatch, most_punches: float) -> None:
+    compare = buddy_punching._compare_tile
 
     def compare_if_small(punches, min_dates):
-        if len(punches) > badge_punches / 2:
+        if len(punches) > most_punches:
             raise MemoryError(f"a tile of {len(punches)} punches")
         return compare(punches, min_dates)
 
     monkeypatch.setattr(buddy_punching, "_compare_tile", compare_if_small)
+
+
+def test_no_tile_gets_all_punches_of_a_shared_badge(spark, monkeypatch):
+    badge, staff, days = 0, range(1, 60), [f"2020-01-{day}" for day in range(10, 20)]
+    crowd = [(0, id_, day, "9:0:0", "17:0:0") for id_ in (badge, *staff) for day in days[:5]]
+    with_badge = [
+        (0, id_, day, f"18:{n}:0", "22:0:0") for n in staff for id_ in (badge, n) for day in days
+    ]
+    badge_punches = len(with_badge) // 2
+    limit_tiles(monkeypatch, badge_punches / 2)
     timesheets = frame(spark, schemas.TIMESHEETS, crowd + with_badge)
     employees = frame(spark, schemas.EMPLOYEES, [(id_, 1) for id_ in (badge, *staff)])
     groups = punch_groups(timesheets, employees, 5, tile_side=4)
     assert bag(groups, "group_id", "group_size", "partners") == {(badge, 60, 59): 60}
+
+
+def test_no_tile_gets_all_crowded_punches_that_two_badges_share(spark, monkeypatch):
+    badges, staff, days = (0, 1), range(2, 60), [f"2020-01-{day}" for day in range(10, 20)]
+    with_both = [
+        (0, id_, day, f"18:{n}:0", "22:0:0") for n in staff for id_ in (*badges, n) for day in days
+    ]
+    with_one = [(0, id_, days[0], "9:0:0", "17:0:0") for id_ in (badges[0], *staff[:2])]
+    limit_tiles(monkeypatch, len(staff) * len(days))
+    timesheets = frame(spark, schemas.TIMESHEETS, with_both + with_one)
+    employees = frame(spark, schemas.EMPLOYEES, [(id_, 1) for id_ in (*badges, *staff)])
+    groups = punch_groups(timesheets, employees, 5, crowd_size=2, tile_side=4)
+    assert bag(groups, "group_id", "group_size", "partners") == {(0, 60, 59): 2, (0, 60, 2): 58}
