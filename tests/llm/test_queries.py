@@ -88,15 +88,11 @@ def test_query_runs_no_python_on_the_executors(spark, folders, name):
 def test_verdicts_agree_with_labels_that_were_not_learned_from(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    toxic = queries.toxicity_scores(spark, folder).where("held_out").join(
-        labels, "doc_id"
-    ).toPandas()
-    flagged = toxic.groupby("toxic")["predicted"].mean()
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    flagged = held_out.join(labels, "doc_id").toPandas().groupby("toxic")["predicted"].mean()
     assert flagged[1] > 0.8 and flagged[0] < 0.01
-    quality = queries.quality_verdicts(spark, folder).where(
-        "NOT base_failed"
-    ).join(labels, "doc_id")
-    kept = quality.toPandas().groupby("quality")["kept"].mean()
+    judged = queries.quality_verdicts(spark, folder).where("NOT base_failed")
+    kept = judged.join(labels, "doc_id").toPandas().groupby("quality")["kept"].mean()
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 

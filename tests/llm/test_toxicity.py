@@ -48,9 +48,8 @@ def test_scores_sum_all_pairs_and_gradients_follow_the_loss():
 
     def loss() -> float:
         pairs = np.triu(machine.factors @ machine.factors.T, 1)
-        log_odds = machine.bias + present @ machine.weights + (
-            present @ pairs * present
-        ).sum(axis=1)
+        of_pairs = (present @ pairs * present).sum(axis=1)
+        log_odds = machine.bias + present @ machine.weights + of_pairs
         return np.mean(np.logaddexp(0, log_odds) - labels * log_odds)
 
     values = machine.bias, machine.weights, machine.factors
