@@ -56,8 +56,8 @@ def with_repeats(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ())
 def covered_spans(starts: DataFrame, width: int) -> DataFrame:
     """Per ``text_no``, the maximal ``spans`` (start, end exclusive) that the given windows cover.
 
-    Each row stands for the windows of ``width`` that start at ``first`` to ``last``. No window may
-    be given twice.
+    Each row stands for the windows of ``width`` that start at ``first`` to ``last``. A window may
+    be given twice only if no row's starts cross a multiple of ``width``.
     """
     runs = F.col("runs")
     opening = F.filter(runs, lambda run, i: (i == 0) | (run.start > F.get(runs, i - 1).end))

@@ -110,7 +110,11 @@ def _doubled(tied: DataFrame, level: int, work: Workspace) -> DataFrame:
 
 
 def _repeated_starts(texts: DataFrame, sampling: Sampling, work: Workspace) -> DataFrame:
-    """Ranges ``first`` to ``last`` of the positions at which a repeated string starts."""
+    """Ranges ``first`` to ``last`` of the positions at which a repeated string starts.
+
+    A position may be found both with its whole context and by itself, so the ranges may overlap.
+    None of them crosses a multiple of the strings' length.
+    """
     with Workspace(texts.sparkSession) as for_doubling:
         tied = tied_suffixes(texts, sampling, for_doubling)
         contexts = _beside_texts(texts, tied, "position", "rank").mapInArrow(
@@ -130,7 +134,19 @@ def _repeated_starts(texts: DataFrame, sampling: Sampling, work: Workspace) -> D
         "hash bigint, check bigint, text_no bigint, first bigint, surplus bigint",
     )
     outer = with_repeats(strings, _STRING).where("is_repeat")
-    return inner.unionByName(outer.selectExpr("text_no", "first", "first AS last"))
+    outer = outer.selectExpr("text_no", "first", "first AS last")
+    return _split_at_multiples(inner, sampling.length).unionByName(outer)
+
+
+def _split_at_multiples(ranges: DataFrame, width: int) -> DataFrame:
+    """The same positions, with a new range beginning at every multiple of ``width``."""
+    buckets = F.sequence(F.floor(F.col("first") / width), F.floor(F.col("last") / width))
+    start = F.col("bucket") * width
+    return ranges.withColumn("bucket", F.explode(buckets)).select(
+        "text_no",
+        F.greatest("first", start).alias("first"),
+        F.least("last", start + width - 1).alias("last"),
+    )
 
 
 def _beside_texts(texts: DataFrame, rows: DataFrame, *fields: str) -> DataFrame:

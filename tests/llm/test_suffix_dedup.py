@@ -76,6 +76,19 @@ def test_spliced_and_periodic_texts_match_brute_force(large_scale, length):
     assert outcome(result) == brute_force.without_repeated_strings(rows, length)
 
 
+def test_a_repeat_keeps_its_end_where_a_third_text_shares_all_but_its_last_bytes(spark):
+    rows = []
+    for k in range(120):
+        shared = noise(k, 520)
+        rows += [
+            (k, f"{noise(k + 500, 275 + k // 3)}<{shared}"),
+            (1000 + k, f"{noise(k + 900, 275 + k // 3)}[{shared}"),
+            (2000 + k, f"({shared[: -1 - k % 7]})"),
+        ]
+    result = remove_repeated_bytes(documents(spark, rows))
+    assert outcome(result) == brute_force.without_repeated_strings(rows, 400)
+
+
 def test_matches_do_not_cross_documents(spark):
     whole = noise(0, 600)
     rows = [(1, noise(1, 200) + whole[:300]), (2, whole[300:] + noise(2, 200)), (3, whole)]
