@@ -14,7 +14,7 @@ from functools import reduce
 from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcost.llm.columns import WORD, restore, set_aside, whole_text, words_of
@@ -33,9 +33,6 @@ CHARACTER_CLASSES = {
     "other_punctuation": r"[\p{P}]",
 }
 
-# The words that every text of a language uses are short, and each has at least this share.
-_MAX_COMMON_LENGTH, _MIN_COMMON_SHARE = 5, 0.002
-
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -147,17 +144,21 @@ def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Co
 
 
 def _common_words(texts: DataFrame, n_common: int) -> dict[int, tuple[int, dict[str, int]]]:
-    """By ``language``: its number of words, and the counts of the commonest in lower case."""
-    words = texts.select("language", F.explode(words_of("text")).alias("word"))
-    short = F.when(F.length("word") <= _MAX_COMMON_LENGTH, F.lower("word")).otherwise("")
-    counts = words.groupBy("language", short.alias("word")).agg(F.count("*").alias("n"))
-    totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
-    is_common = F.col("n") >= F.col("total") * _MIN_COMMON_SHARE
-    found = counts.join(F.broadcast(totals), "language").where(is_common).collect()
+    """By ``language``: its number of words, and the counts of the commonest in lower case.
+
+    An empty word after each text counts for all the words before it, so the total comes out of the
+    same pass, in first place. Spark cuts each task's counts to the best few before the window.
+    """
+    ended = F.concat(words_of("text"), F.array(F.lit("")))
+    words = texts.select("language", F.posexplode(ended).alias("n_before", "word"))
+    weight = F.when(F.col("word") == "", F.col("n_before")).otherwise(1)
+    counts = words.groupBy("language", F.lower("word").alias("word")).agg(F.sum(weight).alias("n"))
+    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))
+    best = counts.where("n > 0").withColumn("place", place).where(F.col("place") <= n_common + 1)
     common = {}
-    for row in sorted(found, key=lambda row: (-row.n, row.word)):
-        _, listed = common.setdefault(row.language, (row.total, {}))
-        if row.word and len(listed) < n_common:
+    for row in sorted(best.collect(), key=lambda row: row.place):
+        _, listed = common.setdefault(row.language, (row.n, {}))
+        if row.word:
             listed[row.word] = row.n
     return common
 

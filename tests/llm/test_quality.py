@@ -28,6 +28,25 @@ def test_references_are_distributions_of_the_languages_with_enough_text(referenc
         assert sum(reference.word_shares) == pytest.approx(1) == sum(reference.character_shares)
 
 
+def test_the_commonest_words_count_whatever_their_length_and_share(spark):
+    # Made-up languages: of long words, of words that are all rare, and of no words.
+    rare = [f"w{k:04}" for k in range(2000)]
+    rows = [
+        (1, "Kalomiren kalomiren shatudife " * 200, "long"),
+        (2, " ".join([*rare, rare[-1]]), "rare"),
+        (3, " " * 5000, "blank"),
+    ]
+    found = {reference.lang: reference for reference in fit_references(documents(spark, rows))}
+    assert found["long"].words == ["kalomiren", "shatudife"]
+    assert found["long"].word_shares == pytest.approx([2 / 3, 1 / 3, 0])
+    assert found["rare"].words == [rare[-1], *rare[:23]]
+    assert found["rare"].word_shares[0] == pytest.approx(2 / 2001)
+    assert (found["blank"].words, found["blank"].word_shares) == ([], [1])
+    docs = documents(spark, [rows[0], (4, "gupozyba " * 200, "long")])
+    judged = with_quality(docs, [*found.values()]).sort("doc_id").collect()
+    assert [row.word_distance for row in judged] == pytest.approx([0, 1], abs=1e-6)
+
+
 def test_the_distance_of_equal_disjoint_and_overlapping_histograms(spark):
     cases = ([2, 2], [0.5, 0.5]), ([4, 0], [0.0, 1.0]), ([4, 0], [0.5, 0.5])
     distances = (jensen_shannon_distance(F.lit(a), F.lit(4), F.lit(b)) for a, b in cases)
