@@ -3,25 +3,29 @@
 A token's probability is that of its class after the previous class, times its own within its
 class. Tokens are the words, with A to Z in lower case and known by 64-bit hashes, and one end mark.
 
-The commonest words are clustered one by one. All others, unseen ones too, are clustered in bundles
-by their last bytes. Every word of the corpus keeps its own count: those of common words are
-broadcast, and the long tail is a table that the rarer tokens are joined to.
+The classes are formed by clustering the commonest words one by one, and all others in bundles by
+their last bytes. In one more exchange, every other word that occurs often enough leaves its bundle
+for the class that suits it best. Rare and unseen words keep the class of their bundle.
+
+Every word of the corpus keeps its own count. The counts and classes of common words are broadcast,
+and the long tail is in tables that the rarer tokens are joined to.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftcost.llm import arrays
 from shiftcost.llm.columns import whole_text
-from shiftcost.llm.exchange_clustering import cluster_units
-from shiftcost.llm.workspace import store
+from shiftcost.llm.exchange_clustering import cluster_units, gains_by_class
+from shiftcost.llm.workspace import Workspace, store
 from shiftcost.operators.joins import join_lookup
 
 _ENDING_BYTES, _ENDINGS = 3, 1024
@@ -41,15 +45,17 @@ _BASELINE_COUNT = 0.5
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. Only ``word_counts`` grows with the corpus.
+    """A trained model. Only ``word_counts`` and ``rare_classes`` grow with the corpus.
 
     Attributes:
         word_counts: The ``count`` of every ``word``.
         common: The counts of the commonest words, by word, in falling order.
-        n_clustered: How many of those have a class of their own.
+        n_clustered: How many of those were clustered one by one to form the classes.
         classes: The class of the end mark, of each bundle of endings and of each clustered word.
         transitions: How often each class followed each other; class 0 is the end mark.
         n_types: The number of different tokens.
+        common_classes: For each common word, the class for which it left its bundle, or else 0.
+        rare_classes: The ``own_class`` of each other ``word`` that left its bundle, if any did.
     """
 
     word_counts: DataFrame
@@ -58,6 +64,8 @@ class ClassModel:
     classes: np.ndarray
     transitions: np.ndarray
     n_types: int
+    common_classes: np.ndarray
+    rare_classes: DataFrame | None = None
 
     @property
     def n_tokens(self) -> int:
@@ -83,16 +91,21 @@ def train_class_model(
 
     Args:
         n_classes: The number of classes, with that of the end mark; at least 2.
-        max_clustered: The most words that are clustered one by one.
-        max_broadcast: The most words whose counts are sent to every executor. No score depends on
-            it.
+        max_clustered: The most words that take part in every round. All other words that occur
+            often enough, however many, choose their class in one exchange after those rounds.
+        max_broadcast: The most words whose counts and classes are sent to every executor. No score
+            depends on it.
         max_rounds: The most rounds of exchanges.
     """
     if n_classes < 2:
         raise ValueError("the model needs a class for the end mark and one for words")
     texts = docs.select(whole_text().cast("binary").alias("text"))
     word_counts = store(_count(texts, _word_hashes).withColumnRenamed("key", "word"))
-    n_words, n_occurrences = word_counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    n_words, n_frequent, n_occurrences = word_counts.agg(
+        F.count("*"),
+        F.count_if(F.col("count") >= _MIN_CLUSTERED_COUNT),
+        F.zeroifnull(F.sum("count")),
+    ).first()
     n_common = max(max_broadcast, max_clustered, 1)
     ranked = word_counts.where(F.col("count") > max(1, n_occurrences // max(_MAX_RANKED, n_common)))
     top = ranked.orderBy(F.desc("count"), "word").limit(n_common).toArrow()
@@ -109,7 +122,9 @@ def train_class_model(
     )
     classes, transitions = cluster_units(bigrams, n_units, n_classes, max_rounds)
     n_types = n_words + int(transitions.any())
-    return ClassModel(word_counts, common, len(clustered), classes, transitions, n_types)
+    unmoved = np.zeros(len(common), np.min_scalar_type(n_classes))
+    model = ClassModel(word_counts, common, len(clustered), classes, transitions, n_types, unmoved)
+    return _unbundled(texts, model, n_frequent) if n_frequent > len(clustered) else model
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -127,7 +142,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     # A word's count is divided by its class's. The end mark is certain within its class.
     steps = np.log10(model.transition_probabilities() / np.append(1, sizes[1:] + UNSEEN_COUNT))
     shared = docs.sparkSession.sparkContext.broadcast(model.common)
-    classes, n_clustered = model.classes, model.n_clustered
+    classes, common_classes, n_clustered = model.classes, model.common_classes, model.n_clustered
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """All of a text's sums but the terms for the counts of its ``rare`` words."""
@@ -137,7 +152,8 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         baseline = np.append(np.log10(counts + _BASELINE_COUNT), 0)
         for batch in arrays.sliced(batches):
             tokens = _Tokens(batch["text"], clustered)
-            place, chain = common.get_indexer(tokens.hashes), classes[tokens.units]
+            place = common.get_indexer(tokens.hashes)
+            chain = tokens.chain(classes, _own_classes(batch, tokens, place, common_classes))
             path = _sums(steps[np.roll(chain, 1), chain], tokens.n_words + 1)
             n_rare = _sums(place < 0, tokens.n_words)
             yield pa.record_batch(
@@ -151,11 +167,12 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
             )
 
     texts = docs.select(docs["doc_id"].cast("bigint"), whole_text().cast("binary").alias("text"))
-    partly = texts.mapInArrow(
-        of_batches,
-        "doc_id bigint, n_tokens bigint, model double, baseline double, rare array<bigint>",
-    )
-    partly = store(partly.withColumn("row_no", F.monotonically_increasing_id()))
+    with Workspace(docs.sparkSession) as work:
+        partly = _with_rare_classes(texts, model, shared, work).mapInArrow(
+            of_batches,
+            "doc_id bigint, n_tokens bigint, model double, baseline double, rare array<bigint>",
+        )
+        partly = store(partly.withColumn("row_no", F.monotonically_increasing_id()))
     rows = partly.join(_rare_sums(partly, model.word_counts), "row_no", "left")
     rows = rows.fillna(0, ["n_unseen", "rare_model", "rare_baseline"])
 
@@ -172,6 +189,159 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _unbundled(texts: DataFrame, model: ClassModel, n_frequent: int) -> ClassModel:
+    """The model after each frequent word that is still in a bundle has moved to its best class."""
+    shared = texts.sparkSession.sparkContext.broadcast(model.common)
+    has_rare = bool(n_frequent > (model.common >= _MIN_CLUSTERED_COUNT).sum())
+    moves = store(_best_moves(_bundled_neighbours(texts, model, shared, has_rare), model, shared))
+    of_common = moves.where("place >= 0").select("place", "own_class").toArrow()
+    common_classes = model.common_classes.copy()
+    common_classes[of_common["place"].to_numpy()] = of_common["own_class"].to_numpy()
+    rare_classes = moves.where("place < 0").drop("place") if has_rare else None
+    model = replace(model, common_classes=common_classes, rare_classes=rare_classes)
+    return replace(model, transitions=_recount_transitions(texts, model, shared))
+
+
+def _bundled_neighbours(
+    texts: DataFrame, model: ClassModel, shared: Broadcast, has_rare: bool
+) -> DataFrame:
+    """For each frequent ``word`` in a bundle: its ``current`` class, and counts by ``cells``.
+
+    The cells are the classes after it, those before it, and the word itself on either side.
+    """
+    classes, n_clustered, n_classes = model.classes, model.n_clustered, len(model.transitions)
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, clustered = shared.value.index, shared.value.index[:n_clustered]
+        # The last entry is for the words whose counts only the table knows.
+        may_move = np.append(shared.value.to_numpy() >= _MIN_CLUSTERED_COUNT, has_rare)
+        may_move[:n_clustered] = False
+        for batch in arrays.sliced(batches):
+            tokens = _Tokens(batch["text"], clustered)
+            chosen = may_move[common.get_indexer(tokens.hashes)]
+            word, at = tokens.hashes[chosen], np.flatnonzero(tokens.units)[chosen]
+            chain = classes[tokens.units].astype(np.int32)
+            after, before = chain[at + 1], chain[at - 1] + n_classes
+            doubled = np.flatnonzero((np.diff(at) == 1) & (word[1:] == word[:-1]))
+            after[doubled], before[doubled + 1] = 2 * n_classes, 2 * n_classes + 1
+            yield pa.record_batch(
+                {"word": word, "current": chain[at], "after": after, "before": before}
+            )
+
+    def of_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        word, current, *sides = (column.to_numpy() for column in chunk.columns)
+        word, first, number = np.unique(word, return_index=True, return_inverse=True)
+        n_cells = 2 * n_classes + 2
+        keys, counts = np.unique(number * n_cells + np.stack(sides), return_counts=True)
+        cells = pa.StructArray.from_arrays([keys % n_cells, counts], ["cell", "count"])
+        cells = arrays.lists(np.bincount(keys // n_cells), cells)
+        return pa.record_batch({"word": word, "current": current[first], "cells": cells})
+
+    partial = texts.mapInArrow(
+        lambda batches: map(of_chunk, arrays.chunked(of_batches(batches))),
+        "word bigint, current int, cells array<struct<cell bigint, count bigint>>",
+    )
+    neighbours = (
+        partial.select("word", "current", F.inline("cells"))
+        .groupBy("word", "current", "cell")
+        .agg(F.sum("count").alias("count"))
+        .repartition("word")
+        .groupBy("word", "current")
+        .agg(F.collect_list(F.struct("cell", "count")).alias("cells"))
+    )
+    frequent = model.word_counts.where(F.col("count") >= _MIN_CLUSTERED_COUNT)
+    return neighbours.join(frequent, "word", "left_semi") if has_rare else neighbours
+
+
+def _best_moves(neighbours: DataFrame, model: ClassModel, shared: Broadcast) -> DataFrame:
+    """Each ``word``, its ``place`` among the common ones or -1, and its best ``own_class``.
+
+    Empty classes are not offered: every word would expect to be alone there, and all would go.
+    """
+    transitions, n_classes = model.transitions, len(model.transitions)
+    in_use = 1 + np.flatnonzero(transitions[1:].any(axis=1))
+
+    def best(current: int, counts: np.ndarray) -> int:
+        after, before = counts[:-2].reshape(2, n_classes)
+        gains = gains_by_class(transitions, current, after, before, counts[-2])
+        return in_use[gains[in_use].argmax()]
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, cell, count = arrays.entries(batch["cells"])
+            counts = np.zeros((len(batch), 2 * n_classes + 2))
+            counts[row, cell] = count
+            own = np.fromiter(map(best, batch["current"].to_numpy(), counts), np.int64)
+            place = shared.value.index.get_indexer(batch["word"].to_numpy())
+            yield pa.record_batch({"word": batch["word"], "place": place, "own_class": own})
+
+    return neighbours.mapInArrow(of_batches, "word bigint, place bigint, own_class bigint")
+
+
+def _recount_transitions(texts: DataFrame, model: ClassModel, shared: Broadcast) -> np.ndarray:
+    classes, common_classes, n_clustered = model.classes, model.common_classes, model.n_clustered
+    n_classes = len(model.transitions)
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, clustered = shared.value.index, shared.value.index[:n_clustered]
+        counts = np.zeros(n_classes**2, np.int64)
+        for batch in arrays.sliced(batches):
+            tokens = _Tokens(batch["text"], clustered)
+            place = common.get_indexer(tokens.hashes)
+            chain = tokens.chain(classes, _own_classes(batch, tokens, place, common_classes))
+            counts += np.bincount(np.roll(chain, 1) * n_classes + chain, minlength=len(counts))
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "count": counts[cells]})
+
+    transitions = np.zeros((n_classes, n_classes))
+    with Workspace(texts.sparkSession) as work:
+        partial = _with_rare_classes(texts, model, shared, work).mapInArrow(
+            of_batches, "cell bigint, count bigint"
+        )
+        for cell, count in partial.groupBy("cell").sum("count").collect():
+            transitions.flat[cell] = count
+    return transitions
+
+
+def _with_rare_classes(
+    texts: DataFrame, model: ClassModel, shared: Broadcast, work: Workspace
+) -> DataFrame:
+    """Add ``rare_classes``, if the model has such a table: the rows of it that each text needs."""
+    if model.rare_classes is None:
+        return texts
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.sliced(batches):
+            words = arrays.Words(batch["text"], lower=True)
+            hashes = words.hashes().view(np.int64)
+            text_no = np.repeat(batch["text_no"].to_numpy(), words.counts)
+            is_rare = shared.value.index.get_indexer(hashes) < 0
+            yield pa.record_batch({"text_no": text_no[is_rare], "word": hashes[is_rare]})
+
+    texts = work.keep(texts.withColumn("text_no", F.monotonically_increasing_id()))
+    rare = texts.mapInArrow(of_batches, "text_no bigint, word bigint")
+    needed = (
+        join_lookup(rare, model.rare_classes, ["word"], spread_by=["text_no"])
+        .groupBy("text_no")
+        .agg(F.collect_set(F.struct("word", "own_class")).alias("rare_classes"))
+    )
+    return work.look_up(texts, needed, "text_no", "left")
+
+
+def _own_classes(
+    batch: pa.RecordBatch, tokens: "_Tokens", place: np.ndarray, common_classes: np.ndarray
+) -> np.ndarray:
+    """For each word of the batch, the class for which it left its bundle, or else 0."""
+    own = np.zeros(len(place), np.int64)
+    own[place >= 0] = common_classes[place[place >= 0]]
+    if "rare_classes" in batch.schema.names:
+        _, words, classes = arrays.entries(batch["rare_classes"])
+        words, first = np.unique(words, return_index=True)
+        found = pd.Index(words).get_indexer(tokens.hashes[place < 0])
+        own[place < 0] = np.append(classes[first], 0)[found]
+    return own
+
+
 def _rare_sums(partly: DataFrame, word_counts: DataFrame) -> DataFrame:
     rare = partly.select("row_no", F.explode("rare").alias("word"))
     count = F.col("count")
@@ -200,6 +370,12 @@ class _Tokens:
         units[bundled] = 1 + arrays.hash_spans(words.data, starts, ends).view(np.int64) % _ENDINGS
         self.units = np.insert(units, words.bounds[1:], 0)
 
+    def chain(self, classes: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Each token's class: a word's ``own`` unless that is 0, or else that of its unit."""
+        chain = classes[self.units]
+        chain[np.flatnonzero(self.units)[own > 0]] = own[own > 0]
+        return chain
+
 
 def _word_hashes(texts: pa.Array) -> np.ndarray:
     return arrays.Words(texts, lower=True).hashes().view(np.int64)

@@ -56,6 +56,23 @@ def test_held_out_prose_beats_the_baseline_and_its_own_words_shuffled(large_scal
     assert ordered.log10_probability > ordered.unigram_log10_probability
 
 
+def test_every_frequent_word_finds_its_kind_wherever_the_classes_are_kept(large_scale):
+    def rhyming(seed: int) -> str:
+        """Made-up prose whose words all end alike, with one very common word of each kind."""
+        draw, kinds = random.Random(seed), ("det", "noun", "verb") * 20
+        return " ".join(f"{kind}{max(draw.randrange(-6, 8), 0)}ing" for kind in kinds)
+
+    training = documents(large_scale, [(k, rhyming(k)) for k in range(60)])
+    unseen, scores = documents(large_scale, [(1, rhyming(100))]), []
+    for max_broadcast in 10, 10_000:
+        model = train_class_model(
+            training, n_classes=8, max_clustered=3, max_broadcast=max_broadcast, max_rounds=4
+        )
+        assert sorted(model.transitions.sum(axis=0))[-4:] == [60, 1200, 1200, 1200]
+        scores.append(score_documents(unseen, model).first().perplexity)
+    assert scores[0] == pytest.approx(scores[1]) and scores[0] < 8
+
+
 @pytest.mark.parametrize("max_broadcast", [3, 10_000])
 def test_odd_rows_score_as_the_formula_says_wherever_the_counts_are_kept(spark, max_broadcast):
     rows = corpora.unruly_rows()
