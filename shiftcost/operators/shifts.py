@@ -14,6 +14,7 @@ from shiftcost.functions.punches import (
 )
 from shiftcost.operators.columns import evaluate_once
 from shiftcost.operators.joins import join_lookup
+from shiftcost.operators.spreading import per_key
 
 SHIFT_TIMES = ("date", "start_secs", "measured_secs")
 
@@ -103,9 +104,11 @@ def punch_timestamps(timesheets: DataFrame) -> DataFrame:
     )
 
 
-def distinct_shifts(timesheets: DataFrame) -> DataFrame:
+def distinct_shifts(timesheets: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Each stretch of measured work once, however many records describe it."""
-    return complete_shifts(attributable(timesheets)).select("employee_id", *SHIFT_TIMES).distinct()
+    shifts = complete_shifts(attributable(timesheets)).select("employee_id", *SHIFT_TIMES)
+    table = timesheets if sample_from is None else sample_from
+    return per_key(shifts, shifts.columns, lambda rows: rows.distinct(), attributable(table))
 
 
 def branch_members(employees: DataFrame) -> DataFrame:

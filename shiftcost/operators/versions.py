@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftcost.operators.spreading import per_key
+
 # The latest arrival wins. The values break ties, so that the order of the rows never matters.
 TIMESHEET_PRECEDENCE = ("received_at", "employee_id", "date", "checkin", "checkout")
 
@@ -25,7 +27,10 @@ def greatest_per_key(
 
 def latest_timesheets(timesheets: DataFrame, **measures: Column) -> DataFrame:
     """One row per ``timesheet_id``: its latest version."""
-    return greatest_per_key(timesheets, ["timesheet_id"], TIMESHEET_PRECEDENCE, **measures)
+    key = ["timesheet_id"]
+    return per_key(
+        timesheets, key, lambda rows: greatest_per_key(rows, key, TIMESHEET_PRECEDENCE, **measures)
+    )
 
 
 def changed_rows(

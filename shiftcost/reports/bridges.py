@@ -114,7 +114,9 @@ def recorded_time(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
         shifts = measure(attributable(rows)).withColumn("month_start", month)
         return shifts.select("employee_id", "month_start", F.col("measured_secs").alias(name))
 
-    blocks = work_blocks(latest, month_start=month).select("employee_id", "month_start", "net_secs")
+    blocks = work_blocks(latest, sample_from=timesheets, month_start=month).select(
+        "employee_id", "month_start", "net_secs"
+    )
     stages = ("all_secs", "latest_secs", "net_secs")
     recorded, current, worked = (F.zeroifnull(F.sum(stage)) for stage in stages)
     return label_months(

@@ -29,6 +29,7 @@ from shiftcost.operators.shifts import (
     split_at_midnight,
     with_branch,
 )
+from shiftcost.operators.spreading import spread
 from shiftcost.operators.versions import latest_timesheets
 
 NIGHT_ENDS, NIGHT_BEGINS = 6 * HOUR, 22 * HOUR
@@ -51,20 +52,24 @@ def _seconds_within(first: int, last: int) -> Column:
     return F.greatest(overlap, F.lit(0))
 
 
-def work_blocks(timesheets: DataFrame, **periods: Column) -> DataFrame:
+def work_blocks(
+    timesheets: DataFrame, sample_from: DataFrame | None = None, **periods: Column
+) -> DataFrame:
     """Merge each employee's shifts that overlap or touch into blocks, also across dates.
 
     Args:
+        sample_from: The table from which ``timesheets`` is derived, if that is cheaper to read.
         periods: Functions of the work date, such as its month, whose values no block may mix.
     """
     owner = ["employee_id", *periods]
-    shifts = distinct_shifts(timesheets).where(F.col("measured_secs") > 0).withColumns(periods)
+    shifts = distinct_shifts(timesheets, sample_from).where(F.col("measured_secs") > 0)
     # Shifts that contain the same instant are in the same block. Grouping by the first full hour
     # in a shift (or minute, or second) shrinks a shared badge to a few rows a day, with no sort.
     start, end = _shift_start(), _shift_end()
     marks = (start + F.pmod(-start, F.lit(unit)) for unit in (HOUR, MINUTE))
     shared_instant = F.coalesce(*(F.when(mark <= end, mark) for mark in marks), start)
-    clusters = shifts.groupBy(*owner, shared_instant.alias("instant")).agg(
+    shifts = spread(shifts.withColumns({**periods, "instant": shared_instant}), *owner, "instant")
+    clusters = shifts.groupBy(*owner, "instant").agg(
         F.min(start).alias("start"),
         F.max(end).alias("end"),
         F.count("*").alias("shifts"),
@@ -73,7 +78,8 @@ def work_blocks(timesheets: DataFrame, **periods: Column) -> DataFrame:
     in_order = Window.partitionBy(*owner).orderBy("start", "instant")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        clusters.withColumn("opens_block", F.col("start") > reached)
+        spread(clusters, *owner)
+        .withColumn("opens_block", F.col("start") > reached)
         .withColumn("block", F.count_if("opens_block").over(in_order))
         .groupBy(*owner, "block")
         .agg(
@@ -159,7 +165,7 @@ def daily_peaks(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
 
 def _daily_presence(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """When each person was at their branch on each calendar day, by the latest of their records."""
-    blocks = work_blocks(latest_timesheets(timesheets))
+    blocks = work_blocks(latest_timesheets(timesheets), sample_from=timesheets)
     members = branch_members(employees)
     start, end = F.col("block_start"), F.col("block_end")
 
