@@ -136,16 +136,16 @@ def _staffing_levels(pieces: DataFrame) -> DataFrame:
         F.struct(F.col("to_secs").alias("second"), F.lit(-1).alias("change")),
     )
     in_order = Window.partitionBy(*_BRANCH_DAY).orderBy("second")
-    return (
-        pieces.select(*_BRANCH_DAY, F.inline(comings_and_goings))
+    changes = (
+        spread(pieces.select(*_BRANCH_DAY, F.inline(comings_and_goings)), *_BRANCH_DAY, "second")
         .groupBy(*_BRANCH_DAY, "second")
         .agg(F.sum("change").alias("change"))
-        .withColumns(
-            {
-                "running": F.sum("change").over(in_order),
-                "lasts_secs": F.lead("second").over(in_order) - F.col("second"),
-            }
-        )
+    )
+    return spread(changes, *_BRANCH_DAY).withColumns(
+        {
+            "running": F.sum("change").over(in_order),
+            "lasts_secs": F.lead("second").over(in_order) - F.col("second"),
+        }
     )
 
 

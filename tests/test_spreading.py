@@ -45,3 +45,8 @@ def test_a_flooding_key_takes_its_own_route_and_is_counted_in_full(data):
 def test_cover_finds_versions_and_blocks_in_tasks_that_follow_the_input(data):
     keys = spread_keys(data, "branch_cover_daily")
     assert {"timesheet_id", "employee_id, instant", "employee_id"} <= keys
+
+
+def test_peaks_are_found_in_tasks_that_follow_the_input(data):
+    keys = spread_keys(data, "peak_staff_on_duty")
+    assert {"branch_id, calendar_date, second", "branch_id, calendar_date"} <= keys
