@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftcost import schemas
 from shiftcost.operators.versions import TIMESHEET_PRECEDENCE
 from shiftcost.sources.scratch import Scratch
-from shiftcost.sources.stored import StoredTable
+from shiftcost.sources.stored import COMPACT, StoredTable
 from shiftcost.sources.version_log import VersionLog
 
 
@@ -14,7 +14,9 @@ class CurrentTimesheets:
 
     def __init__(self, spark: SparkSession, root: str):
         schema = schemas.TIMESHEETS
-        self.table = StoredTable(spark, root, "current_timesheets", schema, ("date",))
+        self.table = StoredTable(
+            spark, root, "current_timesheets", schema, ("date",), options=COMPACT
+        )
         self.log = VersionLog(
             spark, root, "timesheet_versions", schema, "timesheet_id", TIMESHEET_PRECEDENCE, "date"
         )
@@ -29,5 +31,5 @@ class CurrentTimesheets:
         """
         dates = self.log.add(timesheets)
         with Scratch(self.table.spark) as scratch:
-            self.table.replace_partitions(self.log.current(dates, scratch), dates)
+            self.table.replace_partitions(self.log.current(dates, scratch), dates, arranged=True)
         return dates

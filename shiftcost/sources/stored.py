@@ -8,7 +8,8 @@ import io
 import json
 import logging
 import time
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -28,6 +29,11 @@ from shiftcost.sources.tables import conform
 
 log = logging.getLogger(__name__)
 
+# For large tables that are written again and again.
+COMPACT = {"compression": "zstd"}
+
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 64
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_TYPES = {"date": date.fromisoformat, "int": int, "bigint": int, "string": str}
 
@@ -65,6 +71,7 @@ class StoredTable:
     Args:
         partition_by: Folder levels. "Partitions" below are values of the first one.
         order_by: Columns by which the rows of a partition are ordered, across its files.
+        options: Options of Spark's Parquet writer.
     """
 
     def __init__(
@@ -75,12 +82,14 @@ class StoredTable:
         schema: StructType,
         partition_by: tuple[str, ...] = (),
         order_by: tuple[str, ...] = (),
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.name = name
         self.schema = schema
         self.partition_by = partition_by
         self.order_by = order_by
+        self.options = options or {}
         self._root = Folder(spark, root)
         self.path = f"{self._root.path}/{name}"
         self._declare()
@@ -109,19 +118,31 @@ class StoredTable:
         if self.partition_by:
             self._write_summary()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. A stop can leave part of them, so a repeat must be harmless to the caller."""
-        self._write(self._arrange(rows), "append")
+    def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
+        """Add rows. A stop can leave part of them, so a repeat must be harmless to the caller.
+
+        Rows that are ``arranged``, with few partitions in each task, are written as they lie.
+        """
+        rows = conform(rows, self.schema, self.name) if arranged else self._arrange(rows)
+        self._write(rows, "append")
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection = (), *, arranged: bool = False
+    ) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``.
 
         Spark leaves a partition alone when it gets no new rows. File names are unique per write,
         so a partition that still has an old file afterwards is one of those.
+
+        Rows that are ``arranged``, with few partitions in each task, are written as they lie.
         """
         existing = [p for p in self.partitions() if p in partitions] if partitions else []
         old_files = {p: self._root.any_child(self._partition_folder(p)) for p in existing}
-        self._replace(self._arrange(rows, len(partitions)))
+        if arranged:
+            with _writing_unsorted(rows.sparkSession):
+                self._replace(conform(rows, self.schema, self.name))
+        else:
+            self._replace(self._arrange(rows, len(partitions)))
         for partition, file in old_files.items():
             if file and self._root.exists(file):
                 no_rows = self.read(()).drop(*self.partition_by)
@@ -183,7 +204,7 @@ class StoredTable:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        started = time.monotonic()
+        started, options = time.monotonic(), {**self.options, **options}
         rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
         log.info("wrote to %s in %.1f s", self.path, time.monotonic() - started)
 
@@ -202,6 +223,19 @@ class StoredTable:
         return f"{self._root.path}/{self._partition_folder(partition)}"
 
 
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each of a few partitions, rather than sort all its rows."""
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def tables_in(spark: SparkSession, root: str) -> list[StoredTable]:
     """Every table that has been declared in a store."""
     declarations, tables = Folder(spark, f"{root}/_schemas"), []

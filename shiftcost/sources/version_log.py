@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftcost.operators.joins import is_small_beside, split_by_keys
+from shiftcost.operators.spreading import per_key, tasks_for
 from shiftcost.operators.versions import greatest_per_key
 from shiftcost.schemas import BOOLEAN, DATE, columns
 from shiftcost.sources.scratch import Scratch
-from shiftcost.sources.stored import StoredTable, partition_values
+from shiftcost.sources.stored import COMPACT, StoredTable, partition_values
 
 
 class VersionLog:
@@ -38,7 +39,7 @@ class VersionLog:
     ):
         self._names, self._key, self._precedence, self._day = schema.names, key, precedence, day
         filed = columns(schema, is_revision=BOOLEAN, filed_under=DATE)
-        self.table = StoredTable(spark, root, name, filed, ("filed_under",))
+        self.table = StoredTable(spark, root, name, filed, ("filed_under",), options=COMPACT)
 
     def add(self, versions: DataFrame, may_open: Column | None = None) -> set:
         """Log what is new, and return the dates of these records: the same if it is repeated.
@@ -54,36 +55,50 @@ class VersionLog:
         )
         with Scratch(self.table.spark) as scratch:
             known = self._versions_of(versions, scratch)
-            latest = greatest_per_key(
-                known.unionByName(incoming, allowMissingColumns=True),
-                [self._key],
-                self._precedence,
-                dates=F.collect_set(F.struct("filed_under")),
-                is_known=F.count("is_revision") > 0,
-            )
-            entries = scratch.keep(
-                latest.where(F.col("is_known") | F.col("may_open")).select(
-                    *self._names, F.col("is_known").alias("is_revision"), F.inline("dates")
-                )
-            )
-            same = [entries[name].eqNullSafe(known[name]) for name in (*self._names, "filed_under")]
-            self.table.append(entries.join(known, same, "left_anti"))
-            return partition_values(entries, "filed_under")
+            rivals = known.unionByName(incoming, allowMissingColumns=True)
+            entries, filed = per_key(rivals, [self._key], self._entries), rivals
+            if may_open is not None:
+                entries = filed = scratch.keep(entries.where("is_revision OR may_open"))
+            dates = partition_values(filed, "filed_under")
+            new = entries.where("is_new").select(self.table.schema.names)
+            new = new.hint("rebalance", "filed_under")
+            self.table.append(new.sortWithinPartitions("filed_under", self._key), arranged=True)
+            return dates
 
     def current(self, dates: Collection, scratch: Scratch) -> DataFrame:
         """The records whose latest version has one of the dates.
 
-        While few of them have been revised, only those are shuffled.
+        While few of them have been revised, only those are shuffled. Either way a task ends up
+        with few dates, so the records can be written by date as they lie.
         """
         filed = self.table.read(dates)
         revised = scratch.keep(filed.where("is_revision").select(self._key).distinct())
         rivals, settled = filed, filed.limit(0)
         if is_small_beside(revised, filed):
             rivals, settled = split_by_keys(filed, revised)
-        latest = greatest_per_key(rivals, ["filed_under", self._key], self._precedence)
+        place = ["filed_under", self._key]
+        rivals = rivals.repartitionByRange(tasks_for(filed), *place)
+        latest = greatest_per_key(rivals, place, self._precedence)
         is_at_home = F.col(self._day).eqNullSafe(F.col("filed_under"))
         return settled.unionByName(latest).where(is_at_home).select(self._names)
 
+    def _entries(self, rivals: DataFrame) -> DataFrame:
+        """Each record's latest version under each of its dates, and whether it ``is_new`` there.
+
+        Of the ``rivals``, only those that come from the log have an ``is_revision``.
+        """
+        entry = F.struct(*self._names, "filed_under")
+        latest = greatest_per_key(
+            rivals,
+            [self._key],
+            self._precedence,
+            dates=F.collect_set(F.struct("filed_under")),
+            logged=F.collect_list(F.when(F.col("is_revision").isNotNull(), entry)),
+        )
+        return latest.select(*self._names, "may_open", "logged", F.inline("dates")).withColumns(
+            {"is_revision": F.size("logged") > 0, "is_new": ~F.array_contains("logged", entry)}
+        )
+
     def _versions_of(self, records: DataFrame, scratch: Scratch) -> DataFrame:
         """The logged versions of some records, from the files whose keys overlap theirs."""
         logged = self.table.read()

@@ -74,6 +74,19 @@ def test_a_one_row_merge_writes_its_own_date_once(spark, root):
     assert [(w.table, w.rows) for w in writes if w.rows > 1] == [("current_timesheets", 10)]
 
 
+def test_new_records_are_written_only_to_the_log_and_from_there_unshuffled(spark, root):
+    rows = [(n, None, f"2020-01-0{n % 3 + 1}", None, None, "2020-02-01 00:00") for n in range(30)]
+    current = CurrentTimesheets(spark, root)
+    with recording_writes() as writes:
+        current.merge(frame(spark, schemas.TIMESHEETS, rows))
+    assert [w.table for w in writes if w.rows] == ["timesheet_versions", "current_timesheets"]
+    assert "REBALANCE" not in writes[-1].plan
+
+    logged = files_under(current.log.table.path)
+    assert len(current.merge(frame(spark, schemas.TIMESHEETS, rows))) == 3
+    assert files_under(current.log.table.path) == logged
+
+
 @pytest.mark.parametrize("kind", [CurrentEmployees, SalaryHistory])
 def test_one_change_writes_only_its_own_employee(spark, root, kind):
     table = kind(spark, root, buckets=2)
