@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftcost import schemas
 from shiftcost.operators.facts import full_fact
 from shiftcost.operators.rates import in_a_branch, monthly_report, roster
+from shiftcost.operators.spreading import tasks_for
 from shiftcost.periods import month_label
 from shiftcost.plans.current_timesheets import CurrentTimesheets
 from shiftcost.schemas import BIGINT, DATE, DOUBLE, columns
-from shiftcost.sources.stored import StoredTable
+from shiftcost.sources.stored import COMPACT, StoredTable
 from shiftcost.streaming.job import StreamJob
 
 _TALLIES = columns(
@@ -29,7 +30,9 @@ class MonthlyReport(StreamJob):
         super().__init__(spark, root)
         self.employees = employees
         self.current = CurrentTimesheets(spark, root)
-        self.tallies = StoredTable(spark, root, "corrected_tallies", _TALLIES, ("date",))
+        self.tallies = StoredTable(
+            spark, root, "corrected_tallies", _TALLIES, ("date",), options=COMPACT
+        )
         self.report = StoredTable(
             spark,
             root,
@@ -41,8 +44,12 @@ class MonthlyReport(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dates = self.current.merge(batch) - {None}
-        fact = full_fact(self.current.table.read(dates), self.employees)
-        self.tallies.replace_partitions(roster(in_a_branch(fact), "date"), dates)
+        fact = in_a_branch(full_fact(self.current.table.read(dates), self.employees))
+        # One shuffle serves both to add up each person's day and to write the tallies by date.
+        by_day = fact.select(_TALLIES.names).repartitionByRange(
+            tasks_for(fact), "date", "employee_id"
+        )
+        self.tallies.replace_partitions(roster(by_day, "date"), dates, arranged=True)
         months = set(map(month_label, dates))
         of_months = {day for day in self.tallies.partitions() if month_label(day) in months}
         self.report.replace_partitions(monthly_report(self.tallies.read(of_months)), months)

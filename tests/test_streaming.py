@@ -26,7 +26,15 @@ from shiftcost.streaming.missing_punches import MissingPunchAlerts
 from shiftcost.streaming.monthly_report import MonthlyReport
 from shiftcost.streaming.overtime import OvertimeAlerts
 from shiftcost.streaming.salary_history import LiveSalaryHistory
-from tests.support import Stop, arrow_table, assert_same_rows, bag, files_under, run_sql
+from tests.support import (
+    Stop,
+    arrow_table,
+    assert_same_rows,
+    bag,
+    files_under,
+    recording_writes,
+    run_sql,
+)
 from tests.worked_example import TIMESHEETS
 
 
@@ -130,6 +138,13 @@ def test_a_report_row_goes_when_its_only_shift_moves_away(spark, example, root,
     assert bag(job.result(), "year_month", "branch_id") == {("2020-02", 20): 1}
 
 
+def test_tallies_are_summed_and_stored_by_date_in_one_shuffle(spark, example, root, deliver):
+    with recording_writes() as writes:
+        deliver(MonthlyReport(spark, root, example.employees), TIMESHEETS)
+    (plan,) = (write.plan for write in writes if write.table == "corrected_tallies")
+    assert plan.split("Join")[0].count("Exchange") == 1
+
+
 def test_missing_punch_alerts_are_raised_by_the_clock_and_then_revised(spark, root, deliver):
     job = MissingPunchAlerts(spark, root)
 
