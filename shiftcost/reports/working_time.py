@@ -29,7 +29,7 @@ from shiftcost.operators.shifts import (
     split_at_midnight,
     with_branch,
 )
-from shiftcost.operators.spreading import spread
+from shiftcost.operators.spreading import per_key, spread
 from shiftcost.operators.versions import latest_timesheets
 
 NIGHT_ENDS, NIGHT_BEGINS = 6 * HOUR, 22 * HOUR
@@ -117,10 +117,15 @@ def hourly_staffing(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """
     by_hour = F.array(*(F.sum(_seconds_within(at, at + HOUR)) for at in range(0, DAY, HOUR)))
     branch_total = F.sum("worked_secs").over(Window.partitionBy("branch_id"))
+    pieces = split_at_midnight(branch_shifts(timesheets, employees))
+    pieces = pieces.withColumn("weekday", F.weekday("calendar_date") + 1)
+    key = ["branch_id", "weekday", "employee_id"]
+
+    def sum_by_hour(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(by_hour.alias("by_hour"))
+
     return (
-        split_at_midnight(branch_shifts(timesheets, employees))
-        .groupBy("branch_id", (F.weekday("calendar_date") + 1).alias("weekday"), "employee_id")
-        .agg(by_hour.alias("by_hour"))
+        per_key(pieces, key, sum_by_hour, sample_from=timesheets)
         .select("branch_id", "weekday", F.posexplode("by_hour").alias("hour_of_day", "secs"))
         .where(F.col("secs") > 0)
         .groupBy("branch_id", "weekday", "hour_of_day")

@@ -50,3 +50,7 @@ def test_cover_finds_versions_and_blocks_in_tasks_that_follow_the_input(data):
 def test_peaks_are_found_in_tasks_that_follow_the_input(data):
     keys = spread_keys(data, "peak_staff_on_duty")
     assert {"branch_id, calendar_date, second", "branch_id, calendar_date"} <= keys
+
+
+def test_shifts_are_spread_before_they_widen_to_a_column_per_hour(data):
+    assert "branch_id, weekday, employee_id" in spread_keys(data, "staffing_by_hour")
