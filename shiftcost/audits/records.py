@@ -1,6 +1,6 @@
 """Faults in the timesheet and personnel records themselves."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import at_second, month_of
@@ -10,6 +10,7 @@ from shiftcost.operators.personnel import VALUES, export_variants, with_employme
 from shiftcost.operators.ranking import histogram_with_quantiles
 from shiftcost.operators.rates import label_months
 from shiftcost.operators.shifts import dated, distinct_shifts, measure, with_branch
+from shiftcost.operators.spreading import per_key, spread, tasks_for
 
 # For each personnel value, the column that tells whether the two sources differ in it.
 _DIFFERENCE_FLAGS = {
@@ -133,20 +134,29 @@ def length_outliers(timesheets: DataFrame, fence: float) -> DataFrame:
 def sample_records(timesheets: DataFrame, employees: DataFrame, draws: int, seed: int) -> DataFrame:
     """Draw shift records from every branch and month, each with equal chance.
 
-    The records with the lowest hashes are drawn, so a seed always gives the same sample.
+    The records with the lowest hashes are drawn, so a seed always gives the same sample. A stratum
+    is cut into as many lots as there are tasks, and only the winners of its lots ever meet.
     """
     stratum = ["month_start", "branch_id"]
-    members = (
+    lot = [*stratum, "lot"]
+    ticket = F.xxhash64(F.lit(seed), *stratum, "timesheet_id")
+    records = (
         with_branch(dated(timesheets), employees)
         .select(month_of("date").alias("month_start"), "branch_id", "timesheet_id")
-        .distinct()
-    )
-    lottery = Window.partitionBy(*stratum).orderBy(
-        F.xxhash64(F.lit(seed), *stratum, "timesheet_id"), "timesheet_id"
+        .withColumn("lot", F.pmod(ticket, F.lit(tasks_for(timesheets))))
     )
+
+    def draw(rows: DataFrame, group: list[str], members: Column) -> DataFrame:
+        lottery = Window.partitionBy(*group).orderBy("ticket", "timesheet_id")
+        everyone = lottery.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        outcome = {"draw_no": F.row_number().over(lottery), "population": members.over(everyone)}
+        drawn = rows.withColumn("ticket", ticket).withColumns(outcome)
+        return drawn.where(F.col("draw_no") <= draws)
+
+    winners = per_key(records, lot, lambda rows: draw(rows.distinct(), lot, F.count("*")))
+    of_all_lots = F.sum(F.when(F.col("draw_no") == 1, F.col("population")))
     return label_months(
-        members.withColumn("draw_no", F.row_number().over(lottery))
-        .where(F.col("draw_no") <= draws)
-        .join(members.groupBy(*stratum).agg(F.count("*").alias("population")), stratum)
-        .select(*stratum, "draw_no", "population", "timesheet_id")
+        draw(spread(winners, *stratum), stratum, of_all_lots).select(
+            *stratum, "draw_no", "population", "timesheet_id"
+        )
     )

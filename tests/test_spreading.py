@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shiftcost.audits.records import sample_records
 from shiftcost.catalog import all_queries
 from shiftcost.definitions import sql_definition
 from shiftcost.operators import spreading
@@ -54,3 +55,13 @@ def test_peaks_are_found_in_tasks_that_follow_the_input(data):
 
 def test_shifts_are_spread_before_they_widen_to_a_column_per_hour(data):
     assert "branch_id, weekday, employee_id" in spread_keys(data, "staffing_by_hour")
+
+
+def test_a_sample_drawn_in_lots_is_the_head_of_the_whole_lottery(data):
+    sample = sample_records(data.timesheets, data.employees, draws=2, seed=7)
+    assert re.search(rf"hashpartitioning\(.*lot#\d+L, {TASKS}\)", plan_of(sample))
+    everyone = sample_records(data.timesheets, data.employees, draws=10**6, seed=7)
+    assert bag(sample) == bag(everyone.where("draw_no <= 2"))
+    sizes = bag(everyone, "year_month", "branch_id", "population")
+    assert all(population == size for (*_, population), size in sizes.items())
+    assert max(sizes.values()) > 2 * TASKS
