@@ -1,18 +1,20 @@
 """Filling missing durations with the daily mean: what rests on it, and what might do better."""
 
+from functools import partial, reduce
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcost.functions.dates import month_of
 from shiftcost.functions.punches import HOUR
 from shiftcost.functions.rounding import hourly_rate, sum_hours
-from shiftcost.operators.joins import join_lookup
+from shiftcost.operators.joins import join_calendar
 from shiftcost.operators.rates import in_a_branch, label_months, monthly_roster, totals, with_rate
-from shiftcost.operators.shifts import SHIFT_TIMES, branch_shifts, complete_shifts, dated
+from shiftcost.operators.shifts import branch_shifts, complete_shifts, dated
+from shiftcost.operators.spreading import per_key
 from shiftcost.sources.scratch import Scratch
 
 # The shifts whose mean each method offers as its prediction.
@@ -97,32 +99,50 @@ def rate_intervals(fact: DataFrame, confidence: float) -> DataFrame:
 
 def backtest(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """The monthly error of predicting each known length by the mean of the others in its group."""
-    scratch = Scratch(timesheets.sparkSession)
-    known = branch_shifts(timesheets, employees).withColumn("month_start", month_of("date"))
-    scored = shifts = scratch.keep(known)
+    known = Scratch(timesheets.sparkSession).keep(
+        branch_shifts(timesheets, employees).drop("start_secs")
+    )
+    shifts = known.withColumn("month_start", month_of("date"))
+    length, count = F.col("measured_secs"), F.col("count")
+    error = F.try_divide(F.col("total") - length, F.col("members") - 1) - length
+
+    def scores(method: str) -> DataFrame:
+        return (
+            _lengths_in_groups(shifts, BACKTEST_GROUPS[method])
+            .where(F.col("members") > 1)
+            .groupBy("month_start", F.lit(method).alias("method"))
+            .agg(
+                F.sum(count).alias("shifts"),
+                (F.sum(count * F.abs(error)) / F.sum(count)).alias("mae_secs"),
+                F.sqrt(F.sum(count * error * error) / F.sum(count)).alias("rmse_secs"),
+            )
+        )
+
+    return label_months(reduce(DataFrame.unionByName, map(scores, BACKTEST_GROUPS)))
+
+
+def _lengths_in_groups(shifts: DataFrame, group: list[str]) -> DataFrame:
+    """Lengths that stand for ``count`` shifts each, beside their group's ``total`` and ``members``.
+
+    The sums of dates are broadcast. Other groups take one narrow shuffle, and a window over their
+    histogram, which has at most 86,400 rows.
+    """
     length = F.col("measured_secs")
-    mean_of_others = F.try_divide(F.col("total") - length, F.col("members") - 1)
-    for method, group in BACKTEST_GROUPS.items():
+    if group == ["date"]:
         sums = F.sum(length).alias("total"), F.count("*").alias("members")
-        groups = scratch.keep(shifts.groupBy(*group).agg(*sums))
-        scored = (
-            join_lookup(scored, groups, group, spread_by=SHIFT_TIMES, sample_from=shifts)
-            .withColumn(f"by_{method}", mean_of_others - length)
-            .drop("total", "members")
-        )
+        dates = shifts.groupBy("date").agg(*sums)
+        return join_calendar(shifts, dates, "date").withColumn("count", F.lit(1))
+    return per_key(shifts, group, partial(_histograms, group=group))
 
-    errors = (part for method in BACKTEST_GROUPS for part in (F.lit(method), f"by_{method}"))
-    error = F.col("error")
-    return label_months(
-        scored.select("month_start", F.explode(F.create_map(*errors)).alias("method", "error"))
-        .dropna(subset="error")
-        .groupBy("month_start", "method")
-        .agg(
-            F.count("*").alias("shifts"),
-            F.avg(F.abs(error)).alias("mae_secs"),
-            F.sqrt(F.avg(error * error)).alias("rmse_secs"),
-        )
-    )
+
+def _histograms(shifts: DataFrame, group: list[str]) -> DataFrame:
+    peers = Window.partitionBy(*group)
+    sums = {
+        "total": F.sum(F.col("count") * F.col("measured_secs")).over(peers),
+        "members": F.sum("count").over(peers),
+    }
+    keys = dict.fromkeys([*group, "month_start", "measured_secs"])
+    return shifts.groupBy(*keys).count().withColumns(sums)
 
 
 def clipped_means(timesheets: DataFrame, deviations: int) -> DataFrame:

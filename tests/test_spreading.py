@@ -65,3 +65,9 @@ def test_a_sample_drawn_in_lots_is_the_head_of_the_whole_lottery(data):
     sizes = bag(everyone, "year_month", "branch_id", "population")
     assert all(population == size for (*_, population), size in sizes.items())
     assert max(sizes.values()) > 2 * TASKS
+
+
+def test_the_backtest_shuffles_no_shifts_to_join_them_to_their_groups(data, large_scale):
+    rows = all_queries()["imputation_backtest"](large_scale, data.folder)
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(rows))
+    assert_same_rows(rows, run_sql(data.folder, sql_definition("imputation_backtest")))
