@@ -9,7 +9,7 @@ from shiftcost.llm.class_model import DISCOUNT, UNSEEN_COUNT, score_documents, t
 from shiftcost.llm.exchange_clustering import cluster_units, gains_by_class, log_likelihood
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import documents
-from tests.support import bag
+from tests.support import bag, recording_writes
 
 
 def sentences(seed: int) -> list[str]:
@@ -99,6 +99,15 @@ def test_odd_rows_score_as_the_formula_says_wherever_the_counts_are_kept(spark,
     assert bag(scores) == expected
 
 
+def test_the_neighbours_of_bundled_words_are_gathered_in_one_shuffle(spark):
+    training = documents(spark, [(k, " ".join(sentences(k))) for k in range(20)])
+    with recording_writes() as writes:
+        train_class_model(training, n_classes=4, max_clustered=3, max_rounds=1)
+    (moves,) = (write for write in writes if "own_class" in write.plan)
+    assert moves.rows == 24 - 3
+    assert moves.plan.count("Exchange hashpartitioning") == 1
+
+
 def test_a_model_of_nothing_gives_finite_scores(spark):
     model = train_class_model(documents(spark, []))
     (row,) = score_documents(documents(spark, [(1, "some words")]), model).collect()
