@@ -27,8 +27,12 @@ def control_totals(spark: SparkSession, database: str) -> DataFrame:
         with existing(f"{database}.{name}"):
             rows = spark.table(f"{database}.{name}")
         month = year_month(day).alias("year_month") if day else "year_month"
-        return rows.groupBy(F.lit(name).alias("table_name"), month).agg(
-            F.count("*").alias("row_count"),
+        # Summing by date first spells out a month's label once per date rather than once per row.
+        periods = rows.groupBy(day or month).agg(
+            F.count("*").alias("row_count"), F.sum(pay).alias(pay), sum_hours(hours).alias(hours)
+        )
+        return periods.groupBy(F.lit(name).alias("table_name"), month).agg(
+            F.sum("row_count").alias("row_count"),
             F.zeroifnull(F.sum(pay)).alias("salary"),
             F.zeroifnull(sum_hours(hours)).alias("work_hours"),
         )

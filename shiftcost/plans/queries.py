@@ -20,6 +20,7 @@ from shiftcost.plans.publication import control_totals
 from shiftcost.plans.requested_ranges import run_requests
 from shiftcost.plans.restatement import restate_since
 from shiftcost.plans.verification import verify_fact
+from shiftcost.session import run_together
 from shiftcost.sources.csv_input import EMPLOYEE_LAYOUT, TIMESHEET_LAYOUT
 from shiftcost.sources.scratch import Scratch
 from shiftcost.sources.tables import Inputs, conform
@@ -201,23 +202,29 @@ def publish_sql_tables(
 ) -> DataFrame:
     """What SQL users find in the five named tables after each of two rounds of both jobs."""
     data, scratch = Inputs(spark, data_dir), Scratch(spark)
-    database, early = scratch.name.replace("-", "_"), f"{scratch.path}/early"
-    data.timesheets.where(received_before(parse_run_date(first_round))).write.parquet(early)
+    database = scratch.name.replace("-", "_")
+    early = f"{database}_early"
+    known_at_first = data.timesheets.where(received_before(parse_run_date(first_round)))
 
     def run_round(number: int, timesheets: str, *run_dates: str) -> DataFrame:
         full = timesheets, data.path("employees"), f"{scratch.path}/full"
         by_day = timesheets, data.path("employee_export"), f"{scratch.path}/daily", *run_dates
-        full_refresh.run_full_refresh(spark, *full, database=database)
-        daily.run_backfill(spark, *by_day, database=database)
+        run_together(
+            spark,
+            lambda: full_refresh.run_full_refresh(spark, *full, database=database),
+            lambda: daily.run_backfill(spark, *by_day, database=database),
+        )
         found = control_totals(spark, database)
         return scratch.keep(found.select(F.lit(number).alias("round_no"), "*"))
 
     names = {"name": database, "place": f"{scratch.full_path()}/database"}
     spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :place", args=names)
     try:
+        known_at_first.createTempView(early)
         before = run_round(1, early, start, first_round)
         return before.unionByName(run_round(2, data.path("timesheets"), first_round, end))
     finally:
+        spark.catalog.dropTempView(early)
         spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", args=names)
 
 

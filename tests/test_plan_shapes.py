@@ -10,6 +10,7 @@ from shiftcost.operators.rates import monthly_report
 from shiftcost.operators.snapshots import LAST_30_DAYS, in_window, snapshot_history, snapshots_on
 from shiftcost.plans.daily import run_backfill
 from shiftcost.plans.full_refresh import ReportStore, rebuild_fact
+from shiftcost.plans.queries import publish_sql_tables
 from shiftcost.sources.scratch import materialize
 from shiftcost.sources.tables import Inputs
 from tests.support import bag, final_plan, recording_writes
@@ -90,3 +91,11 @@ def test_repeats_in_the_export_do_not_multiply_the_condensed_fact(example):
     assert condensed.count() == condensed_daily_fact(example.timesheets, export).count()
     multiplied = daily_fact(example.timesheets, tripled)
     assert bag(snapshot_history(condensed)) == bag(snapshot_history(multiplied))
+
+
+def test_publishing_in_rounds_makes_no_copy_of_the_timesheets(spark, example):
+    with recording_writes() as writes:
+        totals = publish_sql_tables(spark, example.folder, "2020-01-31", "2020-02-01", "2020-02-02")
+    from_input = {w.table for w in writes if any("checkin" in scan for scan in scans(w.plan))}
+    assert from_input == {"fact_timesheets_full", "fact_timesheets_daily"}
+    assert len(bag(totals, "round_no", "table_name")) == 10
