@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shiftcost.llm.queries import repeated_bytes
 from shiftcost.llm.suffix_dedup import remove_repeated_bytes, tied_suffixes
 from shiftcost.llm.suffix_sample import Sampling, SuffixSample
 from shiftcost.llm.workspace import Workspace
@@ -67,6 +69,20 @@ def test_a_repeat_is_cut_to_the_byte_and_one_byte_less_stays(spark):
     }
 
 
+def test_the_query_judges_a_shared_passage_by_its_bytes_not_its_words(spark, tmp_path):
+    # Made up for the test: both have 55 words and 384 characters, but the second has 439 bytes.
+    plain = " ".join(noise(k, 6) for k in range(55))
+    accented = " ".join(f"é{noise(k, 5)}" for k in range(55))
+    rows = [(1, f"<{plain}>"), (2, f"[{plain}]"), (3, f"<{accented}>"), (4, f"[{accented}]")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(repeated_bytes(spark, str(tmp_path)).collect()) == [
+        (1, 386, 0, 0, sha256(f"<{plain}>".encode()).hexdigest()),
+        (2, 386, 0, 0, sha256(f"[{plain}]".encode()).hexdigest()),
+        (3, 441, 439, 1, sha256(b"<>").hexdigest()),
+        (4, 441, 439, 1, sha256(b"[]").hexdigest()),
+    ]
+
+
 @pytest.mark.parametrize("length", [16, 100, 400])
 def test_spliced_and_periodic_texts_match_brute_force(large_scale, length):
     rows = corpora.patchwork(length, 60, length // 4 + 2)
